@@ -29,6 +29,16 @@ class Landing:
             reader = reader.schema(FEEDS[feed])
         return reader.load(self.path(feed))
 
+    def read_spread(self, feed: str) -> DataFrame:
+        """Like :meth:`read`, but shared out by id if the scan would leave most cores idle.
+
+        Text compresses so well that a few splits can hide a lot of parsing.
+        """
+        scan, cores = self.read(feed), self.spark.sparkContext.defaultParallelism
+        if scan.rdd.getNumPartitions() * 2 > cores:
+            return scan
+        return scan.repartition(cores, scan.columns[0])
+
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed's folder as they arrive, oldest first."""
         reader = self.spark.readStream.format(self.format).option("mode", "FAILFAST")
@@ -51,15 +61,15 @@ class Landing:
 
     def readings(self) -> DataFrame:
         """Delivered records, flat but still text."""
-        return self._spread(self.read("interval_readings"), "reading_id")
+        return self.read_spread("interval_readings")
 
     def responses(self) -> DataFrame:
         """Answers to range requests, one JSON body per attempt."""
-        return self._spread(self.read("interval_responses"), "response_id")
+        return self.read_spread("interval_responses")
 
     def snapshots(self) -> DataFrame:
         """Answers to catalogue requests, one JSON body per attempt."""
-        return self._spread(self.read("factor_responses"), "snapshot_id")
+        return self.read_spread("factor_responses")
 
     def factor_entries(self) -> DataFrame:
         """Catalogues in long form, one row per load and fuel."""
@@ -68,11 +78,3 @@ class Landing:
     def factor_sheets(self) -> DataFrame:
         """Catalogues in wide form, one row per load and one column per fuel."""
         return self.read("factor_sheets")
-
-    def _spread(self, scan: DataFrame, key: str) -> DataFrame:
-        """Share out a scan that has fewer splits than there are cores; leave a larger one alone.
-
-        Text compresses so well that a few splits can hide a lot of parsing.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan

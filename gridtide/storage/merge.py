@@ -46,7 +46,7 @@ def insert_new(table: Table, batch: DataFrame) -> None:
         table.append(batch)
         return
     with scratch_scope(table.spark):
-        _append_absent(table, materialize(batch))
+        _append_absent(table, materialize(batch, table.spark))
 
 
 def insert_new_durably(table: Table, batch: DataFrame) -> None:
@@ -55,6 +55,16 @@ def insert_new_durably(table: Table, batch: DataFrame) -> None:
     write_through_journal(table, "insert", batch, partial(_append_absent, table))
 
 
+def rewrite_partitions(table: Table, rows: DataFrame) -> None:
+    """Replace the partitions that the rows fall into, losing nothing if the run stops on the way.
+
+    The rows may be computed from the table itself, after :func:`recover`.
+    """
+    if not table.partition_by:
+        raise ValueError(f"{table.path} has no partitions to rewrite")
+    write_through_journal(table, "rewrite", rows, table.replace_partitions)
+
+
 def merge_into(
     table: Table, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
@@ -62,13 +72,10 @@ def merge_into(
 
     The result must leave at least one row in each of them.
     """
-    if not table.partition_by:
-        raise ValueError(f"{table.path} has no partitions to rewrite")
     recover(table)
     with scratch_scope(table.spark):
-        batch = materialize(batch)
-        merged = merge(stored_near(table, batch), batch)
-        write_through_journal(table, "rewrite", merged, table.replace_partitions)
+        batch = materialize(batch, table.spark)
+        rewrite_partitions(table, merge(stored_near(table, batch), batch))
 
 
 def upsert(table: Table, batch: DataFrame) -> None:
