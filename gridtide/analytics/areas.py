@@ -111,7 +111,7 @@ def local_days(detail: DataFrame, register: DataFrame) -> DataFrame:
     zone, date = F.col("time_zone"), F.col("local_date")
     zoned = join_on(
         detail.where(F.col("from_ts").isNotNull()),
-        register.where(_is_iana_zone(zone)).select(*SERIES, zone),
+        register.where(_has_iana_zone()).select(*SERIES, zone),
         SERIES,
         "left",
     ).fillna({"time_zone": "UTC"})
@@ -161,13 +161,13 @@ def monthly_quantiles(
     return months.withColumns(answers).drop("sketch")
 
 
-def _is_iana_zone(zone: Column) -> Column:
+def _has_iana_zone() -> Column:
     """Spark also accepts offsets and abbreviations, and may not know the very newest names."""
-    listed = F.array_contains(F.split(F.lit(_iana_names()), " "), zone)
-    resolves = F.try_make_timestamp_ltz(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
-    return F.when(listed, resolves)
+    listed = F.expr(f"time_zone IN ({_quoted_iana_names()})")
+    probe = F.try_make_timestamp_ltz(*map(F.lit, (2000, 1, 1, 0, 0, 0)), F.col("time_zone"))
+    return F.when(listed, probe.isNotNull())
 
 
 @cache
-def _iana_names() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+def _quoted_iana_names() -> str:
+    return ", ".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones()))

@@ -99,6 +99,20 @@ levels AS (
 SELECT * EXCLUDE (place) FROM levels
 """
 
+REGRID_INTERVALS = f"""
+WITH {HISTORY},
+shares AS (
+    SELECT *, (epoch_us(least(to_ts, cell + INTERVAL 30 MINUTE))
+        - epoch_us(greatest(from_ts, cell))) / 6e7 AS minutes
+    FROM (
+        SELECT *, unnest(range(time_bucket(INTERVAL 30 MINUTE, from_ts), to_ts, INTERVAL 30 MINUTE))
+            AS cell
+        FROM intervals WHERE from_ts < to_ts AND intensity_value IS NOT NULL))
+SELECT series_id, cell AS from_ts, sum(intensity_value * minutes) / sum(minutes) AS intensity_value,
+    sum(minutes) AS reported_minutes, count(*) AS interval_count
+FROM shares GROUP BY series_id, cell
+"""
+
 HOUR_WEEKDAY_PROFILE = f"""
 WITH {HISTORY}
 SELECT series_id, dayname(from_ts) AS weekday, hour(from_ts)::INT AS hour, {VALUE_SUMMARY},
@@ -205,6 +219,19 @@ WHERE received_at < from_ts AND intensity_forecast IS NOT NULL AND last_actual I
 GROUP BY ALL
 """
 
+LOAD_SHIFT_SAVINGS = f"""
+WITH {HISTORY},
+candidates AS (
+    SELECT series_id, min(from_ts) AS start, avg(intensity_actual) AS actual,
+        avg(intensity_forecast) AS forecast
+    FROM (SELECT *, slot - unnest([0, 1, 2, 3]) AS first_slot FROM slots)
+    GROUP BY series_id, first_slot HAVING count(intensity_actual + intensity_forecast) = 4)
+SELECT series_id, start::DATE AS date, first(start ORDER BY forecast, start) AS chosen_from,
+    first(actual ORDER BY forecast, start) AS chosen_mean, avg(actual) - chosen_mean AS saving,
+    chosen_mean - min(actual) AS regret
+FROM candidates GROUP BY 1, 2
+"""
+
 FACTOR_PIVOT = f"""
 WITH {_FACTORS}
 SELECT series_id, max(factor) FILTER (fuel = 'biomass') AS biomass,

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.levels import INTENSITY_LEVELS
 from gridtide.functions.numbers import floor_div
-from gridtide.functions.times import HOUR
+from gridtide.functions.times import HOUR, slot_date, slot_start
+from gridtide.operators.blocks import over_neighbours
 from gridtide.operators.dedup import last_known
 from gridtide.operators.joins import join_on
-from gridtide.schemas import INTERVAL_KEY, READING_ORDER, SERIES
+from gridtide.plans.silver import slots
+from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, SERIES
 
 
 def monthly_accuracy(detail: DataFrame) -> DataFrame:
@@ -55,3 +57,31 @@ def error_by_lead(readings: DataFrame) -> DataFrame:
             F.avg(F.abs(error)).alias("mae"),
         )
     )
+
+
+def shifting_gains(detail: DataFrame, span: int = 4) -> DataFrame:
+    """What running a flexible load in the window with the lowest forecast really gained each day.
+
+    All figures are mean actuals of windows of ``span`` half hours. ``saving`` compares the chosen
+    window with the day's average one, and ``regret`` with the one that turned out best.
+    """
+
+    def window_means(window: WindowSpec) -> dict[str, Column]:
+        ahead = window.rangeBetween(0, span - 1)
+        means = {name: F.avg(name).over(ahead) for name in MEASURES}
+        return {**means, "whole": F.count("*").over(ahead) == span}
+
+    pairs = slots(detail).dropna(subset=list(MEASURES))
+    chosen = F.min(F.struct("intensity_forecast", "slot", "intensity_actual"))
+    outcome = chosen["intensity_actual"]
+    return (
+        over_neighbours(pairs, SERIES, "slot", window_means, after=span - 1)
+        .where("whole")
+        .groupBy(*SERIES, slot_date(F.col("slot")).alias("date"))
+        .agg(
+            slot_start(chosen["slot"]).alias("chosen_from"),
+            outcome.alias("chosen_mean"),
+            (F.avg("intensity_actual") - outcome).alias("saving"),
+            (outcome - F.min("intensity_actual")).alias("regret"),
+        )
+    )

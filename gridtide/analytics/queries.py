@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.analytics import areas, forecasts, fuels, profiles, sequences
+from gridtide.analytics import areas, forecasts, fuels, profiles, regrid, sequences
 from gridtide.operators.columns import number_column
 from gridtide.plans.queries import refined_history, typed_readings
 from gridtide.sources.landing import Landing
@@ -51,6 +51,11 @@ def smoothed_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.smooth(refined_history(spark, data_dir))
 
 
+def regrid_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All intervals, irregular ones too, shared out over the half hours that they cover."""
+    return regrid.time_weighted_slots(refined_history(spark, data_dir))
+
+
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' typical week."""
     return profiles.typical_week(refined_history(spark, data_dir))
@@ -113,6 +118,11 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.error_by_lead(typed_readings(spark, data_dir))
 
 
+def load_shift_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trusting the forecast to pick each day's cleanest two hours gained and missed."""
+    return forecasts.shifting_gains(refined_history(spark, data_dir))
+
+
 def factor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fuels of the wide catalogue that is built from the long one."""
     wide = fuels.store_wide_catalogue(Lake.scratch(spark), Landing(spark, data_dir).factor_entries())

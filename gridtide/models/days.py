@@ -53,10 +53,11 @@ def centre_table(lake: Lake) -> Table:
     return lake.table("models", "day_shape_centres", schema, keys=("cluster_id",))
 
 
-def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, seed: int = 1) -> DataFrame:
+def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Cluster the complete days by shape, store the centres, and give each day's distance to its own.
 
-    A shape is a day's values in standard deviations from their mean. A flat day has none.
+    A shape is a day's values in standard deviations from their mean. A flat day has none. K-means
+    can settle on a poor split, so the best of several ``starts`` is kept.
     """
     vector = F.col("vector")
     varied = complete_days(detail).where(F.array_min(vector) < F.array_max(vector))
@@ -65,8 +66,9 @@ def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, seed: int
     if shapes.isEmpty():
         assigned = vectors.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-        assigned = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(k=clusters, maxIter=100, tol=1e-2, predictionCol="cluster_id")
+        models = (k_means.setSeed(seed).fit(vectors) for seed in range(starts))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     store.replace(assigned.groupBy("cluster_id").agg(F.count("*").alias("day_count"), centre))
     offsets = F.zip_with("shape", "centre", lambda own, central: own - central)

@@ -2,7 +2,7 @@
 
 A shift must show in the same direction on three time scales, which no ordinary swing does:
 
-* within hours, beyond the step that is usual at that time of the week. Weather is slower;
+* within hours, beyond the step that is usual at that time of day and week. Weather is slower;
 * between the whole day before and the whole day after, in which the daily pattern cancels;
 * between the whole week before and the whole week after, in which the weekly pattern cancels and
   a brief excursion fades.
@@ -13,6 +13,7 @@ Changes are ratios, so all of it is computed on logarithms of the positive actua
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,51 +24,35 @@ from gridtide.operators.spans import merge_spans
 from gridtide.plans.silver import slots
 from gridtide.schemas import SERIES
 
-HOURS, DAY, WEEK = 3, SLOTS_PER_DAY, 7 * SLOTS_PER_DAY
+# The three time scales, in half hours.
+BRIEF, DAY, WEEK = 3, SLOTS_PER_DAY, 7 * SLOTS_PER_DAY
+
+STUCK_SLOTS = 4
+SPIKE_RATIO = 1.5
 
 
 def level_shifts(
-    detail: DataFrame, min_change: float = 0.2, min_score: float = 5.0, min_days: int = 3
+    detail: DataFrame, min_change: float = 0.18, min_score: float = 4.0, min_days: int = 2
 ) -> DataFrame:
     """One row per shift: its moment, the levels of the weeks around it, and its score.
 
     The sudden step is at least ``min_change`` as a ratio, and ``min_score`` times the series' mean
     step between half hours. At least ``min_days`` of actuals lie on either side.
     """
-
-    def evidence(window: WindowSpec) -> dict[str, Column]:
-        def total(term: Column, first: int, last: int) -> Column:
-            # Two growing frames take constant time per row; one sliding frame would not.
-            upto, before = (window.rangeBetween(Window.unboundedPreceding, n) for n in (last, first - 1))
-            return term.over(upto) - F.coalesce(term.over(before), F.lit(0))
-
-        def mean(name: str, first: int, last: int, at_least: int) -> Column:
-            count = total(F.count(name), first, last)
-            return F.when(count >= at_least, total(F.sum(name), first, last) / count)
-
-        def step(span: int, at_least: int) -> Column:
-            return mean("level", 0, span - 1, at_least) - mean("level", -span, -1, at_least)
-
-        usual = (F.max("jump").over(window.rangeBetween(n, n)) for n in (-WEEK, WEEK, -DAY, DAY))
-        return {
-            "usual_jump": F.coalesce(*usual, F.lit(0.0)),
-            "daily": step(DAY, DAY // 2),
-            "week_before": mean("level", -WEEK, -1, min_days * DAY),
-            "week_after": mean("level", 0, WEEK - 1, min_days * DAY),
-            "jitter": mean("wobble", -WEEK, WEEK - 1, 1),
-        }
-
-    weighed = over_neighbours(_local_steps(detail), SERIES, "slot", evidence, before=WEEK, after=WEEK)
-    sudden, weekly = F.col("jump") - F.col("usual_jump"), F.col("week_after") - F.col("week_before")
-    sign, least = F.signum(sudden), math.log1p(min_change)
-    score = F.abs(sudden) / F.greatest("jitter", F.lit(1e-3))
-    is_shift = (
-        (F.least(sign * sudden, sign * F.col("jump")) >= least)
-        & (F.least(sign * F.col("daily"), sign * weekly) >= F.abs(sudden) / 2)
-        & (score >= min_score)
-    )
+    actual = F.col("intensity_actual")
+    logs = slots(detail).where(actual > 0).select(*SERIES, "slot", F.log(actual).alias("level"))
+    stages = (_without_faults, _brief_steps, partial(_longer_steps, min_days=min_days))
+    weighed = over_neighbours(logs, SERIES, "slot", *stages, before=WEEK + DAY, after=WEEK + DAY)
+
+    sudden = F.col("jump") - F.col("usual_jump")
+    weekly = F.col("week_after") - F.col("week_before")
+    sign, size, least = F.signum(sudden), F.abs(sudden), math.log1p(min_change)
+    score = size / F.greatest("jitter", F.lit(1e-3))
+    is_sudden = (size >= least) & (sign * F.col("jump") >= least / 2) & (score >= min_score)
+    lasts = (sign * F.col("daily") >= size / 2) & (sign * weekly >= size / 2)
     finding = F.struct("wobble", "slot", "week_before", "week_after", score.alias("score"))
-    flagged = weighed.where(is_shift).withColumn("finding", finding)
+    flagged = weighed.where(is_sudden & lasts).withColumn("finding", finding)
+
     # A shift flags a few successive slots; the one with the sharpest single step stands for it.
     shifts = merge_spans(flagged, SERIES, F.col("slot"), F.col("slot") + DAY, {"finding": F.max})
     return shifts.select(*SERIES, "finding.*").select(
@@ -80,28 +65,49 @@ def level_shifts(
     )
 
 
-def _local_steps(detail: DataFrame) -> DataFrame:
-    """Per slot: the log ``level``, the ``wobble`` since the slot before, and the ``jump`` around it.
+def _without_faults(window: WindowSpec) -> dict[str, Column]:
+    """Blank out stuck meters and lone spikes, both of which end in a step that is no shift."""
+    level = F.col("level")
 
-    Medians of three keep lone spikes out. Nothing is measured across a long gap.
-    """
+    def is_flat(frame: WindowSpec) -> Column:
+        full = F.count(level).over(frame) == STUCK_SLOTS
+        return full & (F.min(level).over(frame) == F.max(level).over(frame))
 
-    def steps(window: WindowSpec) -> dict[str, Column]:
-        def log_at(offset: int) -> Column:
-            return F.lead("log", offset).over(window)
+    def stands_apart(frame: WindowSpec) -> Column:
+        distance = F.abs(level - F.avg(level).over(frame))
+        return F.coalesce(distance > math.log(SPIKE_RATIO), F.lit(True))
 
-        def median(first: int) -> Column:
-            three = [log_at(first + place) for place in range(HOURS)]
-            return sum(three) - F.greatest(*three) - F.least(*three)
+    reach = STUCK_SLOTS - 1
+    stuck = is_flat(window.rangeBetween(-reach, 0)) | is_flat(window.rangeBetween(0, reach))
+    spike = stands_apart(window.rangeBetween(-1, -1)) & stands_apart(window.rangeBetween(1, 1))
+    return {"level": F.when(~stuck & ~spike, level)}
 
-        reach = F.lead("slot", HOURS - 1).over(window) - F.lag("slot", HOURS).over(window)
-        adjacent = reach < 4 * HOURS
-        return {
-            "level": F.when(adjacent, median(-1)),
-            "wobble": F.when(adjacent, F.abs(median(-1) - median(-2))),
-            "jump": F.when(adjacent, median(0) - median(-HOURS)),
-        }
 
-    actual = F.col("intensity_actual")
-    logs = slots(detail).where(actual > 0).select(*SERIES, "slot", F.log(actual).alias("log"))
-    return over_neighbours(logs, SERIES, "slot", steps, before=4 * HOURS, after=4 * HOURS).drop("log")
+def _brief_steps(window: WindowSpec) -> dict[str, Column]:
+    earlier, later = window.rangeBetween(-BRIEF, -1), window.rangeBetween(0, BRIEF - 1)
+    return {
+        "wobble": F.abs(F.col("level") - F.last("level", ignorenulls=True).over(earlier)),
+        "jump": F.avg("level").over(later) - F.avg("level").over(earlier),
+    }
+
+
+def _longer_steps(window: WindowSpec, min_days: int) -> dict[str, Column]:
+    def up_to(aggregate: Column, offset: int) -> Column:
+        return F.coalesce(aggregate.over(window.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    def mean(name: str, first: int, last: int, at_least: int) -> Column:
+        # Two growing frames take constant time per row, where one sliding frame would not.
+        count, total = (up_to(a, last) - up_to(a, first - 1) for a in (F.count(name), F.sum(name)))
+        return F.when(count >= at_least, total / count)
+
+    def usual_jump(period: int) -> Column:
+        sides = [F.max("jump").over(window.rangeBetween(n, n)) for n in (-period, period)]
+        return F.coalesce(sum(sides) / 2, *sides)
+
+    return {
+        "usual_jump": F.coalesce(usual_jump(WEEK), usual_jump(DAY), F.lit(0.0)),
+        "daily": mean("level", 0, DAY - 1, DAY // 4) - mean("level", -DAY, -1, DAY // 4),
+        "week_before": mean("level", -WEEK, -1, min_days * DAY),
+        "week_after": mean("level", 0, WEEK - 1, min_days * DAY),
+        "jitter": mean("wobble", -WEEK, WEEK - 1, 1),
+    }

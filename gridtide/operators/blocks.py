@@ -20,25 +20,24 @@ def over_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    *stages: Callable[[WindowSpec], Mapping[str, Column]],
     before: int = 0,
     after: int = 0,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add window columns that look at most ``before`` positions back and ``after`` ahead.
 
-    ``position`` is a whole number that is unique within its group, and ``columns`` receives a
-    window ordered by it. Rows near the edge of a block are lent to the block next to it.
+    ``position`` is a whole number that is unique within its group. Each stage receives a window
+    ordered by it and returns columns, which the next stage may use; the reach is that of all stages
+    together. Rows near the edge of a block are lent to the block next to it.
     """
     place = F.col(position)
     blocks = F.sequence(floor_div(place - after, block_size), floor_div(place + before, block_size))
     window = Window.partitionBy(*keys, "_block").orderBy(position)
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == floor_div(place, block_size))
-        .drop("_block")
-    )
+    blocked = rows.withColumn("_block", F.explode(blocks))
+    for stage in stages:
+        blocked = blocked.withColumns(dict(stage(window)))
+    return blocked.where(F.col("_block") == floor_div(place, block_size)).drop("_block")
 
 
 def with_next(

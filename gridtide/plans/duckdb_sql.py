@@ -41,6 +41,12 @@ SELECT response_id, record_pos, {KEY}, intensity_actual, intensity_forecast,
 FROM records WHERE from_ts >= TIMESTAMP '2024-03-25' AND from_ts < TIMESTAMP '2024-04-08'
 """
 
+SCAN_FACTOR_SNAPSHOT = f"""
+WITH {SNAPSHOTS}
+SELECT snapshot_id, series_id, fetched_at, record_pos, fuel, gco2_value
+FROM snapshots JOIN members USING (snapshot_id)
+"""
+
 INCREMENTAL_WINDOW = f"""
 WITH {HISTORY},
 marks AS (

@@ -19,6 +19,8 @@ from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER
 from gridtide.sources.landing import Landing
 from gridtide.sources.readings import timed_readings, with_numbers, with_times
 from gridtide.sources.responses import scan_range
+from gridtide.sources.snapshots import inspect_snapshots, snapshot_members
+from gridtide.sources.verdicts import screen
 from gridtide.storage.lake import Lake
 
 # The moment at which these queries run unless told otherwise, so that results can be repeated.
@@ -58,6 +60,12 @@ def scan_interval_range(
     return scan_range(responses, start, end, Lake.scratch(spark).rejected_responses)
 
 
+def scan_factor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fuel and factor in the landed snapshots; broken snapshots are quarantined."""
+    inspected = inspect_snapshots(Landing(spark, data_dir).snapshots())
+    return snapshot_members(screen(inspected, Lake.scratch(spark).rejected_snapshots))
+
+
 def incremental_window(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each series' high-water mark and the range to request next."""
     landing = Landing(spark, data_dir)

@@ -1,6 +1,7 @@
 """What the queries of this package return, as DuckDB SQL over the data folder's tables."""
 
-from gridtide.duckdb_sql import HISTORY, KEY, READINGS, RESPONSES, SNAPSHOTS, utc
+from gridtide.duckdb_sql import HISTORY, KEY, NOW, READINGS, RESPONSES, SNAPSHOTS, utc
+from gridtide.plans.duckdb_sql import INCREMENTAL_WINDOW, LOADED_BRONZE
 
 VALIDATE_RESPONSES = f"""
 WITH {RESPONSES},
@@ -183,3 +184,19 @@ SELECT received_at::DATE AS received_date, count(*) AS row_count,
     count(DISTINCT ({KEY})) AS interval_count, count(DISTINCT series_id) AS series_count
 FROM all_readings WHERE from_ts IS NOT NULL AND to_ts IS NOT NULL GROUP BY ROLLUP (1)
 """
+
+REQUEST_PLAN = f"""
+WITH ranges(series_id, reason, start, stop) AS (
+    SELECT series_id, 'due', window_from, window_to FROM ({INCREMENTAL_WINDOW})
+    UNION ALL SELECT series_id, 'gap', gap_from, least(gap_to, {NOW}) FROM ({INTERVAL_GAPS}))
+SELECT series_id, reason, request_from, least(request_from + INTERVAL 7 DAY, stop) AS request_to
+FROM (SELECT *, unnest(range(start, stop, INTERVAL 7 DAY)) AS request_from FROM ranges)
+"""
+
+STALE_SILVER_DAYS = f"""
+WITH {LOADED_BRONZE}
+SELECT series_id, date_part AS date, if(bool_and(added), 'missing', 'outdated') AS problem,
+    CASE WHEN NOT bool_and(added) THEN count(intensity_value) FILTER (NOT added) END AS silver_count,
+    count(intensity_value) AS bronze_count
+FROM bronze GROUP BY 1, 2 HAVING silver_count IS DISTINCT FROM bronze_count
+"""

@@ -6,8 +6,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.plans.queries import refined_history, typed_readings
-from gridtide.quality import coverage, deliveries, responses, values
+from gridtide.plans.extraction import load_intervals
+from gridtide.plans.processing import rebuild_daily
+from gridtide.plans.queries import AS_OF, lake_with_history, refined_history, typed_readings
+from gridtide.quality import coverage, deliveries, repairs, responses, values
 from gridtide.sources.landing import Landing
 from gridtide.storage.lake import Lake
 
@@ -89,3 +91,18 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_intervals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different intervals and series each day's deliveries hold."""
     return deliveries.delivery_volume(typed_readings(spark, data_dir))
+
+
+def request_plan(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The requests that would bring every series up to ``now`` and close its gaps."""
+    landing = Landing(spark, data_dir)
+    return repairs.requests_to_make(landing.history_or_empty(), landing.register(), now)
+
+
+def stale_silver_days(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The silver days that the incremental load at ``now`` puts out of step with bronze."""
+    landing = Landing(spark, data_dir)
+    lake = lake_with_history(landing)
+    rebuild_daily(lake, refined_history(spark, data_dir), now)
+    load_intervals(lake, landing.responses(), now)
+    return repairs.stale_days(lake.bronze_intensity.read(), lake.silver_daily.read())

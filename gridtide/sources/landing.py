@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gridtide.schemas import FEEDS
 from gridtide.storage.tables import Table
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -24,10 +27,7 @@ class Landing:
 
     def read(self, feed: str) -> DataFrame:
         """A feed, under its declared schema if it has one. A damaged file fails the job."""
-        reader = self.spark.read.format(self.format).option("mode", "FAILFAST")
-        if feed in FEEDS:
-            reader = reader.schema(FEEDS[feed])
-        return reader.load(self.path(feed))
+        return self._load(self.spark.read, feed)
 
     def read_spread(self, feed: str) -> DataFrame:
         """Like :meth:`read`, but shared out by id if the scan would leave most cores idle.
@@ -41,10 +41,10 @@ class Landing:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed's folder as they arrive, oldest first."""
-        reader = self.spark.readStream.format(self.format).option("mode", "FAILFAST")
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(FEEDS[feed]).load(self.path(feed))
+        return self._load(reader, feed)
 
     def register(self) -> DataFrame:
         """The series to poll, with their area and time zone."""
@@ -78,3 +78,8 @@ class Landing:
     def factor_sheets(self) -> DataFrame:
         """Catalogues in wide form, one row per load and one column per fuel."""
         return self.read("factor_sheets")
+
+    def _load(self, reader: Reader, feed: str) -> DataFrame:
+        if feed in FEEDS:
+            reader = reader.schema(FEEDS[feed])
+        return reader.format(self.format).option("mode", "FAILFAST").load(self.path(feed))

@@ -45,6 +45,13 @@ def usable_snapshots(inspected: DataFrame) -> DataFrame:
     return inspected.where(is_usable()).select(*SERIES, *SNAPSHOT_ORDER, "records")
 
 
+def snapshot_members(inspected: DataFrame) -> DataFrame:
+    """One flat row per member of every record of the usable snapshots."""
+    ids = ("snapshot_id", *SERIES, "fetched_at")
+    records = usable_snapshots(inspected).select(*ids, F.posexplode("records").alias("record_pos", "record"))
+    return records.select(*ids, "record_pos", F.inline("record")).drop("text")
+
+
 def listed_fuels(inspected: DataFrame) -> DataFrame:
     """Each usable snapshot with its ``fuels``: a list of ``fuel`` and ``gco2_value``.
 

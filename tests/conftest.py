@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from gridtide.session import build_session
 from gridtide.storage.lake import Lake
+from tests.odd_rows import write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +30,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    """The folder with the smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the smallest sample tables and many odd rows added to them."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
