@@ -63,7 +63,9 @@ def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, starts: i
     varied = complete_days(detail).where(F.array_min(vector) < F.array_max(vector))
     shapes = materialize(varied.select(*SERIES, "date", _standardized(vector).alias("shape")))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    if shapes.isEmpty():
+    lowest, highest = shapes.agg(F.min(F.xxhash64("shape")), F.max(F.xxhash64("shape"))).first()
+    if lowest == highest:
+        # K-means needs at least two different points.
         assigned = vectors.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=clusters, maxIter=100, tol=1e-2, predictionCol="cluster_id")

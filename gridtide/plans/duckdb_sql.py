@@ -229,6 +229,13 @@ DESCRIBE_INTENSITY = f"""
 WITH {HISTORY} SELECT series_id, {_STATISTICS} FROM intervals GROUP BY ROLLUP (series_id)
 """
 
+SERIES_VALUES = f"""
+WITH {HISTORY}
+SELECT series_id,
+    list(intensity_value ORDER BY intensity_value) FILTER (intensity_value IS NOT NULL) AS ordered
+FROM intervals GROUP BY ROLLUP (series_id)
+"""
+
 PREVIEW_HEAD = f"""
 WITH {HISTORY}
 SELECT row_number() OVER (ORDER BY from_ts NULLS LAST, to_ts NULLS LAST, series_id) AS position,

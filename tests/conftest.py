@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,3 +47,23 @@ def medium_data() -> str:
 def lake(spark: SparkSession, tmp_path) -> Lake:
     """An empty lake."""
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    before: dict[str, str] = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
+    """Keep Spark from merging the tiny partitions of a test into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
