@@ -46,7 +46,7 @@ def is_json_object(body: Column) -> Column:
 def data_records(body: Column, record_type: str) -> Column:
     """The records under ``data``: empty if it is absent or null, null if the body is malformed.
 
-    ``record_type`` is ``variant``, or a map type if repeated member names must stay visible.
+    ``record_type`` is ``variant``, a struct, or a map if repeated member names must stay visible.
     """
 
     def is_object(record: Column) -> Column:
@@ -61,6 +61,15 @@ def data_records(body: Column, record_type: str) -> Column:
     return bind(_json_object(body, [f"data: array<{record_type}>"]), records)
 
 
+def declared_records(body: Column, schema: str) -> Column:
+    """:func:`data_records` as structs, in which a member that does not fit ``schema`` is null.
+
+    Such a member makes the direct parse give up. Only then is the slower way through variants taken.
+    """
+    tolerant = F.transform(data_records(body, "variant"), lambda record: record.try_cast(schema))
+    return F.coalesce(data_records(body, schema), tolerant)
+
+
 def members(value: Column) -> Column:
     """A variant object as a map from member name to variant; null for any other value."""
     return value.try_cast("map<string, variant>")

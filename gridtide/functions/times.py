@@ -20,6 +20,7 @@ SLOTS_PER_DAY = DAY // HALF_HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ISO_TIME_PATTERN = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d:\d\d)?\z"
+USUAL_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\dZ\z"
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -59,12 +60,15 @@ def parse_time(text: Column) -> Column:
     """ISO 8601 text as an instant, or null. Text without an offset is UTC.
 
     Spark's cast needs seconds in front of an offset and reads bare text in the session's zone,
-    so both parts are spelled out first.
+    so both parts are spelled out first. Resolving the zone is most of the cast's cost, so the usual
+    spelling, whole minutes in UTC, goes without it.
     """
+    since_epoch = text.substr(1, 16).try_cast("timestamp_ntz") - F.lit("1970").cast("timestamp_ntz")
+    usual = F.when(text.rlike(USUAL_TIME_PATTERN), F.timestamp_seconds(since_epoch.cast("long")))
     seconds = F.when(text.substr(17, 1) == ":", "").otherwise(":00")
     zone = F.when(text.endswith("Z") | text.substr(-6, 1).isin("+", "-"), "").otherwise("Z")
     spelled_out = F.concat(text.substr(1, 16), seconds, F.substr(text, F.lit(17)), zone)
-    return F.when(text.rlike(ISO_TIME_PATTERN), spelled_out.try_cast("timestamp_ltz"))
+    return usual.when(text.rlike(ISO_TIME_PATTERN), spelled_out.try_cast("timestamp_ltz"))
 
 
 def is_unreadable(text: Column, parsed: Column) -> Column:

@@ -20,6 +20,9 @@ from gridtide.storage.tables import Table
 PLAUSIBLE = (0, 1000)
 MIN_PAIRS = 24
 
+# How many half hours on either side of a slot inform its estimate.
+REACH = 6
+
 
 def calibration_table(lake: Lake) -> Table:
     """The stored line from forecast to actual of each series."""
@@ -92,22 +95,18 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
     miss = F.col("credible") - expected
 
     def surroundings(window: WindowSpec) -> dict[str, Column]:
-        def around(value: Column, reach: int) -> list[Column]:
-            frames = window.rangeBetween(-reach, -1), window.rangeBetween(1, reach)
-            return [F.avg(value).over(frame) for frame in frames]
-
-        def mean(sides: list[Column], fallback: Column) -> Column:
-            return F.coalesce(sum(sides) / 2, *sides, fallback)
-
-        far_miss = mean(around(miss, 6), F.lit(0.0))
-        near_miss = mean(around(miss, 1), far_miss)
-        bridge = F.coalesce(sum(around(F.col("credible"), 1)) / 2 - expected, near_miss)
-        return {"far_miss": far_miss, "near_miss": near_miss, "bridge": bridge}
+        known = F.struct("slot", "credible", miss.alias("miss"))
+        return {
+            "previous": F.lag(known).over(window),
+            "following": F.lead(known).over(window),
+            "miss_before": F.avg(miss).over(window.rangeBetween(-REACH, -1)),
+            "miss_after": F.avg(miss).over(window.rangeBetween(1, REACH)),
+        }
 
     described = materialize(
-        over_neighbours(lined, SERIES, "slot", surroundings, before=6, after=6).where(
-            forecast.isNotNull()
-        )
+        over_neighbours(lined, SERIES, "slot", surroundings, before=REACH, after=REACH)
+        .where(forecast.isNotNull())
+        .select(*lined.columns, *_hints())
     )
     features = [F.col("far_miss"), F.col("near_miss"), F.col("bridge")]
     correction = fit_linear(described.where(miss.isNotNull()), miss, features, F.col("near_miss"))
@@ -121,6 +120,26 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
     )
 
 
+def _hints() -> list[Column]:
+    """Three guesses at actual minus expected, each falling back on the one before it.
+
+    They are the mean miss within reach, the mean miss of the two adjacent half hours, and the
+    distance to the straight line between their actuals.
+    """
+
+    def adjacent(field: str) -> list[Column]:
+        sides = F.col("previous"), F.col("following")
+        return [F.when(F.abs(side["slot"] - F.col("slot")) == 1, side[field]) for side in sides]
+
+    def mean(sides: list[Column], fallback: Column) -> Column:
+        return F.coalesce(sum(sides) / 2, *sides, fallback)
+
+    far_miss = mean([F.col("miss_before"), F.col("miss_after")], F.lit(0.0))
+    near_miss = mean(adjacent("miss"), far_miss)
+    bridge = F.coalesce(sum(adjacent("credible")) / 2 - F.col("expected"), near_miss)
+    return [far_miss.alias("far_miss"), near_miss.alias("near_miss"), bridge.alias("bridge")]
+
+
 def _is_plausible_pair() -> Column:
     actual, forecast = map(F.col, MEASURES)
     return actual.between(*PLAUSIBLE) & forecast.between(*PLAUSIBLE)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +16,15 @@ def fit_linear(
 ) -> Column:
     """The least-squares combination of the features, or ``fallback`` with too few examples.
 
-    Features are never null. A slight ridge keeps the fit defined when two of them coincide.
+    Features are never null. One aggregation reduces the examples to the normal equations, whose
+    size depends only on the number of features.
     """
     names = [f"x{place}" for place in range(len(features))]
-    table = examples.select(target, *features).toDF("label", *names)
-    if len(table.take(MIN_EXAMPLES)) < MIN_EXAMPLES:
+    table = examples.select(*features, target).toDF(*names, "y")
+    products = [F.array(*(F.sum(F.col(a) * F.col(b)) for b in table.columns)) for a in names]
+    count, *equations = table.agg(F.count("*"), *products).first()
+    if count < MIN_EXAMPLES:
         return fallback
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4).fit(vectors)
-    weights = model.coefficients.toArray().tolist()
+    matrix = np.array(equations)
+    weights = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-10)[0].tolist()
     return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(0.0))

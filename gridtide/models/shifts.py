@@ -13,7 +13,6 @@ Changes are ratios, so all of it is computed on logarithms of the positive actua
 from __future__ import annotations
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,15 +40,22 @@ def level_shifts(
     """
     actual = F.col("intensity_actual")
     logs = slots(detail).where(actual > 0).select(*SERIES, "slot", F.log(actual).alias("level"))
-    stages = (_without_faults, _brief_steps, partial(_longer_steps, min_days=min_days))
+    stages = (_differences, _without_faults, _brief_steps, _landmarks)
     weighed = over_neighbours(logs, SERIES, "slot", *stages, before=WEEK + DAY, after=WEEK + DAY)
+    weighed = weighed.withColumns(
+        {
+            "week_before": _mean("level", -WEEK, 0, min_days * DAY),
+            "week_after": _mean("level", 0, WEEK, min_days * DAY),
+        }
+    )
 
-    sudden = F.col("jump") - F.col("usual_jump")
+    sudden = F.col("jump") - F.coalesce(_usual_jump(WEEK), _usual_jump(DAY), F.lit(0.0))
+    daily = _mean("level", 0, DAY, DAY // 4) - _mean("level", -DAY, 0, DAY // 4)
     weekly = F.col("week_after") - F.col("week_before")
     sign, size, least = F.signum(sudden), F.abs(sudden), math.log1p(min_change)
-    score = size / F.greatest("jitter", F.lit(1e-3))
+    score = size / F.greatest(_mean("wobble", -WEEK, WEEK, 1), F.lit(1e-3))
     is_sudden = (size >= least) & (sign * F.col("jump") >= least / 2) & (score >= min_score)
-    lasts = (sign * F.col("daily") >= size / 2) & (sign * weekly >= size / 2)
+    lasts = (sign * daily >= size / 2) & (sign * weekly >= size / 2)
     finding = F.struct("wobble", "slot", "week_before", "week_after", score.alias("score"))
     flagged = weighed.where(is_sudden & lasts).withColumn("finding", finding)
 
@@ -65,22 +71,17 @@ def level_shifts(
     )
 
 
-def _without_faults(window: WindowSpec) -> dict[str, Column]:
-    """Blank out stuck meters and lone spikes, both of which end in a step that is no shift."""
-    level = F.col("level")
-
-    def is_flat(frame: WindowSpec) -> Column:
-        full = F.count(level).over(frame) == STUCK_SLOTS
-        return full & (F.min(level).over(frame) == F.max(level).over(frame))
+def _differences(window: WindowSpec) -> dict[str, Column]:
+    return {"rise": F.col("level") - F.lag("level").over(window)}
 
-    def stands_apart(frame: WindowSpec) -> Column:
-        distance = F.abs(level - F.avg(level).over(frame))
-        return F.coalesce(distance > math.log(SPIKE_RATIO), F.lit(True))
 
-    reach = STUCK_SLOTS - 1
-    stuck = is_flat(window.rangeBetween(-reach, 0)) | is_flat(window.rangeBetween(0, reach))
-    spike = stands_apart(window.rangeBetween(-1, -1)) & stands_apart(window.rangeBetween(1, 1))
-    return {"level": F.when(~stuck & ~spike, level)}
+def _without_faults(window: WindowSpec) -> dict[str, Column]:
+    """Blank out stuck meters and lone spikes, both of which end in a step that is no shift."""
+    step = F.abs("rise")
+    behind = F.max(step).over(window.rangeBetween(2 - STUCK_SLOTS, 0))
+    ahead = F.max(step).over(window.rangeBetween(1, STUCK_SLOTS - 1))
+    spike = F.least(step, F.lead(step).over(window)) > math.log(SPIKE_RATIO)
+    return {"level": F.when((behind > 0) & (ahead > 0) & ~spike, F.col("level"))}
 
 
 def _brief_steps(window: WindowSpec) -> dict[str, Column]:
@@ -91,23 +92,27 @@ def _brief_steps(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _longer_steps(window: WindowSpec, min_days: int) -> dict[str, Column]:
-    def up_to(aggregate: Column, offset: int) -> Column:
-        return F.coalesce(aggregate.over(window.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+def _landmarks(window: WindowSpec) -> dict[str, Column]:
+    """The jump, and the running sum and count of levels, a day and a week away on either side.
 
-    def mean(name: str, first: int, last: int, at_least: int) -> Column:
-        # Two growing frames take constant time per row, where one sliding frame would not.
-        count, total = (up_to(a, last) - up_to(a, first - 1) for a in (F.count(name), F.sum(name)))
-        return F.when(count >= at_least, total / count)
+    Differences of running totals take constant time per row, where sliding frames would not.
+    """
+    columns = {}
+    for offset in (-WEEK, -DAY, 0, DAY, WEEK):
+        before = window.rangeBetween(Window.unboundedPreceding, offset - 1)
+        columns[f"jump {offset}"] = F.max("jump").over(window.rangeBetween(offset, offset))
+        for name in ("level", "wobble"):
+            columns[f"{name} sum {offset}"] = F.coalesce(F.sum(name).over(before), F.lit(0.0))
+            columns[f"{name} count {offset}"] = F.count(name).over(before)
+    return columns
 
-    def usual_jump(period: int) -> Column:
-        sides = [F.max("jump").over(window.rangeBetween(n, n)) for n in (-period, period)]
-        return F.coalesce(sum(sides) / 2, *sides)
 
-    return {
-        "usual_jump": F.coalesce(usual_jump(WEEK), usual_jump(DAY), F.lit(0.0)),
-        "daily": mean("level", 0, DAY - 1, DAY // 4) - mean("level", -DAY, -1, DAY // 4),
-        "week_before": mean("level", -WEEK, -1, min_days * DAY),
-        "week_after": mean("level", 0, WEEK - 1, min_days * DAY),
-        "jitter": mean("wobble", -WEEK, WEEK - 1, 1),
-    }
+def _mean(name: str, start: int, end: int, at_least: int) -> Column:
+    """The mean between two landmarks, if enough values lie there."""
+    total, count = (F.col(f"{name} {of} {end}") - F.col(f"{name} {of} {start}") for of in ("sum", "count"))
+    return F.when(count >= at_least, total / count)
+
+
+def _usual_jump(period: int) -> Column:
+    sides = [F.col(f"jump {offset}") for offset in (-period, period)]
+    return F.coalesce(sum(sides) / 2, *sides)

@@ -20,12 +20,13 @@ def merge_spans(
     end: Column,
     measures: Measures | None = None,
     block_size: int = BLOCK_SIZE,
+    min_length: int = 1,
 ) -> DataFrame:
     """Per key, the maximal stretches covered by the spans ``[start, end)`` of whole numbers.
 
     Returns the keys, ``span_from``, ``span_to`` and the measures. A measure names a column and an
     aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``. Every span
-    must end after it starts.
+    must end after it starts. Stretches shorter than ``min_length`` are left out.
 
     Spans are merged inside fixed blocks first. Only stretches that reach the edge of their block,
     two per block at most, meet again in one task per key.
@@ -47,8 +48,9 @@ def merge_spans(
     )
     in_blocks = _merge_within(pieces, [*keys, "_block"], measures)
     enclosed = (span_from > block_from) & (span_to < block_to)
-    edges_pooled = in_blocks.withColumn("_block", F.when(enclosed, block))
-    return _merge_within(edges_pooled, [*keys, "_block"], measures).drop("_block")
+    is_long = span_to - span_from >= min_length
+    edges_pooled = in_blocks.where(is_long | ~enclosed).withColumn("_block", F.when(enclosed, block))
+    return _merge_within(edges_pooled, [*keys, "_block"], measures).where(is_long).drop("_block")
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], measures: Measures) -> DataFrame:

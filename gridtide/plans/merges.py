@@ -17,7 +17,8 @@ from gridtide.plans.silver import first_rows
 from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, RECORD_ORDER, SERIES
 from gridtide.sources.fields import undeclared_columns
 from gridtide.sources.readings import NUMERIC_PREFIX, timed_readings
-from gridtide.sources.responses import screened_records
+from gridtide.sources.responses import inspect_responses, screened_records, usable_records
+from gridtide.sources.verdicts import screen
 from gridtide.storage.lake import Lake
 from gridtide.storage.merge import absent_from, insert_new, recover, stored_near, upsert
 from gridtide.storage.scratch import materialize, scratch_scope
@@ -36,7 +37,7 @@ def insert_readings(lake: Lake, readings: DataFrame, now: datetime) -> None:
 def insert_responses(lake: Lake, responses: DataFrame, now: datetime) -> None:
     """:func:`insert_readings` for the records of landed responses."""
     with scratch_scope(lake.spark):
-        records = screened_records(responses, lake.rejected_responses).drop("intensity_basis")
+        records = screened_records(responses, lake.rejected_responses)
         firsts = keep_first(records, INTERVAL_KEY, RECORD_ORDER)
         insert_new(lake.bronze_intensity, as_bronze(firsts, now))
 
@@ -49,9 +50,9 @@ def insert_responses_widening(lake: Lake, responses: DataFrame, now: datetime) -
     bronze = lake.bronze_intensity
     declared = (*INTERVAL_KEY, *MEASURES, *RECORD_ORDER)
     with scratch_scope(lake.spark):
-        records = screened_records(responses, lake.rejected_responses, keep_payload=True)
+        inspected = screen(inspect_responses(responses, keep_payload=True), lake.rejected_responses)
         taken = (*declared, "row_id", "date_part", "ingestion_ts")
-        wide = records.select(*declared, *undeclared_columns(records, taken))
+        wide = usable_records(inspected).select(*declared, *undeclared_columns(inspected, taken))
         firsts = keep_first(wide, INTERVAL_KEY, RECORD_ORDER).drop(*RECORD_ORDER)
         typed = coerce_numbers(firsts, columns_starting_with(firsts, NUMERIC_PREFIX))
         insert_new(bronze, with_day_key(typed).withColumn("ingestion_ts", audit_stamp(now)))

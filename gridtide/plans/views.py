@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +31,11 @@ def describe_values(detail: DataFrame) -> DataFrame:
 def describe_series(detail: DataFrame) -> DataFrame:
     """Exact statistics per series, and over all series in a row with a null ``series_id``."""
     counts = histogram(detail, SERIES, F.col("intensity_value"))
+    # The blank row, with a null series, keeps the overall row when there are no intervals.
+    blank = detail.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("frequency"))
     pooled = counts.groupBy("value").agg(F.sum("frequency").alias("frequency"))
-    return describe_histogram(counts, SERIES, QUARTILES).unionByName(
-        describe_histogram(pooled, [], QUARTILES), allowMissingColumns=True
-    )
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (counts, pooled, blank))
+    return describe_histogram(both, SERIES, QUARTILES)
 
 
 def describe_series_approx(detail: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -81,7 +85,7 @@ def factor_ranking(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _position(keys, order) -> Column:
+def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """Row numbers for groups that are small by nature: days, levels or the cells of a sheet."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return F.row_number().over(window).cast("long").alias("position")

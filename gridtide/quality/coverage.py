@@ -20,6 +20,7 @@ from gridtide.operators.joins import join_on
 from gridtide.operators.spans import merge_spans
 from gridtide.plans.silver import slots
 from gridtide.schemas import INTERVAL_KEY, MEASURES, SERIES
+from gridtide.storage.scratch import materialize
 
 WEEK = 7 * DAY
 
@@ -79,25 +80,39 @@ def irregular(bronze: DataFrame) -> DataFrame:
         .when(~lasts_half_hour(start, end), "wrong_length")
         .when(~is_on_grid(start), "off_grid")
     )
-    keys = bronze.groupBy(*INTERVAL_KEY).agg(F.count("*").alias("row_count"))
-    edges = keys.select("*", F.posexplode(F.array(start, end)).alias("is_end", "moment"))
+    faulty = materialize(
+        bronze.where(fault.isNotNull())
+        .groupBy(*INTERVAL_KEY, fault.alias("fault"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    edges = F.posexplode(F.array(start, end)).alias("is_end", "moment")
     events = (
-        edges.where(_is_forward())
+        _with_same_day_slots(faulty.where(_is_forward()), bronze.where(fault.isNull()))
+        .select(*SERIES, edges)
         .groupBy(*SERIES, "moment")
         .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
     )
-    week = floor_div(F.unix_micros("moment"), WEEK)
-    timeline = running_totals(events, SERIES, "moment", week, ["starts", "ends"])
+    day = floor_div(F.unix_micros("moment"), DAY)
+    timeline = running_totals(events, SERIES, "moment", day, ["starts", "ends"])
     share = F.when(F.col("is_end") == 1, F.col("starts_before") - 1).otherwise(
         -(F.col("ends_before") + F.col("ends"))
     )
     return (
-        join_on(edges.where(fault.isNotNull()), timeline, [*SERIES, "moment"], "left")
-        .groupBy(*INTERVAL_KEY, fault.alias("fault"), "row_count")
+        join_on(faulty.select("*", edges), timeline, [*SERIES, "moment"], "left")
+        .groupBy(*faulty.columns)
         .agg(F.sum(F.when(_is_forward(), share).otherwise(0)).alias("overlap_count"))
     )
 
 
+def _with_same_day_slots(faulty: DataFrame, regular: DataFrame) -> DataFrame:
+    """The keys of the faulty intervals and of the only regular ones that they could overlap."""
+    first_day = floor_div(F.unix_micros("from_ts"), DAY)
+    last_day = floor_div(F.unix_micros("to_ts") - 1, DAY)
+    days = explode_range(faulty, "day", first_day, last_day).select(*SERIES, "day").distinct()
+    nearby = join_on(regular.withColumn("day", first_day), materialize(days), days.columns, "left_semi")
+    return nearby.select(*INTERVAL_KEY).distinct().union(faulty.select(*INTERVAL_KEY))
+
+
 def completeness(detail: DataFrame) -> DataFrame:
     """Per series and day, its 48 half hours as measured, forecast only, blank or missing.
 

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.documents import is_json_object
 from gridtide.operators.joins import join_on
-from gridtide.sources.fields import leaf_fields, record_shape
-from gridtide.sources.responses import (
-    distinct_responses,
-    has_bad_time,
-    inspect_responses,
-    usable_records,
-)
+from gridtide.sources.fields import count_shapes, leaf_fields
+from gridtide.sources.responses import has_bad_time, inspect_responses
 from gridtide.sources.snapshots import inspect_snapshots
-from gridtide.sources.verdicts import is_answered, screen
+from gridtide.sources.verdicts import is_answered, is_usable, screen
 from gridtide.storage.scratch import materialize
 from gridtide.storage.tables import Table
 
@@ -80,10 +75,14 @@ def field_census(responses: DataFrame) -> DataFrame:
 
     Records are counted by shape, so the number of their members adds nothing to the shuffle.
     """
-    records = usable_records(inspect_responses(distinct_responses(responses), keep_payload=True))
+    usable = inspect_responses(responses, keep_payload=True).where(is_usable())
+    shapes = F.inline(count_shapes(F.col("records.payload")))
     sightings = materialize(
-        records.groupBy("series_id", record_shape().alias("shape")).agg(
-            F.count("*").alias("record_count"),
+        usable.select("response_id", "series_id", "fetched_at", shapes)
+        .dropDuplicates(["response_id", "shape"])
+        .groupBy("series_id", "shape")
+        .agg(
+            F.sum("record_count").alias("record_count"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.any_value("payload").alias("payload"),

@@ -16,13 +16,13 @@ from gridtide.schemas import INTERVAL_KEY, SERIES
 def stuck_runs(detail: DataFrame, min_slots: int = 6) -> DataFrame:
     """The unbroken runs of at least ``min_slots`` half hours with the very same actual."""
     measured = slots(detail).where(F.col("intensity_actual").isNotNull())
-    runs = merge_spans(measured, [*SERIES, "intensity_actual"], F.col("slot"), F.col("slot") + 1)
-    length = F.col("span_to") - F.col("span_from")
-    return runs.where(length >= min_slots).select(
+    slot = F.col("slot")
+    runs = merge_spans(measured, [*SERIES, "intensity_actual"], slot, slot + 1, min_length=min_slots)
+    return runs.select(
         *SERIES,
         slot_start(F.col("span_from")).alias("run_from"),
         slot_start(F.col("span_to")).alias("run_to"),
-        length.alias("slot_count"),
+        (F.col("span_to") - F.col("span_from")).alias("slot_count"),
         "intensity_actual",
     )
 

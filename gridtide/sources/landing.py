@@ -30,14 +30,12 @@ class Landing:
         return self._load(self.spark.read, feed)
 
     def read_spread(self, feed: str) -> DataFrame:
-        """Like :meth:`read`, but shared out by id if the scan would leave most cores idle.
+        """Like :meth:`read`, but shared out if the scan would leave most cores idle.
 
         Text compresses so well that a few splits can hide a lot of parsing.
         """
         scan, cores = self.read(feed), self.spark.sparkContext.defaultParallelism
-        if scan.rdd.getNumPartitions() * 2 > cores:
-            return scan
-        return scan.repartition(cores, scan.columns[0])
+        return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed's folder as they arrive, oldest first."""

@@ -34,7 +34,7 @@ def hit_table(lake: Lake) -> Table:
 def alert_table(lake: Lake) -> Table:
     """The alerts. One that became part of an alert that starts earlier stays, as ``superseded``."""
     schema = """series_id bigint, first_ts timestamp, last_ts timestamp, hit_count bigint,
-        peak_actual double, superseded boolean, batch_id bigint, year int, month int"""
+        peak_actual double, superseded boolean, batch string, year int, month int"""
     keys = (*SERIES, "first_ts")
     return lake.table("live", "alerts", schema, keys=keys, partition_by=("year", "month"))
 
@@ -49,18 +49,18 @@ def keep_alerts(
     """Join the starts with an actual over ``above`` into alerts while at most ``max_pause`` apart.
 
     A late hit extends or bridges stored alerts. The alerts are written before the hits, and a
-    batch that comes again finds its number in them and only redoes the hits.
+    batch that comes again finds its tag in them and only redoes the hits.
     """
     hits, alerts = hit_table(lake), alert_table(lake)
 
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch: DataFrame, tag: str) -> None:
         peaks = batch.groupBy(*hits.keys).agg(F.max("intensity_actual").alias("peak_actual"))
         peaks = materialize(with_day_key(peaks), lake.spark)
         counted = stored_near(hits, peaks).select(*hits.keys, F.lit(0).cast("long").alias("hit_count"))
         offered = materialize(join_on(peaks, counted, hits.keys, "left").fillna({"hit_count": 1}))
-        if not has_batch(alerts, batch_id):
+        if not has_batch(alerts, tag):
             revised = _revised_alerts(alerts.read_or_empty(), offered, micros(max_pause))
-            stamps = {"batch_id": F.lit(batch_id).cast("long"), **month_parts(utc_date(F.col("first_ts")))}
+            stamps = {"batch": F.lit(tag), **month_parts(utc_date(F.col("first_ts")))}
             upsert(alerts, revised.withColumns(stamps))
         hits.append(offered.where(F.col("hit_count") == 1).select(*hits.keys, "date_part"))
 

@@ -29,7 +29,7 @@ def last_word_table(lake: Lake) -> Table:
 
 def level_count_table(lake: Lake) -> Table:
     """The intervals per series and level. A level that has emptied stays, with a count of zero."""
-    schema = "series_id bigint, intensity_level string, interval_count bigint, batch_id bigint, shard int"
+    schema = "series_id bigint, intensity_level string, interval_count bigint, batch string, shard int"
     keys = (*SERIES, "intensity_level")
     return lake.table("live", "level_counts", schema, keys=keys, partition_by=("shard",))
 
@@ -38,14 +38,15 @@ def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None)
     """Move each revised interval from its old level's count to that of its new level.
 
     The moves are taken against the last words as stored, so the counts are written first. A batch
-    that comes again finds its number in the counts and only redoes the last words.
+    that comes again finds its tag in the counts and only redoes the last words.
     """
     words, counts = last_word_table(lake), level_count_table(lake)
 
-    def add_up(stored: DataFrame, moves: DataFrame) -> DataFrame:
-        return _sum_counts(stored.unionByName(moves))
+    def revise(batch: DataFrame, tag: str) -> None:
+        def add_up(stored: DataFrame, moves: DataFrame) -> DataFrame:
+            both = stored.drop("batch").unionByName(moves)
+            return _sum_counts(both).withColumn("batch", F.lit(tag))
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
         recover(words)
         offered = materialize(batch, lake.spark)
         before = stored_near(words, offered)
@@ -54,8 +55,8 @@ def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None)
             .groupBy(*INTERVAL_KEY, "date_part")
             .agg(*(F.max(name).alias(name) for name in MEASURES))
         )
-        if not has_batch(counts, batch_id):
-            moves = _votes(after, 1, batch_id).unionByName(_votes(before, -1, batch_id))
+        if not has_batch(counts, tag):
+            moves = _votes(after, 1).unionByName(_votes(before, -1))
             merge_into(counts, _sum_counts(moves).where(F.col("interval_count") != 0), add_up)
         rewrite_partitions(words, after)
 
@@ -69,21 +70,19 @@ def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None)
 
 def current_level_counts(lake: Lake) -> DataFrame:
     """The stored counts of the levels that hold an interval."""
-    return level_count_table(lake).read().where(F.col("interval_count") > 0).drop("batch_id", "shard")
+    return level_count_table(lake).read().where(F.col("interval_count") > 0).drop("batch", "shard")
 
 
-def _votes(words: DataFrame, vote: int, batch_id: int) -> DataFrame:
+def _votes(words: DataFrame, vote: int) -> DataFrame:
     value = F.coalesce(*(F.col(name)["number"] for name in MEASURES))
     return words.select(
         *SERIES,
         INTENSITY_LEVELS.classify(value).alias("intensity_level"),
         F.lit(vote).alias("interval_count"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
         series_shard().alias("shard"),
     )
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*SERIES, "intensity_level", "shard").agg(
-        F.sum("interval_count").alias("interval_count"), F.max("batch_id").alias("batch_id")
-    )
+    total = F.sum("interval_count").alias("interval_count")
+    return counts.groupBy(*SERIES, "intensity_level", "shard").agg(total)

@@ -26,19 +26,21 @@ def start(
     rows: DataFrame,
     lake: Lake,
     name: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, str], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``handle``, with the batch's number.
+    """Pass each micro-batch's new or changed rows to ``handle``, with a tag for the batch.
 
-    The checkpoint lies in the lake under the job's name. After a stop, the last batch comes again,
-    so ``handle`` must be harmless to repeat. With ``every``, such as ``"5 minutes"``, the query
+    The checkpoint lies in the lake under the job's name. After a stop, the last batch comes again
+    with the same tag, so ``handle`` must be harmless to repeat. With ``every``, such as ``"5 minutes"``, the query
     keeps running; without, it ends when it has caught up.
     """
 
     def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint; the id of the query does not.
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(lake.spark):
-            handle(batch, batch_id)
+            handle(batch, f"{query_id}/{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -50,10 +52,10 @@ def start(
     )
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether a table whose rows name the batch that last changed them has had this batch."""
+def has_batch(table: Table, tag: str) -> bool:
+    """Whether a table has had a batch, going by the ``batch`` tag that its rows were written with."""
     recover(table)
-    return not table.read_or_empty().where(F.col("batch_id") == batch_id).isEmpty()
+    return not table.read_or_empty().where(F.col("batch") == tag).isEmpty()
 
 
 def replay(
@@ -67,8 +69,9 @@ def replay(
     arrival = F.unix_seconds(ARRIVAL_TIMES[feed])
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = archive.read(feed).select(arrival.alias("at")).approxQuantile("at", shares, 0.01)
-    inbox = Landing(spark, scratch_path(spark, "inbox"))
-    for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
-        delivery = rows.where((arrival > after) & (arrival <= until))
-        delivery.write.mode("append").parquet(inbox.path(feed))
-        job(inbox.stream(feed)).awaitTermination()
+    with scratch_scope(spark):
+        inbox = Landing(spark, scratch_path(spark, "inbox"))
+        for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
+            delivery = rows.where((arrival > after) & (arrival <= until))
+            delivery.write.mode("append").parquet(inbox.path(feed))
+            job(inbox.stream(feed)).awaitTermination()
