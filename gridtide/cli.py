@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("revise", "merge late actuals and corrections into bronze", reads_landing=True)
     job("process", "rebuild silver from bronze")
     job("report", "write the report datasets").add_argument("--output", required=True)
-    job("compact", "merge the small files of the interval tables")
+    job("compact", "merge the small files of the tables that loads append to")
     stream = job("stream", "keep a table current from a landing folder", reads_landing=True)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
@@ -95,9 +95,7 @@ def run(options: argparse.Namespace, lake: Lake) -> None:
             for small in (datasets.table_sizes, datasets.preview, datasets.statistics):
                 small.show(truncate=False)
         case "compact":
-            for table in (lake.bronze_intensity, lake.silver_intensity):
-                if table.exists():
-                    compact(table)
+            _compact_all(lake)
         case "stream":
             feed, keep = STREAMS[options.name]
             rows = _landing(options, lake).stream(feed, options.files_per_batch)
@@ -114,6 +112,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(options, Lake(spark, options.lake, options.source, options.table_format))
 
 
+def _compact_all(lake: Lake) -> None:
+    quarantines = (lake.rejected_responses, lake.rejected_snapshots, lake.rejected_readings)
+    for table in (lake.bronze_intensity, lake.silver_intensity, *quarantines):
+        compact(table)
+    compact(alerts.hit_table(lake))
+    levels.last_words(lake).compact()
+    settlement.settlements(lake).compact()
+
+
 def _landing(options: argparse.Namespace, lake: Lake) -> Landing:
     if options.landing_format == "bodies":
         return SavedBodies(lake.spark, options.landing)

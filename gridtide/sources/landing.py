@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from gridtide.schemas import FEEDS
+from gridtide.storage import files
 from gridtide.storage.tables import Table
 
 Reader = DataFrameReader | DataStreamReader
 
+BYTES_PER_CORE = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,12 +33,14 @@ class Landing:
         return self._load(self.spark.read, feed)
 
     def read_spread(self, feed: str) -> DataFrame:
-        """Like :meth:`read`, but shared out if the scan would leave most cores idle.
+        """Like :meth:`read`, but shared out if the feed is too small to split among the cores.
 
-        Text compresses so well that a few splits can hide a lot of parsing.
+        Text compresses so well that a few megabytes can hide a lot of parsing.
         """
         scan, cores = self.read(feed), self.spark.sparkContext.defaultParallelism
-        return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
+        if files.is_smaller_than(self.spark, self.path(feed), cores, cores * BYTES_PER_CORE):
+            return scan.repartition(cores)
+        return scan
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed's folder as they arrive, oldest first."""

@@ -47,7 +47,7 @@ def quarantine_readings(
 ) -> None:
     """Store, with their raw text, the readings that have one of the verdicts."""
     inspected = with_times(readings).select(*readings.columns, reading_verdict().alias("verdict"))
-    quarantine_rows(inspected.where(F.col("verdict").isin(*verdicts)), quarantine)
+    quarantine_rows(inspected.where(F.col("verdict").isin(*verdicts)), "received_at", quarantine)
 
 
 def timed_readings(readings: DataFrame, quarantine: Table | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.times import day_key
 from gridtide.operators.columns import compute_once
 from gridtide.storage.merge import insert_new
 from gridtide.storage.scratch import materialize
@@ -42,9 +43,11 @@ def with_verdict(responses: DataFrame, records: Column, flaw: str, flawed: Colum
     return parsed.withColumn("verdict", verdict)
 
 
-def quarantine_rows(rejected: DataFrame, quarantine: Table) -> None:
-    """Store rejected rows, each once however often it is delivered or inspected."""
-    insert_new(quarantine, rejected.dropDuplicates(list(quarantine.keys)))
+def quarantine_rows(rejected: DataFrame, arrival: str, quarantine: Table) -> None:
+    """Store rejected rows by the month of their ``arrival``, each once however often it comes."""
+    distinct = rejected.dropDuplicates(list(quarantine.keys))
+    month = day_key(F.col(arrival)).substr(1, len("yyyy-MM"))
+    insert_new(quarantine, distinct.withColumn("arrival_month", month))
 
 
 def screen(inspected: DataFrame, quarantine: Table) -> DataFrame:
@@ -55,5 +58,5 @@ def screen(inspected: DataFrame, quarantine: Table) -> DataFrame:
     is_rejected = ~F.col("verdict").isin(OK, EMPTY)
     slim = inspected.withColumn("body", F.when(is_rejected, F.col("body")))
     stored = materialize(slim, quarantine.spark)
-    quarantine_rows(stored.where(is_rejected).drop("records"), quarantine)
+    quarantine_rows(stored.where(is_rejected).drop("records"), "fetched_at", quarantine)
     return stored.drop("body")

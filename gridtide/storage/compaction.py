@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.storage.merge import recover, rewrite_partitions, stored_near
 from gridtide.storage.tables import Table
 
-SMALL_FILE_BYTES = 8 * 2**20
 
+def compact(
+    table: Table,
+    min_small_files: int = 8,
+    small_file_bytes: int = 8 * 2**20,
+    reduce_rows: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Rewrite the partitions with at least ``min_small_files`` small files.
 
-def compact(table: Table, min_small_files: int = 8, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Rewrite the partitions with at least ``min_small_files`` small files. No row changes."""
+    No row changes, unless ``reduce_rows`` is given to drop those that later ones superseded.
+    """
+    if not table.exists():
+        return
     recover(table)
     cluttered = (
         table.read()
@@ -20,4 +31,5 @@ def compact(table: Table, min_small_files: int = 8, small_file_bytes: int = SMAL
         .agg(F.count_distinct("_metadata.file_path").alias("small_files"))
         .where(F.col("small_files") >= min_small_files)
     )
-    rewrite_partitions(table, stored_near(table, cluttered))
+    rows = stored_near(table, cluttered)
+    rewrite_partitions(table, reduce_rows(rows) if reduce_rows else rows)

@@ -27,6 +27,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.listStatus(location))
 
 
+def is_smaller_than(spark: SparkSession, path: str, file_count: int, total_bytes: int) -> bool:
+    """Whether a file or folder stays under both limits. Listing stops as soon as it does not."""
+    system, location = _locate(spark, path)
+    listing = system.listFiles(location, True)
+    while file_count > 0 and total_bytes > 0:
+        if not listing.hasNext():
+            return True
+        file_count, total_bytes = file_count - 1, total_bytes - listing.next().getLen()
+    return False
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)

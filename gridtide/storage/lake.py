@@ -94,4 +94,5 @@ class Lake:
         return self._quarantine("interval_readings", "reading_id")
 
     def _quarantine(self, feed: str, key: str) -> Table:
-        return self.table("quarantine", feed, f"{schemas.FEEDS[feed]}, verdict string", keys=(key,))
+        schema = f"{schemas.FEEDS[feed]}, verdict string, arrival_month string"
+        return self.table("quarantine", feed, schema, keys=(key,), partition_by=("arrival_month",))

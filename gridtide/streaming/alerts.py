@@ -16,7 +16,7 @@ from gridtide.plans.bronze import with_day_key
 from gridtide.schemas import SERIES
 from gridtide.sources.readings import timed_readings
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import stored_near, upsert
+from gridtide.storage.merge import recover, stored_near, upsert
 from gridtide.storage.scratch import materialize
 from gridtide.storage.tables import Table
 from gridtide.streaming.runner import has_batch, start
@@ -54,6 +54,7 @@ def keep_alerts(
     hits, alerts = hit_table(lake), alert_table(lake)
 
     def raise_alerts(batch: DataFrame, tag: str) -> None:
+        recover(hits)
         peaks = batch.groupBy(*hits.keys).agg(F.max("intensity_actual").alias("peak_actual"))
         peaks = materialize(with_day_key(peaks), lake.spark)
         counted = stored_near(hits, peaks).select(*hits.keys, F.lit(0).cast("long").alias("hit_count"))

@@ -7,65 +7,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.functions.levels import INTENSITY_LEVELS
-from gridtide.plans.bronze import with_day_key
-from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, SERIES
+from gridtide.schemas import INTERVAL_KEY, SERIES
 from gridtide.sources.readings import timed_readings
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import merge_into, recover, rewrite_partitions, stored_near
-from gridtide.storage.scratch import materialize
+from gridtide.storage.merge import merge_into
 from gridtide.storage.tables import Table
 from gridtide.streaming.latest import series_shard
+from gridtide.streaming.ledger import WORDS, Ledger, word
 from gridtide.streaming.runner import has_batch, start
 
-_LAST_WORD = "struct<received_at: timestamp, reading_id: bigint, number: double>"
 
-
-def last_word_table(lake: Lake) -> Table:
-    """Per interval, its last actual and its last forecast, each with its place in arrival order."""
-    schema = f"""series_id bigint, from_ts timestamp, to_ts timestamp,
-        intensity_actual {_LAST_WORD}, intensity_forecast {_LAST_WORD}, date_part string"""
-    return lake.table("live", "last_words", schema, keys=INTERVAL_KEY, partition_by=("date_part",))
+def last_words(lake: Lake) -> Ledger:
+    """Each interval's last actual and last forecast."""
+    return Ledger(lake, "last_words", F.max)
 
 
 def level_count_table(lake: Lake) -> Table:
     """The intervals per series and level. A level that has emptied stays, with a count of zero."""
-    schema = "series_id bigint, intensity_level string, interval_count bigint, batch string, shard int"
-    keys = (*SERIES, "intensity_level")
-    return lake.table("live", "level_counts", schema, keys=keys, partition_by=("shard",))
+    return lake.table(
+        "live",
+        "level_counts",
+        "series_id bigint, intensity_level string, interval_count bigint, batch string, shard int",
+        keys=(*SERIES, "intensity_level"),
+        partition_by=("shard",),
+    )
 
 
 def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Move each revised interval from its old level's count to that of its new level.
 
-    The moves are taken against the last words as stored, so the counts are written first. A batch
-    that comes again finds its tag in the counts and only redoes the last words.
+    The moves are taken against the ledger, so the counts are written first. A batch that comes
+    again finds its tag in the counts and only completes the ledger.
     """
-    words, counts = last_word_table(lake), level_count_table(lake)
+    ledger, counts = last_words(lake), level_count_table(lake)
 
     def revise(batch: DataFrame, tag: str) -> None:
         def add_up(stored: DataFrame, moves: DataFrame) -> DataFrame:
             both = stored.drop("batch").unionByName(moves)
             return _sum_counts(both).withColumn("batch", F.lit(tag))
 
-        recover(words)
-        offered = materialize(batch, lake.spark)
-        before = stored_near(words, offered)
-        after = materialize(
-            before.unionByName(offered)
-            .groupBy(*INTERVAL_KEY, "date_part")
-            .agg(*(F.max(name).alias(name) for name in MEASURES))
-        )
+        changes = ledger.changes(batch)
         if not has_batch(counts, tag):
-            moves = _votes(after, 1).unionByName(_votes(before, -1))
-            merge_into(counts, _sum_counts(moves).where(F.col("interval_count") != 0), add_up)
-        rewrite_partitions(words, after)
+            merge_into(counts, _net_moves(changes), add_up)
+        ledger.record(changes)
 
-    def dated(name: str) -> Column:
-        word = F.struct(*READING_ORDER, F.col(name).alias("number"))
-        return F.when(F.col(name).isNotNull(), word).alias(name)
-
-    offers = with_day_key(timed_readings(readings).select(*INTERVAL_KEY, *map(dated, MEASURES)))
-    return start(offers, lake, "level_counts", revise, every)
+    words = timed_readings(readings).select(
+        *INTERVAL_KEY,
+        word("intensity_actual").alias("actual"),
+        word("intensity_forecast").alias("forecast"),
+    )
+    return start(words, lake, "level_counts", revise, every)
 
 
 def current_level_counts(lake: Lake) -> DataFrame:
@@ -73,14 +64,19 @@ def current_level_counts(lake: Lake) -> DataFrame:
     return level_count_table(lake).read().where(F.col("interval_count") > 0).drop("batch", "shard")
 
 
-def _votes(words: DataFrame, vote: int) -> DataFrame:
-    value = F.coalesce(*(F.col(name)["number"] for name in MEASURES))
-    return words.select(
-        *SERIES,
-        INTENSITY_LEVELS.classify(value).alias("intensity_level"),
-        F.lit(vote).alias("interval_count"),
-        series_shard().alias("shard"),
-    )
+def _net_moves(changes: DataFrame) -> DataFrame:
+    """Per series and level, the intervals that enter it less those that leave it."""
+
+    def move(state: Column, count: int) -> Column:
+        value = F.coalesce(state["actual"]["number"], state["forecast"]["number"])
+        return F.struct(
+            INTENSITY_LEVELS.classify(value).alias("intensity_level"),
+            F.when(state.isNotNull(), count).otherwise(0).alias("interval_count"),
+        )
+
+    both_ways = F.array(move(F.struct(*WORDS), 1), move(F.col("previous"), -1))
+    moves = changes.select(*SERIES, F.inline(both_ways), series_shard().alias("shard"))
+    return _sum_counts(moves).where(F.col("interval_count") != 0)
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:

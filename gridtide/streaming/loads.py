@@ -27,7 +27,7 @@ def keep_bronze(
 ) -> StreamingQuery:
     """Load responses into bronze as they land. No mark applies, so late intervals get in too."""
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, _: str) -> None:
         insert_responses(lake, batch, clock())
 
     return start(responses, lake, "bronze", load, every)
@@ -38,7 +38,7 @@ def keep_silver(
 ) -> StreamingQuery:
     """Extend silver detail and daily from readings. Only an interval's first reading counts."""
 
-    def extend(batch: DataFrame, _: int) -> None:
+    def extend(batch: DataFrame, _: str) -> None:
         now = clock()
         extend_silver(lake, as_bronze(first_readings(lake, batch), now), now)
 

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.functions.times import shift
-from gridtide.plans.bronze import with_day_key
-from gridtide.schemas import INTERVAL_KEY, READING_ORDER
+from gridtide.schemas import INTERVAL_KEY
 from gridtide.sources.readings import timed_readings
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import merge_into
-from gridtide.storage.tables import Table
+from gridtide.streaming.ledger import WORDS, Ledger, word
 from gridtide.streaming.runner import start
 
-_FIRST_WORD = "struct<received_at: timestamp, reading_id: bigint, number: double>"
 
-
-def settlement_table(lake: Lake) -> Table:
-    """Per interval, its first advance ``forecast`` and its first timely ``actual``, if any."""
-    schema = f"""series_id bigint, from_ts timestamp, to_ts timestamp,
-        forecast {_FIRST_WORD}, actual {_FIRST_WORD}, date_part string"""
-    return lake.table("live", "settlements", schema, keys=INTERVAL_KEY, partition_by=("date_part",))
+def settlements(lake: Lake) -> Ledger:
+    """Each interval's first advance forecast and first timely actual."""
+    return Ledger(lake, "settlements", F.min)
 
 
 def keep_settlements(
@@ -33,45 +27,35 @@ def keep_settlements(
     every: str | None = None,
     deadline: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Pair forecasts received before an interval with actuals received within ``deadline`` after it.
+    """Pair forecasts from before an interval with actuals from within ``deadline`` after it.
 
     Either side is kept until the other comes. Unlike a join of two streams, this shows waiting
     forecasts at once and forms no pairs among the repeats of one interval.
     """
-    received, end = F.col("received_at"), F.col("to_ts")
+    ledger = settlements(lake)
 
-    def word(name: str, in_time: Column) -> Column:
-        dated = F.struct(*READING_ORDER, F.col(name).alias("number"))
-        return F.when(F.col(name).isNotNull() & in_time, dated)
+    def match(batch: DataFrame, _: str) -> None:
+        ledger.record(ledger.changes(batch))
 
-    def earliest(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        both = stored.unionByName(offered).groupBy(*INTERVAL_KEY, "date_part")
-        return both.agg(F.min("forecast").alias("forecast"), F.min("actual").alias("actual"))
-
-    offers = timed_readings(readings).select(
+    received, end = F.col("received_at"), F.col("to_ts")
+    words = timed_readings(readings).select(
         *INTERVAL_KEY,
-        word("intensity_forecast", received < F.col("from_ts")).alias("forecast"),
         word("intensity_actual", received.between(end, shift(end, deadline))).alias("actual"),
+        word("intensity_forecast", received < F.col("from_ts")).alias("forecast"),
     )
-    offers = with_day_key(offers.dropna(how="all", subset=["forecast", "actual"]))
-    table = settlement_table(lake)
-    return start(offers, lake, "settlements", lambda rows, _: merge_into(table, rows, earliest), every)
+    return start(words.dropna(how="all", subset=WORDS), lake, "settlements", match, every)
 
 
 def current_settlements(lake: Lake) -> DataFrame:
     """Every advance forecast, with its actual and error if it was settled."""
     forecast, actual = F.col("forecast"), F.col("actual")
-    return (
-        settlement_table(lake)
-        .read()
-        .where(forecast.isNotNull())
-        .select(
-            *INTERVAL_KEY,
-            forecast["number"].alias("intensity_forecast"),
-            forecast["received_at"].alias("forecast_at"),
-            actual["number"].alias("intensity_actual"),
-            actual["received_at"].alias("settled_at"),
-            actual.isNotNull().alias("settled"),
-            (forecast["number"] - actual["number"]).alias("forecast_error"),
-        )
+    forecasts = settlements(lake).read().where(forecast.isNotNull())
+    return forecasts.select(
+        *INTERVAL_KEY,
+        forecast["number"].alias("intensity_forecast"),
+        forecast["received_at"].alias("forecast_at"),
+        actual["number"].alias("intensity_actual"),
+        actual["received_at"].alias("settled_at"),
+        actual.isNotNull().alias("settled"),
+        (forecast["number"] - actual["number"]).alias("forecast_error"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -88,24 +89,37 @@ def test_a_catalogue_is_replaced_whole_and_only_by_a_newer_usable_one(stream, la
     assert tuples(lake.rejected_snapshots.read(), "snapshot_id", "verdict") == [(22, "name_clash")]
 
 
-@pytest.mark.parametrize("table", [levels.level_count_table, levels.last_word_table])
-def test_a_revised_interval_moves_between_levels_once_despite_a_stop(stream, lake, table):
+def test_a_revised_interval_moves_between_levels_once_despite_two_stops(stream, lake):
     deliver = stream("interval_readings", levels.keep_level_counts)
     deliver(reading(2, 1, NOW, None, 50), reading(3, 1, NOW + HOUR, 150))
-    with stop_during("replace_partitions", table(lake)):
+    with stop_during("replace_partitions", levels.level_count_table(lake)):
         deliver(reading(4, 1, NOW, 250), reading(1, 1, NOW + HOUR, 999))
+    with stop_during("append", levels.last_words(lake).table):
+        deliver()
     deliver()
     assert tuples(levels.current_level_counts(lake)) == [(1, "high", 1), (1, "moderate", 1)]
 
 
+def test_level_counts_stay_right_when_the_checkpoint_is_lost(stream, lake):
+    deliver = stream("interval_readings", levels.keep_level_counts)
+    deliver(reading(1, 1, NOW, 50), reading(2, 2, NOW, 50))
+    shutil.rmtree(lake.path("checkpoints", "level_counts"))
+    deliver(reading(3, 1, NOW, 250))
+    assert tuples(levels.current_level_counts(lake)) == [(1, "high", 1), (2, "low", 1)]
+
+
 def test_an_actual_that_is_delivered_before_its_forecast_still_settles_it(stream, lake):
     deliver = stream("interval_readings", settlement.keep_settlements)
+    ledger = settlement.settlements(lake)
     deliver(reading(3, 1, NOW, 90, received_at=NOW + HOUR), reading(4, 2, NOW, 90, received_at=NOW + WEEK))
-    with stop_during("replace_partitions", settlement.settlement_table(lake), written="series_id = 2"):
+    with stop_during("append", ledger.table, written="series_id = 2"):
         deliver(*(reading(series, series, NOW, None, 100, received_at=NOW - HOUR) for series in (1, 2)))
     deliver()
-    found = tuples(settlement.current_settlements(lake), "series_id", "settled", "forecast_error")
-    assert found == [(1, True, 10), (2, False, None)]
+    found = tuples(settlement.current_settlements(lake))
+    assert [row[-2:] for row in found] == [(True, 10), (False, None)]
+    ledger.compact(min_small_files=2)
+    assert ledger.table.read().count() == 2
+    assert tuples(settlement.current_settlements(lake)) == found
 
 
 @pytest.mark.parametrize(
