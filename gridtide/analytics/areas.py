@@ -74,7 +74,14 @@ def peaks(detail: DataFrame, register: DataFrame, size: int = 10) -> DataFrame:
         with_area(dated_values(detail), register)
         .withColumn("position", F.row_number().over(highest))
         .where(F.col("position") <= size)
-        .select("area", "year", "month", F.col("position").cast("long"), *INTERVAL_KEY, "intensity_value")
+        .select(
+            "area",
+            "year",
+            "month",
+            F.col("position").cast("long"),
+            *INTERVAL_KEY,
+            "intensity_value",
+        )
     )
 
 

@@ -70,7 +70,8 @@ FROM (
 
 FILL_SHORT_GAPS = f"""
 WITH {HISTORY},
-known AS (SELECT series_id, slot, intensity_value AS v FROM slots WHERE intensity_value IS NOT NULL),
+known AS (
+    SELECT series_id, slot, intensity_value AS v FROM slots WHERE intensity_value IS NOT NULL),
 grid AS (
     SELECT series_id, unnest(generate_series(min(slot), max(slot))) AS slot
     FROM known GROUP BY series_id)
@@ -235,7 +236,8 @@ FROM candidates GROUP BY 1, 2
 FACTOR_PIVOT = f"""
 WITH {_FACTORS}
 SELECT series_id, max(factor) FILTER (fuel = 'biomass') AS biomass,
-    max(factor) FILTER (fuel = 'coal') AS coal, max(factor) FILTER (fuel = 'gas (peak)') AS gas_peak,
+    max(factor) FILTER (fuel = 'coal') AS coal,
+    max(factor) FILTER (fuel = 'gas (peak)') AS gas_peak,
     max(factor) FILTER (fuel = 'link no. 2') AS link_no_2,
     max(factor) FILTER (fuel = 'solar') AS solar, max(factor) FILTER (fuel = 'wind') AS wind,
     count(*) AS fuel_count

@@ -32,7 +32,9 @@ def current_factors(entries: DataFrame) -> DataFrame:
     return keep_last(named, [*SERIES, "fuel"], ["entry_id"]).drop("entry_id")
 
 
-def store_wide_catalogue(lake: Lake, entries: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def store_wide_catalogue(
+    lake: Lake, entries: DataFrame, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Store a long catalogue with a row per series and a column per fuel, and read it back.
 
     Fuels that cannot have a column stay in long form in the table ``factors_without_column``.
@@ -95,7 +97,8 @@ def cleaner_than_grid(detail: DataFrame, snapshots: DataFrame) -> DataFrame:
         *SERIES, "day", F.struct("snapshot_id", "factors").alias("catalogue")
     )
     mean, factors = F.col("intensity_mean"), F.col("catalogue.factors")
-    in_force = F.last("catalogue", ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy("day"))
+    up_to_day = Window.partitionBy(*SERIES).orderBy("day")
+    in_force = F.last("catalogue", ignorenulls=True).over(up_to_day)
     return (
         daily_means(detail)
         .unionByName(closing, allowMissingColumns=True)

@@ -24,7 +24,8 @@ def daily_means(detail: DataFrame) -> DataFrame:
 
 def typical_week(detail: DataFrame) -> DataFrame:
     """Each series' intensity by UTC weekday and hour, with the share of ``low`` values."""
-    low_share = F.try_divide(F.count_if(F.col("intensity_level") == "low"), F.count("intensity_value"))
+    lows = F.count_if(F.col("intensity_level") == "low")
+    low_share = F.try_divide(lows, F.count("intensity_value"))
     return (
         detail.where(F.col("from_ts").isNotNull())
         .groupBy(*SERIES, "weekday", "hour")
@@ -48,7 +49,7 @@ def trend(detail: DataFrame) -> DataFrame:
 
 
 def daily_ranking(detail: DataFrame) -> DataFrame:
-    """All series ranked from cleanest to dirtiest on each day, and their move since the day before."""
+    """All series ranked from cleanest to dirtiest each day, and their move since the day before."""
     rank = F.col("rank")
 
     def movement(window: WindowSpec) -> dict[str, Column]:

@@ -125,7 +125,8 @@ def load_shift_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fuels of the wide catalogue that is built from the long one."""
-    wide = fuels.store_wide_catalogue(Lake.scratch(spark), Landing(spark, data_dir).factor_entries())
+    entries = Landing(spark, data_dir).factor_entries()
+    wide = fuels.store_wide_catalogue(Lake.scratch(spark), entries)
     headline = (number_column(wide, fuel).alias(name) for name, fuel in HEADLINE_FUELS.items())
     return wide.select("series_id", *headline, "fuel_count")
 

@@ -24,7 +24,9 @@ def time_weighted_slots(detail: DataFrame) -> DataFrame:
     shared = F.least(end, (slot + 1) * HALF_HOUR) - F.greatest(start, slot * HALF_HOUR)
     return (
         explode_range(usable, "slot", floor_div(start, HALF_HOUR), floor_div(end - 1, HALF_HOUR))
-        .select(*SERIES, slot_start(slot).alias("from_ts"), value, (shared / MINUTE).alias("minutes"))
+        .select(
+            *SERIES, slot_start(slot).alias("from_ts"), value, (shared / MINUTE).alias("minutes")
+        )
         .groupBy(*SERIES, "from_ts")
         .agg(
             (F.sum(value * F.col("minutes")) / F.sum("minutes")).alias("intensity_value"),

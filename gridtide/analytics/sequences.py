@@ -28,7 +28,9 @@ def trailing_summary(detail: DataFrame, span: int = SLOTS_PER_DAY) -> DataFrame:
             "rolling_max": F.max("intensity_value").over(trailing),
         }
 
-    rolled = over_neighbours(slots(detail).drop(*MEASURES), SERIES, "slot", figures, before=span - 1)
+    rolled = over_neighbours(
+        slots(detail).drop(*MEASURES), SERIES, "slot", figures, before=span - 1
+    )
     return _slot_as_time(rolled)
 
 
@@ -60,11 +62,9 @@ def cleanest_windows(detail: DataFrame, span: int = 4) -> DataFrame:
 def high_episodes(detail: DataFrame, above: float = 200) -> DataFrame:
     """The unbroken stretches with values over ``above``, by default those at least ``high``."""
     slot, value = F.col("slot"), F.col("intensity_value")
-    high = valued_slots(detail).where(value > above)
     peak = F.struct(value.alias("value"), (-slot).alias("earliness"))
-    episodes = merge_spans(
-        high.withColumn("peak", peak), SERIES, slot, slot + 1, {"intensity_value": F.sum, "peak": F.max}
-    )
+    high = valued_slots(detail).where(value > above).withColumn("peak", peak)
+    episodes = merge_spans(high, SERIES, slot, slot + 1, {"intensity_value": F.sum, "peak": F.max})
     length = F.col("span_to") - F.col("span_from")
     return episodes.select(
         *SERIES,
@@ -85,8 +85,9 @@ def transitions(detail: DataFrame) -> DataFrame:
         return {"to_level": F.when(following["slot"] == F.col("slot") + 1, following["level"])}
 
     level = INTENSITY_LEVELS.classify(F.col("intensity_value")).alias("level")
+    levelled = slots(detail).select(*SERIES, "slot", level)
     counts = (
-        over_neighbours(slots(detail).select(*SERIES, "slot", level), SERIES, "slot", levels, after=1)
+        over_neighbours(levelled, SERIES, "slot", levels, after=1)
         .where(F.col("to_level").isNotNull())
         .groupBy(*SERIES, F.col("level").alias("from_level"), "to_level")
         .agg(F.count("*").alias("transition_count"))
@@ -113,7 +114,9 @@ def fill_gaps(detail: DataFrame, max_hole: int = 4) -> DataFrame:
 
 def smooth(detail: DataFrame, weight: float = 0.1) -> DataFrame:
     """The exponentially smoothed level at every slot with a value. Gaps do not decay it."""
-    smoothed = with_exponential_mean(valued_slots(detail), SERIES, "slot", "intensity_value", weight)
+    smoothed = with_exponential_mean(
+        valued_slots(detail), SERIES, "slot", "intensity_value", weight
+    )
     return _slot_as_time(smoothed)
 
 

@@ -42,9 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
     def job(name: str, summary: str, reads_landing: bool = False) -> argparse.ArgumentParser:
         options = jobs.add_parser(name, help=summary, description=summary)
         options.add_argument("--lake", required=True, help="root folder of the lake")
-        options.add_argument("--source", default=Lake.source, help="the source's folder in each layer")
+        options.add_argument(
+            "--source", default=Lake.source, help="the source's folder in each layer"
+        )
         options.add_argument("--table-format", default=Lake.format, choices=("parquet", "orc"))
-        options.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the clock")
+        options.add_argument(
+            "--now", type=datetime.fromisoformat, help="ISO time; default: the clock"
+        )
         options.add_argument("--master", help="Spark master; default: that of spark-submit")
         if reads_landing:
             options.add_argument("--landing", required=True, help="folder of landed feeds")
@@ -54,10 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     job("import", "start bronze from exported history", reads_landing=True)
-    job("extract", "load due intervals and the catalogue into bronze", reads_landing=True).add_argument(
+    extraction = job("extract", "load due intervals and the catalogue", reads_landing=True)
+    extraction.add_argument(
         "--fetched-since", type=datetime.fromisoformat, help="skip responses fetched earlier"
     )
-    job("catch-up", "make up for missed incremental loads", reads_landing=True).add_argument(
+    missed = job("catch-up", "make up for missed incremental loads", reads_landing=True)
+    missed.add_argument(
         "--runs", nargs="+", required=True, type=datetime.fromisoformat, help="their ISO times"
     )
     job("backfill", "add late readings that lie behind the marks", reads_landing=True)

@@ -9,7 +9,7 @@ def number(text: str) -> str:
     """SQL that reads text as a finite decimal number, or null."""
     pattern = r" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def time(text: str) -> str:
@@ -19,7 +19,8 @@ def time(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '{pattern}') THEN
         TRY_CAST(left({text}, 16) || {seconds} AS TIMESTAMP) - to_minutes(
             CASE ({text})[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END * coalesce(
-                TRY_CAST(({text})[-5:-4] AS INT) * 60 + TRY_CAST(right({text}, 2) AS INT), 0)) END"""
+                TRY_CAST(({text})[-5:-4] AS INT) * 60 + TRY_CAST(right({text}, 2) AS INT), 0))
+        END"""
 
 
 def utc(moment: str) -> str:
@@ -77,8 +78,8 @@ history AS (
     SELECT *, coalesce(intensity_actual, intensity_forecast) AS intensity_value
     FROM (
         SELECT row_id, series_id, {utc("from_ts")} AS from_ts, {utc("to_ts")} AS to_ts,
-            CASE WHEN isfinite(intensity_actual) THEN intensity_actual END AS intensity_actual,
-            CASE WHEN isfinite(intensity_forecast) THEN intensity_forecast END AS intensity_forecast,
+            if(isfinite(intensity_actual), intensity_actual, NULL) AS intensity_actual,
+            if(isfinite(intensity_forecast), intensity_forecast, NULL) AS intensity_forecast,
             ingestion_ts
         FROM bronze_intervals)),
 intervals AS (
@@ -147,7 +148,8 @@ members AS (
 clashing AS (
     SELECT snapshot_id FROM members GROUP BY snapshot_id, record_pos, fuel HAVING count(*) > 1),
 snapshots AS (
-    SELECT snapshot_id, series_id, fetched_at, json_array_length(doc, '$.data')::BIGINT AS record_count,
+    SELECT snapshot_id, series_id, fetched_at,
+        json_array_length(doc, '$.data')::BIGINT AS record_count,
         row_number() OVER w AS place, lead(fetched_at) OVER w AS next_fetched_at
     FROM snapshot_bodies
     WHERE body_verdict IS NULL AND snapshot_id NOT IN (FROM clashing)

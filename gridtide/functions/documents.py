@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridtide.functions.arrays import bind
+
 _END_MARK = "gridtide_end_of_body"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -15,11 +17,6 @@ _STRICT_JSON = {
 }
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _json_object(body: Column, members: Sequence[str]) -> Column:
     """The declared members of a body that is exactly one JSON object; else null.
 
@@ -64,7 +61,7 @@ def data_records(body: Column, record_type: str) -> Column:
 def declared_records(body: Column, schema: str) -> Column:
     """:func:`data_records` as structs, in which a member that does not fit ``schema`` is null.
 
-    Such a member makes the direct parse give up. Only then is the slower way through variants taken.
+    Such a member makes the direct parse give up; only then is the body read again, as variants.
     """
     tolerant = F.transform(data_records(body, "variant"), lambda record: record.try_cast(schema))
     return F.coalesce(data_records(body, schema), tolerant)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.documents import bind
+from gridtide.functions.arrays import bind, sum_over
 from gridtide.operators.joins import join_on
 from gridtide.operators.positions import ROWS_PER_TASK, by_group_size
 from gridtide.operators.quantiles import histogram
@@ -45,19 +46,7 @@ def clipped_baselines(
 
 
 def _clip_in_one_task(counts: DataFrame, deviations: float) -> DataFrame:
-    def total(bins: Column, term) -> Column:
-        return F.aggregate(bins, F.lit(0.0), lambda sum_, b: sum_ + b["frequency"] * term(b["value"]))
-
-    def moments(bins: Column) -> Column:
-        def around(size: Column, mean: Column) -> Column:
-            squares = total(bins, lambda value: (value - mean) * (value - mean))
-            std = F.sqrt(F.try_divide(squares, size - 1))
-            return F.struct(size.cast("long").alias("kept"), mean.alias("mean"), std.alias("std"))
-
-        return bind(
-            total(bins, lambda _: 1),
-            lambda size: bind(total(bins, lambda value: value) / size, partial(around, size)),
-        )
+    """A fold over each series' list of counted values, whose state is the part still left."""
 
     def state(bins: Column, passes: Column, done: Column) -> Column:
         return F.struct(bins.alias("bins"), passes.alias("passes"), done.alias("done"))
@@ -72,10 +61,11 @@ def _clip_in_one_task(counts: DataFrame, deviations: float) -> DataFrame:
             removed = F.size(left) < F.size(bins)
             return state(left, before["passes"] + removed.cast("int"), ~removed)
 
-        return F.when(before["done"], before).otherwise(bind(bind(moments(bins), survivors), after))
+        left = bind(_moments(bins), survivors)
+        return F.when(before["done"], before).otherwise(bind(left, after))
 
     def summary(end: Column) -> Column:
-        return moments(end["bins"]).withField("passes", end["passes"])
+        return _moments(end["bins"]).withField("passes", end["passes"])
 
     series = counts.groupBy(*SERIES).agg(
         F.sum("frequency").alias("total"),
@@ -86,6 +76,23 @@ def _clip_in_one_task(counts: DataFrame, deviations: float) -> DataFrame:
     return series.select(*SERIES, "total", F.inline(F.array(outcome)))
 
 
+def _moments(bins: Column) -> Column:
+    """The count, as ``kept``, the ``mean`` and the sample ``std`` of a list of counted values."""
+
+    def weighted(term: Callable[[Column], Column]) -> Column:
+        return sum_over(bins, lambda entry: entry["frequency"] * term(entry["value"]))
+
+    def around(size: Column, mean: Column) -> Column:
+        squares = weighted(lambda value: (value - mean) * (value - mean))
+        std = F.sqrt(F.try_divide(squares, size - 1))
+        return F.struct(size.cast("long").alias("kept"), mean.alias("mean"), std.alias("std"))
+
+    def of_size(size: Column) -> Column:
+        return bind(weighted(lambda value: value) / size, partial(around, size))
+
+    return bind(sum_over(bins, lambda entry: entry["frequency"]), of_size)
+
+
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     """What is left of a series is always a range, so one row per series carries the state."""
     value, frequency, mean, std = F.col("value"), F.col("frequency"), F.col("mean"), F.col("std")
@@ -94,7 +101,8 @@ def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     squares = F.greatest(F.sum(frequency * offset * offset) - size * drift * drift, F.lit(0.0))
 
     def one_pass(state: DataFrame) -> DataFrame:
-        survives = value.between(F.col("low"), F.col("high")) & _is_within(value, mean, std, deviations)
+        remains = value.between(F.col("low"), F.col("high"))
+        survives = remains & _is_within(value, mean, std, deviations)
         removed = size < F.max("kept")
         figures = {
             "total": F.max("total"),

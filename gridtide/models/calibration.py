@@ -72,8 +72,8 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
     """An ``estimated_actual`` for every slot that has only a forecast.
 
     The forecast is put on the series' own line and then moved by what the half hours around it
-    say, with weights learned from all series. With ``hold_out_every``, the actual of every so-many-th
-    half hour is hidden before anything is learned, and estimated too, to measure the error.
+    say, with weights learned from all series. With ``hold_out_every`` set to n, the actual of every
+    nth half hour is hidden before anything is learned, and estimated too, to measure the error.
     """
     actual, forecast = map(F.col, MEASURES)
     held_out = F.lit(False) if hold_out_every is None else F.col("slot") % hold_out_every == 0

@@ -31,20 +31,19 @@ def predict_day(detail: DataFrame, backtest: bool = False, min_values: int = 96)
     """
     value, day, typical = F.col("intensity_value"), F.col("day"), F.col("typical")
     timeline = _aligned(slots(detail).select(*SERIES, "slot", value), backtest)
-    past = timeline.where((day < 0) & value.isNotNull())
     season = Window.partitionBy(*SERIES, floor_div(day, SEASON_DAYS), "step")
-    past = materialize(past.withColumn("typical", F.median(value).over(season)))
-    excess = value - typical
-    day_before = materialize(
-        past.groupBy(*SERIES, (day + 1).alias("day")).agg(
-            F.median(excess).alias("daylong"),
-            F.median(F.when(F.col("step") >= SLOTS_PER_DAY - CLOSING_SLOTS, excess)).alias("closing"),
-        )
+    past = materialize(
+        timeline.where((day < 0) & value.isNotNull())
+        .withColumn("typical", F.median(value).over(season))
+        .withColumn("excess", value - typical)
     )
-    features = _features()
-    ordinary = F.greatest(F.abs(excess), F.abs("daylong"), F.abs("closing")) <= typical / 2
-    examples = join_on(past, day_before, [*SERIES, "day"]).where(ordinary & typical.between(*PLAUSIBLE))
-    correction = fit_linear(examples, excess, features, fallback=features[0] / 2)
+    day_before = materialize(_excess_of_day_before(past))
+
+    largest = F.greatest(F.abs("excess"), F.abs("daylong"), F.abs("closing"))
+    is_ordinary = typical.between(*PLAUSIBLE) & (largest <= typical / 2)
+    examples = join_on(past, day_before, [*SERIES, "day"]).where(is_ordinary)
+    correction = fit_linear(examples, F.col("excess"), _features(), fallback=F.col("closing") / 2)
+
     known = timeline.where(day == 0).select(*SERIES, "step", value)
     ahead = join_on(_typical_day(past, min_values), day_before.where(day == 0), SERIES, "left")
     return ahead.join(known, [*SERIES, "step"], "left").select(
@@ -65,6 +64,14 @@ def _aligned(series: DataFrame, backtest: bool) -> DataFrame:
     )
 
 
+def _excess_of_day_before(past: DataFrame) -> DataFrame:
+    """Per day, how far the day before lay above typical: ``daylong`` and when ``closing``."""
+    late = F.when(F.col("step") >= SLOTS_PER_DAY - CLOSING_SLOTS, F.col("excess"))
+    return past.groupBy(*SERIES, (F.col("day") + 1).alias("day")).agg(
+        F.median("excess").alias("daylong"), F.median(late).alias("closing")
+    )
+
+
 def _typical_day(past: DataFrame, min_values: int) -> DataFrame:
     """The latest typical value at each of the 48 steps; their mean at a step never seen."""
     steps = past.groupBy(*SERIES, "origin", "step").agg(
@@ -97,4 +104,5 @@ def _features() -> list[Column]:
     slot, step = F.col("slot"), F.col("step")
     daylong = F.coalesce("daylong", F.lit(0.0))
     closing = F.coalesce("closing", daylong)
-    return [closing, closing * step, daylong, daylong * step, weekend(slot), weekend(slot - step - 1)]
+    last_known = slot - step - 1
+    return [closing, closing * step, daylong, daylong * step, weekend(slot), weekend(last_known)]

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.documents import bind
+from gridtide.functions.arrays import bind, sum_over
 from gridtide.functions.times import SLOTS_PER_DAY, slot_date
 from gridtide.operators.dedup import keep_last
 from gridtide.operators.neighbours import nearest_earlier
@@ -20,7 +20,7 @@ from gridtide.storage.tables import Table
 
 
 def complete_days(detail: DataFrame) -> DataFrame:
-    """The UTC days on which all 48 slots of a series have a value, as a ``vector`` in time order."""
+    """Each series' UTC days with a value in all 48 slots, as a ``vector`` in time order."""
     ordered = F.sort_array(F.collect_list(F.struct("slot", "intensity_value")))
     return (
         valued_slots(detail)
@@ -53,8 +53,10 @@ def centre_table(lake: Lake) -> Table:
     return lake.table("models", "day_shape_centres", schema, keys=("cluster_id",))
 
 
-def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """Cluster the complete days by shape, store the centres, and give each day's distance to its own.
+def shape_clusters(
+    detail: DataFrame, store: Table, clusters: int = 4, starts: int = 3
+) -> DataFrame:
+    """Cluster complete days by shape, store the centres, and give each day's distance to its own.
 
     A shape is a day's values in standard deviations from their mean. A flat day has none. K-means
     can settle on a poor split, so the best of several ``starts`` is kept.
@@ -81,7 +83,7 @@ def shape_clusters(detail: DataFrame, store: Table, clusters: int = 4, starts: i
 
 
 def _standardized(vector: Column) -> Column:
-    mean = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value) / SLOTS_PER_DAY
+    mean = sum_over(vector, lambda value: value) / SLOTS_PER_DAY
 
     def scaled(offsets: Column) -> Column:
         deviation = F.sqrt(_sum_of_squares(offsets) / SLOTS_PER_DAY)
@@ -91,4 +93,4 @@ def _standardized(vector: Column) -> Column:
 
 
 def _sum_of_squares(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    return sum_over(values, lambda value: value * value)

@@ -37,7 +37,8 @@ def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete days sorted into four typical shapes."""
-    return days.shape_clusters(refined_history(spark, data_dir), days.centre_table(Lake.scratch(spark)))
+    store = days.centre_table(Lake.scratch(spark))
+    return days.shape_clusters(refined_history(spark, data_dir), store)
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:

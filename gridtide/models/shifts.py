@@ -109,7 +109,9 @@ def _landmarks(window: WindowSpec) -> dict[str, Column]:
 
 def _mean(name: str, start: int, end: int, at_least: int) -> Column:
     """The mean between two landmarks, if enough values lie there."""
-    total, count = (F.col(f"{name} {of} {end}") - F.col(f"{name} {of} {start}") for of in ("sum", "count"))
+    total, count = (
+        F.col(f"{name} {of} {end}") - F.col(f"{name} {of} {start}") for of in ("sum", "count")
+    )
     return F.when(count >= at_least, total / count)
 
 

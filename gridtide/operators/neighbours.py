@@ -71,7 +71,9 @@ def _draw_pivots(members: DataFrame, cell_size: int, fanout: int) -> DataFrame:
     return materialize(drawn.where(wanted).drop("draw", "size"))
 
 
-def _descend(rows: DataFrame, pivots: DataFrame, count: int, earlier_only: bool = True) -> DataFrame:
+def _descend(
+    rows: DataFrame, pivots: DataFrame, count: int, earlier_only: bool = True
+) -> DataFrame:
     moved = _closest(rows, pivots, count, ("key", "time", "vector"), earlier_only)
     return moved.withColumnRenamed("match_key", "cell")
 

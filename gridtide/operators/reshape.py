@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import DataType, MapType
 
 from gridtide.functions.names import column
 from gridtide.functions.numbers import to_number
@@ -61,7 +61,7 @@ def columns_to_cells(rows: DataFrame, ids: Collection[str]) -> DataFrame:
     :func:`map_to_columns`.
     """
 
-    def cell(name: Column, value: Column, data_type) -> Column:
+    def cell(name: Column, value: Column, data_type: DataType) -> Column:
         number = to_number(value, data_type).alias("number")
         return F.struct(name.alias("name"), number, value.cast("string").alias("text"))
 
@@ -71,7 +71,9 @@ def columns_to_cells(rows: DataFrame, ids: Collection[str]) -> DataFrame:
 
     fields = [field for field in rows.schema if field.name not in ids]
     maps = [field for field in fields if isinstance(field.dataType, MapType)]
-    plain = F.array(*(cell(F.lit(f.name), column(f.name), f.dataType) for f in fields if f not in maps))
+    plain = F.array(
+        *(cell(F.lit(f.name), column(f.name), f.dataType) for f in fields if f not in maps)
+    )
     cells = F.concat(
         plain.cast("array<struct<name: string, number: double, text: string>>"),
         *(entries(field.name, field.dataType) for field in maps),

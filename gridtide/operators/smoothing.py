@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import floor_div
@@ -39,20 +39,17 @@ def with_exponential_mean(
     block_size = min(block_size, int(math.log(_MAX_SCALE) / -math.log(keep)))
     number = floor_div(F.col(position), block_size).alias("number")
     so_far = Window.partitionBy("_block").orderBy(position)
-    decay = F.col("_decay")
+    decay, base = F.col("_decay"), F.col("_base")
+    # Smoothing the distance from the block's first value keeps a constant sequence exact.
+    own_level = base + weight * decay * F.sum((F.col(value) - base) / decay).over(so_far)
     local = (
         rows.withColumn("_block", F.struct(*keys, number))
         .withColumn("_decay", F.pow(F.lit(keep), F.row_number().over(so_far)))
         .withColumn("_base", F.first(value).over(so_far))
+        .withColumn("_own", own_level)
     )
-    # Smoothing the distance from the block's first value keeps a constant sequence exact.
-    own = F.col("_base") + weight * decay * F.sum((F.col(value) - F.col("_base")) / decay).over(so_far)
-    local = local.withColumn("_own", own)
-
-    def level(carried, step):
-        return step["_own"] + F.coalesce(step["_decay"] * (carried - step["_base"]), F.lit(0.0))
 
-    step = F.struct("_own", "_decay", "_base")
+    summary = ("_own", "_decay", "_base")
     earlier_blocks = (
         Window.partitionBy(*(F.col("_block")[key] for key in keys))
         .orderBy(F.col("_block")["number"])
@@ -60,9 +57,15 @@ def with_exponential_mean(
     )
     carried = (
         local.groupBy("_block")
-        .agg(*(F.max_by(name, position).alias(name) for name in ("_own", "_decay", "_base")))
-        .withColumn("_steps", F.collect_list(step).over(earlier_blocks))
-        .select("_block", F.aggregate("_steps", F.lit(None).cast("double"), level).alias("_carried"))
+        .agg(*(F.max_by(name, position).alias(name) for name in summary))
+        .withColumn("_ends", F.collect_list(F.struct(*summary)).over(earlier_blocks))
+        .withColumn("_carried", F.aggregate("_ends", F.lit(None).cast("double"), _level))
+        .select("_block", "_carried")
     )
-    smoothed = level(F.col("_carried"), step).alias("smoothed_value")
+    smoothed = _level(F.col("_carried"), F.struct(*summary)).alias("smoothed_value")
     return local.join(carried, "_block").select(*rows.columns, smoothed)
+
+
+def _level(carried: Column, row: Column) -> Column:
+    """The level at a row, given the level carried into its block, which is null for the first."""
+    return row["_own"] + F.coalesce(row["_decay"] * (carried - row["_base"]), F.lit(0.0))

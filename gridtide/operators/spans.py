@@ -49,8 +49,8 @@ def merge_spans(
     in_blocks = _merge_within(pieces, [*keys, "_block"], measures)
     enclosed = (span_from > block_from) & (span_to < block_to)
     is_long = span_to - span_from >= min_length
-    edges_pooled = in_blocks.where(is_long | ~enclosed).withColumn("_block", F.when(enclosed, block))
-    return _merge_within(edges_pooled, [*keys, "_block"], measures).where(is_long).drop("_block")
+    pooled = in_blocks.where(is_long | ~enclosed).withColumn("_block", F.when(enclosed, block))
+    return _merge_within(pooled, [*keys, "_block"], measures).where(is_long).drop("_block")
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], measures: Measures) -> DataFrame:

@@ -70,9 +70,8 @@ def backfill(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
     missed = materialize(
         join_on(absent_from(bronze, batch), marks, SERIES)
         .where(start <= mark)
-        .select(
-            *INTERVAL_KEY, "reading_id", *MEASURES, minutes_between(start, mark).alias("minutes_behind")
-        )
+        .withColumn("minutes_behind", minutes_between(start, mark))
+        .select(*INTERVAL_KEY, "reading_id", *MEASURES, "minutes_behind")
     )
     bronze.append(as_bronze(missed, now))
     return missed
@@ -86,21 +85,23 @@ def apply_revisions(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame
     """
     bronze = lake.bronze_intensity
     recover(bronze)
-    latest = (
-        timed_readings(readings, lake.rejected_readings)
-        .groupBy(*INTERVAL_KEY)
-        .agg(*(last_known(F.col(name), READING_ORDER).alias(f"_{name}") for name in MEASURES))
-    )
-    batch = materialize(with_day_key(latest))
-    stored = first_rows(stored_near(bronze, batch).drop("date_part")).withColumn("_stored", F.lit(True))
-    revised = {name: F.coalesce(f"_{name}", name) for name in MEASURES}
-    differs = F.struct(*(value.alias(name) for name, value in revised.items())) != F.struct(*MEASURES)
+    numbers = F.struct(*(last_known(F.col(name), READING_ORDER).alias(name) for name in MEASURES))
+    timed = timed_readings(readings, lake.rejected_readings)
+    batch = materialize(with_day_key(timed.groupBy(*INTERVAL_KEY).agg(numbers.alias("_latest"))))
+    changes = materialize(_revised_rows(first_rows(stored_near(bronze, batch)), batch))
+    upsert(bronze, changes.drop("merge_action").withColumn("ingestion_ts", audit_stamp(now)))
+    return changes.select(*INTERVAL_KEY, "merge_action")
+
+
+def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows that the batch's ``_latest`` numbers insert or update, with all stored columns."""
+    revised = {name: F.coalesce(F.col("_latest")[name], name) for name in MEASURES}
+    differs = F.array(*revised.values()) != F.array(*MEASURES)
     action = F.when(F.col("_stored").isNull(), "inserted").when(differs, "updated")
-    changes = materialize(
-        join_on(batch, stored, INTERVAL_KEY, "left")
-        .withColumns({**revised, "merge_action": action, "ingestion_ts": audit_stamp(now)})
+    known = stored.drop("date_part").withColumn("_stored", F.lit(True))
+    return (
+        join_on(batch, known, INTERVAL_KEY, "left")
+        .withColumns({**revised, "merge_action": action})
         .where(F.col("merge_action").isNotNull())
-        .drop("_stored", *(f"_{name}" for name in MEASURES))
+        .drop("_stored", "_latest")
     )
-    upsert(bronze, changes.drop("merge_action"))
-    return changes.select(*INTERVAL_KEY, "merge_action")

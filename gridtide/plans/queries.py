@@ -46,7 +46,8 @@ def lake_with_history(landing: Landing) -> Lake:
 
 def stored_intervals(lake: Lake) -> DataFrame:
     """The bronze intervals as read back, in the columns that every load writes."""
-    return lake.bronze_intensity.read().select(*INTERVAL_KEY, *MEASURES, "date_part", "ingestion_ts")
+    stored = lake.bronze_intensity.read()
+    return stored.select(*INTERVAL_KEY, *MEASURES, "date_part", "ingestion_ts")
 
 
 def scan_interval_range(
@@ -198,7 +199,7 @@ def refresh_factors_wide(spark: SparkSession, data_dir: str, now: datetime = AS_
 def refresh_silver_incremental(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:
-    """The daily table after the readings extended silver, with the intervals that each day gained."""
+    """The daily table after the readings extended silver, with each day's new intervals."""
     landing = Landing(spark, data_dir)
     lake = _lake_with_silver(landing, now)
     batch = bronze.as_bronze(merges.first_readings(lake, landing.readings()), now)
@@ -210,7 +211,7 @@ def refresh_silver_incremental(
 
 
 def run_processing(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """The table sizes after processing a lake in which an earlier run got only as far as the detail."""
+    """The table sizes after processing a lake whose last run stopped after the detail."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark)
     bronze.import_history(lake, landing.history(), keep_repeats=True)
     lake.bronze_factors.replace(landing.factor_entries())

@@ -35,7 +35,7 @@ class Report(NamedTuple):
     factor_ranking: DataFrame
 
     def headline(self) -> DataFrame:
-        """Sizes, statistics and level counts over all series, as ``report``, ``label``, ``figure``."""
+        """Sizes, statistics and level counts over all series, one labelled figure per row."""
         labelled = self.statistics.select(
             *(F.col(name).cast("double").alias(label) for name, label in STATISTIC_LABELS.items())
         )

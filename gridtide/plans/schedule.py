@@ -52,7 +52,9 @@ def catch_up(
         insert_new_durably(bronze, with_day_key(added))
 
 
-def _range_starts(records: DataFrame, marks: DataFrame, nows: Column, cadence: Cadence) -> DataFrame:
+def _range_starts(
+    records: DataFrame, marks: DataFrame, nows: Column, cadence: Cadence
+) -> DataFrame:
     """Per series and run that sees a new record, the ``start`` of the range that is due then."""
 
     def next_run(state: Column, seen: Column) -> Column:

@@ -34,6 +34,7 @@ from gridtide.schemas import INTERVAL_KEY, MEASURES, SERIES
 MEASURE_NAME_PART = "gco2perkwh"
 
 _LAST_PLACE = 2**63 - 1
+_TIE_BREAKERS = ("entry_id", "sheet_id", "record_pos", "fuel")
 
 
 def first_rows(bronze: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def first_rows(bronze: DataFrame, order: Sequence[str] | None = None) -> DataFra
     timed = coerce_times(bronze, ["from_ts", "to_ts"])
     if order is None:
         row_id = F.col("row_id") if "row_id" in timed.columns else F.lit(None)
-        timed, order = timed.withColumn("_place", F.coalesce(row_id, F.lit(_LAST_PLACE))), ["_place"]
+        timed = timed.withColumn("_place", F.coalesce(row_id, F.lit(_LAST_PLACE)))
+        order = ["_place"]
     return coerce_numbers(keep_first(timed, INTERVAL_KEY, order).drop("_place"), MEASURES)
 
 
@@ -116,7 +118,7 @@ def refine_catalogue(bronze: DataFrame) -> DataFrame:
     levelled = coerce_numbers(catalogue, [measure]).withColumn(
         "factor_level", FACTOR_LEVELS.classify(column(measure))
     )
-    ties = [name for name in ("entry_id", "sheet_id", "record_pos", "fuel") if name in catalogue.columns]
+    ties = [name for name in _TIE_BREAKERS if name in catalogue.columns]
     return with_position(levelled, SERIES, [column(measure).asc_nulls_last(), *ties])
 
 

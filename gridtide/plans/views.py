@@ -38,10 +38,10 @@ def describe_series(detail: DataFrame) -> DataFrame:
     return describe_histogram(both, SERIES, QUARTILES)
 
 
-def describe_series_approx(detail: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """:func:`describe_series` with sketched quartiles, in a single aggregation per grain."""
+def describe_series_approx(detail: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """:func:`describe_series` with sketched quartiles, whose ranks are off by 1 / ``accuracy``."""
     value = F.col("intensity_value")
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+    quartiles = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
     figures = [
         F.count(value).alias("value_count"),
         F.avg(value).alias("value_mean"),

@@ -50,7 +50,8 @@ def key_conflicts(bronze: DataFrame) -> DataFrame:
 
 def gaps(bronze: DataFrame) -> DataFrame:
     """The stretches between a series' first and last covered instant that no interval covers."""
-    ends = bronze.where(_is_forward()).groupBy(*SERIES, "from_ts").agg(F.max("to_ts").alias("to_ts"))
+    forward = bronze.where(_is_forward())
+    ends = forward.groupBy(*SERIES, "from_ts").agg(F.max("to_ts").alias("to_ts"))
     covered = merge_spans(
         ends, SERIES, F.unix_micros("from_ts"), F.unix_micros("to_ts"), block_size=WEEK
     )
@@ -109,7 +110,8 @@ def _with_same_day_slots(faulty: DataFrame, regular: DataFrame) -> DataFrame:
     first_day = floor_div(F.unix_micros("from_ts"), DAY)
     last_day = floor_div(F.unix_micros("to_ts") - 1, DAY)
     days = explode_range(faulty, "day", first_day, last_day).select(*SERIES, "day").distinct()
-    nearby = join_on(regular.withColumn("day", first_day), materialize(days), days.columns, "left_semi")
+    dated = regular.withColumn("day", first_day)
+    nearby = join_on(dated, materialize(days), days.columns, "left_semi")
     return nearby.select(*INTERVAL_KEY).distinct().union(faulty.select(*INTERVAL_KEY))
 
 

@@ -17,7 +17,7 @@ from gridtide.operators.versions import version_history
 from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, SERIES
 from gridtide.storage.scratch import materialize
 
-RECONCILIATION_OUTCOMES = ("stored_only", "feed_only", "actual_missed", "actual_differs", "agreeing")
+OUTCOMES = ("stored_only", "feed_only", "actual_missed", "actual_differs", "agreeing")
 
 
 def revision_history(readings: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def reconcile(detail: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         stored.join(delivered, list(INTERVAL_KEY), "full")
         .groupBy(*SERIES, utc_date(F.col("from_ts")).alias("date"))
-        .agg(*(F.count_if(outcome == name).alias(name) for name in RECONCILIATION_OUTCOMES))
+        .agg(*(F.count_if(outcome == name).alias(name) for name in OUTCOMES))
     )
 
 

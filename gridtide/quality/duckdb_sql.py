@@ -7,7 +7,7 @@ VALIDATE_RESPONSES = f"""
 WITH {RESPONSES},
 counts AS (
     SELECT response_id, count(record) AS record_count, count(*) FILTER (bad_time) AS bad_time_count,
-        count(record) FILTER (coalesce(intensity_actual, intensity_forecast) IS NULL) AS no_value_count
+        count(record) - count(coalesce(intensity_actual, intensity_forecast)) AS no_value_count
     FROM response_bodies LEFT JOIN all_records USING (response_id)
     WHERE coalesce(body_verdict, 'empty') = 'empty' GROUP BY ALL)
 SELECT response_id, series_id,
@@ -108,7 +108,8 @@ WITH {HISTORY}
 SELECT series_id, min(from_ts) AS run_from, max(to_ts) AS run_to, count(*) AS slot_count,
     intensity_actual
 FROM (
-    SELECT *, slot - row_number() OVER (PARTITION BY series_id, intensity_actual ORDER BY slot) AS run
+    SELECT *,
+        slot - row_number() OVER (PARTITION BY series_id, intensity_actual ORDER BY slot) AS run
     FROM slots WHERE intensity_actual IS NOT NULL)
 GROUP BY series_id, intensity_actual, run HAVING count(*) >= 6
 """
@@ -129,7 +130,8 @@ INTERVAL_REVISION_HISTORY = f"""
 WITH {READINGS},
 changes AS (
     SELECT *, [intensity_actual, intensity_forecast] IS DISTINCT FROM
-        lag([intensity_actual, intensity_forecast]) OVER (PARTITION BY {KEY} ORDER BY arrival) AS new
+        lag([intensity_actual, intensity_forecast]) OVER (PARTITION BY {KEY} ORDER BY arrival)
+        AS new
     FROM readings),
 numbered AS (
     SELECT *, count(*) FILTER (new) OVER (PARTITION BY {KEY} ORDER BY arrival) AS version_no
@@ -196,7 +198,7 @@ FROM (SELECT *, unnest(range(start, stop, INTERVAL 7 DAY)) AS request_from FROM
 STALE_SILVER_DAYS = f"""
 WITH {LOADED_BRONZE}
 SELECT series_id, date_part AS date, if(bool_and(added), 'missing', 'outdated') AS problem,
-    CASE WHEN NOT bool_and(added) THEN count(intensity_value) FILTER (NOT added) END AS silver_count,
+    if(bool_and(added), NULL, count(intensity_value) FILTER (NOT added)) AS silver_count,
     count(intensity_value) AS bronze_count
 FROM bronze GROUP BY 1, 2 HAVING silver_count IS DISTINCT FROM bronze_count
 """

@@ -23,13 +23,10 @@ def requests_to_make(
 
     Ranges are cut into requests of at most ``longest``.
     """
-    due = incremental_windows(bronze, register, now).select(
-        *SERIES, F.lit("due"), F.unix_micros("window_from"), F.unix_micros("window_to")
-    )
-    holes = gaps(bronze).select(
-        *SERIES, F.lit("gap"), F.unix_micros("gap_from"), F.unix_micros(F.least("gap_to", instant(now)))
-    )
-    start, end, length = F.col("start"), F.col("end"), micros(longest)
+    windows = incremental_windows(bronze, register, now)
+    due = windows.select(*SERIES, F.lit("due"), "window_from", "window_to")
+    holes = gaps(bronze).select(*SERIES, F.lit("gap"), "gap_from", F.least("gap_to", instant(now)))
+    start, end, length = F.unix_micros("start"), F.unix_micros("end"), micros(longest)
     ranges = due.union(holes).toDF(*SERIES, "reason", "start", "end").where(start < end)
     begins = start + F.col("piece") * length
     return explode_range(ranges, "piece", F.lit(0), floor_div(end - start - 1, length)).select(
@@ -57,7 +54,9 @@ def stale_days(bronze: DataFrame, daily: DataFrame, tolerance: float = 1e-6) ->
     differs = (old.dropFields("intensity_mean") != new.dropFields("intensity_mean")) | (
         F.abs(old["intensity_mean"] - new["intensity_mean"]) > tolerance
     )
-    problem = F.when(old.isNull(), "missing").when(new.isNull(), "orphaned").when(differs, "outdated")
+    problem = (
+        F.when(old.isNull(), "missing").when(new.isNull(), "orphaned").when(differs, "outdated")
+    )
     return both.where(problem.isNotNull()).select(
         *SERIES,
         "date",

@@ -16,8 +16,8 @@ from gridtide.schemas import INTERVAL_KEY, SERIES
 def stuck_runs(detail: DataFrame, min_slots: int = 6) -> DataFrame:
     """The unbroken runs of at least ``min_slots`` half hours with the very same actual."""
     measured = slots(detail).where(F.col("intensity_actual").isNotNull())
-    slot = F.col("slot")
-    runs = merge_spans(measured, [*SERIES, "intensity_actual"], slot, slot + 1, min_length=min_slots)
+    keys, slot = [*SERIES, "intensity_actual"], F.col("slot")
+    runs = merge_spans(measured, keys, slot, slot + 1, min_length=min_slots)
     return runs.select(
         *SERIES,
         slot_start(F.col("span_from")).alias("run_from"),
@@ -32,7 +32,8 @@ def outliers(detail: DataFrame, reach: float = 1.5) -> DataFrame:
     value, lower, upper = F.col("intensity_value"), F.col("lower_fence"), F.col("upper_fence")
     valued = detail.where(value.isNotNull()).select(*INTERVAL_KEY, value)
     margin = reach * (F.col("q3") - F.col("q1"))
-    quartiles = describe_histogram(histogram(valued, SERIES, value), SERIES, {"q1": 0.25, "q3": 0.75})
+    counts = histogram(valued, SERIES, value)
+    quartiles = describe_histogram(counts, SERIES, {"q1": 0.25, "q3": 0.75})
     fences = quartiles.select(
         *SERIES,
         (F.col("q1") - margin).alias("lower_fence"),

@@ -11,7 +11,8 @@ SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 
 # In a wide catalogue, every column other than these is a fuel.
 CATALOGUE_IDS = ("sheet_id", "series_id", "snapshot_id")
-NOT_FUELS = (*CATALOGUE_IDS, "record_pos", "factor_level", "position", "ingestion_ts", "processed_ts")
+AUDIT_STAMPS = ("ingestion_ts", "processed_ts")
+NOT_FUELS = (*CATALOGUE_IDS, *AUDIT_STAMPS, "record_pos", "factor_level", "position")
 
 FEEDS = {
     "grid_series": "series_id bigint, series_name string, area string, time_zone string",

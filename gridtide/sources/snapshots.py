@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.documents import bind, data_records, json_string
+from gridtide.functions.arrays import bind
+from gridtide.functions.documents import data_records, json_string
 from gridtide.functions.names import clean_name
 from gridtide.functions.numbers import parse_number
 from gridtide.schemas import SERIES, SNAPSHOT_ORDER
@@ -20,15 +21,13 @@ def inspect_snapshots(snapshots: DataFrame) -> DataFrame:
     """
 
     def member(entry: Column) -> Column:
-        text = entry["value"].cast("string")
-        return bind(
-            parse_number(text),
-            lambda number: F.struct(
-                clean_name(entry["key"]).alias("fuel"),
-                F.when(number.isNotNull(), text).otherwise(json_string(entry["value"])).alias("text"),
-                number.alias("gco2_value"),
-            ),
-        )
+        fuel, text = clean_name(entry["key"]), entry["value"].cast("string")
+
+        def described(number: Column) -> Column:
+            kept = F.when(number.isNotNull(), text).otherwise(json_string(entry["value"]))
+            return F.struct(fuel.alias("fuel"), kept.alias("text"), number.alias("gco2_value"))
+
+        return bind(parse_number(text), described)
 
     def has_clash(record: Column) -> Column:
         return F.size(F.array_distinct(record["fuel"])) < F.size(record)
@@ -48,7 +47,9 @@ def usable_snapshots(inspected: DataFrame) -> DataFrame:
 def snapshot_members(inspected: DataFrame) -> DataFrame:
     """One flat row per member of every record of the usable snapshots."""
     ids = ("snapshot_id", *SERIES, "fetched_at")
-    records = usable_snapshots(inspected).select(*ids, F.posexplode("records").alias("record_pos", "record"))
+    records = usable_snapshots(inspected).select(
+        *ids, F.posexplode("records").alias("record_pos", "record")
+    )
     return records.select(*ids, "record_pos", F.inline("record")).drop("text")
 
 

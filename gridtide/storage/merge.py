@@ -24,11 +24,11 @@ def recover(table: Table) -> None:
     finish_journal(table, "insert", partial(_append_absent, table))
 
 
-def stored_near(table: Table, batch: DataFrame, finer: str | None = None) -> DataFrame:
+def stored_near(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows of the partitions that the batch falls into. This computes the batch."""
     if not table.exists():
         return table.read_or_empty()
-    return table.read().where(table.partitions_of(batch, finer))
+    return table.read().where(table.partitions_of(batch))
 
 
 def absent_from(table: Table, batch: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import secrets
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -71,23 +69,9 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save()
 
-    def partitions_of(self, rows: DataFrame, finer: str | None = None) -> Column:
-        """A filter for the partitions that the rows fall into, by which a read skips all others.
-
-        ``finer`` narrows it by one more column with few values, such as the day within a month.
-        One row per partition and such value is collected.
-        """
-        if not self.partition_by:
-            return F.lit(True)
-        *outer, inner = (*self.partition_by, finer) if finer else self.partition_by
-        grouped: dict[tuple, list] = {}
-        for *prefix, value in rows.select(*outer, inner).distinct().collect():
-            grouped.setdefault(tuple(prefix), []).append(value)
-        matches = (
-            reduce(and_, (_is_among(n, [v]) for n, v in zip(outer, prefix)), _is_among(inner, values))
-            for prefix, values in grouped.items()
-        )
-        return reduce(or_, matches, F.lit(False))
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that the rows fall into, by which a read skips all others."""
+        return occurs_in(rows, F.struct(*self.partition_by).cast("string"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Sorted ranges give even tasks and few files, however unequal the partitions are."""
@@ -104,8 +88,8 @@ class Table:
 
     def _full_schema(self) -> StructType:
         fields = list(StructType.fromDDL(self.schema))
-        notes = [p for p in files.children(self.spark, self._columns_path) if p.endswith(".parquet")]
-        if notes:
+        listed = files.children(self.spark, self._columns_path)
+        if notes := [path for path in listed if path.endswith(".parquet")]:
             fields += self.spark.read.option("mergeSchema", "true").parquet(*notes).schema
         return StructType(fields)
 
@@ -121,6 +105,11 @@ class Table:
         return self.spark.createDataFrame([], schema).limit(0)
 
 
-def _is_among(name: str, values: list) -> Column:
-    known = F.col(name).isin([value for value in values if value is not None])
-    return known | F.col(name).isNull() if None in values else known
+def occurs_in(rows: DataFrame, value: Column) -> Column:
+    """A literal filter for what ``value`` takes on in the rows, null included.
+
+    The different values are collected, so this is for days, months and the like.
+    """
+    found = [row[0] for row in rows.select(value).distinct().collect()]
+    listed = value.isin([each for each in found if each is not None])
+    return listed | value.isNull() if None in found else listed

@@ -57,7 +57,7 @@ def keep_alerts(
         recover(hits)
         peaks = batch.groupBy(*hits.keys).agg(F.max("intensity_actual").alias("peak_actual"))
         peaks = materialize(with_day_key(peaks), lake.spark)
-        counted = stored_near(hits, peaks).select(*hits.keys, F.lit(0).cast("long").alias("hit_count"))
+        counted = stored_near(hits, peaks).select(*hits.keys, F.lit(0).alias("hit_count"))
         offered = materialize(join_on(peaks, counted, hits.keys, "left").fillna({"hit_count": 1}))
         if not has_batch(alerts, tag):
             revised = _revised_alerts(alerts.read_or_empty(), offered, micros(max_pause))
@@ -75,7 +75,7 @@ def current_alerts(lake: Lake) -> DataFrame:
 
 
 def _revised_alerts(stored: DataFrame, offered: DataFrame, pause: int) -> DataFrame:
-    """The alerts that the offered hits make with the stored ones in reach, and those they replace."""
+    """The alerts that the hits make with the stored ones in reach, and those they supersede."""
     first, last, hit = (F.unix_micros(name) for name in ("first_ts", "last_ts", "from_ts"))
     reach = offered.groupBy(*SERIES).agg(
         (F.min(hit) - pause).alias("reach_from"), (F.max(hit) + pause).alias("reach_to")

@@ -14,7 +14,9 @@ from gridtide.duckdb_sql import (
     intensity_level,
 )
 
-LOAD_INCREMENTAL_STREAM = f"WITH {HISTORY}, {RESPONSES}, {bronze_with('first_records')} {BRONZE_ROWS}"
+LOAD_INCREMENTAL_STREAM = f"""
+WITH {HISTORY}, {RESPONSES}, {bronze_with("first_records")} {BRONZE_ROWS}
+"""
 
 STREAM_SILVER_DAILY = f"""
 WITH {READINGS}
@@ -79,7 +81,8 @@ STREAM_FETCH_HEALTH = f"""
 WITH {RESPONSES}
 SELECT window_from, window_from + INTERVAL 6 HOUR AS window_to, count(*) AS attempt_count,
     count(*) FILTER (http_status IS NULL) AS timeout_count,
-    count(*) FILTER (http_status >= 400) AS error_count, count(*) FILTER (attempt > 1) AS retry_count,
+    count(*) FILTER (http_status >= 400) AS error_count,
+    count(*) FILTER (attempt > 1) AS retry_count,
     (timeout_count + error_count) / attempt_count AS failure_share
 FROM (
     SELECT http_status, attempt, date_trunc('hour', fetched_at) - to_hours(unnest(range(6)))

@@ -54,7 +54,7 @@ def keep_fetch_health(
         )
     )
     begins = F.col("window.start")
-    bounds = {"window_from": begins, "window_to": F.col("window.end"), **month_parts(utc_date(begins))}
+    bounds = {"window_from": begins, "window_to": F.col("window.end")}
+    rows = periods.withColumns(bounds | month_parts(utc_date(begins))).drop("window")
     table = health_table(lake)
-    rows = periods.withColumns(bounds).drop("window")
     return start(rows, lake, "fetch_health", lambda batch, _: upsert(table, batch), every)

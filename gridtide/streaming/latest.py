@@ -33,12 +33,16 @@ def current_intensity_table(lake: Lake) -> Table:
     return _per_series(lake, "current_intensity", columns)
 
 
-def keep_current_intensity(readings: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def keep_current_intensity(
+    readings: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Track the last word on each series' newest measured interval, in any delivery order."""
     actual = F.col("intensity_actual")
     measured = timed_readings(readings).where(actual.isNotNull()).drop("intensity_forecast")
     newest = keep_last(measured, SERIES, ["from_ts", *READING_ORDER]).drop("received_at")
-    rows = newest.withColumns({"intensity_level": INTENSITY_LEVELS.classify(actual), "shard": series_shard()})
+    rows = newest.withColumns(
+        {"intensity_level": INTENSITY_LEVELS.classify(actual), "shard": series_shard()}
+    )
     table = current_intensity_table(lake)
     return start(rows, lake, "current_intensity", lambda batch, _: upsert(table, batch), every)
 
@@ -61,7 +65,9 @@ def keep_catalogue(snapshots: DataFrame, lake: Lake, every: str | None = None) -
 
     def replace(batch: DataFrame, _: int) -> None:
         listed = listed_fuels(screen(inspect_snapshots(batch), lake.rejected_snapshots))
-        offered = listed.withColumns({"fuels": F.transform("fuels", classified), "shard": series_shard()})
+        offered = listed.withColumns(
+            {"fuels": F.transform("fuels", classified), "shard": series_shard()}
+        )
         merge_into(catalogue_table(lake), offered, newer)
 
     return start(snapshots, lake, "factor_catalogue", replace, every)

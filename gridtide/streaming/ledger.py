@@ -21,7 +21,7 @@ WORDS = ("actual", "forecast")
 
 
 def word(number: str, counts: Column | bool = True) -> Column:
-    """A reading's number with its place in arrival order; null if absent or if it does not count."""
+    """A reading's number with its place in arrival order; null if it is absent or not counted."""
     dated = F.struct(*READING_ORDER, F.col(number).alias("number"))
     return F.when(F.col(number).isNotNull() & counts, dated)
 
@@ -30,8 +30,8 @@ def word(number: str, counts: Column | bool = True) -> Column:
 class Ledger:
     """Each interval's first or last ``actual`` and ``forecast``, each a :func:`word`.
 
-    ``pick`` is ``F.min`` or ``F.max``. Neither cares about order or repeats, so a batch only appends
-    the intervals that it changes, and a row that is weeks late rewrites nothing.
+    ``pick`` is ``F.min`` or ``F.max``. Neither cares about order or repeats, so a batch only
+    appends the intervals that it changes, and a row that is weeks late rewrites nothing.
     """
 
     lake: Lake
@@ -53,7 +53,7 @@ class Ledger:
         return self._fold(self.table.read())
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        """The new state of the intervals that the batch changes, and the ``previous`` one or null."""
+        """The new state of each interval that the batch changes, and its ``previous`` one."""
         table = self.table
         recover(table)
         offered = materialize(self._fold(with_day_key(batch)), table.spark)

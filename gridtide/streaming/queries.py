@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ def load_incremental_stream(spark: SparkSession, data_dir: str, now: datetime =
     """Bronze after all responses were streamed into the stored history."""
     landing = Landing(spark, data_dir)
     lake = lake_with_history(landing)
-    replay(landing, "interval_responses", lambda rows: loads.keep_bronze(rows, lake, clock=lambda: now))
+    replay(landing, "interval_responses", partial(loads.keep_bronze, lake=lake, clock=lambda: now))
     return stored_intervals(lake)
 
 
@@ -41,7 +42,8 @@ def stream_current_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_factor_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest classified catalogue."""
-    return latest.current_fuels(_replayed(spark, data_dir, "factor_responses", latest.keep_catalogue))
+    lake = _replayed(spark, data_dir, "factor_responses", latest.keep_catalogue)
+    return latest.current_fuels(lake)
 
 
 def stream_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def stream_forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per spell of very high measured intensity."""
-    return alerts.current_alerts(_replayed(spark, data_dir, "interval_readings", alerts.keep_alerts))
+    lake = _replayed(spark, data_dir, "interval_readings", alerts.keep_alerts)
+    return alerts.current_alerts(lake)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

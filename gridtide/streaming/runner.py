@@ -32,8 +32,8 @@ def start(
     """Pass each micro-batch's new or changed rows to ``handle``, with a tag for the batch.
 
     The checkpoint lies in the lake under the job's name. After a stop, the last batch comes again
-    with the same tag, so ``handle`` must be harmless to repeat. With ``every``, such as ``"5 minutes"``, the query
-    keeps running; without, it ends when it has caught up.
+    with the same tag, so ``handle`` must be harmless to repeat. With ``every``, such as
+    ``"5 minutes"``, the query keeps running; without, it ends when it has caught up.
     """
 
     def in_own_scope(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ def start(
 
 
 def has_batch(table: Table, tag: str) -> bool:
-    """Whether a table has had a batch, going by the ``batch`` tag that its rows were written with."""
+    """Whether a table has had a batch, going by the ``batch`` tags of its rows."""
     recover(table)
     return not table.read_or_empty().where(F.col("batch") == tag).isEmpty()
 

@@ -56,7 +56,9 @@ def data_files(table: Table) -> set[Path]:
     return {path for path in found if not any(part[0] in "._" for part in path.parts)}
 
 
-def stored(row_id: int, series: int, start: datetime | None, actual=None, forecast=None, **more) -> dict:
+def stored(
+    row_id: int, series: int, start: datetime | None, actual=None, forecast=None, **more
+) -> dict:
     """A row of exported history, half an hour long unless ``to_ts`` is given."""
     return {
         "row_id": row_id,
@@ -101,11 +103,15 @@ def response(response_id: int, series: int, content: list | str | None, **more)
 
 def snapshot(snapshot_id: int, series: int, content: list | str | None, **more) -> dict:
     """A landed catalogue that holds a list of records or a raw body."""
-    envelope = {"snapshot_id": snapshot_id, "series_id": series, "fetched_at": NOW, "http_status": 200}
+    envelope = {
+        "snapshot_id": snapshot_id, "series_id": series, "fetched_at": NOW, "http_status": 200
+    }
     return {**envelope, "body": _body(content), **more}
 
 
-def reading(reading_id: int, series: int, start: datetime, actual=None, forecast=None, **more) -> dict:
+def reading(
+    reading_id: int, series: int, start: datetime, actual=None, forecast=None, **more
+) -> dict:
     """A delivered half hour. Unless ``received_at`` is given, ids decide the order of arrival."""
     texts = record(start)
     numbers = {"actual": actual, "forecast": forecast}

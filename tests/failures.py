@@ -25,6 +25,8 @@ def stop_during(method: str, table: Table, written: str = "false") -> Iterator[N
         write(self, rows.where(written))
         raise InterruptedError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         patch.setattr(Table, method, partial_write)
         yield

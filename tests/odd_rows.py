@@ -18,7 +18,9 @@ START = at("2024-04-02 22:00")
 FIRST_ID = 10**9
 
 ZONES = ("Australia/Lord_Howe", "America/Havana", "europe/london", " UTC", "+01:00", "BST ", None)
-NUMBER_TEXTS = ("1e2", " +.5 ", "5.", "-0", "1e999", "Infinity", "0x10", "12d", "1_0", "\t7", "7\n", "٣")
+NUMBER_TEXTS = (
+    "1e2", " +.5 ", "5.", "-0", "1e999", "Infinity", "0x10", "12d", "1_0", "\t7", "7\n", "٣"
+)
 TIME_TEXTS = (
     "2024-04-02 22:00",
     "2024-04-03T03:45+05:45",
@@ -46,8 +48,9 @@ def _history() -> list[dict]:
     bounds = (100, 100.25, 200, 300, 300.25, 0, -5, math.nan, None, 250, 250, 250, 250, 250, 250)
     rows = [stored(next(ids), 900, START + n * HALF_HOUR, v, 150) for n, v in enumerate(bounds)]
     rows += [stored(next(ids), 901, START + n * HALF_HOUR, 80, 80) for n in (0, 1, 6, 12, 13)]
+    clock_changes = at("2024-03-10 12:00"), at("2024-04-06 20:00")
     for series in range(900, 900 + len(ZONES)):
-        rows += [stored(next(ids), series, at(day), 90) for day in ("2024-03-10 12:00", "2024-04-06 20:00")]
+        rows += [stored(next(ids), series, moment, 90) for moment in clock_changes]
     odd_ends = (None, START, START - HOUR, START + TICK, START + 9 * DAY)
     rows += [stored(next(ids), 902, START, 210, to_ts=end) for end in odd_ends]
     rows += [
@@ -59,20 +62,28 @@ def _history() -> list[dict]:
         stored(next(ids), 912, NOW - 7 * DAY - HOUR, 1),
         stored(next(ids), 913, NOW - 30 * DAY, 1),
     ]
-    return rows + [stored(next(ids), 914, at("1969-12-31 22:00") + n * HALF_HOUR, 250) for n in range(8)]
+    return rows + [
+        stored(next(ids), 914, at("1969-12-31 22:00") + n * HALF_HOUR, 250) for n in range(8)
+    ]
 
 
 def _readings() -> list[dict]:
     ids = count(FIRST_ID)
     end = START + HALF_HOUR
-    rows = [reading(next(ids), 900, START + n * HALF_HOUR, text, 7) for n, text in enumerate(NUMBER_TEXTS)]
+    rows = [
+        reading(next(ids), 900, START + n * HALF_HOUR, text, 7)
+        for n, text in enumerate(NUMBER_TEXTS)
+    ]
     rows += [reading(next(ids), 901, START, 5, from_text=text) for text in TIME_TEXTS]
     rows += [reading(next(ids), 902, START, value) for value in (1, 1, None, 2, 1, "1.0")]
     for series, received in enumerate((end - TICK, end, end + DAY, end + DAY + TICK), 903):
         rows.append(reading(next(ids), series, START, None, 50, received_at=START - TICK))
         rows.append(reading(next(ids), series, START, 60, 55, received_at=received))
     rows += [reading(next(ids), 907, START + n * HALF_HOUR, 301) for n in (0, 2, 5)]
-    rows += [reading(next(ids), 907, START + 4 * HALF_HOUR, 300), reading(next(ids), 908, START, intensity=None)]
+    rows += [
+        reading(next(ids), 907, START + 4 * HALF_HOUR, 300),
+        reading(next(ids), 908, START, intensity=None),
+    ]
     return rows + rows[:3]
 
 
@@ -101,7 +112,8 @@ def _responses() -> list[dict]:
         *([record(START, 9, **{"from": text})] for text in TIME_TEXTS),
     ]
     rows = [response(next(ids), 920, body) for body in bodies]
-    edges = [record(NOW - back, 1) for back in (0 * DAY, HALF_HOUR, 7 * DAY, 7 * DAY + HALF_HOUR, 20 * DAY)]
+    ages = (0 * DAY, HALF_HOUR, 7 * DAY, 7 * DAY + HALF_HOUR, 20 * DAY)
+    edges = [record(NOW - age, 1) for age in ages]
     rows += [response(next(ids), series, edges) for series in (910, 911, 912, 913, 915)]
     rows += [response(next(ids), 921, good, http_status=status) for status in (399, 400, None)]
     return rows + rows[-4:]
@@ -118,8 +130,12 @@ def _snapshots() -> list[dict]:
         [{}],
         [{"Coal": "n/a", "Wind": 0, "Oil": True, "Peat": {"x": 1}}, {"Coal": 150, "Wind": 400}],
     ]
-    rows = [snapshot(next(ids), 900, body, fetched_at=START + n * HOUR) for n, body in enumerate(bodies)]
-    return rows + [snapshot(next(ids), 901, [awkward]), snapshot(next(ids), 902, [{}], fetched_at=START)]
+    rows = [
+        snapshot(next(ids), 900, body, fetched_at=START + n * HOUR) for n, body in enumerate(bodies)
+    ]
+    return rows + [
+        snapshot(next(ids), 901, [awkward]), snapshot(next(ids), 902, [{}], fetched_at=START)
+    ]
 
 
 def _entries() -> list[dict]:
@@ -139,7 +155,9 @@ def _entries() -> list[dict]:
 
 def _sheets() -> list[dict]:
     sheet = {"series_id": 900, "coal": 150, "gas_peak": math.nan, "ingestion_ts": NOW.isoformat()}
-    return [{**sheet, "sheet_id": FIRST_ID + n, "waste": text} for n, text in enumerate(NUMBER_TEXTS)]
+    return [
+        {**sheet, "sheet_id": FIRST_ID + n, "waste": text} for n, text in enumerate(NUMBER_TEXTS)
+    ]
 
 
 def write_with_odd_rows(source: str, target: Path) -> None:

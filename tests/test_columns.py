@@ -20,7 +20,9 @@ def test_names_that_collide_once_cleaned_are_rejected(spark):
 
 
 def test_structs_flatten_at_any_depth(spark):
-    rows = frame(spark, "id int, a struct<b: struct<c: int>, d: int>", [(1, {"b": {"c": 2}}), (2, None)])
+    rows = frame(
+        spark, "id int, a struct<b: struct<c: int>, d: int>", [(1, {"b": {"c": 2}}), (2, None)]
+    )
     flat = columns.flatten_structs(rows)
     assert flat.columns == ["id", "a_b_c", "a_d"]
     assert tuples(flat) == [(1, 2, None), (2, None, None)]
@@ -44,7 +46,9 @@ def test_only_present_text_columns_are_parsed_as_times(spark):
 
 @pytest.mark.parametrize("max_columns", [0, 2, 100])
 def test_spreading_a_map_and_gathering_it_again_loses_no_cell(spark, max_columns):
-    maps = {1: {"coal": "9", "a`b.c": "x", "id": "3", "": "4"}, 2: {"coal": "8", "ſ": "5", "s": "6"}}
+    maps = {
+        1: {"coal": "9", "a`b.c": "x", "id": "3", "": "4"}, 2: {"coal": "8", "ſ": "5", "s": "6"}
+    }
     rows = frame(spark, "id int, cells map<string, string>", maps.items())
     wide = map_to_columns(rows, "cells", max_columns=max_columns)
     assert len(wide.columns) <= max_columns + 2

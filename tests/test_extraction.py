@@ -109,7 +109,9 @@ def test_an_unreadable_table_fails_the_load_and_is_not_replaced(spark, lake):
     damaged.parent.mkdir(parents=True)
     damaged.write_text("no Parquet at all")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_intervals(lake, frame(spark, "interval_responses", [response(1, 1, [record(NOW - DAY)])]), NOW)
+        load_intervals(
+            lake, frame(spark, "interval_responses", [response(1, 1, [record(NOW - DAY)])]), NOW
+        )
     assert len(data_files(lake.bronze_intensity)) == 1
     assert damaged.read_text() == "no Parquet at all"
 
@@ -127,7 +129,9 @@ def test_catching_up_equals_one_load_per_run_and_carries_on_after_a_stop(spark,
     for number in range(60):
         fetched = NOW - draw.randrange(-10, 130) * HALF_HOUR
         starts = [fetched + draw.choice((-360, -40, -2, -1, 0, 20)) * HALF_HOUR for _ in range(2)]
-        answers.append(response(number, number % 12, [record(s, number) for s in starts], fetched_at=fetched))
+        answers.append(
+            response(number, number % 12, [record(s, number) for s in starts], fetched_at=fetched)
+        )
     responses = frame(spark, "interval_responses", answers)
     one_by_one = Lake(spark, f"{lake.root}-stepwise")
     for now in schedule:
@@ -155,16 +159,21 @@ def test_a_full_load_replaces_the_catalogue_unless_the_extract_is_empty(spark, l
 
 
 def test_typing_quarantines_an_unreadable_time_or_else_fails(spark, lake):
-    rows = [reading(1, 1, NOW), reading(2, 1, NOW, from_text=None), reading(3, 1, NOW, to_text="??")]
+    rows = [
+        reading(1, 1, NOW), reading(2, 1, NOW, from_text=None), reading(3, 1, NOW, to_text="??")
+    ]
     readings = frame(spark, "interval_readings", rows * 2)
-    assert tuples(type_readings(readings, NOW, lake.rejected_readings), "reading_id") == [(1,), (2,)]
+    typed = type_readings(readings, NOW, lake.rejected_readings)
+    assert tuples(typed, "reading_id") == [(1,), (2,)]
     assert tuples(lake.rejected_readings.read(), "reading_id", "to_text") == [(3, "??")]
     with pytest.raises(SparkRuntimeException, match="Unreadable time"):
         type_readings(readings, NOW).collect()
 
 
 def test_words_under_intensity_become_null_unless_excluded(spark):
-    readings = frame(spark, "interval_readings", [reading(1, 1, NOW, intensity={"basis": "metered"})])
+    readings = frame(
+        spark, "interval_readings", [reading(1, 1, NOW, intensity={"basis": "metered"})]
+    )
     assert tuples(type_readings(readings, NOW), "intensity_basis") == [(None,)]
     kept = type_readings(readings, NOW, keep_text=["intensity_basis"])
     assert tuples(kept, "intensity_basis") == [("metered",)]
@@ -172,7 +181,9 @@ def test_words_under_intensity_become_null_unless_excluded(spark):
 
 def test_inserting_readings_in_parts_never_fills_in_a_stored_row(spark, lake):
     seed(lake, stored(1, 1, NOW, None, 50))
-    rows = [reading(1, 1, NOW, 5), reading(2, 2, NOW, 6), reading(3, 2, NOW, 7), reading(4, 2, NOW, 8)]
+    rows = [
+        reading(1, 1, NOW, 5), reading(2, 2, NOW, 6), reading(3, 2, NOW, 7), reading(4, 2, NOW, 8)
+    ]
     rows.append(reading(5, 3, NOW, 9, from_text=None))
     for part in (rows[:3], rows[3:]):
         merges.insert_readings(lake, frame(spark, "interval_readings", part), NOW)
@@ -182,21 +193,32 @@ def test_inserting_readings_in_parts_never_fills_in_a_stored_row(spark, lake):
 
 def test_widening_keeps_every_member_also_through_a_later_revision(spark, lake):
     seed(lake, stored(1, 1, NOW, 1))
-    gained = record(NOW, 2, source={"method": "model", "run": {"id": 7}}, flags=["a"], series_id="x")
-    merges.insert_responses_widening(lake, frame(spark, "interval_responses", [response(1, 2, [gained])]), NOW)
+    gained = record(
+        NOW, 2, source={"method": "model", "run": {"id": 7}}, flags=["a"], series_id="x"
+    )
+    merges.insert_responses_widening(
+        lake, frame(spark, "interval_responses", [response(1, 2, [gained])]), NOW
+    )
     merges.apply_revisions(lake, frame(spark, "interval_readings", [reading(1, 2, NOW, 3)]), NOW)
     bronze = lake.bronze_intensity.read()
-    assert tuples(bronze, "series_id", "intensity_actual", "source_method", "source_run_id", "flags") == [
+    added = ("source_method", "source_run_id", "flags")
+    assert tuples(bronze, "series_id", "intensity_actual", *added) == [
         (1, 1, None, None, None),
         (2, 3, "model", "7", '["a"]'),
     ]
-    assert tuples(bronze.select(F.get_json_object("raw_record", "$.series_id"))) == [("x",), (None,)]
+    without_column = F.get_json_object("raw_record", "$.series_id")
+    assert tuples(bronze.select(without_column)) == [("x",), (None,)]
 
 
 def test_revisions_touch_only_changed_days_and_survive_a_stop(spark, lake):
     seed(lake, stored(1, 1, NOW, None, 50), stored(2, 2, NOW, 9), stored(3, 1, NOW - DAY, 4))
     quiet_day = {path for path in data_files(lake.bronze_intensity) if "04-07" in path.parent.name}
-    rows = [reading(1, 1, NOW, 5), reading(2, 1, NOW, 6), reading(3, 1, NOW), reading(4, 1, NOW - DAY, 4)]
+    rows = [
+        reading(1, 1, NOW, 5),
+        reading(2, 1, NOW, 6),
+        reading(3, 1, NOW),
+        reading(4, 1, NOW - DAY, 4),
+    ]
     readings = frame(spark, "interval_readings", rows)
     with stop_during("replace_partitions", lake.bronze_intensity, written="series_id = 1"):
         merges.apply_revisions(lake, readings, NOW)
@@ -210,7 +232,8 @@ def test_a_backfill_moves_no_mark_and_a_second_one_adds_nothing(spark, lake):
     files = data_files(lake.bronze_intensity)
     rows = [reading(1, 1, NOW - DAY, 2), reading(2, 1, NOW + DAY, 3), reading(3, 2, NOW - DAY, 4)]
     readings = frame(spark, "interval_readings", rows)
-    assert tuples(merges.backfill(lake, readings, NOW), "reading_id", "minutes_behind") == [(1, 1440)]
+    added = merges.backfill(lake, readings, NOW)
+    assert tuples(added, "reading_id", "minutes_behind") == [(1, 1440)]
     assert merges.backfill(lake, readings, NOW).isEmpty()
     assert actuals(lake) == [(1, NOW - DAY, 2), (1, NOW, 1)]
     assert files < data_files(lake.bronze_intensity)

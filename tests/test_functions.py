@@ -39,7 +39,9 @@ def test_nan_and_infinities_become_null(spark):
 
 def test_floor_division_is_exact_for_negative_and_huge_numbers(spark):
     values = [-8, -7, -1, 0, 6, 7, 2**62 + 1]
-    assert_maps(spark, lambda value: numbers.floor_div(value, 7), {v: v // 7 for v in values}, "long")
+    assert_maps(
+        spark, lambda value: numbers.floor_div(value, 7), {v: v // 7 for v in values}, "long"
+    )
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -59,8 +61,12 @@ def test_time_text_is_read_as_an_instant(spark):
         "2024-01-31T21:30:00-03:30",
         "2024-02-01T01:00:00.000Z",
     ]
-    unreadable = ["2024-02-30T01:00Z", "2024-02-01T24:00Z", "2024-02-01", "2024-2-1 1:00", "now", ""]
-    assert_maps(spark, times.parse_time, dict.fromkeys(spellings, moment) | dict.fromkeys(unreadable))
+    unreadable = [
+        "2024-02-30T01:00Z", "2024-02-01T24:00Z", "2024-02-01", "2024-2-1 1:00", "now", ""
+    ]
+    assert_maps(
+        spark, times.parse_time, dict.fromkeys(spellings, moment) | dict.fromkeys(unreadable)
+    )
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -80,7 +86,9 @@ def test_strict_parsing_lets_a_missing_time_pass_but_not_a_bad_one(spark):
 
 
 def test_calendar_parts_are_those_of_utc(spark):
-    rows = frame(spark, "at timestamp", [(at("1969-12-31 23:30"),), (at("2024-02-01 00:00"),), (None,)])
+    rows = frame(
+        spark, "at timestamp", [(at("1969-12-31 23:30"),), (at("2024-02-01 00:00"),), (None,)]
+    )
     assert tuples(rows.withColumns(times.calendar_parts(F.col("at"))).drop("at")) == [
         ("1969-12-31", 1969, 12, 31, 23, "Wednesday"),
         ("2024-02-01", 2024, 2, 1, 0, "Thursday"),
@@ -95,7 +103,9 @@ def test_the_stamp_is_in_utc_whatever_the_zone_of_now(spark):
 
 
 def test_level_bounds_are_inclusive_and_there_is_no_lowest(spark):
-    intensity = {-5: "low", 100: "low", 100.5: "moderate", 200: "moderate", 300: "high", 301: "very high"}
+    intensity = {
+        -5: "low", 100: "low", 100.5: "moderate", 200: "moderate", 300: "high", 301: "very high"
+    }
     factor = {0: "low", 150: "low", 151: "medium", 400: "medium", 401: "high"}
     assert_maps(spark, INTENSITY_LEVELS.classify, intensity | {None: "unknown"}, "double")
     assert_maps(spark, FACTOR_LEVELS.classify, factor | {None: "unknown"}, "double")
@@ -115,8 +125,12 @@ def test_names_are_cleaned_alike_as_values_and_as_columns(spark):
 
 @pytest.mark.parametrize("record_type", ["variant", "map<string, variant>"])
 def test_a_body_is_one_object_whose_data_is_a_list_of_objects(spark, record_type):
-    sizes = {"{}": 0, '{"data": null}': 0, '{"Data": [{}]}': 0, ' {\n"data": [{}, {"a": [1]}]\n} ': 2}
-    malformed = [None, "", "null", "[]", "{} x", "{}{}", "{},{}", "{}]}", "{'data': []}", '{"data": [{}']
+    sizes = {
+        "{}": 0, '{"data": null}': 0, '{"Data": [{}]}': 0, ' {\n"data": [{}, {"a": [1]}]\n} ': 2
+    }
+    malformed = [
+        None, "", "null", "[]", "{} x", "{}{}", "{},{}", "{}]}", "{'data': []}", '{"data": [{}'
+    ]
     malformed += ['{"data": {}}', '{"data": ""}', '{"data": [1]}', '{"data": [null]}', '{"a": NaN}']
 
     def size(body):

@@ -22,10 +22,14 @@ from tests.comparison import run_sql
 MONDAY = at("2024-01-01 00:00")
 
 
-def detail(spark, actuals: dict[int, np.ndarray], forecasts: dict[int, np.ndarray] | None = None) -> DataFrame:
+def detail(
+    spark, actuals: dict[int, np.ndarray], forecasts: dict[int, np.ndarray] | None = None
+) -> DataFrame:
     """Silver detail with one number per half hour from a Monday on. NaN is a missing number."""
     rows = [
-        stored(0, series, MONDAY + place * HALF_HOUR, actual, forecasts and forecasts[series][place])
+        stored(
+            0, series, MONDAY + place * HALF_HOUR, actual, forecasts and forecasts[series][place]
+        )
         for series, values in actuals.items()
         for place, actual in enumerate(values)
     ]
@@ -37,18 +41,24 @@ def grid_like(days: int, seed: int) -> np.ndarray:
     draw, slots = np.random.default_rng(seed), np.arange(days * 48)
     weather = np.interp(slots, np.arange(days + 1) * 48, draw.normal(0, 0.06, days + 1))
     weekend = np.where(slots // 48 % 7 >= 5, -0.25, 0)
-    return 200 * np.exp(0.25 * np.sin(slots * np.pi / 24) + weekend + weather + draw.normal(0, 0.01, slots.size))
+    return 200 * np.exp(
+        0.25 * np.sin(slots * np.pi / 24) + weekend + weather + draw.normal(0, 0.01, slots.size)
+    )
 
 
 def test_clipping_is_the_same_in_one_task_and_across_many(spark):
-    samples = {1: [*range(20), *range(20), 60, 9999], 2: [0.1] * 30, 3: [7], 4: [1e9, 1e9 + 1, 1e9 + 3]}
+    samples = {
+        1: [*range(20), *range(20), 60, 9999], 2: [0.1] * 30, 3: [7], 4: [1e9, 1e9 + 1, 1e9 + 3]
+    }
     expected = []
     for series, values in samples.items():
         left, passes = np.array(values, float), 0
         while len(left) > 1 and (extreme := abs(left - left.mean()) > 3 * left.std(ddof=1)).any():
             left, passes = left[~extreme], passes + 1
         deviation = left.std(ddof=1) if len(left) > 1 else np.nan
-        expected.append((series, passes, len(values) - len(left), len(left), left.mean(), deviation))
+        expected.append(
+            (series, passes, len(values) - len(left), len(left), left.mean(), deviation)
+        )
     for rows_per_task in (0, 1000):
         found = tuples(clipped_baselines(detail(spark, samples), rows_per_task=rows_per_task))
         assert found[2] == (3, 0, 0, 1, 7, None)
@@ -58,7 +68,9 @@ def test_clipping_is_the_same_in_one_task_and_across_many(spark):
 def test_calibration_learns_from_the_early_pairs_only_and_stores_its_line(spark, lake):
     forecast = np.arange(100.0, 130.0)
     actual = np.where(forecast < 124, 5 + 2 * forecast, 8 + 2 * forecast)
-    rows = detail(spark, {1: actual, 2: actual, 3: actual[:29]}, {1: forecast, 2: forecast * 0, 3: forecast})
+    rows = detail(
+        spark, {1: actual, 2: actual, 3: actual[:29]}, {1: forecast, 2: forecast * 0, 3: forecast}
+    )
     store = calibration_table(lake)
     scores = tuples(calibrate(rows, store), "series_id", "test_count", "calibrated_mae")
     assert scores == [pytest.approx((1, 6, 3))]
@@ -71,7 +83,8 @@ def test_estimates_beat_the_forecast_on_held_out_actuals(spark, medium_data):
     assert len(found) == (slots.intensity_actual.isna() | (slots.slot % 11 == 0)).sum()
     assert np.isfinite(found.estimated_actual).all()
     held = found[found.held_out]
-    errors = held[["estimated_actual", "intensity_forecast"]].sub(held.intensity_actual, axis=0).abs()
+    guesses = held[["estimated_actual", "intensity_forecast"]]
+    errors = guesses.sub(held.intensity_actual, axis=0).abs()
     assert len(held) > 1000
     assert errors.estimated_actual.median() <= 0.2 * errors.intensity_forecast.median()
 
@@ -95,10 +108,13 @@ def test_the_day_ahead_forecast_beats_the_mean(spark, medium_data):
     slots = run_sql(SLOT_VALUES, medium_data).to_pandas()
     earlier = slots[slots.slot <= slots.groupby("series_id").slot.transform("max") - 48]
     past = earlier.groupby("series_id").intensity_value.agg(["count", "mean"])
-    assert found.groupby("series_id").size().to_dict() == dict.fromkeys(past.index[past["count"] >= 96], 48)
+    assert found.groupby("series_id").size().to_dict() == dict.fromkeys(
+        past.index[past["count"] >= 96], 48
+    )
     assert np.isfinite(found.predicted_value).all()
     model_error = (found.predicted_value - found.intensity_value).abs().median()
-    assert model_error <= 0.5 * (found.series_id.map(past["mean"]) - found.intensity_value).abs().median()
+    mean_error = (found.series_id.map(past["mean"]) - found.intensity_value).abs().median()
+    assert model_error <= 0.5 * mean_error
 
 
 def test_no_test_period_influences_a_prediction(spark):
@@ -106,7 +122,9 @@ def test_no_test_period_influences_a_prediction(spark):
     series[2][5::48] = np.nan
     columns = ("series_id", "from_ts", "predicted_value")
     backtest = tuples(predict_day(detail(spark, series), backtest=True), *columns)
-    unseen = tuples(predict_day(detail(spark, {key: values[:-48] for key, values in series.items()})), *columns)
+    unseen = tuples(
+        predict_day(detail(spark, {key: values[:-48] for key, values in series.items()})), *columns
+    )
     assert len(backtest) == 2 * 48
     assert [row[:2] for row in backtest] == [row[:2] for row in unseen]
     assert [row[2] for row in backtest] == pytest.approx([row[2] for row in unseen], rel=1e-9)
@@ -118,14 +136,18 @@ def test_similar_days_are_the_nearest_earlier_ones(spark, medium_data):
     vectors = np.stack(days.vector)
     for day in days.groupby("series_id").tail(1).itertuples():
         candidates = days.assign(distance=np.linalg.norm(vectors - day.vector, axis=1))
-        best = candidates[days.date < day.date].sort_values(["distance", "series_id", "date"]).head(5)
+        earlier = candidates[days.date < day.date]
+        best = earlier.sort_values(["distance", "series_id", "date"]).head(5)
         matches = found[found.series_id == day.series_id].sort_values("position")
         assert set(matches.date) <= {day.date}
-        assert list(zip(matches.match_series_id, matches.match_date)) == list(zip(best.series_id, best.date))
+        assert list(matches.match_series_id) == list(best.series_id)
+        assert list(matches.match_date) == list(best.date)
         assert list(matches.distance) == pytest.approx(list(best.distance))
 
 
-def test_shape_clusters_are_tight_and_their_stored_centres_are_their_means(spark, lake, medium_data):
+def test_shape_clusters_are_tight_and_their_stored_centres_are_their_means(
+    spark, lake, medium_data
+):
     store = centre_table(lake)
     found = shape_clusters(refined_history(spark, medium_data), store).toArrow().to_pandas()
     days = run_sql(COMPLETE_DAYS, medium_data).to_pandas()
@@ -133,7 +155,8 @@ def test_shape_clusters_are_tight_and_their_stored_centres_are_their_means(spark
     shapes = np.stack([(vector - vector.mean()) / vector.std() for vector in days.vector])
     centres = pd.DataFrame(shapes).groupby(days.cluster_id).mean().to_numpy()
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
-    assert np.allclose([centre for _, _, centre in tuples(store.read())], centres) and len(centres) == 4
+    assert np.allclose([centre for _, _, centre in tuples(store.read())], centres)
+    assert len(centres) == 4
     assert np.allclose(days.distance, distances[np.arange(len(days)), days.cluster_id])
     assert (distances.argmin(axis=1) == days.cluster_id).mean() >= 0.98
     assert (days.distance**2).sum() <= 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()

@@ -22,7 +22,8 @@ def search(spark, vectors: np.ndarray, times: np.ndarray, **options) -> dict[int
 
 def test_a_deep_search_is_complete_exact_in_its_distances_and_nearly_optimal(spark):
     draw = np.random.default_rng(5)
-    vectors = draw.normal(0, 1, (900, 3)) @ draw.normal(0, 5, (3, 12)) + draw.normal(0, 0.3, (900, 12))
+    vectors = draw.normal(0, 1, (900, 3)) @ draw.normal(0, 5, (3, 12))
+    vectors += draw.normal(0, 0.3, (900, 12))
     vectors[::3] = vectors[0]
     times = draw.permutation(900)
     found = search(spark, vectors, times, cell_size=60, fanout=8)

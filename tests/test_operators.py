@@ -33,7 +33,9 @@ def groups() -> dict[int | None, list[tuple[int, float]]]:
     """Per key, (place, value) in order of place: a large group, a null key and a single row."""
     draw = random.Random(7)
     return {
-        key: [(place, float(draw.randint(-1, 2))) for place in sorted(draw.sample(range(-90, 90), n))]
+        key: [
+            (place, float(draw.randint(-1, 2))) for place in sorted(draw.sample(range(-90, 90), n))
+        ]
         for key, n in {1: 150, None: 20, 3: 1}.items()
     }
 
@@ -54,7 +56,8 @@ def test_a_kept_row_is_whole_even_where_it_has_nulls(spark, order):
 
 def test_the_last_known_value_passes_over_nulls(spark):
     rows = frame(spark, SCHEMA, [(1, 1, 4.0), (1, 2, 3.0), (1, 3, None), (2, 1, None)])
-    assert tuples(rows.groupBy("key").agg(last_known(F.col("value"), ["place"]))) == [(1, 3), (2, None)]
+    latest = rows.groupBy("key").agg(last_known(F.col("value"), ["place"]))
+    assert tuples(latest) == [(1, 3), (2, None)]
 
 
 def test_null_keys_match_in_joins(spark):
@@ -69,7 +72,9 @@ def test_windows_reach_across_blocks(rows, groups, block_size):
     def total(window):
         return {"total": F.sum("value").over(window.rangeBetween(-5, 2))}
 
-    result = blocks.over_neighbours(rows, ["key"], "place", total, before=5, after=2, block_size=block_size)
+    result = blocks.over_neighbours(
+        rows, ["key"], "place", total, before=5, after=2, block_size=block_size
+    )
     assert tuples(result, "key", "place", "total") == in_order(
         (key, place, sum(value for other, value in members if -5 <= other - place <= 2))
         for key, members in groups.items()
@@ -102,7 +107,9 @@ def test_a_range_explodes_whole(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-60, 60), st.integers(1, 14)), max_size=25), st.integers(1, 12))
+@given(
+    st.lists(st.tuples(st.integers(-60, 60), st.integers(1, 14)), max_size=25), st.integers(1, 12)
+)
 def test_merged_spans_cover_the_same_points_and_count_each_span_once(spark, spans, block_size):
     expected = []
     for start, length in sorted(spans):
@@ -118,7 +125,9 @@ def test_merged_spans_cover_the_same_points_and_count_each_span_once(spark, span
 
 
 @pytest.mark.parametrize("rows_per_task", [10, 1000])
-def test_positions_are_the_same_in_one_task_and_across_many(rows, groups, many_tasks, rows_per_task):
+def test_positions_are_the_same_in_one_task_and_across_many(
+    rows, groups, many_tasks, rows_per_task
+):
     result = with_position(rows, ["key"], [F.desc("value"), "place"], rows_per_task)
     assert tuples(result) == in_order(
         (key, *row, position)
@@ -150,7 +159,12 @@ def test_versions_are_the_same_in_one_task_and_across_many(rows, groups, many_ta
 
 def test_statistics_equal_those_of_numpy(spark):
     draw = np.random.default_rng(3)
-    samples = {1: [1, 2, 3, 4], 2: draw.normal(0, 50, 501), 3: 1e9 + draw.integers(0, 4, 200), None: [-2, 7]}
+    samples = {
+        1: [1, 2, 3, 4],
+        2: draw.normal(0, 50, 501),
+        3: 1e9 + draw.integers(0, 4, 200),
+        None: [-2, 7],
+    }
     values = [(key, float(value)) for key, sample in samples.items() for value in sample]
     rows = frame(spark, "key int, value double", [*values, (1, None), (4, None), (5, 8.0)])
     result = describe_histogram(histogram(rows, ["key"], F.col("value")), ["key"], QUARTILES)
@@ -171,7 +185,9 @@ def test_smoothing_equals_the_recurrence(rows, groups, weight, block_size):
     for key, _, _, level in tuples(result):
         found[key].append(level)
     for key, members in groups.items():
-        levels = accumulate((v for _, v in members), lambda level, v: weight * v + (1 - weight) * level)
+        levels = accumulate(
+            (v for _, v in members), lambda level, v: weight * v + (1 - weight) * level
+        )
         assert found[key] == pytest.approx(list(levels), abs=1e-12)
 
 

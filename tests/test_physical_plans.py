@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.analytics import queries as analytics
+from gridtide.functions.times import EPOCH
 from gridtide.operators.joins import join_on
 from gridtide.plans import queries as plans
 from gridtide.plans.bronze import as_bronze, import_history
@@ -45,7 +46,9 @@ def test_plans_stay_in_the_jvm_and_join_only_on_keys(spark, odd_data, plan, quer
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan(query(spark, odd_data)))
 
 
-def test_the_daily_query_reads_only_its_columns_and_collapses_copies_before_the_shuffle(spark, odd_data, plan):
+def test_the_daily_query_reads_only_its_columns_and_collapses_copies_before_the_shuffle(
+    spark, odd_data, plan
+):
     text = plan(plans.daily_intensity(spark, odd_data))
     assert "ingestion_ts" not in text
     assert "partial_min_by" in text and "SortAggregate" not in text
@@ -57,14 +60,18 @@ def test_a_body_is_parsed_once(spark, odd_data, plan):
 
 
 def test_the_top_intervals_are_limited_before_the_shuffle(spark, odd_data, plan):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan(analytics.peak_intervals(spark, odd_data), "simple"))
+    assert re.search(
+        r"WindowGroupLimit .* 10, Partial",
+        plan(analytics.peak_intervals(spark, odd_data), "simple"),
+    )
 
 
 def test_a_merge_reads_only_the_keys_of_the_days_in_its_batch(spark, lake, plan):
     rows = frame(spark, "bronze_intervals", [stored(1, 1, NOW), stored(2, 1, None)])
-    import_history(lake, rows)
+    import_history(lake, rows.union(frame(spark, "bronze_intervals", [stored(3, 1, EPOCH)])))
     text = plan(absent_from(lake.bronze_intensity, as_bronze(rows, NOW)))
-    assert re.search(r"PartitionFilters: .*2024-04-08.* OR isnull\(date_part", text)
+    days = re.search(r"PartitionFilters: .*date_part.* IN \((.*)\)", text)[1]
+    assert set(days.split(",")) == {"{2024-04-08}", "{null}"}
     assert "ReadSchema: struct<series_id:bigint,from_ts:timestamp,to_ts:timestamp>" in text
 
 

@@ -25,13 +25,18 @@ def history(spark, *rows: dict):
 
 def long_catalogue(spark):
     factors = {"f": "n/a", "e": "401", "d": "400", "c": "151", "b": "150", "a": "0"}
-    return frame(spark, "series_id long, Fuel string, gCO2perkWh string", [(1, *f) for f in factors.items()])
+    return frame(
+        spark, "series_id long, Fuel string, gCO2perkWh string", [(1, *f) for f in factors.items()]
+    )
 
 
 def test_text_times_and_an_absent_actual_are_tolerated(spark):
     rows = [(1, "2024-01-31T22:00Z", "2024-01-31T22:30Z", "101"), (1, "bad", None, "7")]
-    bronze = frame(spark, "series_id long, from_ts string, to_ts string, intensity_forecast string", rows)
-    assert tuples(silver.refine_intervals(bronze), "date", "intensity_actual", "intensity_level") == [
+    bronze = frame(
+        spark, "series_id long, from_ts string, to_ts string, intensity_forecast string", rows
+    )
+    detail = silver.refine_intervals(bronze)
+    assert tuples(detail, "date", "intensity_actual", "intensity_level") == [
         ("2024-01-31", None, "moderate"),
         (None, None, "low"),
     ]
@@ -56,15 +61,18 @@ def test_a_rebuild_reports_rows_read_and_stored(spark, lake):
 def test_a_long_catalogue_is_classified_and_ranked(spark):
     ranking = views.factor_ranking(silver.refine_catalogue(long_catalogue(spark)))
     levels = ["low", "low", "medium", "medium", "high", "unknown"]
-    assert tuples(ranking, "position", "fuel", "factor_level") == list(zip(range(1, 7), "abcdef", levels))
+    expected = list(zip(range(1, 7), "abcdef", levels))
+    assert tuples(ranking, "position", "fuel", "factor_level") == expected
 
 
 def test_a_wide_catalogue_gets_no_level_and_its_stamps_are_no_fuels(spark):
-    schema = "sheet_id long, series_id long, ` Coal ` long, Wind long, Other string, ingestion_ts string"
+    schema = """sheet_id long, series_id long, ` Coal ` long, Wind long, Other string,
+        ingestion_ts string"""
     bronze = frame(spark, schema, [(1, 1, 900, 0, "n/a", "t"), (2, 1, 0, 0, "5", "t")])
     refined = silver.stamped(silver.refine_catalogue(bronze), NOW)
     assert "factor_level" not in refined.columns
-    assert [fuel for *_, fuel in tuples(views.factor_ranking(refined), "sheet_id", "position", "fuel")] == [
+    ranking = views.factor_ranking(refined)
+    assert [fuel for *_, fuel in tuples(ranking, "sheet_id", "position", "fuel")] == [
         *["wind", "coal", "other"],
         *["coal", "wind", "other"],
     ]
@@ -78,7 +86,9 @@ def test_processing_fails_on_a_missing_bronze_table_before_it_writes(spark, lake
 
 
 def test_a_rerun_brings_silver_into_step_and_leaves_no_stale_month(spark, lake):
-    processing.rebuild_detail(lake, history(spark, stored(1, 1, JANUARY, 1), stored(2, 1, MARCH, 1)), NOW)
+    processing.rebuild_detail(
+        lake, history(spark, stored(1, 1, JANUARY, 1), stored(2, 1, MARCH, 1)), NOW
+    )
     processing.rebuild_daily(lake, lake.silver_intensity.read(), NOW)
     import_history(lake, history(spark, stored(1, 1, MARCH, 9), stored(2, 2, MARCH, 9)))
     lake.bronze_factors.replace(long_catalogue(spark))
@@ -90,12 +100,15 @@ def test_a_rerun_brings_silver_into_step_and_leaves_no_stale_month(spark, lake):
     assert problems() == [("missing",), ("orphaned",), ("outdated",)]
     sizes = dict(tuples(processing.process(lake, NOW), "table_name", "row_count"))
     assert problems() == []
-    assert (sizes["silver_intensity"], sizes["silver_intensity_daily"], sizes["silver_factors"]) == (2, 2, 6)
+    assert sizes["silver_intensity"] == sizes["silver_intensity_daily"] == 2
+    assert sizes["silver_factors"] == 6
     for table in (lake.silver_intensity, lake.silver_daily):
         assert {str(path.parent) for path in data_files(table)} == {"year=2024/month=3"}
 
 
-@pytest.mark.parametrize("stopped", [("replace_partitions", "silver_daily"), ("append", "silver_intensity")])
+@pytest.mark.parametrize(
+    "stopped", [("replace_partitions", "silver_daily"), ("append", "silver_intensity")]
+)
 def test_extending_silver_survives_a_stop_and_leaves_other_months_alone(spark, lake, stopped):
     def files() -> set[Path]:
         return data_files(lake.silver_intensity) | data_files(lake.silver_daily)
@@ -114,7 +127,8 @@ def test_extending_silver_survives_a_stop_and_leaves_other_months_alone(spark, l
     assert processing.extend_silver(lake, batch, NOW).isEmpty()
     assert len(january) == 2 and january < settled == files()
     assert lake.silver_intensity.read().count() == 5
-    assert tuples(lake.silver_daily.read(), "series_id", "month", "intensity_mean", "interval_count") == [
+    daily = lake.silver_daily.read()
+    assert tuples(daily, "series_id", "month", "intensity_mean", "interval_count") == [
         (1, 1, 1, 1),
         (1, 3, 20, 2),
         (2, 3, 7, 1),

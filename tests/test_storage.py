@@ -60,7 +60,9 @@ def test_inserting_keeps_stored_rows_and_files_and_can_be_repeated(spark, filled
     merge.insert_new(filled, batch)
     after = data_files(filled)
     merge.insert_new(filled, batch)
-    assert tuples(filled.read(), "key", "value") == [(1, None), (2, 20), (3, 30), (4, 6), (None, 40)]
+    assert tuples(filled.read(), "key", "value") == [
+        (1, None), (2, 20), (3, 30), (4, 6), (None, 40)
+    ]
     assert before < after == data_files(filled)
 
 
@@ -94,7 +96,9 @@ def test_a_half_done_rewrite_is_finished_once(spark, filled):
 
 def test_files_that_a_killed_append_left_behind_are_not_published(spark, filled):
     root = Path(filled.path)
-    shutil.copytree(root / f"day={TUESDAY}", root / "_temporary/0/task_0_0000_m_000000/day=2024-01-03")
+    shutil.copytree(
+        root / f"day={TUESDAY}", root / "_temporary/0/task_0_0000_m_000000/day=2024-01-03"
+    )
     filled.append(frame(spark, SCHEMA, [(4, MONDAY, 1)]))
     assert filled.read().count() == len(FIRST_ROWS) + 1
 

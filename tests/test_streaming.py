@@ -35,7 +35,7 @@ def stream(spark, lake, tmp_path) -> Callable:
     def for_job(feed: str, keep: Callable, **options) -> Callable:
         def deliver(*rows: dict) -> None:
             if rows:
-                frame(spark, feed, rows).coalesce(1).write.mode("append").parquet(landing.path(feed))
+                frame(spark, feed, rows).write.mode("append").parquet(landing.path(feed))
             keep(landing.stream(feed), lake, **options).awaitTermination()
 
         return deliver
@@ -85,7 +85,8 @@ def test_a_catalogue_is_replaced_whole_and_only_by_a_newer_usable_one(stream, la
         snapshot(22, 2, [{"Oil": 1, "OIL": 2}]),
         snapshot(23, 3, [{"Coal": "n/a"}]),
     )
-    assert tuples(latest.current_fuels(lake), "series_id", "fuel") == [(1, "wind"), (2, "coal"), (2, "peat")]
+    fuels = tuples(latest.current_fuels(lake), "series_id", "fuel")
+    assert fuels == [(1, "wind"), (2, "coal"), (2, "peat")]
     assert tuples(lake.rejected_snapshots.read(), "snapshot_id", "verdict") == [(22, "name_clash")]
 
 
@@ -111,9 +112,14 @@ def test_level_counts_stay_right_when_the_checkpoint_is_lost(stream, lake):
 def test_an_actual_that_is_delivered_before_its_forecast_still_settles_it(stream, lake):
     deliver = stream("interval_readings", settlement.keep_settlements)
     ledger = settlement.settlements(lake)
-    deliver(reading(3, 1, NOW, 90, received_at=NOW + HOUR), reading(4, 2, NOW, 90, received_at=NOW + WEEK))
+    deliver(
+        reading(3, 1, NOW, 90, received_at=NOW + HOUR),
+        reading(4, 2, NOW, 90, received_at=NOW + WEEK),
+    )
     with stop_during("append", ledger.table, written="series_id = 2"):
-        deliver(*(reading(series, series, NOW, None, 100, received_at=NOW - HOUR) for series in (1, 2)))
+        deliver(
+            *(reading(series, series, NOW, None, 100, received_at=NOW - HOUR) for series in (1, 2))
+        )
     deliver()
     found = tuples(settlement.current_settlements(lake))
     assert [row[-2:] for row in found] == [(True, 10), (False, None)]
@@ -130,13 +136,17 @@ def test_a_late_hit_bridges_alerts_of_two_months_despite_a_stop(stream, lake, me
     deliver(reading(1, 1, start, 310), reading(2, 1, start + 2 * HOUR, 320))
     assert alerts.current_alerts(lake).count() == 2
     with stop_during(method, table(lake)):
-        deliver(reading(3, 1, start + HOUR, 301), reading(4, 1, start, 400), reading(5, 1, start, 10))
+        deliver(
+            reading(3, 1, start + HOUR, 301), reading(4, 1, start, 400), reading(5, 1, start, 10)
+        )
     deliver(reading(6, 1, start + HOUR, 305))
     assert tuples(alerts.current_alerts(lake)) == [(1, start, start + 2 * HOUR, 3, 400)]
 
 
 @pytest.mark.parametrize(("lateness", "periods"), [(None, 12), ("1 day", 6)])
-def test_health_counts_repeats_once_and_drops_late_rows_only_if_told_to(stream, lake, lateness, periods):
+def test_health_counts_repeats_once_and_drops_late_rows_only_if_told_to(
+    stream, lake, lateness, periods
+):
     deliver = stream("interval_responses", health.keep_fetch_health, lateness=lateness)
     timeout = response(1, 1, None, http_status=None, fetched_at=NOW + HALF_HOUR)
     deliver(timeout)
