@@ -29,7 +29,7 @@ def nearest_earlier(
     count: int,
     cell_size: int = 4096,
     fanout: int = 256,
-    beam: int = 6,
+    beam: int = 12,
 ) -> DataFrame:
     """For each query, ``count`` near points with a lower ``time``, or all if there are fewer.
 

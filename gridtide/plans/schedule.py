@@ -16,7 +16,7 @@ from gridtide.plans.marks import HALF_HOURLY, Cadence, high_water_marks
 from gridtide.schemas import INTERVAL_KEY, MEASURES, RECORD_ORDER, SERIES
 from gridtide.sources.responses import screened_records
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import insert_new_durably, recover
+from gridtide.storage.merge import append_durably, recover
 from gridtide.storage.scratch import scratch_scope
 
 
@@ -49,7 +49,7 @@ def catch_up(
         added = keep_first(due.drop("start"), INTERVAL_KEY, RECORD_ORDER).select(
             *INTERVAL_KEY, *MEASURES, stamps[F.col("run")].alias("ingestion_ts")
         )
-        insert_new_durably(bronze, with_day_key(added))
+        append_durably(bronze, with_day_key(added))
 
 
 def _range_starts(

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import day_key
 from gridtide.operators.columns import compute_once
 from gridtide.storage.merge import insert_new
-from gridtide.storage.scratch import materialize
+from gridtide.storage.scratch import materialize, scratch_scope
 from gridtide.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 OK, EMPTY, FAILED, MALFORMED = "ok", "empty", "failed", "malformed"
 BAD_TIME, NO_TIME, NAME_CLASH = "bad_time", "no_time", "name_clash"
 
@@ -45,9 +49,15 @@ def with_verdict(responses: DataFrame, records: Column, flaw: str, flawed: Colum
 
 def quarantine_rows(rejected: DataFrame, arrival: str, quarantine: Table) -> None:
     """Store rejected rows by the month of their ``arrival``, each once however often it comes."""
-    distinct = rejected.dropDuplicates(list(quarantine.keys))
     month = day_key(F.col(arrival)).substr(1, len("yyyy-MM"))
-    insert_new(quarantine, distinct.withColumn("arrival_month", month))
+    distinct = rejected.dropDuplicates(list(quarantine.keys)).withColumn("arrival_month", month)
+    with scratch_scope(quarantine.spark):
+        found = materialize(distinct, quarantine.spark)
+        count = found.count()
+        if count:
+            log.warning("%d rejected rows are kept in %s", count, quarantine.path)
+        if count or not quarantine.exists():
+            insert_new(quarantine, found)
 
 
 def screen(inspected: DataFrame, quarantine: Table) -> DataFrame:

@@ -49,10 +49,13 @@ def insert_new(table: Table, batch: DataFrame) -> None:
         _append_absent(table, materialize(batch, table.spark))
 
 
-def insert_new_durably(table: Table, batch: DataFrame) -> None:
-    """:func:`insert_new` for a batch that a rerun could not compute again after a partial write."""
-    recover(table)
-    write_through_journal(table, "insert", batch, partial(_append_absent, table))
+def append_durably(table: Table, batch: DataFrame) -> None:
+    """Append rows whose keys are known to be new, so that :func:`recover` can finish the write.
+
+    This is for a batch that was chosen by looking at the recovered table, and that a rerun could
+    not choose again once part of it is stored.
+    """
+    write_through_journal(table, "insert", batch, table.append)
 
 
 def rewrite_partitions(table: Table, rows: DataFrame) -> None:

@@ -52,6 +52,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. No earlier partition survives."""
+        self._require_only_table_files()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
         self._record_new_columns(rows)
 
@@ -73,6 +74,13 @@ class Table:
         """A filter for the partitions that the rows fall into, by which a read skips all others."""
         return occurs_in(rows, F.struct(*self.partition_by).cast("string"))
 
+    def _require_only_table_files(self) -> None:
+        """A wrong path must not cost anyone a folder that is not this table."""
+        own = ("part-", "_", ".", *(f"{name}=" for name in self.partition_by[:1]))
+        for path in files.children(self.spark, self.path):
+            if not path.rsplit("/", 1)[1].startswith(own):
+                raise FileExistsError(f"Not replacing {self.path}: {path} is no part of a table")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Sorted ranges give even tasks and few files, however unequal the partitions are."""
         if self.partition_by:

@@ -78,7 +78,7 @@ def test_a_load_takes_only_due_records_and_a_second_one_changes_nothing(spark, l
     assert rejected == [(9, "malformed", '{"data": [')]
 
 
-def test_rejected_responses_are_quarantined_whole(spark, lake):
+def test_rejected_responses_are_quarantined_whole_and_logged(spark, lake, caplog):
     good = record(NOW - DAY, 1)
     answers = [
         response(1, 1, [good, {**good, "to": "pending"}]),
@@ -87,6 +87,7 @@ def test_rejected_responses_are_quarantined_whole(spark, lake):
     ]
     load_intervals(lake, frame(spark, "interval_responses", answers), NOW)
     assert actuals(lake) == []
+    assert f"2 rejected rows are kept in {lake.rejected_responses.path}" in caplog.text
     assert tuples(lake.rejected_responses.read(), "verdict", "body") == [
         ("bad_time", answers[0]["body"]),
         ("failed", answers[1]["body"]),

@@ -54,9 +54,12 @@ def test_the_daily_query_reads_only_its_columns_and_collapses_copies_before_the_
     assert "partial_min_by" in text and "SortAggregate" not in text
 
 
-def test_a_body_is_parsed_once(spark, odd_data, plan):
+def test_filters_on_records_do_not_repeat_the_parsing(spark, odd_data, plan):
     records = usable_records(inspect_responses(Landing(spark, odd_data).responses()))
-    assert plan(records.where(F.col("from_ts").isNotNull()), "simple").count("from_json(") == 1
+    nodes = plan(records.where(F.col("from_ts").isNotNull()), "simple").splitlines()
+    (parsing,) = (node for node in nodes if "from_json(" in node)
+    _, direct, fallback = parsing.split("from_json(")
+    assert "VariantType" not in direct and "VariantType" in fallback
 
 
 def test_the_top_intervals_are_limited_before_the_shuffle(spark, odd_data, plan):

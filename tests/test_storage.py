@@ -8,6 +8,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from gridtide.storage import merge
@@ -15,7 +17,7 @@ from gridtide.storage.compaction import compact
 from gridtide.storage.files import OwnFolder
 from gridtide.storage.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from gridtide.storage.tables import Table
-from tests.builders import data_files, frame, tuples
+from tests.builders import data_files, frame, in_order, tuples
 from tests.failures import stop_during
 
 SCHEMA = "key int, day string, value int"
@@ -54,6 +56,28 @@ def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, f
     assert tuples(filled.read()) == [(9, MONDAY, 9)]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, table):
+    notes = Path(table.path, "notes.txt")
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        table.replace(frame(spark, SCHEMA, FIRST_ROWS))
+    assert notes.read_text() == "keep me"
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.sets(st.none() | st.integers(0, 8)), min_size=1, max_size=3))
+def test_after_any_batches_each_key_holds_its_first_row(spark, tmp_path_factory, batches):
+    path = str(tmp_path_factory.mktemp("table"))
+    table = Table(spark, path, SCHEMA, keys=("key",), partition_by=("day",))
+    expected = {}
+    for number, keys in enumerate(batches):
+        rows = [(key, f"day {key % 3}" if key else None, number) for key in keys]
+        merge.insert_new(table, frame(spark, SCHEMA, rows))
+        expected = {row[0]: row for row in rows} | expected
+    assert tuples(table.read()) == in_order(expected.values())
+
+
 def test_inserting_keeps_stored_rows_and_files_and_can_be_repeated(spark, filled):
     before = data_files(filled)
     batch = frame(spark, SCHEMA, [(1, MONDAY, 5), (4, TUESDAY, 6), (None, None, 7)])
