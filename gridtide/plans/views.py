@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,24 +17,28 @@ from gridtide.schemas import CATALOGUE_IDS, INTERVAL_KEY, NOT_FUELS, SERIES
 
 def preview(detail: DataFrame, size: int = 5) -> DataFrame:
     """The earliest intervals, numbered, in an order that is the same on every run."""
-    order = [F.asc_nulls_last(name) for name in ("from_ts", "to_ts", "series_id")]
+    by = ("from_ts", "to_ts", "series_id")
     shown = [*INTERVAL_KEY, "intensity_value", "intensity_level"]
-    return detail.select(*shown).orderBy(*order).limit(size).select(_position([], order), *shown)
+    first = detail.select(*shown).orderBy(*map(F.asc_nulls_last, by)).limit(size)
+    nulls_last = (F.struct(F.isnull(name), name) for name in by)
+    ordered = F.sort_array(F.collect_list(F.struct(*nulls_last, F.struct(*shown).alias("row"))))
+    return (
+        first.agg(ordered["row"].alias("rows"))
+        .select(F.posexplode("rows"))
+        .select((F.col("pos") + 1).cast("long").alias("position"), "col.*")
+    )
 
 
 def describe_values(detail: DataFrame) -> DataFrame:
     """One row of exact statistics over all intensity values."""
-    return describe_histogram(histogram(detail, [], F.col("intensity_value")), [], QUARTILES)
+    counts = histogram(detail, [], F.col("intensity_value"))
+    return describe_histogram(_pooled(counts), SERIES, QUARTILES).drop(*SERIES)
 
 
 def describe_series(detail: DataFrame) -> DataFrame:
     """Exact statistics per series, and over all series in a row with a null ``series_id``."""
     counts = histogram(detail, SERIES, F.col("intensity_value"))
-    # The blank row, with a null series, keeps the overall row when there are no intervals.
-    blank = detail.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("frequency"))
-    pooled = counts.groupBy("value").agg(F.sum("frequency").alias("frequency"))
-    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (counts, pooled, blank))
-    return describe_histogram(both, SERIES, QUARTILES)
+    return describe_histogram(counts.unionByName(_pooled(counts)), SERIES, QUARTILES)
 
 
 def describe_series_approx(detail: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -85,6 +88,13 @@ def factor_ranking(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _pooled(counts: DataFrame) -> DataFrame:
+    """One histogram under a null series. A blank row keeps it when there are no intervals."""
+    totals = counts.groupBy("value").agg(F.sum("frequency").alias("frequency"))
+    blank = counts.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS series_id, 0 AS frequency")
+    return totals.unionByName(blank, allowMissingColumns=True)
+
+
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """Row numbers for groups that are small by nature: days, levels or the cells of a sheet."""
     window = Window.partitionBy(*keys).orderBy(*order)

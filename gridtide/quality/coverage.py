@@ -22,8 +22,6 @@ from gridtide.plans.silver import slots
 from gridtide.schemas import INTERVAL_KEY, MEASURES, SERIES
 from gridtide.storage.scratch import materialize
 
-WEEK = 7 * DAY
-
 
 def key_conflicts(bronze: DataFrame) -> DataFrame:
     """Every repeated key, with how far its copies disagree and what keeping the first one loses."""
@@ -53,11 +51,11 @@ def gaps(bronze: DataFrame) -> DataFrame:
     forward = bronze.where(_is_forward())
     ends = forward.groupBy(*SERIES, "from_ts").agg(F.max("to_ts").alias("to_ts"))
     covered = merge_spans(
-        ends, SERIES, F.unix_micros("from_ts"), F.unix_micros("to_ts"), block_size=WEEK
+        ends, SERIES, F.unix_micros("from_ts"), F.unix_micros("to_ts"), block_size=DAY
     )
     stops, resumes = F.col("span_to"), F.col("next_span_from")
     return (
-        with_next(covered, SERIES, "span_from", ["span_from"], block_size=WEEK)
+        with_next(covered, SERIES, "span_from", ["span_from"], block_size=DAY)
         .where(resumes.isNotNull())
         .select(
             *SERIES,

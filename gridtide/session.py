@@ -9,11 +9,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a micro-batch runs many short plans, and the next one runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -22,29 +27,37 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A load or a micro-batch runs many short plans, and the next one runs the same ones again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # On one machine, files are cheap to list and open, and inputs are too small to fill all cores.
-LOCAL_SETTINGS = {
+LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "gridtide",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    """Start or join a session. ``settings`` and those of ``spark-submit`` beat the defaults."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
-        builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+    defaults = dict(DEFAULTS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        defaults |= {**LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+    given = {*dict(spark.sparkContext.getConf().getAll()), *(settings or ())}
+    for name in defaults.keys() - given:
+        spark.conf.set(name, defaults[name])
+    return spark

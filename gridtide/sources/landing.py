@@ -43,7 +43,7 @@ class Landing:
         return scan
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a feed's folder as they arrive, oldest first."""
+        """The files of a feed as they arrive, oldest first."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,4 +85,8 @@ class Landing:
     def _load(self, reader: Reader, feed: str) -> DataFrame:
         if feed in FEEDS:
             reader = reader.schema(FEEDS[feed])
-        return reader.format(self.format).option("mode", "FAILFAST").load(self.path(feed))
+        path = self.path(feed)
+        if isinstance(reader, DataStreamReader) and files.is_file(self.spark, path):
+            # A stream refuses a single file, but not a pattern that only this file matches.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.format(self.format).option("mode", "FAILFAST").load(path)

@@ -89,7 +89,7 @@ def _revised_alerts(stored: DataFrame, offered: DataFrame, pause: int) -> DataFr
     )
     singles = offered.withColumns({"first_ts": F.col("from_ts"), "last_ts": F.col("from_ts")})
     parts = nearby.unionByName(singles.select(*nearby.columns))
-    merged = merge_spans(parts, SERIES, first, last + pause, _FIGURES, block_size=7 * DAY)
+    merged = merge_spans(parts, SERIES, first, last + pause, _FIGURES, block_size=DAY)
     standing = merged.select(*nearby.columns, F.lit(False).alias("superseded"))
     candidates = standing.unionByName(nearby.withColumn("superseded", F.lit(True)))
     return keep_first(candidates, [*SERIES, "first_ts"], ["superseded"])

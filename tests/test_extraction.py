@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from gridtide.functions.times import instant
 from gridtide.plans import merges
 from gridtide.plans.bronze import import_history, type_readings
-from gridtide.plans.extraction import load_factors, load_intervals
+from gridtide.plans.extraction import extract, load_factors, load_intervals
 from gridtide.plans.marks import incremental_windows
 from gridtide.plans.schedule import catch_up
+from gridtide.sources.flat_records import as_history
+from gridtide.sources.landing import Landing
 from gridtide.storage.lake import Lake
 from tests.builders import (
     HALF_HOUR,
@@ -123,6 +125,28 @@ def test_history_is_not_imported_over_an_existing_table(lake):
         seed(lake, stored(2, 2, NOW))
 
 
+def test_a_flattened_single_series_table_can_be_imported(spark, lake):
+    schema = "`from` string, `to` timestamp, `intensity.actual` long, `intensity.index` string"
+    rows = [("2024-04-08T12:00Z", NOW + HALF_HOUR, actual, "low") for actual in (5, 6)]
+    import_history(lake, as_history(frame(spark, schema, rows), series_id=3))
+    assert actuals(lake) == [(3, NOW, 5)]
+    assert dict(lake.bronze_intensity.read().dtypes)["intensity_index"] == "double"
+
+
+def test_extraction_replaces_the_catalogue_although_no_interval_is_due(spark, lake, tmp_path):
+    seed(lake, stored(1, 1, NOW - HALF_HOUR))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    feeds = {
+        "interval_responses": response(1, 1, [record(NOW - DAY), record(NOW)]),
+        "factor_responses": snapshot(7, 2, [{"Coal": 900}]),
+    }
+    for feed, row in feeds.items():
+        frame(spark, feed, [row]).write.parquet(landing.path(feed))
+    expected = [(1, 1, 0, NOW - HALF_HOUR, None, 0), (2, 0, 0, None, 7, 1)]
+    assert tuples(extract(landing, lake, NOW)) == expected
+    assert tuples(extract(landing, lake, NOW + DAY, fetched_since=NOW + HALF_HOUR)) == expected
+
+
 def test_catching_up_equals_one_load_per_run_and_carries_on_after_a_stop(spark, lake):
     draw = random.Random(2)
     schedule = [NOW - 2 * DAY, NOW - DAY, NOW]

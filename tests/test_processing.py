@@ -136,6 +136,12 @@ def test_extending_silver_survives_a_stop_and_leaves_other_months_alone(spark, l
     ]
 
 
+def test_the_preview_puts_missing_times_last(spark):
+    rows = [stored(1, 1, None), stored(2, 2, MARCH, to_ts=None), stored(3, 3, MARCH)]
+    preview = views.preview(silver.refine_intervals(history(spark, *rows)))
+    assert tuples(preview, "position", "series_id") == [(1, 3), (2, 2), (3, 1)]
+
+
 def test_the_daily_chart_is_in_date_order_with_the_null_day_last(spark):
     rows = [(1, None, 1.0), (1, "2024-03-05", 2.0), (1, "2024-01-31", None)]
     daily = frame(spark, "series_id long, date string, intensity_mean double", rows)

@@ -10,6 +10,7 @@ import pytest
 
 from gridtide.sources.landing import Landing
 from gridtide.streaming import alerts, health, latest, levels, loads, settlement
+from gridtide.streaming.runner import start
 from tests.builders import (
     HALF_HOUR,
     NOW,
@@ -55,6 +56,13 @@ def test_bronze_takes_late_keys_once_despite_a_stop(stream, lake):
     assert tuples(lake.rejected_responses.read(), "response_id") == [(2,)]
 
 
+def test_a_feed_that_is_a_single_file_can_be_streamed(spark, lake, odd_data):
+    landing, sizes = Landing(spark, odd_data), []
+    rows = landing.stream("factor_responses")
+    start(rows, lake, "sizes", lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [landing.read("factor_responses").count()]
+
+
 def test_a_late_repeat_does_not_count_again_in_the_daily_table(stream, lake):
     deliver = stream("interval_readings", loads.keep_silver)
     with stop_during("append", lake.silver_intensity, written="true"):
