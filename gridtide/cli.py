@@ -57,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return options
 
-    job("import", "start bronze from exported history", reads_landing=True)
+    job("import", "add exported history to bronze", reads_landing=True)
     extraction = job("extract", "load due intervals and the catalogue", reads_landing=True)
     extraction.add_argument(
         "--fetched-since", type=datetime.fromisoformat, help="skip responses fetched earlier"

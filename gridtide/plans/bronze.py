@@ -21,6 +21,7 @@ from gridtide.sources.readings import (
 )
 from gridtide.sources.verdicts import BAD_TIME
 from gridtide.storage.lake import Lake
+from gridtide.storage.merge import insert_new
 from gridtide.storage.tables import Table
 
 # A catalogue column whose name contains this holds numbers.
@@ -38,12 +39,10 @@ def as_bronze(intervals: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("ingestion_ts", audit_stamp(now))
 
 
-def import_history(lake: Lake, history: DataFrame, keep_repeats: bool = False) -> None:
-    """Start bronze from intervals stored elsewhere, by default with the first row of each key."""
-    if lake.bronze_intensity.exists():
-        raise FileExistsError(f"{lake.bronze_intensity.path} already holds a history")
-    rows = history if keep_repeats else keep_first(history, INTERVAL_KEY, ["row_id"])
-    lake.bronze_intensity.append(with_day_key(coerce_numbers(rows, MEASURES)))
+def import_history(lake: Lake, history: DataFrame) -> None:
+    """Add intervals that were stored elsewhere: the first row of each key that bronze lacks."""
+    firsts = coerce_numbers(keep_first(history, INTERVAL_KEY, ["row_id"]), MEASURES)
+    insert_new(lake.bronze_intensity, with_day_key(firsts))
 
 
 def type_readings(

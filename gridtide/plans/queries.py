@@ -213,7 +213,7 @@ def refresh_silver_incremental(
 def run_processing(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The table sizes after processing a lake whose last run stopped after the detail."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark)
-    bronze.import_history(lake, landing.history(), keep_repeats=True)
+    lake.bronze_intensity.replace(bronze.with_day_key(landing.history()))
     lake.bronze_factors.replace(landing.factor_entries())
     processing.rebuild_detail(lake, lake.bronze_intensity.read(), now)
     return processing.process(lake, now)

@@ -119,10 +119,13 @@ def test_an_unreadable_table_fails_the_load_and_is_not_replaced(spark, lake):
     assert damaged.read_text() == "no Parquet at all"
 
 
-def test_history_is_not_imported_over_an_existing_table(lake):
-    seed(lake, stored(1, 1, NOW))
-    with pytest.raises(FileExistsError):
-        seed(lake, stored(2, 2, NOW))
+def test_a_stopped_import_can_be_repeated_and_never_changes_a_stored_row(lake):
+    seed(lake, stored(1, 1, NOW, 1))
+    history = [stored(0, 1, NOW, 9), stored(2, 2, NOW, 2), stored(3, 3, NOW, 3)]
+    with stop_during("append", lake.bronze_intensity, written="series_id = 2"):
+        seed(lake, *history)
+    seed(lake, *history)
+    assert actuals(lake) == [(1, NOW, 1), (2, NOW, 2), (3, NOW, 3)]
 
 
 def test_a_flattened_single_series_table_can_be_imported(spark, lake):
