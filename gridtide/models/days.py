@@ -22,9 +22,12 @@ from gridtide.storage.tables import Table
 def complete_days(detail: DataFrame) -> DataFrame:
     """Each series' UTC days with a value in all 48 slots, as a ``vector`` in time order."""
     ordered = F.sort_array(F.collect_list(F.struct("slot", "intensity_value")))
+    # Lists shrink nothing on the map side, so the plain rows are shuffled, 48 per key at most.
     return (
         valued_slots(detail)
-        .groupBy(*SERIES, slot_date(F.col("slot")).alias("date"))
+        .withColumn("date", slot_date(F.col("slot")))
+        .repartition(*SERIES, "date")
+        .groupBy(*SERIES, "date")
         .agg(ordered["intensity_value"].alias("vector"))
         .where(F.size("vector") == SLOTS_PER_DAY)
     )

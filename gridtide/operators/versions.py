@@ -11,6 +11,7 @@ from gridtide.functions.numbers import floor_div
 from gridtide.operators.blocks import BLOCK_SIZE, running_totals, with_next
 from gridtide.operators.positions import ROWS_PER_TASK, by_group_size, position_by_ranges
 from gridtide.operators.spans import merge_spans
+from gridtide.storage.scratch import materialize
 
 
 def version_history(
@@ -74,7 +75,8 @@ def versions_by_position(rows: DataFrame, keys: Sequence[str], values: Sequence[
         position,
         position + 1,
         {"valid_from": F.min, "_last": F.max},
-    ).withColumn("runs", F.lit(1))
+    )
+    runs = materialize(runs.withColumn("runs", F.lit(1)))
     block = floor_div(F.col("span_from"), BLOCK_SIZE)
     return running_totals(runs, keys, "span_from", block, ["runs"]).select(
         *keys,

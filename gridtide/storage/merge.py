@@ -7,6 +7,7 @@ harmless to repeat, and null keys equal each other.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -17,6 +18,8 @@ from gridtide.storage.journal import finish_journal, write_through_journal
 from gridtide.storage.scratch import materialize, scratch_scope
 from gridtide.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def recover(table: Table) -> None:
     """Finish what a stopped run left half written. Jobs call this before they trust a table."""
@@ -42,11 +45,10 @@ def insert_new(table: Table, batch: DataFrame) -> None:
     The batch has one row per key. After a stop, offering it again adds what is still missing.
     """
     recover(table)
-    if not table.exists():
+    if table.exists():
+        _append_absent(table, batch)
+    else:
         table.append(batch)
-        return
-    with scratch_scope(table.spark):
-        _append_absent(table, materialize(batch, table.spark))
 
 
 def append_durably(table: Table, batch: DataFrame) -> None:
@@ -92,4 +94,8 @@ def upsert(table: Table, batch: DataFrame) -> None:
 
 
 def _append_absent(table: Table, batch: DataFrame) -> None:
-    table.append(absent_from(table, batch))
+    with scratch_scope(table.spark):
+        absent = materialize(absent_from(table, materialize(batch, table.spark)))
+        if count := absent.count():
+            table.append(absent)
+        log.info("Added %d rows to %s", count, table.path)

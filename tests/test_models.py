@@ -46,6 +46,21 @@ def grid_like(days: int, seed: int) -> np.ndarray:
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "key", "figure"),
+    [
+        (queries.estimate_missing_actuals, "from_ts", "estimated_actual"),
+        (queries.day_ahead_forecast, "from_ts", "predicted_value"),
+        (queries.similar_days, "position", "distance"),
+        (queries.day_shape_clusters, "date", "distance"),
+    ],
+)
+def test_odd_rows_give_unique_keys_and_finite_figures(spark, odd_data, query, key, figure):
+    found = query(spark, odd_data).toArrow().to_pandas()
+    assert len(found) > 0 and not found.duplicated(["series_id", key]).any()
+    assert np.isfinite(found[figure]).all()
+
+
 def test_clipping_is_the_same_in_one_task_and_across_many(spark):
     samples = {
         1: [*range(20), *range(20), 60, 9999], 2: [0.1] * 30, 3: [7], 4: [1e9, 1e9 + 1, 1e9 + 3]
