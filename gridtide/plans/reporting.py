@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.plans import views
 from gridtide.plans.processing import table_sizes
 from gridtide.storage.lake import Lake
+from gridtide.storage.merge import read_settled
 from gridtide.storage.tables import Table
 
 STATISTIC_LABELS = {
@@ -59,8 +60,8 @@ class Report(NamedTuple):
 
 def report(lake: Lake, output: str) -> Report:
     """The reporting entry point: write the datasets under ``output`` and return them as stored."""
-    detail = lake.silver_intensity.read()
-    daily = lake.silver_daily.read()
+    detail = read_settled(lake.silver_intensity)
+    daily = read_settled(lake.silver_daily)
     catalogue = lake.silver_factors.read()
     datasets = Report(
         table_sizes({"intensity": detail, "intensity_daily": daily, "factors": catalogue}),

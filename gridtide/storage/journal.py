@@ -32,8 +32,12 @@ def write_through_journal(table: Table, kind: str, rows: DataFrame, write: Write
 
 def finish_journal(table: Table, kind: str, write: Write) -> None:
     """Repeat the writes of this kind that earlier runs left open, and mark them as done."""
-    spark = table.spark
-    for entry in files.children(spark, f"{table.path}/_journal/{kind}"):
-        if not files.exists(spark, f"{entry}/done"):
-            write(spark.read.parquet(f"{table.path}/_journal/rows/{entry.rsplit('/', 1)[1]}"))
-            files.touch(spark, f"{entry}/done")
+    for entry in open_entries(table, kind):
+        write(table.spark.read.parquet(f"{table.path}/_journal/rows/{entry.rsplit('/', 1)[1]}"))
+        files.touch(table.spark, f"{entry}/done")
+
+
+def open_entries(table: Table, kind: str) -> list[str]:
+    """The writes of this kind that have begun and not ended."""
+    entries = files.children(table.spark, f"{table.path}/_journal/{kind}")
+    return [entry for entry in entries if not files.exists(table.spark, f"{entry}/done")]

@@ -14,17 +14,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gridtide.operators.joins import join_on
-from gridtide.storage.journal import finish_journal, write_through_journal
+from gridtide.storage.journal import finish_journal, open_entries, write_through_journal
 from gridtide.storage.scratch import materialize, scratch_scope
 from gridtide.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+INSERT, REWRITE = "insert", "rewrite"
+
 
 def recover(table: Table) -> None:
-    """Finish what a stopped run left half written. Jobs call this before they trust a table."""
-    finish_journal(table, "rewrite", table.replace_partitions)
-    finish_journal(table, "insert", partial(_append_absent, table))
+    """Finish what a stopped run left half written. A table's writer calls this first."""
+    finish_journal(table, REWRITE, table.replace_partitions)
+    finish_journal(table, INSERT, partial(_append_absent, table))
+
+
+def read_settled(table: Table) -> DataFrame:
+    """Read a table that another job writes, failing rather than seeing a half-done write."""
+    if open_entries(table, INSERT) or open_entries(table, REWRITE):
+        raise RuntimeError(f"{table.path} has an unfinished write; let its job end or run it again")
+    return table.read()
 
 
 def stored_near(table: Table, batch: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def append_durably(table: Table, batch: DataFrame) -> None:
     This is for a batch that was chosen by looking at the recovered table, and that a rerun could
     not choose again once part of it is stored.
     """
-    write_through_journal(table, "insert", batch, table.append)
+    write_through_journal(table, INSERT, batch, table.append)
 
 
 def rewrite_partitions(table: Table, rows: DataFrame) -> None:
@@ -67,7 +76,7 @@ def rewrite_partitions(table: Table, rows: DataFrame) -> None:
     """
     if not table.partition_by:
         raise ValueError(f"{table.path} has no partitions to rewrite")
-    write_through_journal(table, "rewrite", rows, table.replace_partitions)
+    write_through_journal(table, REWRITE, rows, table.replace_partitions)
 
 
 def merge_into(

@@ -65,18 +65,21 @@ def current_level_counts(lake: Lake) -> DataFrame:
 
 
 def _net_moves(changes: DataFrame) -> DataFrame:
-    """Per series and level, the intervals that enter it less those that leave it."""
+    """Per series and level, the intervals that enter it less those that leave it.
+
+    Moves that cancel out keep their row, so that every batch with a change leaves its tag.
+    """
 
     def move(state: Column, count: int) -> Column:
         value = F.coalesce(state["actual"]["number"], state["forecast"]["number"])
         return F.struct(
             INTENSITY_LEVELS.classify(value).alias("intensity_level"),
-            F.when(state.isNotNull(), count).otherwise(0).alias("interval_count"),
+            F.when(state.isNotNull(), count).alias("interval_count"),
         )
 
     both_ways = F.array(move(F.struct(*WORDS), 1), move(F.col("previous"), -1))
     moves = changes.select(*SERIES, F.inline(both_ways), series_shard().alias("shard"))
-    return _sum_counts(moves).where(F.col("interval_count") != 0)
+    return _sum_counts(moves.dropna(subset="interval_count"))
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from gridtide.plans import processing, silver, views
 from gridtide.plans.bronze import as_bronze, import_history
 from gridtide.plans.reporting import Report, report
 from gridtide.quality.repairs import stale_days
+from gridtide.storage.compaction import compact
 from tests.builders import NOW, at, data_files, frame, stored, tuples
 from tests.failures import stop_during
 
@@ -85,6 +86,19 @@ def test_processing_fails_on_a_missing_bronze_table_before_it_writes(spark, lake
     assert not lake.silver_intensity.exists()
 
 
+def test_jobs_refuse_to_read_a_table_with_an_unfinished_write(spark, lake, tmp_path):
+    import_history(lake, history(spark, stored(1, 1, MARCH, 9), stored(2, 2, MARCH, 9)))
+    lake.bronze_factors.replace(long_catalogue(spark))
+    processing.process(lake, NOW)
+    for table in (lake.bronze_intensity, lake.silver_daily):
+        with stop_during("replace_partitions", table, written="series_id = 1"):
+            compact(table, min_small_files=1)
+    with pytest.raises(RuntimeError, match="unfinished write"):
+        processing.process(lake, NOW)
+    with pytest.raises(RuntimeError, match="unfinished write"):
+        report(lake, str(tmp_path / "out"))
+
+
 def test_a_rerun_brings_silver_into_step_and_leaves_no_stale_month(spark, lake):
     processing.rebuild_detail(
         lake, history(spark, stored(1, 1, JANUARY, 1), stored(2, 1, MARCH, 1)), NOW

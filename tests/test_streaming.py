@@ -109,6 +109,15 @@ def test_a_revised_interval_moves_between_levels_once_despite_two_stops(stream,
     assert tuples(levels.current_level_counts(lake)) == [(1, "high", 1), (1, "moderate", 1)]
 
 
+def test_moves_that_cancel_out_survive_a_half_written_ledger(stream, lake):
+    deliver = stream("interval_readings", levels.keep_level_counts)
+    deliver(reading(1, 1, NOW, 50), reading(2, 1, NOW + HOUR, 250))
+    with stop_during("append", levels.last_words(lake).table, written="actual.number = 50"):
+        deliver(reading(3, 1, NOW, 250), reading(4, 1, NOW + HOUR, 50))
+    deliver()
+    assert tuples(levels.current_level_counts(lake)) == [(1, "high", 1), (1, "low", 1)]
+
+
 def test_level_counts_stay_right_when_the_checkpoint_is_lost(stream, lake):
     deliver = stream("interval_readings", levels.keep_level_counts)
     deliver(reading(1, 1, NOW, 50), reading(2, 2, NOW, 50))
