@@ -21,6 +21,8 @@ from gridtide.storage.lake import Lake
 from gridtide.storage.scratch import scratch_scope
 from gridtide.streaming import alerts, health, latest, levels, loads, settlement
 
+LANDING_FORMATS = ("parquet", "orc", "json", "bodies")
+
 # Each stream's feed and the function that starts it.
 STREAMS = {
     "bronze": ("interval_responses", loads.keep_bronze),
@@ -36,42 +38,33 @@ STREAMS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The jobs and their options."""
+    moment = datetime.fromisoformat
+    lake, landing, clock = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--source", default=Lake.source, help="the source's folder in each layer")
+    lake.add_argument("--table-format", default=Lake.format, choices=("parquet", "orc"))
+    lake.add_argument("--master", help="Spark master; default: that of spark-submit")
+    landing.add_argument("--landing", required=True, help="folder of landed feeds")
+    landing.add_argument("--landing-format", default="parquet", choices=LANDING_FORMATS)
+    clock.add_argument("--now", type=moment, help="ISO time; default: the present")
+
     parser = argparse.ArgumentParser(prog="gridtide", description="Run a job on a lake.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(name: str, summary: str, reads_landing: bool = False) -> argparse.ArgumentParser:
-        options = jobs.add_parser(name, help=summary, description=summary)
-        options.add_argument("--lake", required=True, help="root folder of the lake")
-        options.add_argument(
-            "--source", default=Lake.source, help="the source's folder in each layer"
-        )
-        options.add_argument("--table-format", default=Lake.format, choices=("parquet", "orc"))
-        options.add_argument(
-            "--now", type=datetime.fromisoformat, help="ISO time; default: the clock"
-        )
-        options.add_argument("--master", help="Spark master; default: that of spark-submit")
-        if reads_landing:
-            options.add_argument("--landing", required=True, help="folder of landed feeds")
-            options.add_argument(
-                "--landing-format", default="parquet", choices=("parquet", "orc", "json", "bodies")
-            )
-        return options
-
-    job("import", "add exported history to bronze", reads_landing=True)
-    extraction = job("extract", "load due intervals and the catalogue", reads_landing=True)
-    extraction.add_argument(
-        "--fetched-since", type=datetime.fromisoformat, help="skip responses fetched earlier"
-    )
-    missed = job("catch-up", "make up for missed incremental loads", reads_landing=True)
-    missed.add_argument(
-        "--runs", nargs="+", required=True, type=datetime.fromisoformat, help="their ISO times"
-    )
-    job("backfill", "add late readings that lie behind the marks", reads_landing=True)
-    job("revise", "merge late actuals and corrections into bronze", reads_landing=True)
-    job("process", "rebuild silver from bronze")
+    def job(name: str, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return jobs.add_parser(name, help=summary, description=summary, parents=[lake, *shared])
+
+    job("import", "add exported history to bronze", landing)
+    extraction = job("extract", "load due intervals and the catalogue", landing, clock)
+    extraction.add_argument("--fetched-since", type=moment, help="skip responses fetched earlier")
+    missed = job("catch-up", "make up for missed incremental loads", landing)
+    missed.add_argument("--runs", nargs="+", required=True, type=moment, help="their ISO times")
+    job("backfill", "add late readings that lie behind the marks", landing, clock)
+    job("revise", "merge late actuals and corrections into bronze", landing, clock)
+    job("process", "rebuild silver from bronze", clock)
     job("report", "write the report datasets").add_argument("--output", required=True)
     job("compact", "merge the small files of the tables that loads append to")
-    stream = job("stream", "keep a table current from a landing folder", reads_landing=True)
+    stream = job("stream", "keep a table current from a landing folder", landing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
@@ -80,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(options: argparse.Namespace, lake: Lake) -> None:
     """Run the job that the parsed options name."""
-    now = options.now or loads.wall_clock()
+    now = getattr(options, "now", None) or loads.wall_clock()
     match options.job:
         case "import":
             import_history(lake, _landing(options, lake).history())

@@ -12,11 +12,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_on
 from gridtide.storage.journal import finish_journal, open_entries, write_through_journal
 from gridtide.storage.scratch import materialize, scratch_scope
-from gridtide.storage.tables import Table
+from gridtide.storage.tables import Table, occurs_in
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,14 @@ def read_settled(table: Table) -> DataFrame:
 
 def stored_near(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows of the partitions that the batch falls into. This computes the batch."""
-    if not table.exists():
+    if not table.partition_by or not table.exists():
         return table.read_or_empty()
-    return table.read().where(table.partitions_of(batch))
+    outer, *inner = table.partition_by
+    wanted = {row[0] for row in batch.select(F.col(outer).cast("string")).distinct().collect()}
+    stored = table.read_folders(lambda value: value in wanted)
+    if inner:
+        return stored.where(occurs_in(batch, F.struct(outer, *inner).cast("string")))
+    return stored
 
 
 def absent_from(table: Table, batch: DataFrame) -> DataFrame:

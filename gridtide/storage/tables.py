@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gridtide.functions.names import column
 from gridtide.storage import files
 
+# What Spark calls the partition of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,11 +40,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A missing table is an error; a column that a file lacks is null."""
-        reader = self.spark.read.format(self.format)
-        if not self.schema:
-            return reader.load(self.path)
-        schema = self._full_schema()
-        return reader.schema(schema).load(self.path).select(*map(column, schema.names))
+        return self._load(self.spark.read, [self.path])
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows. An unreadable one still fails."""
@@ -50,6 +50,24 @@ class Table:
             raise ValueError(f"{self.path} is missing and has no declared schema")
         return self._no_rows(StructType.fromDDL(self.schema))
 
+    def read_folders(self, wanted: Callable[[str | None], bool]) -> DataFrame:
+        """The rows whose value in the first partition column, as text, is wanted.
+
+        A filter on :meth:`read` would still list every file of the table; this lists only those
+        in the wanted folders. A missing table has no rows.
+        """
+        folders = []
+        for path in files.children(self.spark, self.path):
+            name, _, value = path.rsplit("/", 1)[1].partition("=")
+            if name == self.partition_by[0]:
+                if wanted(None if value == NULL_FOLDER else unquote(value)):
+                    folders.append(path)
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{path} is no partition of {self.path}")
+        if not folders:
+            return self._no_rows(self._full_schema())
+        return self._load(self.spark.read.option("basePath", self.path), folders)
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. No earlier partition survives."""
         self._require_only_table_files()
@@ -70,9 +88,11 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save()
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that the rows fall into, by which a read skips all others."""
-        return occurs_in(rows, F.struct(*self.partition_by).cast("string"))
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        if not self.schema:
+            return reader.load(paths, self.format)
+        schema = self._full_schema()
+        return reader.load(paths, self.format, schema).select(*map(column, schema.names))
 
     def _require_only_table_files(self) -> None:
         """A wrong path must not cost anyone a folder that is not this table."""

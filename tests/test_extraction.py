@@ -107,11 +107,14 @@ def test_a_stopped_load_is_finished_although_its_mark_moved(spark, lake, restart
     assert [actual for *_, actual in actuals(lake)] == [3, 2, 1]
 
 
-def test_an_unreadable_table_fails_the_load_and_is_not_replaced(spark, lake):
-    damaged = Path(lake.bronze_intensity.path, "date_part=2024-04-06", "part-0.parquet")
+@pytest.mark.parametrize(
+    ("folder", "error"), [("date_part=2024-04-06", "FAILED_READ_FILE"), ("", "is no partition")]
+)
+def test_an_unreadable_table_fails_the_load_and_is_not_replaced(spark, lake, folder, error):
+    damaged = Path(lake.bronze_intensity.path, folder, "part-0.parquet")
     damaged.parent.mkdir(parents=True)
     damaged.write_text("no Parquet at all")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         load_intervals(
             lake, frame(spark, "interval_responses", [response(1, 1, [record(NOW - DAY)])]), NOW
         )

@@ -16,7 +16,8 @@ from gridtide.plans.bronze import as_bronze, import_history
 from gridtide.quality import queries as quality
 from gridtide.sources.landing import Landing
 from gridtide.sources.responses import inspect_responses, usable_records
-from gridtide.storage.merge import absent_from
+from gridtide.storage.merge import absent_from, stored_near
+from gridtide.storage.tables import NULL_FOLDER
 from tests.builders import NOW, frame, stored
 
 
@@ -72,9 +73,11 @@ def test_the_top_intervals_are_limited_before_the_shuffle(spark, odd_data, plan)
 def test_a_merge_reads_only_the_keys_of_the_days_in_its_batch(spark, lake, plan):
     rows = frame(spark, "bronze_intervals", [stored(1, 1, NOW), stored(2, 1, None)])
     import_history(lake, rows.union(frame(spark, "bronze_intervals", [stored(3, 1, EPOCH)])))
-    text = plan(absent_from(lake.bronze_intensity, as_bronze(rows, NOW)))
-    days = re.search(r"PartitionFilters: .*date_part.* IN \((.*)\)", text)[1]
-    assert set(days.split(",")) == {"{2024-04-08}", "{null}"}
+    batch = as_bronze(rows, NOW)
+    listed = stored_near(lake.bronze_intensity, batch).inputFiles()
+    days = {re.search("date_part=(.*)/", path)[1] for path in listed}
+    assert days == {"2024-04-08", NULL_FOLDER}
+    text = plan(absent_from(lake.bronze_intensity, batch))
     assert "ReadSchema: struct<series_id:bigint,from_ts:timestamp,to_ts:timestamp>" in text
 
 
