@@ -45,6 +45,13 @@ def is_smaller_than(spark: SparkSession, path: str, file_count: int, total_bytes
     return False
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path with the file system spelled out."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.resolvePath(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)
