@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 import os
+import string
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.llm import bpe
 from gridtide.llm.decontamination import measure_contamination
+from gridtide.llm.language_model import score_texts, train_language_model
 from gridtide.llm.licenses import scan_licenses
+from gridtide.llm.line_dedup import remove_repeated_lines
+from gridtide.llm.search import quantize, top_k
+from gridtide.llm.simhash import simhash_groups
+from gridtide.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from gridtide.llm.warc_reader import read_index, read_records
+from gridtide.llm.warc_writer import PAGE_ID_FIELD, write_packages
 from gridtide.sources.landing import Landing
+from gridtide.storage.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+QUERY_EVERY = 50
+TOXIC_ABOVE = 0.5
+N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +55,50 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A chain fitted to the folder's labels: first ``junk``, which is low quality, then ``toxic``."""
+    labels = Landing(spark, data_dir).read("labels").withColumn("junk", 1 - F.col("quality"))
+    return fit_toxicity(documents(spark, data_dir), labels, ["junk", "toxic"])
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the runs of lines that came earlier, and how many went."""
+    return remove_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of their decoding."""
     return tokenize(documents(spark, data_dir)).drop("token_ids")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the record that it is archived as, and the payload that reading it back gives."""
+    pages = Landing(spark, data_dir).read("pages")
+    packages = write_packages(pages, scratch_path(spark, "archive"), datetime.now(timezone.utc))
+    fields = F.col("fields")
+    records = materialize(
+        read_records(read_index(packages)).select(
+            fields[PAGE_ID_FIELD.lower()].cast(pages.schema["page_id"].dataType).alias("page_id"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            _base32_sha1(F.col("payload")).alias("payload_digest"),
+            fields["warc-type"].alias("record_type"),
+            F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response"),
+        )
+    )
+    responses = records.where(F.col("record_type") == "response")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = records.where(F.col("record_type") == "revisit")
+    resolved = revisits.select("page_id", "record_type", "response").join(originals, "response")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest quantized inner product."""
+    embeddings = Landing(spark, data_dir).read("embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names a common license (the base), and all licenses found in it."""
     starts = F.col("phrases.first_word").cast("array<long>")
@@ -74,5 +126,42 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it is toxic, and the probabilities of the chain's categories."""
+    scored = score_toxicity(documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        (F.col("toxicity.toxic") > TOXIC_ABOVE).alias("toxic"),
+        F.col("toxicity.toxic").alias("toxic_probability"),
+        F.col("toxicity.junk").alias("junk_probability"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under models learned from all but one fold of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
+    docs = documents(spark, data_dir).select("doc_id", held_out, "text")
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint in hexadecimal, and the smallest id among its near copies."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash_groups(documents(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+def _base32_sha1(payload: Column) -> Column:
+    """Ten hexadecimal digits make eight of base 32, which Spark writes in another alphabet."""
+    groups = (F.substring(F.sha1(payload), start, 10) for start in range(1, 40, 10))
+    digits = F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups))
+    letters = string.ascii_uppercase
+    return F.translate(digits, string.digits + letters[:22], letters + "234567")
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values.cast("array<string>"))), ",")
