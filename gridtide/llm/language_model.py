@@ -44,9 +44,9 @@ class ModelShape:
     """The size of a model and the pace of its training.
 
     A template lists the distances back to the words of one feature: ``(1, 2)`` is a trigram and
-    ``(2,)`` skips a word. Each has a table of ``2**hash_bits`` rows of ``class_size`` weights.
-    At most ``max_listed`` tokens are broadcast with their counts and told apart in a history, and
-    ``max_symbols`` of them are predicted one by one.
+    ``(2,)`` skips a word. Each has a table of ``2**hash_bits`` rows of ``class_size`` weights, an
+    even number. At most ``max_listed`` tokens are broadcast with their counts and told apart in a
+    history, and ``max_symbols`` of them are predicted one by one.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
@@ -56,7 +56,7 @@ class ModelShape:
     max_symbols: int = 2**16
     n_steps: int = 3
     tokens_per_task: int = 4_000_000
-    learning_rate: float = 0.3
+    learning_rate: float = 0.5
 
 
 @dataclass(frozen=True)

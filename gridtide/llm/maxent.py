@@ -18,7 +18,7 @@ from gridtide.llm.batches import offsets, ranges
 
 # The history before the start of a text.
 START = -1
-TOKENS_AT_ONCE = 2048
+TOKENS_AT_ONCE = 4096
 
 # The multipliers of the SplitMix64 generator.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
@@ -99,9 +99,11 @@ def descend(
     A row's step falls with the square root of its uses, and is limited where one batch uses it so
     often that the summed gradient would overshoot. A batch takes every nth token, to mix the texts.
     """
-    n_batches, members = -(-len(symbols) // TOKENS_AT_ONCE), np.arange(weights.shape[2])
+    n_batches = -(-len(symbols) // TOKENS_AT_ONCE)
     for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-        _, rows, chosen, odds, totals = _choices(weights, classes, features[:, batch], symbols[batch])
+        _, rows, chosen, odds, totals = _choices(
+            weights, classes, features[:, batch], symbols[batch]
+        )
         errors = np.divide(odds, -totals[:, None], out=odds)
         errors.ravel()[chosen] += 1
         for table, table_uses, own in zip(weights, uses, rows):
@@ -109,9 +111,14 @@ def descend(
             np.add.at(table_uses, own, 1.0)
             after = table_uses[own]
             steps = np.minimum(learning_rate / np.sqrt(after), 4 / len(weights) / (after - before))
-            cells = (own * len(members))[:, None] + members
-            changes = errors * steps.astype(np.float32)[:, None]
-            np.add.at(table.reshape(-1), cells.ravel(), changes.ravel())
+            _add_to_rows(table, own, errors * steps.astype(np.float32)[:, None])
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """``np.add.at(table, rows, changes)`` on flat arrays and two weights at a time, for speed."""
+    pairs = table.view(np.complex64)
+    cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+    np.add.at(pairs.reshape(-1), cells.ravel(), changes.view(np.complex64).ravel())
 
 
 def _choices(
