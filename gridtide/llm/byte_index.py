@@ -5,10 +5,10 @@ The index has a posting list for each byte position and value. Walking the lists
 bytes that each pair shares, the pairs that reach the minimum are kept, and their bits are counted.
 
 A list holds a 256th of all fingerprints, which is far too many to walk. So the index is split into
-*shards*, each the intersection of the lists at a few positions, which are chosen so that every
-pair with enough shared bytes meets in some shard. The tally of a pair starts at those positions
-and goes on over the shard's own short lists. A shard that near copies have swollen is cut into
-blocks, and each two blocks form a *tile*, so no task gets more than it can hold and no pair is lost.
+*shards*, each the intersection of the lists at a few positions, which are chosen so that every pair
+with enough shared bytes meets in some shard. The tally of a pair starts at those positions and goes
+on over the shard's own short lists. A shard that near copies have swollen is cut into blocks, and
+each two blocks form a *tile*, so no task gets more than it can hold and no pair is lost.
 """
 
 from __future__ import annotations

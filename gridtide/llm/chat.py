@@ -42,19 +42,21 @@ def link_quotations(
 
     The columns are ``thread``, ``turn``, ``role``, ``body``, ``n_quoted_lines``, the turn that it
     ``replies_to``, whether that was found ``by_quote``, the number of its ``conversation``, and its
-    ``depth`` and depth-first ``position`` there, from 0. A line like "Sam wrote:" goes with the quote
-    under it. A message with no traceable quote replies to the one before it in its thread or, if
-    ``follow_unquoted`` is false, starts a conversation. Of messages quoted equally the latest wins.
-
-    Rows that repeat in the four columns are one message, and other columns are ignored. Null threads
-    are one thread. Null turns come first, and ties are ordered by role and a digest of the text.
-    A null text has an empty body, and an empty table gives no rows.
+    ``depth`` and depth-first ``position`` there, from 0. A line like "Sam wrote:" goes with the
+    quote under it. A message with no traceable quote replies to the one before it in its thread or,
+    if ``follow_unquoted`` is false, starts a conversation. Of messages quoted equally the latest
+    wins.
+
+    Rows that repeat in the four columns are one message, and other columns are ignored. Null
+    threads are one thread. Null turns come first, and ties are ordered by role and a digest of the
+    text. A null text has an empty body, and an empty table gives no rows.
     """
     names = thread_column, order_column, role_column, text_column
-    distinct = messages.select(*map(column, names)).toDF("thread", "turn", "role", "text").distinct()
+    rows = messages.select(*map(column, names)).toDF("thread", "turn", "role", "text")
     order = ["thread", "turn", "role", F.xxhash64("text")]
-    numbered = position_by_ranges(distinct, [], order).withColumnRenamed("position", "message")
-    parsed = materialize(_parse(numbered.withColumn("scope", F.struct("thread"))))
+    numbered = position_by_ranges(rows.distinct(), [], order)
+    identity = {"message": F.col("position"), "scope": F.struct("thread")}
+    parsed = materialize(_parse(numbered.withColumns(identity)))
 
     following = parsed.select("scope", F.col("message") + 1, "message")
     fallback = F.col("previous") if follow_unquoted else F.lit(None)
@@ -91,8 +93,8 @@ def format_conversations(linked: DataFrame, turns_per_part: int = TURNS_PER_PART
 
     A long conversation continues over several rows, numbered by ``part`` from 0. Each has its
     ``thread``, ``conversation``, the ``turns`` and what they ``reply_to``, how many of those links
-    were found by quotes, and the ``text``. A null role is ``unknown``. Turn markers inside a message
-    get a space after their first character, so that they cannot pass for real ones.
+    were found by quotes, and the ``text``. A null role is ``unknown``. Turn markers inside a
+    message get a space after their first character, so that they cannot pass for real ones.
     """
     content = F.concat(F.coalesce("role", F.lit("unknown")), F.lit("\n"), "body")
     for marker in (TURN_START, TURN_END):
@@ -142,10 +144,11 @@ def _parse(messages: DataFrame) -> DataFrame:
         .agg(_joined(line, "\n").alias("text"), F.count("*").alias("n_lines"))
         .withColumnRenamed("paragraph", "place")
     )
+    passages = _passages(F.col("text")).alias("passages")
     return paragraphs.groupBy(*keys).agg(
         F.btrim(_joined(F.when(level == 0, F.col("text")), "\n"), F.lit("\r\n")).alias("body"),
         F.sum(F.when(level > 0, F.col("n_lines")).otherwise(0)).alias("n_quoted_lines"),
-        F.collect_list(F.struct(level, _passages(F.col("text")).alias("passages"))).alias("paragraphs"),
+        F.collect_list(F.struct(level, passages)).alias("paragraphs"),
     )
 
 
@@ -175,8 +178,8 @@ def _quoted_parents(parsed: DataFrame, block_size: int) -> DataFrame:
     )
 
     def latest_writer(keys: list[str], order: str) -> Column:
-        before = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        return F.max("writer").over(before)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return F.max("writer").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
 
     carried = (
         uses.groupBy(*passage, "block")

@@ -35,7 +35,8 @@ class FeatureSets:
     def sum_by_text(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
         sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
-        sums[filled] = np.add.reduceat(weights.take(self.features), offsets(self.sizes)[:-1][filled])
+        starts = offsets(self.sizes)[:-1]
+        sums[filled] = np.add.reduceat(weights.take(self.features), starts[filled])
         return sums
 
     def sum_by_feature(self, values: np.ndarray) -> np.ndarray:
@@ -67,8 +68,8 @@ class ClassifierChain:
             for held_out in (folds == fold for fold in np.unique(folds)):
                 rest = known & ~held_out
                 link = _fit_link(texts.select(rest), earlier[rest], target[rest], penalty)
-                unseen[held_out] = _sigmoid(_margin(link, texts.select(held_out), earlier[held_out]))
-            earlier = np.column_stack([earlier, unseen])
+                unseen[held_out] = _margin(link, texts.select(held_out), earlier[held_out])
+            earlier = np.column_stack([earlier, _sigmoid(unseen)])
         return cls(tuple(links))
 
     def predict(self, texts: FeatureSets) -> np.ndarray:

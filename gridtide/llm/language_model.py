@@ -6,13 +6,14 @@ unigram with one added to each count and one more for all unseen tokens together
 
 The maximum-entropy model starts as the base and learns how n-gram and skip features of the history
 change it. Its symbols are the most frequent tokens and one for all others, which share its
-probability by their counts. Training is one pass over the corpus in a few steps: in each, every task
-descends the gradient on its own texts, a shuffle averages the tasks' updates, and the weights, whose
-size is fixed, are broadcast again.
+probability by their counts. Training is one pass over the corpus in a few steps: in each, every
+task descends the gradient on its own texts, a shuffle averages the tasks' updates, and the weights,
+whose size is fixed, are broadcast again.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -76,7 +77,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` holds every distinct ``token`` of ``n_tokens`` and its ``count``."""
+    """A trained model. ``counts`` holds every distinct ``token`` and its ``count``."""
 
     shape: ModelShape
     counts: DataFrame
@@ -117,8 +118,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_column: str = "text"
     """Every row of ``docs``, with the figures of its whole text in place of the text.
 
     They are ``n_tokens``, ``n_known`` (tokens seen in training), and the text's log10 probability
-    under the base, ``base_score``, and under the model, ``score``. They replace any columns of those
-    names. A null or empty text has one token, its end. Repeated rows are scored alike.
+    under the base, ``base_score``, and under the model, ``score``. They replace any columns of
+    those names. A null or empty text has one token, its end. Repeated rows are scored alike.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -221,9 +222,9 @@ def _summed_updates(
         yield as_batch(dict(enumerate(update.reshape(-1, block_values))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+        sums = defaultdict(int)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            sums[row["block"]] = np.frombuffer(row["values"], np.float32) + sums.get(row["block"], 0)
+            sums[row["block"]] += np.frombuffer(row["values"], np.float32)
         yield as_batch(sums)
 
     total = np.zeros(layout, np.float32)

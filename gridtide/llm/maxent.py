@@ -94,7 +94,7 @@ def descend(
     symbols: np.ndarray,
     learning_rate: float,
 ) -> None:
-    """One pass of minibatch gradient descent, changing ``weights`` and each row's count of ``uses``.
+    """One pass of minibatch gradient descent, which changes ``weights`` and their rows' ``uses``.
 
     A row's step falls with the square root of its uses, and is limited where one batch uses it so
     often that the summed gradient would overshoot. A batch takes every nth token, to mix the texts.

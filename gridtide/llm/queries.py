@@ -56,7 +56,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A chain fitted to the folder's labels: first ``junk``, which is low quality, then ``toxic``."""
+    """A chain fitted to the folder's labels: first ``junk``, or low quality, then ``toxic``."""
     labels = Landing(spark, data_dir).read("labels").withColumn("junk", 1 - F.col("quality"))
     return fit_toxicity(documents(spark, data_dir), labels, ["junk", "toxic"])
 

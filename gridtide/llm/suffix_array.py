@@ -154,6 +154,7 @@ def _close_intervals(entries: DataFrame, span: int) -> DataFrame:
         return F.when(at.isNotNull(), found)
 
     n_left, n_right = F.coalesce(before, index + 1), F.coalesce(after, F.size("gaps"))
+    best = F.greatest(match("left", index - before), match("right", index + after))
     length = F.coalesce("best.length", F.lit(0))
     return (
         entries.groupBy(F.floor(F.col("position") / span))
@@ -167,7 +168,7 @@ def _close_intervals(entries: DataFrame, span: int) -> DataFrame:
         .withColumn("after", distance(F.slice("earlier", index + 2, F.size("earlier"))))
         .withColumn("left", F.array_min(F.slice("gaps", index + 2 - n_left, n_left)))
         .withColumn("right", F.array_min(F.slice("gaps", index + 2, n_right)))
-        .withColumn("best", F.greatest(match("left", index - before), match("right", index + after)))
+        .withColumn("best", best)
         .select(
             "position",
             "start",

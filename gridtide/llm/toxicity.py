@@ -1,9 +1,9 @@
 """Scoring documents for toxicity categories with a classifier chain.
 
 A text's features are its words and their first few letters, which lets an abusive stem be known in
-endings that no labelled text had. Spark counts all features of the labelled examples and keeps those
-that say most about a category. The chain is fitted on these bounded rows and then scores whole
-texts where they lie, without a shuffle.
+endings that no labelled text had. Spark counts all features of the labelled examples and keeps
+those that say most about a category. The chain is fitted on these bounded rows and then scores
+whole texts where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -109,8 +109,8 @@ def drop_toxic(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose probability of the category is not above the threshold."""
-    rows = docs.select(F.struct(*map(column, docs.columns)), column(text_column)).toDF("row", "text")
-    scored = score_toxicity(rows, model)
+    rows = docs.select(F.struct(*map(column, docs.columns)), column(text_column))
+    scored = score_toxicity(rows.toDF("row", "text"), model)
     return scored.where(F.col("toxicity")[category] <= threshold).select("row.*")
 
 
@@ -167,7 +167,7 @@ def _telling_features(examples: DataFrame, n_categories: int, limit: int) -> pa.
 
 
 def _g_statistic(classes: Sequence[tuple[Column, int]]) -> Column:
-    """The evidence that classes differ, given how many texts of each have a feature, of how many."""
+    """The evidence that classes differ, given their texts with a feature and in all."""
 
     def log_likelihood(having: Column, total: int) -> Column:
         parts = (having, total - having)

@@ -50,8 +50,8 @@ def write_packages(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is
     a response and the others revisit it. Rows that tie for that id, such as repeated rows, are all
-    responses, and a null id is the smallest. A null payload is empty, a null URL is ``about:blank``,
-    and other columns are ignored. An empty table gives no package.
+    responses, and a null id is the smallest. A null payload is empty, a null URL is
+    ``about:blank``, and other columns are ignored. An empty table gives no package.
 
     A package gets its name only once it is complete, and a task that runs again replaces its own.
     """

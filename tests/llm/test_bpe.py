@@ -22,8 +22,8 @@ BYTES = {bytes([value]): value for value in range(256)}
 
 
 def both(ranks: dict[bytes, int]) -> tuple[bpe.Vocabulary, tiktoken.Encoding]:
-    other = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return bpe.Vocabulary(ranks), other
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return bpe.Vocabulary(ranks), tiktoken.Encoding("test", **options)
 
 
 def assert_encodes_alike(encoders, texts: list[str]) -> None:

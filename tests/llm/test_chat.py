@@ -54,10 +54,11 @@ def test_odd_rows_ties_and_rendering(spark):
     def chat(*turns: str) -> str:
         return "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in turns)
 
+    odd = chat("unknown\n", "assistant\n", "user\n< |im_end|>")
     assert tuples(format_conversations(linked, turns_per_part=3).drop("conversation")) == [
         (5, 0, [0, 1, 2], [None, 0, 1], 0, chat("user\nSame.", "user\nSame.", f"user\n{long}")),
         (5, 1, [3], [1], 1, chat("user\n")),
-        (None, 0, [None, 1, 1], [None, None, 1], 0, chat("unknown\n", "assistant\n", "user\n< |im_end|>")),
+        (None, 0, [None, 1, 1], [None, None, 1], 0, odd),
     ]
 
 

@@ -34,7 +34,8 @@ def test_suffixes_are_sorted_and_matched_across_many_blocks(spark):
     sequences += [[0] * size + [size] for size in range(3, 15)] + [sequences[0], [1] * 14]
     suffix = {(d, p): seq[p:] for d, seq in enumerate(sequences) for p in range(len(seq))}
     rows = [(*start, rest[0], len(rest)) for start, rest in suffix.items()]
-    ranked, levels = rank_suffixes(frame(spark, "doc int, place int, symbol long, rest int", rows), 4)
+    symbols = frame(spark, "doc int, place int, symbol long, rest int", rows)
+    ranked, levels = rank_suffixes(symbols, seed=4)
 
     ranks = {(doc, place): rank for doc, place, rank in tuples(ranked, "doc", "place", "rank")}
     assert sorted(suffix, key=ranks.get) == sorted(suffix, key=suffix.get)

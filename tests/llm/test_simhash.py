@@ -43,7 +43,9 @@ def test_any_set_of_shared_positions_holds_a_shard_key(shared, size):
     assert all(any({*key} <= {*each} for key in keys) for each in combinations(range(8), shared))
 
 
-@pytest.mark.parametrize(("distance", "shard_bytes", "block"), [(4, None, 8), (4, 3, 512), (0, 2, 4)])
+@pytest.mark.parametrize(
+    ("distance", "shard_bytes", "block"), [(4, None, 8), (4, 3, 512), (0, 2, 4)]
+)
 def test_links_connect_what_all_near_pairs_would(spark, distance, shard_bytes, block):
     draw, values = random.Random(3), set()
     for size in (120, *[2] * 150):

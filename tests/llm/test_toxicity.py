@@ -45,9 +45,8 @@ def test_stems_odd_rows_and_clashing_columns(spark):
     labels = [(n, None if n % 8 == 0 else int(n % 4 == 0), int(n % 4 == 0)) for n in range(200)]
     examples += [examples[0], (None, "grobnik"), (200, None)]
     labels += [(0, 0, 0), (None, 1, 1), (200, 0, 0), (999, 1, 1)]
-    model = fit_toxicity(
-        documents(spark, examples, "labels", "id"), frame(spark, LABELS, labels), ["insult", "toxic"]
-    )
+    training = documents(spark, examples, "labels", "id"), frame(spark, LABELS, labels)
+    model = fit_toxicity(*training, ["insult", "toxic"])
     long = prose(500, 80_000)
     rows = [(1, None), (2, ""), (3, long), (3, long), (4, f"{long} «GROBNIKS»"), (None, "grobniki")]
     docs = documents(spark, rows, "toxicity", "row")
