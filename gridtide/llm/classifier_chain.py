@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from gridtide.llm.batches import offsets
+from gridtide.llm.batches import offsets, slices_by_weight
 
 MAX_STEPS = 200
 TOLERANCE = 1e-4
+FEATURES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,24 @@ class FeatureSets:
 
     def sum_by_text(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
-        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
-        starts = offsets(self.sizes)[:-1]
-        sums[filled] = np.add.reduceat(weights.take(self.features), starts[filled])
+        sums = np.zeros(len(self.sizes))
+        for texts, features in self._parts:
+            filled, starts = self.sizes[texts] > 0, offsets(self.sizes[texts])[:-1]
+            sums[texts][filled] = np.add.reduceat(weights.take(features), starts[filled])
         return sums
 
     def sum_by_feature(self, values: np.ndarray) -> np.ndarray:
         """For each feature, the sum of the values of the texts that have it."""
-        return np.bincount(self.features, np.repeat(values, self.sizes), self.n_features)
+        sums = np.zeros(self.n_features)
+        for texts, features in self._parts:
+            sums += np.bincount(features, values[texts].repeat(self.sizes[texts]), len(sums))
+        return sums
+
+    @cached_property
+    def _parts(self) -> list[tuple[slice, np.ndarray]]:
+        """Runs of texts with their features, short enough for temporary arrays to stay small."""
+        bounds, runs = offsets(self.sizes), slices_by_weight(self.sizes, FEATURES_AT_ONCE)
+        return [(run, self.features[bounds[run.start] : bounds[run.stop]]) for run in runs]
 
 
 @dataclass(frozen=True)
