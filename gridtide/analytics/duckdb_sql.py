@@ -223,10 +223,10 @@ GROUP BY ALL
 LOAD_SHIFT_SAVINGS = f"""
 WITH {HISTORY},
 candidates AS (
-    SELECT series_id, min(from_ts) AS start, avg(intensity_actual) AS actual,
-        avg(intensity_forecast) AS forecast
+    SELECT series_id, min(from_ts) AS start, avg(intensity_forecast) AS forecast,
+        CASE WHEN count(intensity_actual) = 4 THEN avg(intensity_actual) END AS actual
     FROM (SELECT *, slot - unnest([0, 1, 2, 3]) AS first_slot FROM slots)
-    GROUP BY series_id, first_slot HAVING count(intensity_actual + intensity_forecast) = 4)
+    GROUP BY series_id, first_slot HAVING count(intensity_forecast) = 4)
 SELECT series_id, start::DATE AS date, first(start ORDER BY forecast, start) AS chosen_from,
     first(actual ORDER BY forecast, start) AS chosen_mean, avg(actual) - chosen_mean AS saving,
     chosen_mean - min(actual) AS regret

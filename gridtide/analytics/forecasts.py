@@ -62,21 +62,23 @@ def error_by_lead(readings: DataFrame) -> DataFrame:
 def shifting_gains(detail: DataFrame, span: int = 4) -> DataFrame:
     """What running a flexible load in the window with the lowest forecast really gained each day.
 
-    All figures are mean actuals of windows of ``span`` half hours. ``saving`` compares the chosen
-    window with the day's average one, and ``regret`` with the one that turned out best.
+    The choice is among all windows of ``span`` half hours with forecasts, as it would be at the
+    time. All figures are mean actuals of windows, and are null if the chosen one lacks an actual.
+    ``saving`` compares it with the day's average measured window, and ``regret`` with the best.
     """
 
     def window_means(window: WindowSpec) -> dict[str, Column]:
         ahead = window.rangeBetween(0, span - 1)
-        means = {name: F.avg(name).over(ahead) for name in MEASURES}
-        return {**means, "whole": F.count("*").over(ahead) == span}
+        return {
+            name: F.when(F.count(name).over(ahead) == span, F.avg(name).over(ahead))
+            for name in MEASURES
+        }
 
-    pairs = slots(detail).dropna(subset=list(MEASURES))
     chosen = F.min(F.struct("intensity_forecast", "slot", "intensity_actual"))
     outcome = chosen["intensity_actual"]
     return (
-        over_neighbours(pairs, SERIES, "slot", window_means, after=span - 1)
-        .where("whole")
+        over_neighbours(slots(detail), SERIES, "slot", window_means, after=span - 1)
+        .where(F.col("intensity_forecast").isNotNull())
         .groupBy(*SERIES, slot_date(F.col("slot")).alias("date"))
         .agg(
             slot_start(chosen["slot"]).alias("chosen_from"),
