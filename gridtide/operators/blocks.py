@@ -95,10 +95,18 @@ def running_totals(
 def explode_range(
     rows: DataFrame, name: str, first: Column, last: Column, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """One row per whole number from ``first`` up to ``last``, without building one huge array."""
-    start = F.col("_start")
-    return (
-        rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(block_size))))
+    """One row per whole number from ``first`` up to ``last``.
+
+    A range longer than a block is cut into blocks, which are dealt out before they are expanded.
+    The number of tasks is fixed, because Spark would merge such small rows into one.
+    """
+    start, is_long = F.col("_start"), last - first >= block_size
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_place = rows.where(~is_long).withColumn(name, F.explode(F.sequence(first, last, F.lit(1))))
+    return in_place.unionByName(
+        rows.where(is_long)
+        .withColumn("_start", F.explode(F.sequence(first, last, F.lit(block_size))))
+        .repartition(tasks)
         .withColumn(name, F.explode(F.sequence(start, F.least(start + block_size - 1, last))))
         .drop("_start")
     )

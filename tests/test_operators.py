@@ -195,3 +195,8 @@ def test_a_constant_sequence_stays_exactly_constant(rows):
     constant = rows.withColumn("value", F.lit(123.4))
     result = with_exponential_mean(constant, ["key"], "place", "value", 0.1, block_size=7)
     assert set(tuples(result, "smoothed_value")) == {(123.4,)}
+
+
+def test_one_long_range_is_shared_among_tasks(spark):
+    numbers = blocks.explode_range(spark.range(1), "each", F.col("id"), F.lit(7999), block_size=100)
+    assert tuples(numbers.groupBy(F.spark_partition_id()).count(), "count") == [(1000,)] * 8
