@@ -13,7 +13,7 @@ from gridtide.operators.columns import number_column
 from gridtide.operators.dedup import keep_last
 from gridtide.operators.positions import with_position
 from gridtide.operators.quantiles import describe_histogram, frequency_where, histogram
-from gridtide.operators.reshape import MAX_COLUMNS, choose_columns
+from gridtide.operators.reshape import collect_names, map_to_columns
 from gridtide.operators.versions import versions_by_position, with_validity
 from gridtide.schemas import SERIES, SNAPSHOT_ORDER
 from gridtide.sources.snapshots import inspect_snapshots, listed_fuels
@@ -32,21 +32,18 @@ def current_factors(entries: DataFrame) -> DataFrame:
     return keep_last(named, [*SERIES, "fuel"], ["entry_id"]).drop("entry_id")
 
 
-def store_wide_catalogue(
-    lake: Lake, entries: DataFrame, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
+def store_wide_catalogue(lake: Lake, entries: DataFrame) -> DataFrame:
     """Store a long catalogue with a row per series and a column per fuel, and read it back.
 
-    Fuels that cannot have a column stay in long form in the table ``factors_without_column``.
+    A fuel whose name is that of another column is kept in the map ``other_fuels``.
     """
     wide = lake.table("summaries", "factors_wide")
-    fuel = F.col("fuel")
+    cells = F.map_from_entries(F.collect_list(F.struct("fuel", "factor"))).alias("other_fuels")
     with scratch_scope(lake.spark):
         factors = materialize(current_factors(entries))
-        names = choose_columns(factors, fuel, [*SERIES, "fuel_count"], max_columns).names
-        cells = (F.max(F.when(fuel == name, F.col("factor"))).alias(name) for name in names)
-        wide.replace(factors.groupBy(*SERIES).agg(*cells, F.count("*").alias("fuel_count")))
-        lake.table("summaries", "factors_without_column").replace(factors.where(~fuel.isin(names)))
+        names = [row.fuel for row in collect_names(factors.select("fuel").distinct())]
+        rows = factors.groupBy(*SERIES).agg(F.count("*").alias("fuel_count"), cells)
+        wide.replace(map_to_columns(rows, "other_fuels", names))
     return wide.read()
 
 

@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     missed.add_argument("--runs", nargs="+", required=True, type=moment, help="their ISO times")
     job("backfill", "add late readings that lie behind the marks", landing, clock)
     job("revise", "merge late actuals and corrections into bronze", landing, clock)
+    job("replay", "add the readable records of responses quarantined for a bad time", clock)
     job("process", "rebuild silver from bronze", clock)
     job("report", "write the report datasets").add_argument("--output", required=True)
     job("compact", "merge the small files of the tables that loads append to")
@@ -87,6 +88,8 @@ def run(options: argparse.Namespace, lake: Lake) -> None:
         case "revise":
             changes = merges.apply_revisions(lake, _landing(options, lake).readings(), now)
             changes.groupBy("merge_action").count().show()
+        case "replay":
+            merges.replay_quarantine(lake, now).groupBy("outcome").count().show()
         case "process":
             process(lake, now).show(truncate=False)
         case "report":
@@ -113,11 +116,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _compact_all(lake: Lake) -> None:
     quarantines = (lake.rejected_responses, lake.rejected_snapshots, lake.rejected_readings)
-    for table in (lake.bronze_intensity, lake.silver_intensity, *quarantines):
+    seen = (alerts.hit_table(lake), health.attempt_table(lake))
+    for table in (lake.bronze_intensity, lake.silver_intensity, *quarantines, *seen):
         compact(table)
-    compact(alerts.hit_table(lake))
-    levels.last_words(lake).compact()
-    settlement.settlements(lake).compact()
+    ledgers = (levels.last_words, settlement.settlements)
+    logs = (latest.intensity_log, latest.catalogue_log, levels.level_count_log, alerts.alert_log)
+    for state in (*ledgers, *logs):
+        state(lake).compact()
 
 
 def _landing(options: argparse.Namespace, lake: Lake) -> Landing:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.arrays import bind
 
-_END_MARK = "gridtide_end_of_body"
+# Random, so that a body cannot hold it and pass off its first part for the whole.
+_END_MARK = f"end_{secrets.token_hex(16)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,6 +19,14 @@ _STRICT_JSON = {
 }
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member name win in variants, as it does in structs.
+
+    Spark has this only as a setting of the session, and otherwise rejects such an object.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _json_object(body: Column, members: Sequence[str]) -> Column:
     """The declared members of a body that is exactly one JSON object; else null.
 

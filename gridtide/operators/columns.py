@@ -26,8 +26,11 @@ def clean_column_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*_require_distinct([clean_column_name(name) for name in rows.columns]))
 
 
-def flatten_structs(rows: DataFrame) -> DataFrame:
-    """Replace every struct, at any depth, by its fields, named ``parent_child``."""
+def flatten_structs(rows: DataFrame, keep: bool = False) -> DataFrame:
+    """Replace every struct, at any depth, by its fields, named ``parent_child``.
+
+    With ``keep``, the structs stay as well, after all other columns.
+    """
 
     def leaves(name: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:
         if isinstance(data_type, StructType):
@@ -37,6 +40,9 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
             yield name, value
 
     found = [leaf for f in rows.schema for leaf in leaves(f.name, column(f.name), f.dataType)]
+    if keep:
+        structs = (f.name for f in rows.schema if isinstance(f.dataType, StructType))
+        found += [(name, column(name)) for name in structs]
     _require_distinct([name for name, _ in found])
     return rows.select(*(value.alias(name) for name, value in found))
 

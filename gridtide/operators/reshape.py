@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType
 
@@ -13,44 +12,29 @@ from gridtide.functions.names import column
 from gridtide.functions.numbers import to_number
 from gridtide.operators.columns import free_names
 
-MAX_COLUMNS = 1000
+# Spark cannot plan or write a table anywhere near this wide.
+UNBUILDABLE_WIDTH = 100_000
 
 
-class ColumnChoice(NamedTuple):
-    """The names that get a column, and whether those are all the names there are."""
-
-    names: list[str]
-    complete: bool
-
-
-def choose_columns(
-    rows: DataFrame, name: Column, taken: Collection[str], max_columns: int = MAX_COLUMNS
-) -> ColumnChoice:
-    """The most frequent values of ``name`` that can become columns beside the ``taken`` ones.
-
-    A table cannot grow wider without end, so callers keep the other names in a long form.
-    """
-    frequent = (
-        rows.select(name.alias("name"))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-        .limit(max_columns + 1)
-        .collect()
-    )
-    names = free_names((row.name for row in frequent[:max_columns]), taken)
-    return ColumnChoice(sorted(names), complete=len(names) == len(frequent))
+def collect_names(names: DataFrame) -> list[Row]:
+    """All rows of a frame that has one for each column to be. Too many are an error, not cut."""
+    found = names.orderBy(names.columns[0]).take(UNBUILDABLE_WIDTH)
+    if len(found) == UNBUILDABLE_WIDTH:
+        raise ValueError(f"The data has {UNBUILDABLE_WIDTH} or more names; keep it in long form")
+    return found
 
 
 def map_to_columns(
-    rows: DataFrame, cells: str, reserved: Collection[str] = (), max_columns: int = MAX_COLUMNS
+    rows: DataFrame, cells: str, keys: Collection[str], reserved: Collection[str] = ()
 ) -> DataFrame:
-    """Give the keys of a map column their own columns. The map stays only for keys without one."""
-    taken = [*rows.columns, *reserved]
-    choice = choose_columns(rows, F.explode(F.map_keys(cells)), taken, max_columns)
-    spread = [F.try_element_at(cells, F.lit(name)).alias(name) for name in choice.names]
-    if not choice.complete:
-        spread.append(F.map_filter(cells, lambda key, _: ~key.isin(choice.names)).alias(cells))
+    """Give all the ``keys`` of a map column their own columns.
+
+    The map stays only for keys that cannot name a column, being empty, taken or ``reserved``.
+    """
+    names = free_names(sorted(keys), [*rows.columns, *reserved])
+    spread = [F.try_element_at(cells, F.lit(name)).alias(name) for name in names]
+    if others := sorted(set(keys).difference(names)):
+        spread.append(F.map_filter(cells, lambda key, _: key.isin(others)).alias(cells))
     return rows.select(*(column(name) for name in rows.columns if name != cells), *spread)
 
 

@@ -7,18 +7,20 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtide.functions.times import audit_stamp, day_key
-from gridtide.operators.columns import clean_column_names, coerce_numbers, columns_containing
-from gridtide.operators.dedup import keep_first
-from gridtide.operators.reshape import MAX_COLUMNS, columns_to_cells, map_to_columns
-from gridtide.schemas import INTERVAL_KEY, MEASURES, NOT_FUELS
-from gridtide.sources.readings import (
-    quarantine_readings,
-    reading_verdict,
-    with_numbers,
-    with_times,
+from gridtide.operators.columns import (
+    clean_column_names,
+    coerce_numbers,
+    columns_containing,
+    columns_starting_with,
 )
+from gridtide.operators.dedup import keep_first
+from gridtide.operators.reshape import collect_names, columns_to_cells, map_to_columns
+from gridtide.schemas import BRONZE_INTENSITY, INTERVAL_KEY, MEASURES, NOT_FUELS, SILVER_INTENSITY
+from gridtide.sources.fields import undeclared_columns
+from gridtide.sources.readings import NUMERIC_PREFIX, screen_readings, with_numbers, with_times
 from gridtide.sources.verdicts import BAD_TIME
 from gridtide.storage.lake import Lake
 from gridtide.storage.merge import insert_new
@@ -27,6 +29,12 @@ from gridtide.storage.tables import Table
 # A catalogue column whose name contains this holds numbers.
 NUMERIC_NAME_PART = "gco2"
 
+# Names that the jobs give to columns of their own while they work on bronze rows.
+_WORKING_NAMES = (
+    *(f"_right_{key}" for key in INTERVAL_KEY),
+    *("_latest", "_metadata", "_files", "_place", "_stored", "_winner", "merge_action"),
+)
+
 
 def with_day_key(intervals: DataFrame) -> DataFrame:
     """Add the column by which bronze is partitioned."""
@@ -39,6 +47,17 @@ def as_bronze(intervals: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("ingestion_ts", audit_stamp(now))
 
 
+def records_as_bronze(records: DataFrame, stamp: Column) -> DataFrame:
+    """Records as bronze rows, with a further column for each undeclared member of their payloads.
+
+    Members of ``intensity`` become numbers and all others text. ``records`` is read twice.
+    """
+    layers = StructType.fromDDL(BRONZE_INTENSITY).names + StructType.fromDDL(SILVER_INTENSITY).names
+    members = undeclared_columns(records, [*layers, *_WORKING_NAMES])
+    wide = records.select(*INTERVAL_KEY, *MEASURES, stamp.alias("ingestion_ts"), *members)
+    return with_day_key(coerce_numbers(wide, columns_starting_with(wide, NUMERIC_PREFIX)))
+
+
 def import_history(lake: Lake, history: DataFrame) -> None:
     """Add intervals that were stored elsewhere: the first row of each key that bronze lacks."""
     firsts = coerce_numbers(keep_first(history, INTERVAL_KEY, ["row_id"]), MEASURES)
@@ -56,12 +75,11 @@ def type_readings(
     A reading with an unreadable time goes to ``quarantine``; without one, it fails the job.
     """
     if quarantine is None:
-        timed = with_times(readings, strict=True)
+        typed = with_numbers(with_times(readings, strict=True), keep_text)
     else:
-        quarantine_readings(readings, quarantine, [BAD_TIME])
-        timed = with_times(readings).where(reading_verdict() != BAD_TIME)
-    typed = with_numbers(timed.select("reading_id", *INTERVAL_KEY, "intensity"), keep_text)
-    distinct = with_day_key(typed.dropDuplicates(["reading_id"]))
+        typed = screen_readings(readings, quarantine, [BAD_TIME], keep_text)
+    rows = typed.select("reading_id", *INTERVAL_KEY, *columns_starting_with(typed, NUMERIC_PREFIX))
+    distinct = with_day_key(rows.dropDuplicates(["reading_id"]))
     return distinct.withColumn("ingestion_ts", audit_stamp(now))
 
 
@@ -72,22 +90,52 @@ def type_catalogue(catalogue: DataFrame, now: datetime) -> DataFrame:
     return typed.withColumn("ingestion_ts", audit_stamp(now))
 
 
-def wide_catalogue(snapshots: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def wide_catalogue(snapshots: DataFrame) -> DataFrame:
     """Parsed snapshots as one row per record and one column per fuel.
 
-    Fuels that cannot have a column are kept in the map ``other_fuels``.
+    A column is text if any of its cells is a JSON string and its name does not promise numbers.
+    Fuels whose names cannot be columns are kept in the maps ``other_factors`` and ``other_fuels``.
     """
-
-    def cell(member: Column) -> Column:
-        numeric = member["fuel"].contains(NUMERIC_NAME_PART)
-        text = F.when(~numeric | member["gco2_value"].isNotNull(), member["text"])
-        return F.struct(member["fuel"], text)
-
     records = snapshots.select(
         "series_id", "snapshot_id", F.posexplode("records").alias("record_pos", "record")
     )
-    cells = records.withColumn("other_fuels", F.map_from_entries(F.transform("record", cell)))
-    return map_to_columns(cells.drop("record"), "other_fuels", NOT_FUELS, max_columns)
+    is_text = F.bool_or("is_string") & ~F.col("fuel").contains(NUMERIC_NAME_PART)
+    fuels = collect_names(records.select(F.inline("record")).groupBy("fuel").agg(is_text))
+    numbers, texts = ([fuel for fuel, text in fuels if text == wanted] for wanted in (False, True))
+
+    def cells(names: list[str], value: str) -> Column:
+        own = F.filter("record", lambda member: member["fuel"].isin(names))
+        return F.map_from_arrays(own["fuel"], own[value])
+
+    maps = {"other_factors": cells(numbers, "gco2_value"), "other_fuels": cells(texts, "text")}
+    rows, reserved = records.withColumns(maps).drop("record"), (*NOT_FUELS, *maps)
+    rows = map_to_columns(rows, "other_factors", numbers, reserved)
+    return map_to_columns(rows, "other_fuels", texts, reserved)
+
+
+def catalogue_profile(catalogue: DataFrame) -> DataFrame:
+    """Per fuel of a loaded catalogue: how it is stored, what its cells hold, and their range."""
+    texts = [name for name, kind in catalogue.dtypes if kind in ("string", "map<string,string>")]
+    numbers = [name for name in catalogue.columns if name not in texts]
+
+    def cells(stored_type: str, others: list[str]) -> DataFrame:
+        own = columns_to_cells(catalogue.drop(*others, *NOT_FUELS), [])
+        return own.withColumn("stored_type", F.lit(stored_type))
+
+    is_fuel = ~F.col("name").isin("", "series_id", "snapshot_id", "record_pos", "ingestion_ts")
+    return (
+        cells("number", texts)
+        .unionByName(cells("text", numbers))
+        .where(is_fuel)
+        .groupBy(F.col("name").alias("column_name"), "stored_type")
+        .agg(
+            F.count("number").alias("number_count"),
+            (F.count("text") - F.count("number")).alias("text_count"),
+            (catalogue.count() - F.count("text")).alias("null_count"),
+            F.min("number").alias("factor_min"),
+            F.max("number").alias("factor_max"),
+        )
+    )
 
 
 def catalogue_cells(catalogue: DataFrame) -> DataFrame:

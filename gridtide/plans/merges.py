@@ -7,21 +7,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import audit_stamp, minutes_between
-from gridtide.operators.columns import coerce_numbers, columns_starting_with
+from gridtide.functions.times import audit_stamp, instant, minutes_between
 from gridtide.operators.dedup import keep_first, last_known
 from gridtide.operators.joins import join_on
-from gridtide.plans.bronze import as_bronze, with_day_key
+from gridtide.plans.bronze import as_bronze, records_as_bronze, with_day_key
 from gridtide.plans.marks import high_water_marks
 from gridtide.plans.silver import first_rows
 from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, RECORD_ORDER, SERIES
-from gridtide.sources.fields import undeclared_columns
-from gridtide.sources.readings import NUMERIC_PREFIX, timed_readings
-from gridtide.sources.responses import inspect_responses, screened_records, usable_records
-from gridtide.sources.verdicts import screen
+from gridtide.sources.readings import timed_readings
+from gridtide.sources.responses import (
+    flat_records,
+    inspect_responses,
+    screened_records,
+    with_payloads,
+)
+from gridtide.sources.verdicts import BAD_TIME
 from gridtide.storage.lake import Lake
 from gridtide.storage.merge import absent_from, insert_new, recover, stored_near, upsert
-from gridtide.storage.scratch import materialize, scratch_scope
+from gridtide.storage.scratch import materialize, materialize_with, scratch_scope
 
 
 def first_readings(lake: Lake, readings: DataFrame) -> DataFrame:
@@ -31,31 +34,51 @@ def first_readings(lake: Lake, readings: DataFrame) -> DataFrame:
 
 def insert_readings(lake: Lake, readings: DataFrame, now: datetime) -> None:
     """Add the intervals that bronze lacks. A stored row wins, even one without numbers."""
-    insert_new(lake.bronze_intensity, as_bronze(first_readings(lake, readings), now))
+    with scratch_scope(lake.spark):
+        timed = timed_readings(readings, lake.rejected_readings)
+        firsts = keep_first(timed, INTERVAL_KEY, READING_ORDER)
+        insert_new(lake.bronze_intensity, as_bronze(firsts, now), origin=with_day_key(timed))
 
 
 def insert_responses(lake: Lake, responses: DataFrame, now: datetime) -> None:
-    """:func:`insert_readings` for the records of landed responses."""
+    """:func:`insert_readings` for the records of landed responses, with all their members.
+
+    Undeclared members become new columns of bronze. Stored files are not rewritten; their rows
+    read as null in the new columns.
+    """
+    bronze = lake.bronze_intensity
+    recover(bronze)
     with scratch_scope(lake.spark):
-        records = screened_records(responses, lake.rejected_responses)
-        firsts = keep_first(records, INTERVAL_KEY, RECORD_ORDER)
-        insert_new(lake.bronze_intensity, as_bronze(firsts, now))
+        inspected = with_payloads(inspect_responses(responses))
+        records = with_day_key(screened_records(inspected, lake.rejected_responses))
+        firsts = keep_first(absent_from(bronze, records), INTERVAL_KEY, RECORD_ORDER)
+        _append_records(lake, firsts, now)
 
 
-def insert_responses_widening(lake: Lake, responses: DataFrame, now: datetime) -> None:
-    """:func:`insert_responses` that keeps undeclared members too, as new columns of bronze.
+def replay_quarantine(lake: Lake, now: datetime) -> DataFrame:
+    """Add the sound records of the responses that were quarantined whole for an unreadable time.
 
-    Stored files are not rewritten; their rows read as null in the new columns.
+    Every record of theirs is returned with its ``outcome``: ``no_time``, ``not_due`` yet, already
+    ``stored``, a ``repeat`` of an earlier one, or ``added``. The quarantine stays as it is, so a
+    later replay picks up what has become due.
     """
-    bronze = lake.bronze_intensity
-    declared = (*INTERVAL_KEY, *MEASURES, *RECORD_ORDER)
-    with scratch_scope(lake.spark):
-        inspected = screen(inspect_responses(responses, keep_payload=True), lake.rejected_responses)
-        taken = (*declared, "row_id", "date_part", "ingestion_ts")
-        wide = usable_records(inspected).select(*declared, *undeclared_columns(inspected, taken))
-        firsts = keep_first(wide, INTERVAL_KEY, RECORD_ORDER).drop(*RECORD_ORDER)
-        typed = coerce_numbers(firsts, columns_starting_with(firsts, NUMERIC_PREFIX))
-        insert_new(bronze, with_day_key(typed).withColumn("ingestion_ts", audit_stamp(now)))
+    bronze, start = lake.bronze_intensity, F.col("from_ts")
+    recover(bronze)
+    rejected = lake.rejected_responses.read_or_empty().where(F.col("verdict") == BAD_TIME)
+    records = materialize(with_day_key(flat_records(with_payloads(inspect_responses(rejected)))))
+    place = F.struct(*RECORD_ORDER)
+    firsts = absent_from(bronze, records).groupBy(*INTERVAL_KEY).agg(F.min(place).alias("first"))
+    outcome = (
+        F.when(start.isNull() | F.col("to_ts").isNull(), "no_time")
+        .when(start >= instant(now), "not_due")
+        .when(F.col("first").isNull(), "stored")
+        .when(F.col("first") != place, "repeat")
+        .otherwise("added")
+    )
+    compared = join_on(records, firsts, INTERVAL_KEY, "left")
+    judged = materialize(compared.withColumn("outcome", outcome))
+    _append_records(lake, judged.where(F.col("outcome") == "added"), now)
+    return judged.select("response_id", "record_pos", *INTERVAL_KEY, *MEASURES, "outcome")
 
 
 def backfill(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
@@ -93,6 +116,12 @@ def apply_revisions(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame
     return changes.select(*INTERVAL_KEY, "merge_action")
 
 
+def _append_records(lake: Lake, records: DataFrame, now: datetime) -> None:
+    records, count = materialize_with(records, F.count("*"))
+    if count or not lake.bronze_intensity.exists():
+        lake.bronze_intensity.append(records_as_bronze(records, audit_stamp(now)))
+
+
 def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows that the batch's ``_latest`` numbers insert or update, with all stored columns."""
     revised = {name: F.coalesce(F.col("_latest")[name], name) for name in MEASURES}

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.documents import json_string
+from gridtide.operators.columns import number_column
 from gridtide.operators.joins import join_on
 from gridtide.plans import bronze, extraction, marks, merges, processing, silver, views
 from gridtide.plans.reporting import report
@@ -21,7 +23,9 @@ from gridtide.sources.readings import timed_readings, with_numbers, with_times
 from gridtide.sources.responses import scan_range
 from gridtide.sources.snapshots import inspect_snapshots, snapshot_members
 from gridtide.sources.verdicts import screen
+from gridtide.storage.compaction import compact, partition_files
 from gridtide.storage.lake import Lake
+from gridtide.storage.scratch import materialize
 
 # The moment at which these queries run unless told otherwise, so that results can be repeated.
 AS_OF = datetime(2024, 4, 8, 12, tzinfo=timezone.utc)
@@ -86,10 +90,7 @@ def type_factor_entries(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def load_incremental(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Bronze after loading what lies between each series' mark and ``now``."""
-    landing = Landing(spark, data_dir)
-    lake = lake_with_history(landing)
-    extraction.load_intervals(lake, landing.responses(), now)
-    return stored_intervals(lake)
+    return stored_intervals(_loaded_lake(Landing(spark, data_dir), now))
 
 
 def load_first_run(
@@ -108,6 +109,15 @@ def load_full_factors(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return bronze.catalogue_cells(lake.bronze_factors.read())
 
 
+def profile_stored_catalogue(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """The stored type and the contents of each fuel column after the catalogue was loaded."""
+    lake = Lake.scratch(spark)
+    extraction.load_factors(lake, Landing(spark, data_dir).snapshots(), now)
+    return bronze.catalogue_profile(lake.bronze_factors.read())
+
+
 def run_extraction(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """What each series has in bronze after the extraction entry point has run."""
     landing = Landing(spark, data_dir)
@@ -137,11 +147,47 @@ def upsert_new_columns(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     """Bronze, with three of the columns that it gained from responses with new members."""
     landing = Landing(spark, data_dir)
     lake = lake_with_history(landing)
-    merges.insert_responses_widening(lake, landing.responses(), now)
+    merges.insert_responses(lake, landing.responses(), now)
     stored = lake.bronze_intensity.read()
-    gained = {"intensity_spread": "double", "intensity_basis": "double", "source_method": "string"}
-    unseen = {n: F.lit(None).cast(kind) for n, kind in gained.items() if n not in stored.columns}
-    return stored.withColumns(unseen).select(*INTERVAL_KEY, *MEASURES, *gained)
+    return stored.select(*INTERVAL_KEY, *MEASURES, *_gained_columns(stored))
+
+
+def load_payload_to_silver(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Silver after a load and a rebuild, with members that only some loaded records had."""
+    lake = _loaded_lake(Landing(spark, data_dir), now)
+    processing.rebuild_detail(lake, lake.bronze_intensity.read(), now)
+    stored = lake.silver_intensity.read()
+    items = F.try_parse_json(_text_column(stored, "flags")).try_cast("array<variant>")
+    flags = F.transform(items, json_string)
+    return stored.select(
+        *INTERVAL_KEY,
+        "intensity_value",
+        "intensity_level",
+        *_gained_columns(stored),
+        number_column(stored, "source_revision").alias("source_revision"),
+        F.when(F.forall(flags, F.isnotnull), F.array_join(flags, "|")).alias("flags_text"),
+    )
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """What becomes of each record when the responses with an unreadable time are replayed."""
+    return merges.replay_quarantine(_loaded_lake(Landing(spark, data_dir), now), now)
+
+
+def compact_bronze(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """Bronze after a few appends and a compaction, with each day's files before and after."""
+    table = Lake.scratch(spark).bronze_intensity
+    history = bronze.with_day_key(Landing(spark, data_dir).history())
+    for part in range(appends):
+        table.append(history.where(F.pmod("row_id", F.lit(appends)) == part))
+
+    def file_counts(name: str) -> DataFrame:
+        return partition_files(table).select("date_part", F.col("file_count").alias(name))
+
+    before = materialize(file_counts("files_before"))
+    compact(table, min_files=2)
+    days = join_on(before, file_counts("files_after"), ["date_part"])
+    return join_on(table.read(), materialize(days), ["date_part"])
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -271,6 +317,22 @@ def view_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.factor_ranking(Landing(spark, data_dir).factor_sheets())
 
 
+def _text_column(rows: DataFrame, name: str) -> Column:
+    """The named column, or nulls if no stored record has had that member."""
+    return (F.col(name) if name in rows.columns else F.lit(None).cast("string")).alias(name)
+
+
+def _gained_columns(stored: DataFrame) -> list[Column]:
+    numbers = (number_column(stored, n).alias(n) for n in ("intensity_spread", "intensity_basis"))
+    return [*numbers, _text_column(stored, "source_method")]
+
+
+def _loaded_lake(landing: Landing, now: datetime) -> Lake:
+    lake = lake_with_history(landing)
+    extraction.load_intervals(lake, landing.responses(), now)
+    return lake
+
+
 def _lake_with_silver(landing: Landing, now: datetime) -> Lake:
     lake = Lake.scratch(landing.spark)
     processing.rebuild_detail(lake, landing.history(), now)

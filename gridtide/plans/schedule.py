@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from gridtide.functions.times import as_utc, audit_stamp, instant
 from gridtide.operators.dedup import keep_first
 from gridtide.operators.joins import join_on
-from gridtide.plans.bronze import with_day_key
-from gridtide.plans.marks import HALF_HOURLY, Cadence, high_water_marks
-from gridtide.schemas import INTERVAL_KEY, MEASURES, RECORD_ORDER, SERIES
-from gridtide.sources.responses import screened_records
+from gridtide.plans.bronze import records_as_bronze
+from gridtide.plans.marks import HALF_HOURLY, Cadence, MarkSearch
+from gridtide.schemas import INTERVAL_KEY, RECORD_ORDER, SERIES
+from gridtide.sources.responses import inspect_responses, screened_records, starting, with_payloads
 from gridtide.storage.lake import Lake
 from gridtide.storage.merge import append_durably, recover
-from gridtide.storage.scratch import scratch_scope
+from gridtide.storage.scratch import materialize, scratch_scope
 
 
 def catch_up(
@@ -35,21 +35,19 @@ def catch_up(
         return
     nows, stamps = F.array(*map(instant, times)), F.array(*map(audit_stamp, times))
     too_early = F.filter(nows, lambda now: (now < F.col("fetched_at")) | (now <= F.col("from_ts")))
-    bronze = lake.bronze_intensity
+    bronze, end = lake.bronze_intensity, instant(times[-1])
     recover(bronze)
     with scratch_scope(lake.spark):
-        fetched = responses.where(F.col("fetched_at") <= instant(times[-1]))
-        records = (
-            screened_records(fetched, lake.rejected_responses)
-            .where(F.col("from_ts") < instant(times[-1]))
-            .select(*INTERVAL_KEY, *MEASURES, *RECORD_ORDER, F.size(too_early).alias("run"))
-        )
-        starts = _range_starts(records, high_water_marks(bronze.read_or_empty()), nows, cadence)
+        inspected = inspect_responses(responses.where(F.col("fetched_at") <= end))
+        past = with_payloads(starting(inspected, lambda start: start < end))
+        records = screened_records(past, lake.rejected_responses)
+        records = records.withColumn("run", F.size(too_early))
+        is_old = F.col("from_ts") < cadence.first_start(nows[F.col("run")])
+        marks = MarkSearch(bronze, times[0], cadence).deciding(records.where(is_old))
+        starts = _range_starts(records, marks, nows, cadence)
         due = join_on(records, starts, [*SERIES, "run"]).where(F.col("from_ts") >= F.col("start"))
-        added = keep_first(due.drop("start"), INTERVAL_KEY, RECORD_ORDER).select(
-            *INTERVAL_KEY, *MEASURES, stamps[F.col("run")].alias("ingestion_ts")
-        )
-        append_durably(bronze, with_day_key(added))
+        added = materialize(keep_first(due, INTERVAL_KEY, RECORD_ORDER))
+        append_durably(bronze, records_as_bronze(added, stamps[F.col("run")]))
 
 
 def _range_starts(

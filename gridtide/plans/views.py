@@ -69,14 +69,18 @@ def level_distribution(detail: DataFrame) -> DataFrame:
     return counts.select("*", _position(SERIES, ["intensity_level"]))
 
 
-def factor_ranking(catalogue: DataFrame) -> DataFrame:
+def factor_ranking(catalogue: DataFrame, long_form: bool | None = None) -> DataFrame:
     """The fuels of each sheet or snapshot from the lowest factor up, those without one last.
 
-    A long silver catalogue is ranked already and only has its factor renamed.
+    A silver catalogue in ``long_form`` is ranked already and only has its factor renamed. By
+    default, that is one with a fuel and a factor column that was not loaded from snapshots, in
+    which any one series could send members of those names.
     """
     ids = [name for name in catalogue.columns if name in CATALOGUE_IDS]
     measure = measure_column(catalogue)
-    if measure is not None and "fuel" in catalogue.columns:
+    if long_form is None:
+        long_form = bool(measure) and "fuel" in catalogue.columns and "snapshot_id" not in ids
+    if long_form:
         factor = column(measure).alias("gco2_value")
         return catalogue.select(*ids, "fuel", factor, "factor_level", "position")
     return columns_to_cells(catalogue, NOT_FUELS).select(

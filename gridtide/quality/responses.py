@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.documents import is_json_object
 from gridtide.operators.joins import join_on
 from gridtide.sources.fields import count_shapes, leaf_fields
-from gridtide.sources.responses import has_bad_time, inspect_responses
+from gridtide.sources.responses import has_bad_time, inspect_responses, with_payloads
 from gridtide.sources.snapshots import inspect_snapshots
 from gridtide.sources.verdicts import is_answered, is_usable, screen
 from gridtide.storage.scratch import materialize
@@ -75,7 +75,7 @@ def field_census(responses: DataFrame) -> DataFrame:
 
     Records are counted by shape, so the number of their members adds nothing to the shuffle.
     """
-    usable = inspect_responses(responses, keep_payload=True).where(is_usable())
+    usable = with_payloads(inspect_responses(responses).where(is_usable()))
     shapes = F.inline(count_shapes(F.col("records.payload")))
     sightings = materialize(
         usable.select("response_id", "series_id", "fetched_at", shapes)

@@ -33,6 +33,9 @@ FEEDS = {
 # One record of a response body. Numbers are read as text so that a bad one spoils no other.
 INTERVAL_RECORD = """
     struct<`from`: string, `to`: string, intensity: struct<actual: string, forecast: string>>"""
+INTERVAL_RECORD_WITH_BASIS = """
+    struct<`from`: string, `to`: string,
+        intensity: struct<actual: string, forecast: string, basis: variant>>"""
 
 # row_id is a row's place in imported history. Loads add each key once and leave it null.
 BRONZE_INTENSITY = f"{FEEDS['bronze_intervals']}, date_part string"

@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.names import column
 from gridtide.operators.columns import coerce_numbers, coerce_times, columns_starting_with
+from gridtide.operators.positions import position_by_ranges
 from gridtide.sources.readings import NUMERIC_PREFIX
+from gridtide.storage.scratch import materialize
 
 
 def as_history(records: DataFrame, series_id: int = 0) -> DataFrame:
     """Rows with ``from``, ``to`` and ``parent.child`` columns as history that can be imported.
 
-    Their order in the files decides which copy of an interval is the first.
+    The order of the files' paths, and then that within a file, decides which copy of an interval
+    is the first. Rows that do not come straight from files keep the order that they have.
     """
     names = {name: name.replace(".", "_") for name in records.columns}
-    named = records.withColumnsRenamed(names | {"from": "from_ts", "to": "to_ts"})
-    typed = coerce_numbers(named, columns_starting_with(named, NUMERIC_PREFIX))
-    return coerce_times(typed, ["from_ts", "to_ts"]).withColumns(
-        {"series_id": F.lit(series_id).cast("long"), "row_id": F.monotonically_increasing_id()}
+    placed = materialize(records.withColumn("_place", _place_in_files(records)))
+    rows = placed.select("_place", F.struct(*map(column, records.columns)).alias("row"))
+    numbered = position_by_ranges(rows, [], ["_place"])
+    named = numbered.select("row.*", F.col("position").alias("row_id")).withColumnsRenamed(
+        names | {"from": "from_ts", "to": "to_ts"}
     )
+    typed = coerce_numbers(named, columns_starting_with(named, NUMERIC_PREFIX))
+    series = F.lit(series_id).cast("long")
+    return coerce_times(typed, ["from_ts", "to_ts"]).withColumn("series_id", series)
+
+
+def _place_in_files(records: DataFrame) -> Column:
+    in_split = F.monotonically_increasing_id()
+    try:
+        file = records.metadataColumn("_metadata")
+    except AnalysisException:
+        return in_split
+    return F.struct(file["file_path"], file["file_block_start"], in_split)

@@ -15,7 +15,7 @@ from gridtide.operators.columns import (
     flatten_structs,
 )
 from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER
-from gridtide.sources.verdicts import BAD_TIME, NO_TIME, OK, quarantine_rows
+from gridtide.sources.verdicts import BAD_TIME, NO_TIME, OK, set_aside
 from gridtide.storage.tables import Table
 
 NUMERIC_PREFIX = "intensity_"
@@ -30,8 +30,8 @@ def with_times(readings: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def with_numbers(readings: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
-    """Flatten the readings and make all ``intensity_*`` columns numeric, but for ``keep_text``."""
-    flat = flatten_structs(readings)
+    """Add the nested members as columns, all ``intensity_*`` numeric but for ``keep_text``."""
+    flat = flatten_structs(readings, keep=True)
     return coerce_numbers(flat, columns_starting_with(flat, NUMERIC_PREFIX, keep_text))
 
 
@@ -42,17 +42,24 @@ def reading_verdict() -> Column:
     return F.when(unreadable, BAD_TIME).when(start.isNull() | end.isNull(), NO_TIME).otherwise(OK)
 
 
-def quarantine_readings(
-    readings: DataFrame, quarantine: Table, verdicts: Collection[str] = (BAD_TIME, NO_TIME)
-) -> None:
-    """Store, with their raw text, the readings that have one of the verdicts."""
-    inspected = with_times(readings).select(*readings.columns, reading_verdict().alias("verdict"))
-    quarantine_rows(inspected.where(F.col("verdict").isin(*verdicts)), "received_at", quarantine)
+def screen_readings(
+    readings: DataFrame,
+    quarantine: Table,
+    verdicts: Collection[str],
+    keep_text: Collection[str] = (),
+) -> DataFrame:
+    """The readings, typed, but for those with one of the verdicts, which are quarantined raw."""
+    typed = with_numbers(with_times(readings).withColumn("verdict", reading_verdict()), keep_text)
+    kept = (*READING_ORDER, *INTERVAL_KEY, *columns_starting_with(typed, NUMERIC_PREFIX))
+    is_rejected = F.col("verdict").isin(*verdicts)
+    stored = set_aside(typed, is_rejected, "received_at", quarantine, *kept, "verdict")
+    return stored.where(~is_rejected).drop("verdict")
 
 
 def timed_readings(readings: DataFrame, quarantine: Table | None = None) -> DataFrame:
     """The readings with two readable times, typed. The others go to ``quarantine``, if given."""
-    if quarantine is not None:
-        quarantine_readings(readings, quarantine)
-    timed = with_times(readings).where(F.col("from_ts").isNotNull() & F.col("to_ts").isNotNull())
-    return with_numbers(timed).select(*INTERVAL_KEY, *MEASURES, *READING_ORDER)
+    if quarantine is None:
+        typed = with_numbers(with_times(readings).dropna(subset=["from_ts", "to_ts"]))
+    else:
+        typed = screen_readings(readings, quarantine, (BAD_TIME, NO_TIME))
+    return typed.select(*INTERVAL_KEY, *MEASURES, *READING_ORDER)

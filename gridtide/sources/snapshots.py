@@ -17,15 +17,20 @@ def inspect_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add each snapshot's ``records`` and its ``verdict``, without a shuffle.
 
     A record is a list of members: the cleaned name as ``fuel``, the value as ``text`` if it is a
-    string or a number, and as ``gco2_value`` if it reads as a number.
+    string or a number, as ``gco2_value`` if it reads as a number, and whether it ``is_string``.
     """
 
     def member(entry: Column) -> Column:
         fuel, text = clean_name(entry["key"]), entry["value"].cast("string")
 
         def described(number: Column) -> Column:
-            kept = F.when(number.isNotNull(), text).otherwise(json_string(entry["value"]))
-            return F.struct(fuel.alias("fuel"), kept.alias("text"), number.alias("gco2_value"))
+            string = json_string(entry["value"])
+            return F.struct(
+                fuel.alias("fuel"),
+                F.when(number.isNotNull(), text).otherwise(string).alias("text"),
+                number.alias("gco2_value"),
+                string.isNotNull().alias("is_string"),
+            )
 
         return bind(parse_number(text), described)
 
@@ -50,7 +55,7 @@ def snapshot_members(inspected: DataFrame) -> DataFrame:
     records = usable_snapshots(inspected).select(
         *ids, F.posexplode("records").alias("record_pos", "record")
     )
-    return records.select(*ids, "record_pos", F.inline("record")).drop("text")
+    return records.select(*ids, "record_pos", F.inline("record")).drop("text", "is_string")
 
 
 def listed_fuels(inspected: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridtide.functions.documents import accept_repeated_members
 from gridtide.functions.times import day_key
 from gridtide.operators.columns import compute_once
 from gridtide.storage.merge import insert_new
-from gridtide.storage.scratch import materialize, scratch_scope
+from gridtide.storage.scratch import materialize_with
 from gridtide.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ def with_verdict(responses: DataFrame, records: Column, flaw: str, flawed: Colum
 
     ``flawed`` tests the ``records`` column for the feed's own kind of flaw.
     """
+    accept_repeated_members(responses.sparkSession)
     parsed = compute_once(responses, {"records": F.when(is_answered(), records)})
     verdict = (
         F.when(~is_answered(), FAILED)
@@ -47,26 +50,29 @@ def with_verdict(responses: DataFrame, records: Column, flaw: str, flawed: Colum
     return parsed.withColumn("verdict", verdict)
 
 
-def quarantine_rows(rejected: DataFrame, arrival: str, quarantine: Table) -> None:
-    """Store rejected rows by the month of their ``arrival``, each once however often it comes."""
-    month = day_key(F.col(arrival)).substr(1, len("yyyy-MM"))
-    distinct = rejected.dropDuplicates(list(quarantine.keys)).withColumn("arrival_month", month)
-    with scratch_scope(quarantine.spark):
-        found = materialize(distinct, quarantine.spark)
-        count = found.count()
-        if count:
-            log.warning("%d rejected rows are kept in %s", count, quarantine.path)
-        if count or not quarantine.exists():
-            insert_new(quarantine, found)
+def set_aside(
+    inspected: DataFrame, is_rejected: Column, arrival: str, quarantine: Table, *kept: str
+) -> DataFrame:
+    """Quarantine the rejected rows and return the ``kept`` columns of all rows.
 
+    Both are stored in one pass, so nothing is parsed twice. The quarantine holds each row once,
+    however often it comes, by the month of its ``arrival``.
+    """
+    raw = [name for name in StructType.fromDDL(quarantine.schema).names if name != "arrival_month"]
+    slim = inspected.select(*kept, F.when(is_rejected, F.struct(*raw)).alias("_rejected"))
+    stored, count = materialize_with(slim, F.count("_rejected"), quarantine.spark)
+    if count:
+        log.warning("%d rejected rows are kept in %s", count, quarantine.path)
+    if count or not quarantine.exists():
+        month = day_key(F.col(arrival)).substr(1, len("yyyy-MM"))
+        rejected = stored.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+        dated = rejected.withColumn("arrival_month", month)
+        insert_new(quarantine, dated.dropDuplicates(list(quarantine.keys)), origin=dated)
+    return stored.select(*kept)
 
-def screen(inspected: DataFrame, quarantine: Table) -> DataFrame:
-    """Quarantine the rejected responses and return all of them without their bodies.
 
-    The inspected rows are stored on the way, so that each body is parsed only once.
-    """
+def screen(inspected: DataFrame, quarantine: Table) -> DataFrame:
+    """Quarantine the rejected responses and return all of them without their bodies."""
     is_rejected = ~F.col("verdict").isin(OK, EMPTY)
-    slim = inspected.withColumn("body", F.when(is_rejected, F.col("body")))
-    stored = materialize(slim, quarantine.spark)
-    quarantine_rows(stored.where(is_rejected).drop("records"), "fetched_at", quarantine)
-    return stored.drop("body")
+    kept = inspected.drop("body").columns
+    return set_aside(inspected, is_rejected, "fetched_at", quarantine, *kept)

@@ -7,29 +7,52 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.storage.merge import recover, rewrite_partitions, stored_near
+from gridtide.functions.names import column
+from gridtide.operators.joins import join_on
+from gridtide.storage.merge import REWRITE, journal, recover, stored_near
+from gridtide.storage.scratch import materialize_with, scratch_scope
 from gridtide.storage.tables import Table
 
+TARGET_FILE_BYTES = 128 * 2**20
+
+
+def partition_files(table: Table) -> DataFrame:
+    """Per partition, the ``file_count`` and ``file_bytes`` of the files that hold its rows."""
+    each = table.read().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+    return (
+        each.distinct()
+        .groupBy(*table.partition_by)
+        .agg(F.count("*").alias("file_count"), F.sum("file_size").alias("file_bytes"))
+    )
+
 
 def compact(
     table: Table,
-    min_small_files: int = 8,
-    small_file_bytes: int = 8 * 2**20,
+    min_files: int = 8,
+    target_bytes: int = TARGET_FILE_BYTES,
     reduce_rows: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Rewrite the partitions with at least ``min_small_files`` small files.
+    """Rewrite cluttered partitions as files of about ``target_bytes``, and leave the others alone.
 
+    A partition is cluttered if it has at least ``min_files`` files, and twice as many as it needs.
     No row changes, unless ``reduce_rows`` is given to drop those that later ones superseded.
     """
     if not table.exists():
         return
     recover(table)
-    cluttered = (
-        table.read()
-        .where(F.col("_metadata.file_size") < small_file_bytes)
-        .groupBy(*table.partition_by)
-        .agg(F.count_distinct("_metadata.file_path").alias("small_files"))
-        .where(F.col("small_files") >= min_small_files)
-    )
-    rows = stored_near(table, cluttered)
-    rewrite_partitions(table, reduce_rows(rows) if reduce_rows else rows)
+    needed = F.ceil(F.col("file_bytes") / target_bytes)
+    is_cluttered = F.col("file_count") >= F.greatest(F.lit(min_files), 2 * needed)
+    plan = partition_files(table).where(is_cluttered).select(*table.partition_by, needed)
+    with scratch_scope(table.spark):
+        plan, n_files = materialize_with(plan.toDF(*table.partition_by, "_files"), F.sum("_files"))
+        if not n_files:
+            return
+
+        def write(rows: DataFrame) -> None:
+            file = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_files"))
+            planned = join_on(rows, plan, table.partition_by)
+            dealt = planned.repartition(n_files, *table.partition_by, file).drop("_files")
+            table.replace_partitions(dealt, spread=False)
+
+        stored = stored_near(table, plan)
+        journal(table, REWRITE).write(reduce_rows(stored) if reduce_rows else stored, write)

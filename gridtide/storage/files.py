@@ -5,6 +5,8 @@ They go through Hadoop, so a path may be on any store that Spark can read.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -52,10 +54,20 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.resolvePath(location).toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file."""
     system, location = _locate(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small marker file; empty if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder:

@@ -1,43 +1,61 @@
 """Writes that a later run can finish if this one stops half way.
 
 Plain files have no transactions. A write that must not stay half done therefore saves its rows in
-the table's ``_journal`` folder first. Reads of the table skip that folder, and replacing the whole
-table drops it.
+a journal folder first, and keeps an entry open there for as long as it changes the table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.storage import files
-from gridtide.storage.tables import Table
 
 Write = Callable[[DataFrame], object]
 
 
-def write_through_journal(table: Table, kind: str, rows: DataFrame, write: Write) -> None:
-    """Save the rows, then pass them to ``write``, which must be harmless to repeat."""
-    spark, name = table.spark, uuid.uuid4().hex
-    saved = files.OwnFolder(spark, f"{table.path}/_journal/rows/{name}")
-    rows.write.mode("append").parquet(saved.path)
-    # The entry is made once the rows are complete and removed before any of them is.
-    entry = files.OwnFolder(spark, f"{table.path}/_journal/{kind}/{name}")
-    write(spark.read.schema(rows.schema).parquet(saved.path))
-    entry.remove()
-    saved.remove()
-
-
-def finish_journal(table: Table, kind: str, write: Write) -> None:
-    """Repeat the writes of this kind that earlier runs left open, and mark them as done."""
-    for entry in open_entries(table, kind):
-        write(table.spark.read.parquet(f"{table.path}/_journal/rows/{entry.rsplit('/', 1)[1]}"))
-        files.touch(table.spark, f"{entry}/done")
-
-
-def open_entries(table: Table, kind: str) -> list[str]:
-    """The writes of this kind that have begun and not ended."""
-    entries = files.children(table.spark, f"{table.path}/_journal/{kind}")
-    return [entry for entry in entries if not files.exists(table.spark, f"{entry}/done")]
+@dataclass(frozen=True)
+class Journal:
+    """The writes of one ``kind`` to one table."""
+
+    spark: SparkSession
+    folder: str
+    kind: str
+
+    def write(self, rows: DataFrame, write: Write) -> None:
+        """Save the rows, then pass them to ``write``, which must be harmless to repeat."""
+        name = uuid.uuid4().hex
+        saved = files.OwnFolder(self.spark, f"{self.folder}/rows/{name}")
+        try:
+            rows.write.mode("append").parquet(saved.path)
+        except Exception:
+            saved.remove()
+            raise
+        self.write_unsaved(self.spark.read.schema(rows.schema).parquet(saved.path), write, name)
+        saved.remove()
+
+    def write_unsaved(self, rows: DataFrame, write: Write, name: str | None = None) -> None:
+        """Only keep an entry open during ``write``, so that a stop shows."""
+        entry = files.OwnFolder(self.spark, f"{self.folder}/{self.kind}/{name or uuid.uuid4().hex}")
+        write(rows)
+        entry.remove()
+
+    def finish(self, write: Write) -> None:
+        """Repeat the open writes whose rows were saved, and close their entries."""
+        for entry in self.open_entries():
+            saved = f"{self.folder}/rows/{entry.rsplit('/', 1)[1]}"
+            if files.exists(self.spark, saved):
+                write(self.spark.read.parquet(saved))
+                self.close(entry)
+
+    def open_entries(self) -> list[str]:
+        """The writes that have begun and not ended."""
+        entries = files.children(self.spark, f"{self.folder}/{self.kind}")
+        return [entry for entry in entries if not files.exists(self.spark, f"{entry}/done")]
+
+    def close(self, entry: str) -> None:
+        """Mark an earlier run's entry as dealt with."""
+        files.write_text(self.spark, f"{entry}/done", "")

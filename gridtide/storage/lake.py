@@ -43,6 +43,7 @@ class Lake:
             schemas.BRONZE_INTENSITY,
             keys=INTERVAL_KEY,
             partition_by=("date_part",),
+            sort_by=(*INTERVAL_KEY, "row_id"),
         )
 
     @property

@@ -8,32 +8,36 @@ harmless to repeat, and null keys equal each other.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_on
-from gridtide.storage.journal import finish_journal, open_entries, write_through_journal
-from gridtide.storage.scratch import materialize, scratch_scope
-from gridtide.storage.tables import Table, occurs_in
+from gridtide.storage.journal import Journal
+from gridtide.storage.scratch import materialize, materialize_with, scratch_scope
+from gridtide.storage.tables import UNFINISHED, Table, occurs_in
 
 log = logging.getLogger(__name__)
 
 INSERT, REWRITE = "insert", "rewrite"
 
 
+def journal(table: Table, kind: str) -> Journal:
+    """A table's inserts or rewrites. Reads skip its folder, and replacing the table drops it."""
+    return Journal(table.spark, f"{table.path}/_journal", kind)
+
+
 def recover(table: Table) -> None:
     """Finish what a stopped run left half written. A table's writer calls this first."""
-    finish_journal(table, REWRITE, table.replace_partitions)
-    finish_journal(table, INSERT, partial(_append_absent, table))
+    table.finish_replacing()
+    journal(table, REWRITE).finish(table.replace_partitions)
+    journal(table, INSERT).finish(lambda rows: _append_absent(table, rows, rows))
 
 
 def read_settled(table: Table) -> DataFrame:
     """Read a table that another job writes, failing rather than seeing a half-done write."""
-    if open_entries(table, INSERT) or open_entries(table, REWRITE):
-        raise RuntimeError(f"{table.path} has an unfinished write; let its job end or run it again")
+    if any(journal(table, kind).open_entries() for kind in (INSERT, REWRITE)):
+        raise RuntimeError(f"{table.path} {UNFINISHED}")
     return table.read()
 
 
@@ -49,21 +53,29 @@ def stored_near(table: Table, batch: DataFrame) -> DataFrame:
     return stored
 
 
-def absent_from(table: Table, batch: DataFrame) -> DataFrame:
-    """The rows of the batch whose key is not stored."""
-    return join_on(batch, stored_near(table, batch).select(*table.keys), table.keys, "left_anti")
+def absent_from(table: Table, batch: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """The rows of the batch whose key is not stored.
+
+    ``origin`` are rows with the batch's partitions that are cheaper to read, if there are such.
+    """
+    stored = stored_near(table, batch if origin is None else origin)
+    return join_on(batch, stored.select(*table.keys), table.keys, "left_anti")
 
 
-def insert_new(table: Table, batch: DataFrame) -> None:
+def insert_new(table: Table, batch: DataFrame, origin: DataFrame | None = None) -> None:
     """Append the rows with new keys; the stored row wins a conflict. No stored file is touched.
 
     The batch has one row per key. After a stop, offering it again adds what is still missing.
+    With an ``origin`` as for :func:`absent_from`, the batch need not be stored on the way.
     """
     recover(table)
-    if table.exists():
-        _append_absent(table, batch)
-    else:
+    if not table.exists():
         table.append(batch)
+        return
+    with scratch_scope(table.spark):
+        if origin is None:
+            batch = origin = materialize(batch, table.spark)
+        _append_absent(table, batch, origin)
 
 
 def append_durably(table: Table, batch: DataFrame) -> None:
@@ -72,7 +84,7 @@ def append_durably(table: Table, batch: DataFrame) -> None:
     This is for a batch that was chosen by looking at the recovered table, and that a rerun could
     not choose again once part of it is stored.
     """
-    write_through_journal(table, INSERT, batch, table.append)
+    journal(table, INSERT).write(batch, table.append)
 
 
 def rewrite_partitions(table: Table, rows: DataFrame) -> None:
@@ -82,35 +94,22 @@ def rewrite_partitions(table: Table, rows: DataFrame) -> None:
     """
     if not table.partition_by:
         raise ValueError(f"{table.path} has no partitions to rewrite")
-    write_through_journal(table, REWRITE, rows, table.replace_partitions)
-
+    journal(table, REWRITE).write(rows, table.replace_partitions)
 
-def merge_into(
-    table: Table, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Rewrite the partitions that the batch falls into as ``merge(stored, batch)``.
 
-    The result must leave at least one row in each of them.
-    """
+def upsert(table: Table, batch: DataFrame) -> None:
+    """Store the batch, which has one row per key; its row wins a conflict."""
     recover(table)
     with scratch_scope(table.spark):
         batch = materialize(batch, table.spark)
-        rewrite_partitions(table, merge(stored_near(table, batch), batch))
-
-
-def upsert(table: Table, batch: DataFrame) -> None:
-    """Store the batch, which has one row per key; its row wins a conflict."""
-
-    def replace_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        others = join_on(stored, rows.select(*table.keys), table.keys, "left_anti")
-        return others.unionByName(rows, allowMissingColumns=True)
-
-    merge_into(table, batch, replace_rows)
+        keys = batch.select(*table.keys)
+        others = join_on(stored_near(table, batch), keys, table.keys, "left_anti")
+        rewrite_partitions(table, others.unionByName(batch, allowMissingColumns=True))
 
 
-def _append_absent(table: Table, batch: DataFrame) -> None:
+def _append_absent(table: Table, batch: DataFrame, origin: DataFrame) -> None:
     with scratch_scope(table.spark):
-        absent = materialize(absent_from(table, materialize(batch, table.spark)))
-        if count := absent.count():
+        absent, count = materialize_with(absent_from(table, batch, origin), F.count("*"))
+        if count:
             table.append(absent)
         log.info("Added %d rows to %s", count, table.path)

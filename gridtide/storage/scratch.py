@@ -9,9 +9,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gridtide.session import is_local
 from gridtide.storage.files import OwnFolder
@@ -74,3 +75,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     stored = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(stored)
     return stored
+
+
+def materialize_with(
+    rows: DataFrame, aggregate: Column, spark: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of an aggregate of the rows without a second pass."""
+    if rows in _materialized:
+        return rows, rows.agg(aggregate).first()[0]
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")), spark)
+    return stored, observation.get["value"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -12,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from gridtide.functions.names import column
 from gridtide.storage import files
+from gridtide.storage.journal import Journal
 
 # What Spark calls the partition of a null value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+UNFINISHED = "has an unfinished write; let its job end or run it again"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A missing table is an error; a column that a file lacks is null."""
+        self._require_whole()
         return self._load(self.spark.read, [self.path])
 
     def read_or_empty(self) -> DataFrame:
@@ -50,34 +54,56 @@ class Table:
             raise ValueError(f"{self.path} is missing and has no declared schema")
         return self._no_rows(StructType.fromDDL(self.schema))
 
+    def folders(self) -> dict[str | None, str]:
+        """The folder of each value, as text, of the first partition column."""
+        self._require_whole()
+        found = {}
+        for path in files.children(self.spark, self.path):
+            name, _, value = path.rsplit("/", 1)[1].partition("=")
+            if name == self.partition_by[0]:
+                found[None if value == NULL_FOLDER else unquote(value)] = path
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{path} is no partition of {self.path}")
+        return found
+
     def read_folders(self, wanted: Callable[[str | None], bool]) -> DataFrame:
         """The rows whose value in the first partition column, as text, is wanted.
 
         A filter on :meth:`read` would still list every file of the table; this lists only those
         in the wanted folders. A missing table has no rows.
         """
-        folders = []
-        for path in files.children(self.spark, self.path):
-            name, _, value = path.rsplit("/", 1)[1].partition("=")
-            if name == self.partition_by[0]:
-                if wanted(None if value == NULL_FOLDER else unquote(value)):
-                    folders.append(path)
-            elif not name.startswith(("_", ".")):
-                raise ValueError(f"{path} is no partition of {self.path}")
+        folders = [path for value, path in self.folders().items() if wanted(value)]
         if not folders:
             return self._no_rows(self._full_schema())
         return self._load(self.spark.read.option("basePath", self.path), folders)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table. No earlier partition survives."""
-        self._require_only_table_files()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        self._record_new_columns(rows)
+        """Make the rows the whole table. No earlier partition survives.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into and leave all others alone."""
+        The old rows stay until all new ones are saved beside the table. After a stop later than
+        that, reads fail until :meth:`finish_replacing` or another replacement has run.
+        """
+        self._require_only_table_files()
+        journal = self._replacements
+        self.finish_replacing()
+        abandoned = journal.open_entries()
+        write = journal.write if self.exists() else journal.write_unsaved
+        write(rows, self._overwrite)
+        for entry in abandoned:
+            journal.close(entry)
+
+    def finish_replacing(self) -> None:
+        """Complete a replacement that stopped after its rows were saved."""
+        self._replacements.finish(self._overwrite)
+
+    def replace_partitions(self, rows: DataFrame, spread: bool = True) -> None:
+        """Replace the partitions that the rows fall into and leave all others alone.
+
+        Without ``spread``, the rows stay in the tasks to which the caller has dealt them.
+        """
         self._record_new_columns(rows)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        writer = self._writer(rows, spread).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save()
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, creating the table or widening it by their new columns as needed."""
@@ -88,6 +114,20 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save()
 
+    @property
+    def _replacements(self) -> Journal:
+        """It lies beside the table, since overwriting empties the table's own folder."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return Journal(self.spark, f"{parent}{slash}_{name}.journal", "replace")
+
+    def _require_whole(self) -> None:
+        if self._replacements.open_entries():
+            raise RuntimeError(f"{self.path} {UNFINISHED}")
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        self._record_new_columns(rows)
+
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         if not self.schema:
             return reader.load(paths, self.format)
@@ -101,11 +141,13 @@ class Table:
             if not path.rsplit("/", 1)[1].startswith(own):
                 raise FileExistsError(f"Not replacing {self.path}: {path} is no part of a table")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, spread: bool = True) -> DataFrameWriter:
         """Sorted ranges give even tasks and few files, however unequal the partitions are."""
         if self.partition_by:
-            order = [*self.partition_by, *(self.sort_by or self.keys)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            within = [name for name in self.sort_by or self.keys if name in rows.columns]
+            if spread:
+                rows = rows.repartitionByRange(*self.partition_by, *within)
+            rows = rows.sortWithinPartitions(*self.partition_by, *within)
         writer = rows.write.format(self.format).option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
@@ -117,8 +159,8 @@ class Table:
     def _full_schema(self) -> StructType:
         fields = list(StructType.fromDDL(self.schema))
         listed = files.children(self.spark, self._columns_path)
-        if notes := [path for path in listed if path.endswith(".parquet")]:
-            fields += self.spark.read.option("mergeSchema", "true").parquet(*notes).schema
+        if notes := tuple(path for path in listed if path.endswith(".parquet")):
+            fields += _merged_schema(self.spark, notes)
         return StructType(fields)
 
     def _record_new_columns(self, rows: DataFrame) -> None:
@@ -133,6 +175,12 @@ class Table:
         return self.spark.createDataFrame([], schema).limit(0)
 
 
+@lru_cache(maxsize=64)
+def _merged_schema(spark: SparkSession, paths: tuple[str, ...]) -> StructType:
+    """Spark never gives two files one name, so the answer cannot go stale."""
+    return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+
+
 def occurs_in(rows: DataFrame, value: Column) -> Column:
     """A literal filter for what ``value`` takes on in the rows, null included.
 

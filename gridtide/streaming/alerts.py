@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtide.functions.times import DAY, micros, month_parts, utc_date
-from gridtide.operators.dedup import keep_first
+from gridtide.functions.times import DAY, micros
+from gridtide.operators.dedup import keep_first, keep_last
 from gridtide.operators.joins import join_on
 from gridtide.operators.spans import merge_spans
 from gridtide.plans.bronze import with_day_key
 from gridtide.schemas import SERIES
 from gridtide.sources.readings import timed_readings
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import recover, stored_near, upsert
+from gridtide.storage.merge import recover, stored_near
 from gridtide.storage.scratch import materialize
 from gridtide.storage.tables import Table
-from gridtide.streaming.runner import has_batch, start
+from gridtide.streaming.revisions import RevisionLog
+from gridtide.streaming.runner import start
 
 _FIGURES = {"first_ts": F.min, "last_ts": F.max, "hit_count": F.sum, "peak_actual": F.max}
 
@@ -31,12 +33,13 @@ def hit_table(lake: Lake) -> Table:
     return lake.table("live", "alert_hits", schema, keys=keys, partition_by=("date_part",))
 
 
-def alert_table(lake: Lake) -> Table:
+def alert_log(lake: Lake) -> RevisionLog:
     """The alerts. One that became part of an alert that starts earlier stays, as ``superseded``."""
-    schema = """series_id bigint, first_ts timestamp, last_ts timestamp, hit_count bigint,
-        peak_actual double, superseded boolean, batch string, year int, month int"""
+    columns = """series_id bigint, first_ts timestamp, last_ts timestamp, hit_count bigint,
+        peak_actual double, superseded boolean"""
     keys = (*SERIES, "first_ts")
-    return lake.table("live", "alerts", schema, keys=keys, partition_by=("year", "month"))
+    newest = partial(keep_last, keys=keys, order=["version"])
+    return RevisionLog(lake, "alerts", columns, keys, newest)
 
 
 def keep_alerts(
@@ -51,7 +54,7 @@ def keep_alerts(
     A late hit extends or bridges stored alerts. The alerts are written before the hits, and a
     batch that comes again finds its tag in them and only redoes the hits.
     """
-    hits, alerts = hit_table(lake), alert_table(lake)
+    hits, alerts = hit_table(lake), alert_log(lake)
 
     def raise_alerts(batch: DataFrame, tag: str) -> None:
         recover(hits)
@@ -59,10 +62,7 @@ def keep_alerts(
         peaks = materialize(with_day_key(peaks), lake.spark)
         counted = stored_near(hits, peaks).select(*hits.keys, F.lit(0).alias("hit_count"))
         offered = materialize(join_on(peaks, counted, hits.keys, "left").fillna({"hit_count": 1}))
-        if not has_batch(alerts, tag):
-            revised = _revised_alerts(alerts.read_or_empty(), offered, micros(max_pause))
-            stamps = {"batch": F.lit(tag), **month_parts(utc_date(F.col("first_ts")))}
-            upsert(alerts, revised.withColumns(stamps))
+        alerts.add(tag, lambda: _revised_alerts(alerts, offered, micros(max_pause)))
         hits.append(offered.where(F.col("hit_count") == 1).select(*hits.keys, "date_part"))
 
     high = timed_readings(readings).where(F.col("intensity_actual") > above)
@@ -71,19 +71,20 @@ def keep_alerts(
 
 def current_alerts(lake: Lake) -> DataFrame:
     """The alerts that stand."""
-    return alert_table(lake).read().where(~F.col("superseded")).select(*SERIES, *_FIGURES)
+    return alert_log(lake).read().where(~F.col("superseded")).select(*SERIES, *_FIGURES)
 
 
-def _revised_alerts(stored: DataFrame, offered: DataFrame, pause: int) -> DataFrame:
+def _revised_alerts(alerts: RevisionLog, offered: DataFrame, pause: int) -> DataFrame:
     """The alerts that the hits make with the stored ones in reach, and those they supersede."""
     first, last, hit = (F.unix_micros(name) for name in ("first_ts", "last_ts", "from_ts"))
     reach = offered.groupBy(*SERIES).agg(
         (F.min(hit) - pause).alias("reach_from"), (F.max(hit) + pause).alias("reach_to")
     )
     # As a literal, the earliest reach lets the scan skip the files of alerts that ended before it.
+    # An alert never gets shorter, so no filter on its end can hide its latest revision alone.
     horizon = F.timestamp_micros(F.lit(offered.agg(F.min(hit) - pause).first()[0]).cast("long"))
     nearby = (
-        join_on(stored.where(~F.col("superseded") & (F.col("last_ts") >= horizon)), reach, SERIES)
+        join_on(alerts.read(F.col("last_ts") >= horizon).where(~F.col("superseded")), reach, SERIES)
         .where((last >= F.col("reach_from")) & (first <= F.col("reach_to")))
         .select(*SERIES, *_FIGURES)
     )

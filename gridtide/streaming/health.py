@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtide.functions.times import month_parts, utc_date
+from gridtide.functions.times import day_key, month_parts, utc_date
 from gridtide.sources.verdicts import FIRST_ERROR_STATUS
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import upsert
+from gridtide.storage.merge import insert_new, stored_near, upsert
+from gridtide.storage.scratch import materialize
 from gridtide.storage.tables import Table
 from gridtide.streaming.runner import start
 
@@ -24,37 +25,52 @@ def health_table(lake: Lake) -> Table:
     )
 
 
+def attempt_table(lake: Lake) -> Table:
+    """The responses that have been seen, each once and without its body, by day of fetching."""
+    schema = """response_id bigint, fetched_at timestamp, attempt int, http_status int,
+        date_part string"""
+    return lake.table(
+        "live", "fetch_attempts", schema, keys=("response_id",), partition_by=("date_part",)
+    )
+
+
 def keep_fetch_health(
     responses: DataFrame,
     lake: Lake,
     every: str | None = None,
     period: str = "6 hours",
     slide: str = "1 hour",
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Count each response once in every period that covers its fetch time. Bodies are not read.
+    """Count each response once, however late, in every period that covers its fetch time.
 
-    The state store holds one id per response. Giving ``lateness`` bounds it, at the price of
-    ignoring responses that land later than that.
+    A batch stores its new attempts and then counts its periods anew from the stored ones, so
+    repeating it changes nothing. Copies collapse before any shuffle, and bodies are not read.
     """
-    status = F.col("http_status")
-    attempts = responses.select("response_id", "fetched_at", "attempt", status)
-    if lateness:
-        attempts = attempts.withWatermark("fetched_at", lateness)
+    seen, window = attempt_table(lake), F.window("fetched_at", period, slide)
+
+    def recount(batch: DataFrame, _: str) -> None:
+        attempts = materialize(batch.distinct(), lake.spark)
+        insert_new(seen, attempts)
+        periods = materialize(attempts.select(window).distinct())
+        days = F.sequence(*(utc_date(F.col(f"window.{end}")) for end in ("start", "end")))
+        nearby = stored_near(seen, periods.select(F.explode(days).alias("date_part")))
+        covered = nearby.select(window, "attempt", "http_status").join(periods, "window", "semi")
+        upsert(health_table(lake), _count_outcomes(covered))
+
+    day = day_key(F.col("fetched_at")).alias("date_part")
+    rows = responses.select("response_id", "fetched_at", "attempt", "http_status", day)
+    return start(rows, lake, "fetch_health", recount, every)
+
+
+def _count_outcomes(attempts: DataFrame) -> DataFrame:
+    status, begins = F.col("http_status"), F.col("window.start")
     timeouts, errors = F.count_if(status.isNull()), F.count_if(status >= FIRST_ERROR_STATUS)
-    periods = (
-        attempts.dropDuplicates(["response_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", period, slide))
-        .agg(
-            F.count("*").alias("attempt_count"),
-            timeouts.alias("timeout_count"),
-            errors.alias("error_count"),
-            F.count_if(F.col("attempt") > 1).alias("retry_count"),
-            ((timeouts + errors) / F.count("*")).alias("failure_share"),
-        )
+    periods = attempts.groupBy("window").agg(
+        F.count("*").alias("attempt_count"),
+        timeouts.alias("timeout_count"),
+        errors.alias("error_count"),
+        F.count_if(F.col("attempt") > 1).alias("retry_count"),
+        ((timeouts + errors) / F.count("*")).alias("failure_share"),
     )
-    begins = F.col("window.start")
     bounds = {"window_from": begins, "window_to": F.col("window.end")}
-    rows = periods.withColumns(bounds | month_parts(utc_date(begins))).drop("window")
-    table = health_table(lake)
-    return start(rows, lake, "fetch_health", lambda batch, _: upsert(table, batch), every)
+    return periods.withColumns(bounds | month_parts(utc_date(begins))).drop("window")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,72 +15,55 @@ from gridtide.sources.readings import timed_readings
 from gridtide.sources.snapshots import inspect_snapshots, listed_fuels
 from gridtide.sources.verdicts import screen
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import merge_into, upsert
-from gridtide.storage.tables import Table
+from gridtide.streaming.revisions import RevisionLog
 from gridtide.streaming.runner import start
 
-# A batch rewrites only the shards of its series. A shard may span any number of files and tasks.
-SHARDS = 8
-
-
-def series_shard() -> Column:
-    """The partition of a table that is kept per series and not per day."""
-    return F.pmod(F.xxhash64(*SERIES), F.lit(SHARDS)).cast("int")
 
-
-def current_intensity_table(lake: Lake) -> Table:
+def intensity_log(lake: Lake) -> RevisionLog:
     """Each series' most recent measured intensity."""
-    columns = """reading_id bigint, from_ts timestamp, to_ts timestamp, intensity_actual double,
-        intensity_level string"""
-    return _per_series(lake, "current_intensity", columns)
+    columns = """series_id bigint, reading_id bigint, from_ts timestamp, to_ts timestamp,
+        intensity_actual double, intensity_level string, received_at timestamp"""
+    newest = partial(keep_last, keys=SERIES, order=["from_ts", *READING_ORDER])
+    return RevisionLog(lake, "current_intensity", columns, SERIES, newest)
 
 
 def keep_current_intensity(
     readings: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Track the last word on each series' newest measured interval, in any delivery order."""
-    actual = F.col("intensity_actual")
+    actual, log = F.col("intensity_actual"), intensity_log(lake)
+
+    def add_newest(batch: DataFrame, tag: str) -> None:
+        log.add(tag, lambda: log.fold(batch))
+
     measured = timed_readings(readings).where(actual.isNotNull()).drop("intensity_forecast")
-    newest = keep_last(measured, SERIES, ["from_ts", *READING_ORDER]).drop("received_at")
-    rows = newest.withColumns(
-        {"intensity_level": INTENSITY_LEVELS.classify(actual), "shard": series_shard()}
-    )
-    table = current_intensity_table(lake)
-    return start(rows, lake, "current_intensity", lambda batch, _: upsert(table, batch), every)
+    rows = measured.withColumn("intensity_level", INTENSITY_LEVELS.classify(actual))
+    return start(rows, lake, "current_intensity", add_newest, every)
 
 
-def catalogue_table(lake: Lake) -> Table:
+def catalogue_log(lake: Lake) -> RevisionLog:
     """Each series' classified catalogue. It is a single row, so it is only ever replaced whole."""
-    columns = """snapshot_id bigint, fetched_at timestamp,
+    columns = """series_id bigint, snapshot_id bigint, fetched_at timestamp,
         fuels array<struct<fuel: string, gco2_value: double, factor_level: string>>"""
-    return _per_series(lake, "factor_catalogue", columns)
+    newest = partial(keep_last, keys=SERIES, order=SNAPSHOT_ORDER)
+    return RevisionLog(lake, "factor_catalogue", columns, SERIES, newest)
 
 
 def keep_catalogue(snapshots: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Track each series' latest usable snapshot, in any delivery order; quarantine broken ones."""
+    log = catalogue_log(lake)
 
     def classified(fuel: Column) -> Column:
         return fuel.withField("factor_level", FACTOR_LEVELS.classify(fuel["gco2_value"]))
 
-    def newer(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(offered), SERIES, SNAPSHOT_ORDER)
-
-    def replace(batch: DataFrame, _: int) -> None:
+    def add_newest(batch: DataFrame, tag: str) -> None:
         listed = listed_fuels(screen(inspect_snapshots(batch), lake.rejected_snapshots))
-        offered = listed.withColumns(
-            {"fuels": F.transform("fuels", classified), "shard": series_shard()}
-        )
-        merge_into(catalogue_table(lake), offered, newer)
+        log.add(tag, lambda: log.fold(listed).withColumn("fuels", F.transform("fuels", classified)))
 
-    return start(snapshots, lake, "factor_catalogue", replace, every)
+    return start(snapshots, lake, "factor_catalogue", add_newest, every)
 
 
 def current_fuels(lake: Lake) -> DataFrame:
     """The stored catalogues with one row per series and fuel."""
-    fuels = catalogue_table(lake).read().select(*SERIES, "snapshot_id", F.inline("fuels"))
+    fuels = catalogue_log(lake).read().select(*SERIES, "snapshot_id", F.inline("fuels"))
     return fuels.select(*SERIES, "fuel", "snapshot_id", "gco2_value", "factor_level")
-
-
-def _per_series(lake: Lake, entity: str, columns: str) -> Table:
-    schema = f"series_id bigint, {columns}, shard int"
-    return lake.table("live", entity, schema, keys=SERIES, partition_by=("shard",))

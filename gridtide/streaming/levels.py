@@ -10,11 +10,9 @@ from gridtide.functions.levels import INTENSITY_LEVELS
 from gridtide.schemas import INTERVAL_KEY, SERIES
 from gridtide.sources.readings import timed_readings
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import merge_into
-from gridtide.storage.tables import Table
-from gridtide.streaming.latest import series_shard
 from gridtide.streaming.ledger import WORDS, Ledger, word
-from gridtide.streaming.runner import has_batch, start
+from gridtide.streaming.revisions import RevisionLog
+from gridtide.streaming.runner import start
 
 
 def last_words(lake: Lake) -> Ledger:
@@ -22,15 +20,10 @@ def last_words(lake: Lake) -> Ledger:
     return Ledger(lake, "last_words", F.max)
 
 
-def level_count_table(lake: Lake) -> Table:
-    """The intervals per series and level. A level that has emptied stays, with a count of zero."""
-    return lake.table(
-        "live",
-        "level_counts",
-        "series_id bigint, intensity_level string, interval_count bigint, batch string, shard int",
-        keys=(*SERIES, "intensity_level"),
-        partition_by=("shard",),
-    )
+def level_count_log(lake: Lake) -> RevisionLog:
+    """The intervals per series and level, as the sum of each batch's net moves."""
+    columns = "series_id bigint, intensity_level string, interval_count bigint"
+    return RevisionLog(lake, "level_counts", columns, (*SERIES, "intensity_level"), _sum_counts)
 
 
 def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -39,16 +32,11 @@ def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None)
     The moves are taken against the ledger, so the counts are written first. A batch that comes
     again finds its tag in the counts and only completes the ledger.
     """
-    ledger, counts = last_words(lake), level_count_table(lake)
+    ledger, counts = last_words(lake), level_count_log(lake)
 
     def revise(batch: DataFrame, tag: str) -> None:
-        def add_up(stored: DataFrame, moves: DataFrame) -> DataFrame:
-            both = stored.drop("batch").unionByName(moves)
-            return _sum_counts(both).withColumn("batch", F.lit(tag))
-
         changes = ledger.changes(batch)
-        if not has_batch(counts, tag):
-            merge_into(counts, _net_moves(changes), add_up)
+        counts.add(tag, lambda: _net_moves(changes))
         ledger.record(changes)
 
     words = timed_readings(readings).select(
@@ -61,13 +49,13 @@ def keep_level_counts(readings: DataFrame, lake: Lake, every: str | None = None)
 
 def current_level_counts(lake: Lake) -> DataFrame:
     """The stored counts of the levels that hold an interval."""
-    return level_count_table(lake).read().where(F.col("interval_count") > 0).drop("batch", "shard")
+    return level_count_log(lake).read().where(F.col("interval_count") > 0)
 
 
 def _net_moves(changes: DataFrame) -> DataFrame:
     """Per series and level, the intervals that enter it less those that leave it.
 
-    Moves that cancel out keep their row, so that every batch with a change leaves its tag.
+    Moves that cancel out keep their row, so that every batch with a change is marked as stored.
     """
 
     def move(state: Column, count: int) -> Column:
@@ -78,10 +66,10 @@ def _net_moves(changes: DataFrame) -> DataFrame:
         )
 
     both_ways = F.array(move(F.struct(*WORDS), 1), move(F.col("previous"), -1))
-    moves = changes.select(*SERIES, F.inline(both_ways), series_shard().alias("shard"))
+    moves = changes.select(*SERIES, F.inline(both_ways))
     return _sum_counts(moves.dropna(subset="interval_count"))
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:
     total = F.sum("interval_count").alias("interval_count")
-    return counts.groupBy(*SERIES, "intensity_level", "shard").agg(total)
+    return counts.groupBy(*SERIES, "intensity_level").agg(total)

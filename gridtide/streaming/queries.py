@@ -37,7 +37,7 @@ def stream_silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' most recent measured intensity and its level."""
     lake = _replayed(spark, data_dir, "interval_readings", latest.keep_current_intensity)
-    return latest.current_intensity_table(lake).read().drop("shard")
+    return latest.intensity_log(lake).read().drop("received_at")
 
 
 def stream_factor_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.sources.landing import Landing
 from gridtide.storage.lake import Lake
-from gridtide.storage.merge import recover
 from gridtide.storage.scratch import scratch_path, scratch_scope
-from gridtide.storage.tables import Table
 
 ARRIVAL_TIMES = {
     "interval_readings": "received_at",
@@ -52,12 +50,6 @@ def start(
     )
 
 
-def has_batch(table: Table, tag: str) -> bool:
-    """Whether a table has had a batch, going by the ``batch`` tags of its rows."""
-    recover(table)
-    return not table.read_or_empty().where(F.col("batch") == tag).isEmpty()
-
-
 def replay(
     archive: Landing, feed: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
 ) -> None:

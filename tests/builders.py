@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from gridtide.storage.tables import Table
 
 HALF_HOUR = timedelta(minutes=30)
 
+_FACTOR_ENTRIES = "entry_id bigint, series_id bigint, fuel string, gco2perkwh string"
+
 
 def at(text: str) -> datetime:
     """A UTC moment from ISO text without a zone."""
@@ -38,6 +41,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(FEEDS.get(schema, schema), rows))
 
 
+def write_feeds(folder: Path, **feeds: Iterable[Sequence | Mapping]) -> str:
+    """Land the rows of each named feed in the folder, and return its path."""
+    schemas = FEEDS | {"factor_entries": _FACTOR_ENTRIES}
+    for feed, rows in feeds.items():
+        pq.write_table(arrow_table(schemas[feed], rows), folder / f"{feed}.parquet")
+    return str(folder)
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls last. Times are in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -72,6 +83,16 @@ def stored(
     }
 
 
+def slot(number: float) -> datetime:
+    """The moment so many half hours into the year 2024, which began on a Monday."""
+    return at("2024-01-01 00:00") + number * HALF_HOUR
+
+
+def half_hours(series: int, actuals: Mapping[int, float | None]) -> list[dict]:
+    """Rows of history with the actual of each numbered :func:`slot`."""
+    return [stored(10**6 * series + n, series, slot(n), value) for n, value in actuals.items()]
+
+
 def record(start: datetime, actual=None, forecast=None, **more) -> dict:
     """One half hour as it stands in a response body."""
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from gridtide.session import build_session
 from gridtide.storage.lake import Lake
+from tests.builders import tuples, write_feeds
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -30,17 +31,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+def sample_root() -> str:
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_data(sample_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder with the smallest sample tables and many odd rows added to them."""
     folder = tmp_path_factory.mktemp("tables")
-    write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_with_odd_rows(os.path.join(sample_root, "sf0.001"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
+def medium_data(sample_root: str) -> str:
     """The folder with sample tables that are large enough to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(sample_root, "sf0.01")
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path) -> Callable[..., list[tuple]]:
+    """A function that lands feeds, runs a query on all that has landed, and returns its rows."""
+    return lambda query, *columns, **feeds: tuples(
+        query(spark, write_feeds(tmp_path, **feeds)), *columns
+    )
 
 
 @pytest.fixture

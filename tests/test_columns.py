@@ -5,7 +5,12 @@ from __future__ import annotations
 import pytest
 
 from gridtide.operators import columns
-from gridtide.operators.reshape import columns_to_cells, map_to_columns
+from gridtide.operators.reshape import (
+    UNBUILDABLE_WIDTH,
+    collect_names,
+    columns_to_cells,
+    map_to_columns,
+)
 from tests.builders import at, frame, tuples
 
 
@@ -44,15 +49,13 @@ def test_only_present_text_columns_are_parsed_as_times(spark):
     assert tuples(columns.coerce_times(rows, ["a", "b", "absent"])) == [(moment, moment, "text")]
 
 
-@pytest.mark.parametrize("max_columns", [0, 2, 100])
-def test_spreading_a_map_and_gathering_it_again_loses_no_cell(spark, max_columns):
+def test_spreading_a_map_and_gathering_it_again_loses_no_cell(spark):
     maps = {
         1: {"coal": "9", "a`b.c": "x", "id": "3", "": "4"}, 2: {"coal": "8", "ſ": "5", "s": "6"}
     }
     rows = frame(spark, "id int, cells map<string, string>", maps.items())
-    wide = map_to_columns(rows, "cells", max_columns=max_columns)
-    assert len(wide.columns) <= max_columns + 2
-    assert ("coal" in wide.columns) == (max_columns > 0)
+    wide = map_to_columns(rows, "cells", {*maps[1], *maps[2]})
+    assert wide.columns == ["id", "a`b.c", "coal", "s", "cells"]
     cells = columns_to_cells(wide, ["id"]).dropna(subset="text")
     expected = sorted((key, *cell) for key, entries in maps.items() for cell in entries.items())
     assert tuples(cells, "id", "name", "text") == expected
@@ -60,4 +63,9 @@ def test_spreading_a_map_and_gathering_it_again_loses_no_cell(spark, max_columns
 
 def test_the_map_goes_when_every_key_has_a_column(spark):
     rows = frame(spark, "id int, cells map<string, string>", [(1, {"wind": "0", "coal": "9"})])
-    assert map_to_columns(rows, "cells").columns == ["id", "coal", "wind"]
+    assert map_to_columns(rows, "cells", ["wind", "coal"]).columns == ["id", "coal", "wind"]
+
+
+def test_more_names_than_any_table_could_have_are_an_error(spark):
+    with pytest.raises(ValueError, match="long form"):
+        collect_names(spark.range(UNBUILDABLE_WIDTH))

@@ -6,6 +6,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from gridtide.functions.times import instant
 from gridtide.plans import merges
 from gridtide.plans.bronze import import_history, type_readings
 from gridtide.plans.extraction import extract, load_factors, load_intervals
-from gridtide.plans.marks import incremental_windows
+from gridtide.plans.marks import FIRST_REACH, incremental_windows
 from gridtide.plans.schedule import catch_up
 from gridtide.sources.flat_records import as_history
 from gridtide.sources.landing import Landing
+from gridtide.sources.responses import scan_range
 from gridtide.storage.lake import Lake
 from tests.builders import (
     HALF_HOUR,
     NOW,
+    arrow_table,
     data_files,
     frame,
     reading,
@@ -80,6 +83,25 @@ def test_a_load_takes_only_due_records_and_a_second_one_changes_nothing(spark, l
     assert rejected == [(9, "malformed", '{"data": [')]
 
 
+def test_a_dormant_mark_is_found_without_reading_all_older_days(spark, lake):
+    seed(lake, *(stored(n, 1, NOW - n * DAY) for n in range(10, 10 + FIRST_REACH)))
+    ancient = Path(lake.bronze_intensity.path, "date_part=2020-01-01", "part-0.parquet")
+    ancient.parent.mkdir()
+    ancient.write_text("reading this would fail")
+    offered = [record(NOW - days * DAY, days) for days in (9, 11)]
+    load_intervals(lake, frame(spark, "interval_responses", [response(1, 1, offered)]), NOW)
+    recent = lake.bronze_intensity.read_folders(lambda day: day > "2024")
+    assert tuples(recent.where("row_id IS NULL"), "intensity_actual") == [(9,)]
+
+
+def test_records_outside_a_scanned_range_are_never_stored(spark, lake):
+    offered = [record(NOW - days * DAY, days) for days in (1, 2, 3)]
+    responses = frame(spark, "interval_responses", [response(1, 1, offered)])
+    found = scan_range(responses, NOW - 2 * DAY, NOW - DAY, lake.rejected_responses)
+    assert tuples(found, "record_pos", "intensity_actual") == [(1, 2)]
+    assert tuples(spark.read.parquet(*found.inputFiles()), "records.record_pos") == [([1],)]
+
+
 def test_rejected_responses_are_quarantined_whole_and_logged(spark, lake, caplog):
     good = record(NOW - DAY, 1)
     answers = [
@@ -139,6 +161,15 @@ def test_a_flattened_single_series_table_can_be_imported(spark, lake):
     assert dict(lake.bronze_intensity.read().dtypes)["intensity_index"] == "double"
 
 
+def test_the_copy_in_the_first_file_wins_although_a_later_file_is_larger(spark, lake, tmp_path):
+    schema = "`from` timestamp, `to` timestamp, `intensity.actual` long"
+    for part, values in enumerate([[-1], range(5000)]):
+        rows = [(NOW, NOW + HALF_HOUR, value) for value in values]
+        pq.write_table(arrow_table(schema, rows), tmp_path / f"part-{part}.parquet")
+    import_history(lake, as_history(spark.read.parquet(f"{tmp_path}/part-*")))
+    assert actuals(lake) == [(0, NOW, -1)]
+
+
 def test_extraction_replaces_the_catalogue_although_no_interval_is_due(spark, lake, tmp_path):
     seed(lake, stored(1, 1, NOW - HALF_HOUR))
     landing = Landing(spark, str(tmp_path / "landing"))
@@ -183,7 +214,7 @@ def test_a_full_load_replaces_the_catalogue_unless_the_extract_is_empty(spark, l
     load(snapshot(4, 1, []), snapshot(5, 1, [{"Coal": 1, "coal ": 2}]), snapshot(6, 1, "<html>"))
     catalogue = lake.bronze_factors.read().drop("series_id", "record_pos", "ingestion_ts")
     assert catalogue.toArrow().to_pylist() == [
-        {"snapshot_id": 3, "gas (peak)": "n/a", "link no. 2": "240", "mean gco2": 7.0}
+        {"snapshot_id": 3, "gas (peak)": "n/a", "link no. 2": 240, "mean gco2": 7.0}
     ]
     rejected = tuples(lake.rejected_snapshots.read(), "snapshot_id", "verdict")
     assert rejected == [(5, "name_clash"), (6, "malformed")]
@@ -196,6 +227,7 @@ def test_typing_quarantines_an_unreadable_time_or_else_fails(spark, lake):
     readings = frame(spark, "interval_readings", rows * 2)
     typed = type_readings(readings, NOW, lake.rejected_readings)
     assert tuples(typed, "reading_id") == [(1,), (2,)]
+    assert "from_text" not in spark.read.parquet(*typed.inputFiles()).columns
     assert tuples(lake.rejected_readings.read(), "reading_id", "to_text") == [(3, "??")]
     with pytest.raises(SparkRuntimeException, match="Unreadable time"):
         type_readings(readings, NOW).collect()
@@ -227,7 +259,7 @@ def test_widening_keeps_every_member_also_through_a_later_revision(spark, lake):
     gained = record(
         NOW, 2, source={"method": "model", "run": {"id": 7}}, flags=["a"], series_id="x"
     )
-    merges.insert_responses_widening(
+    merges.insert_responses(
         lake, frame(spark, "interval_responses", [response(1, 2, [gained])]), NOW
     )
     merges.apply_revisions(lake, frame(spark, "interval_readings", [reading(1, 2, NOW, 3)]), NOW)

@@ -15,7 +15,7 @@ from gridtide.plans import queries as plans
 from gridtide.plans.bronze import as_bronze, import_history
 from gridtide.quality import queries as quality
 from gridtide.sources.landing import Landing
-from gridtide.sources.responses import inspect_responses, usable_records
+from gridtide.sources.responses import flat_records, inspect_responses
 from gridtide.storage.merge import absent_from, stored_near
 from gridtide.storage.tables import NULL_FOLDER
 from tests.builders import NOW, frame, stored
@@ -56,7 +56,8 @@ def test_the_daily_query_reads_only_its_columns_and_collapses_copies_before_the_
 
 
 def test_filters_on_records_do_not_repeat_the_parsing(spark, odd_data, plan):
-    records = usable_records(inspect_responses(Landing(spark, odd_data).responses()))
+    inspected = inspect_responses(Landing(spark, odd_data).responses())
+    records = flat_records(inspected.where("verdict = 'ok'"))
     nodes = plan(records.where(F.col("from_ts").isNotNull()), "simple").splitlines()
     (parsing,) = (node for node in nodes if "from_json(" in node)
     _, direct, fallback = parsing.split("from_json(")

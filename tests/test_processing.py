@@ -12,7 +12,7 @@ from gridtide.plans import processing, silver, views
 from gridtide.plans.bronze import as_bronze, import_history
 from gridtide.plans.reporting import Report, report
 from gridtide.quality.repairs import stale_days
-from gridtide.storage.compaction import compact
+from gridtide.storage.merge import rewrite_partitions
 from tests.builders import NOW, at, data_files, frame, stored, tuples
 from tests.failures import stop_during
 
@@ -92,7 +92,7 @@ def test_jobs_refuse_to_read_a_table_with_an_unfinished_write(spark, lake, tmp_p
     processing.process(lake, NOW)
     for table in (lake.bronze_intensity, lake.silver_daily):
         with stop_during("replace_partitions", table, written="series_id = 1"):
-            compact(table, min_small_files=1)
+            rewrite_partitions(table, table.read())
     with pytest.raises(RuntimeError, match="unfinished write"):
         processing.process(lake, NOW)
     with pytest.raises(RuntimeError, match="unfinished write"):

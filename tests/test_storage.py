@@ -56,6 +56,40 @@ def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, f
     assert tuples(filled.read()) == [(9, MONDAY, 9)]
 
 
+def test_a_replacement_that_fails_in_its_write_leaves_the_old_rows(spark, filled):
+    failing = spark.range(8).selectExpr("int(id) key", "'x' day", "int(1 / (7 - id)) value")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        filled.replace(failing)
+    assert tuples(merge.read_settled(filled)) == FIRST_ROWS
+
+
+def test_a_half_published_replacement_is_refused_and_then_finished(spark, filled):
+    rows = [(8, MONDAY, 8), (9, TUESDAY, 9)]
+    with stop_during("_overwrite", filled, written="key = 8"):
+        filled.replace(frame(spark, SCHEMA, rows))
+    with pytest.raises(RuntimeError, match="unfinished write"):
+        filled.read()
+    merge.recover(filled)
+    assert tuples(filled.read()) == rows
+
+
+def test_a_stopped_first_write_is_refused_until_it_is_run_again(spark, table):
+    with stop_during("_overwrite", table):
+        table.replace(frame(spark, SCHEMA, FIRST_ROWS))
+    with pytest.raises(RuntimeError, match="unfinished write"):
+        table.read_or_empty()
+    table.replace(frame(spark, SCHEMA, FIRST_ROWS))
+    assert tuples(table.read()) == FIRST_ROWS
+
+
+def test_the_copies_of_one_interval_are_shared_among_files(spark, lake, many_tasks):
+    series = "if(id % 2 = 0, 0, id) series_id"
+    rows = spark.range(8000).selectExpr("id row_id", series, "'d' date_part")
+    lake.bronze_intensity.replace(rows)
+    sizes = lake.bronze_intensity.read().groupBy("_metadata.file_path").count()
+    assert max(tuples(sizes, "count")) < (2000,)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, table):
     notes = Path(table.path, "notes.txt")
     notes.parent.mkdir()
@@ -131,7 +165,7 @@ def test_compaction_merges_only_cluttered_partitions(spark, filled):
     for key in (4, 5):
         filled.append(frame(spark, SCHEMA, [(key, MONDAY, key)]))
     rows, before = tuples(filled.read()), data_files(filled)
-    compact(filled, min_small_files=3)
+    compact(filled, min_files=3)
     assert tuples(filled.read()) == rows
     assert (len(before), len(data_files(filled)), len(before & data_files(filled))) == (5, 3, 2)
 

@@ -48,11 +48,11 @@ def test_bronze_takes_late_keys_once_despite_a_stop(stream, lake):
     deliver, bronze = stream("interval_responses", loads.keep_bronze), lake.bronze_intensity
     with stop_during("append", bronze, written="intensity_actual = 1"):
         deliver(response(1, 1, [record(NOW, 1), record(NOW - HOUR, 2)]), response(2, 1, "{"))
-    deliver(response(3, 1, [record(NOW, 9), record(NOW - 5 * WEEK, 3)]))
+    deliver(response(3, 1, [record(NOW, 9), record(NOW - 5 * WEEK, 3, note="late")]))
     files = data_files(bronze)
     deliver()
     assert data_files(bronze) == files
-    assert tuples(bronze.read(), "intensity_actual") == [(1,), (2,), (3,)]
+    assert tuples(bronze.read(), "intensity_actual", "note") == [(1, None), (2, None), (3, "late")]
     assert tuples(lake.rejected_responses.read(), "response_id") == [(2,)]
 
 
@@ -73,12 +73,12 @@ def test_a_late_repeat_does_not_count_again_in_the_daily_table(stream, lake):
 
 def test_only_a_correction_of_the_newest_interval_changes_the_current_intensity(stream, lake):
     deliver = stream("interval_readings", latest.keep_current_intensity)
-    table = latest.current_intensity_table(lake)
+    log = latest.intensity_log(lake)
     deliver(reading(5, 1, NOW, 50), reading(6, 2, NOW, 50))
-    with stop_during("replace_partitions", table):
+    with stop_during("replace_partitions", log.table, written="series_id = 1"):
         deliver(reading(7, 1, NOW, 350), reading(8, 2, NOW - HOUR, 9), reading(1, 2, NOW, 9))
     deliver()
-    assert tuples(table.read(), "series_id", "reading_id", "intensity_level") == [
+    assert tuples(log.read(), "series_id", "reading_id", "intensity_level") == [
         (1, 7, "very high"),
         (2, 6, "low"),
     ]
@@ -101,8 +101,10 @@ def test_a_catalogue_is_replaced_whole_and_only_by_a_newer_usable_one(stream, la
 def test_a_revised_interval_moves_between_levels_once_despite_two_stops(stream, lake):
     deliver = stream("interval_readings", levels.keep_level_counts)
     deliver(reading(2, 1, NOW, None, 50), reading(3, 1, NOW + HOUR, 150))
-    with stop_during("replace_partitions", levels.level_count_table(lake)):
+    with stop_during("replace_partitions", levels.level_count_log(lake).table, written="true"):
         deliver(reading(4, 1, NOW, 250), reading(1, 1, NOW + HOUR, 999))
+    levels.level_count_log(lake).compact()
+    assert tuples(levels.current_level_counts(lake)) == [(1, "low", 1), (1, "moderate", 1)]
     with stop_during("append", levels.last_words(lake).table):
         deliver()
     deliver()
@@ -140,13 +142,17 @@ def test_an_actual_that_is_delivered_before_its_forecast_still_settles_it(stream
     deliver()
     found = tuples(settlement.current_settlements(lake))
     assert [row[-2:] for row in found] == [(True, 10), (False, None)]
-    ledger.compact(min_small_files=2)
+    ledger.compact(min_files=2)
     assert ledger.table.read().count() == 2
     assert tuples(settlement.current_settlements(lake)) == found
 
 
 @pytest.mark.parametrize(
-    ("method", "table"), [("replace_partitions", alerts.alert_table), ("append", alerts.hit_table)]
+    ("method", "table"),
+    [
+        ("replace_partitions", lambda lake: alerts.alert_log(lake).table),
+        ("append", alerts.hit_table),
+    ],
 )
 def test_a_late_hit_bridges_alerts_of_two_months_despite_a_stop(stream, lake, method, table):
     deliver, start = stream("interval_readings", alerts.keep_alerts), at("2024-03-31 23:00")
@@ -160,14 +166,31 @@ def test_a_late_hit_bridges_alerts_of_two_months_despite_a_stop(stream, lake, me
     assert tuples(alerts.current_alerts(lake)) == [(1, start, start + 2 * HOUR, 3, 400)]
 
 
-@pytest.mark.parametrize(("lateness", "periods"), [(None, 12), ("1 day", 6)])
-def test_health_counts_repeats_once_and_drops_late_rows_only_if_told_to(
-    stream, lake, lateness, periods
-):
-    deliver = stream("interval_responses", health.keep_fetch_health, lateness=lateness)
+@pytest.mark.parametrize(
+    ("keep", "log"),
+    [
+        (latest.keep_current_intensity, latest.intensity_log),
+        (levels.keep_level_counts, levels.level_count_log),
+        (alerts.keep_alerts, alerts.alert_log),
+    ],
+)
+def test_a_batch_writes_only_the_rows_of_its_own_series(stream, lake, keep, log):
+    deliver, table = stream("interval_readings", keep), log(lake).table
+    deliver(*(reading(series, series, NOW, 400) for series in range(200)))
+    files = data_files(table)
+    deliver(*(reading(200 + series, series, NOW + HOUR, 400) for series in range(20)))
+    assert files < data_files(table)
+    assert table.read().count() == 220
+
+
+def test_health_counts_repeats_once_and_late_rows_too_despite_a_stop(stream, lake):
+    deliver = stream("interval_responses", health.keep_fetch_health)
     timeout = response(1, 1, None, http_status=None, fetched_at=NOW + HALF_HOUR)
     deliver(timeout)
-    deliver(timeout, response(2, 1, [], attempt=2), response(3, 1, [], fetched_at=NOW - 5 * WEEK))
+    late = response(3, 1, [], fetched_at=NOW - 5 * WEEK)
+    with stop_during("append", health.attempt_table(lake), written="true"):
+        deliver(timeout, response(2, 1, [], attempt=2), late, late)
+    deliver()
     found = tuples(health.health_table(lake).read().drop("year", "month"))
-    assert len(found) == periods
+    assert len(found) == 12
     assert found[-1] == (NOW, NOW + 6 * HOUR, 2, 1, 0, 1, 0.5)
