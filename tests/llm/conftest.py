@@ -8,6 +8,6 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def small_corpus() -> str:
+def small_corpus(sample_root: str) -> str:
     """The folder with the smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(sample_root, "sf0.001")
