@@ -109,7 +109,7 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
         .select(*lined.columns, *_hints())
     )
     features = [F.col("far_miss"), F.col("near_miss"), F.col("bridge")]
-    correction = fit_linear(described.where(miss.isNotNull()), miss, features, F.col("near_miss"))
+    correction = fit_linear(described.where(miss.isNotNull()), miss, features, prior=[0, 1, 0])
     return described.where(actual.isNull()).select(
         *SERIES,
         slot_start(F.col("slot")).alias("from_ts"),

@@ -42,7 +42,7 @@ def predict_day(detail: DataFrame, backtest: bool = False, min_values: int = 96)
     largest = F.greatest(F.abs("excess"), F.abs("daylong"), F.abs("closing"))
     is_ordinary = typical.between(*PLAUSIBLE) & (largest <= typical / 2)
     examples = join_on(past, day_before, [*SERIES, "day"]).where(is_ordinary)
-    correction = fit_linear(examples, F.col("excess"), _features(), fallback=F.col("closing") / 2)
+    correction = fit_linear(examples, F.col("excess"), _features(), prior=[0.5, 0, 0, 0, 0, 0])
 
     known = timeline.where(day == 0).select(*SERIES, "step", value)
     ahead = join_on(_typical_day(past, min_values), day_before.where(day == 0), SERIES, "left")

@@ -8,23 +8,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_EXAMPLES = 100
+PRIOR_STRENGTH = 10
 
 
 def fit_linear(
-    examples: DataFrame, target: Column, features: Sequence[Column], fallback: Column
+    examples: DataFrame, target: Column, features: Sequence[Column], prior: Sequence[float]
 ) -> Column:
-    """The least-squares combination of the features, or ``fallback`` with too few examples.
+    """The ridge combination of the features, whose weights shrink towards ``prior``.
 
-    Features are never null. One aggregation reduces the examples to the normal equations, whose
-    size depends only on the number of features.
+    The prior counts as much as ``PRIOR_STRENGTH`` average examples, so it decides alone without
+    examples and fades as they grow. Features are never null. One aggregation reduces the examples
+    to the normal equations, whose size depends only on the number of features.
     """
     names = [f"x{place}" for place in range(len(features))]
     table = examples.select(*features, target).toDF(*names, "y")
     products = [F.array(*(F.sum(F.col(a) * F.col(b)) for b in table.columns)) for a in names]
     count, *equations = table.agg(F.count("*"), *products).first()
-    if count < MIN_EXAMPLES:
-        return fallback
-    matrix = np.array(equations)
-    weights = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-10)[0].tolist()
-    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(0.0))
+    matrix = np.nan_to_num(np.array(equations, float))
+    gram, moments = matrix[:, :-1], matrix[:, -1]
+    ridge = np.diag(gram.diagonal()) * PRIOR_STRENGTH / max(count, 1)
+    weights = prior + np.linalg.lstsq(gram + ridge, moments - gram @ prior, rcond=1e-10)[0]
+    return sum((w * feature for w, feature in zip(weights.tolist(), features)), F.lit(0.0))

@@ -7,7 +7,11 @@ A shift must show in the same direction on three time scales, which no ordinary
 * between the whole week before and the whole week after, in which the weekly pattern cancels and
   a brief excursion fades.
 
-Changes are ratios, so all of it is computed on logarithms of the positive actuals.
+The old level must already have held at the start of that week before, and the new one must still
+hold at the end of the week after. Two steps that undo each other within two weeks both drop out.
+
+Changes are ratios, so all of it is computed on the inverse hyperbolic sine of the actuals, which is
+a logarithm for ordinary values but also takes zero and negative ones.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ BRIEF, DAY, WEEK = 3, SLOTS_PER_DAY, 7 * SLOTS_PER_DAY
 
 STUCK_SLOTS = 4
 SPIKE_RATIO = 1.5
+# Below about this intensity, changes count as differences instead of ratios.
+NEAR_ZERO = 10.0
 
 
 def level_shifts(
@@ -38,8 +44,8 @@ def level_shifts(
     The sudden step is at least ``min_change`` as a ratio, and ``min_score`` times the series' mean
     step between half hours. At least ``min_days`` of actuals lie on either side.
     """
-    actual = F.col("intensity_actual")
-    logs = slots(detail).where(actual > 0).select(*SERIES, "slot", F.log(actual).alias("level"))
+    level = F.asinh(F.col("intensity_actual") / NEAR_ZERO).alias("level")
+    logs = slots(detail).select(*SERIES, "slot", level).dropna(subset="level")
     stages = (_differences, _without_faults, _brief_steps, _landmarks)
     weighed = over_neighbours(logs, SERIES, "slot", *stages, before=WEEK + DAY, after=WEEK + DAY)
     weighed = weighed.withColumns(
@@ -50,38 +56,56 @@ def level_shifts(
     )
 
     sudden = F.col("jump") - F.coalesce(_usual_jump(WEEK), _usual_jump(DAY), F.lit(0.0))
-    daily = _mean("level", 0, DAY, DAY // 4) - _mean("level", -DAY, 0, DAY // 4)
+    daily = _day_mean(0) - _day_mean(-1)
     weekly = F.col("week_after") - F.col("week_before")
     sign, size, least = F.signum(sudden), F.abs(sudden), math.log1p(min_change)
     score = size / F.greatest(_mean("wobble", -WEEK, WEEK, 1), F.lit(1e-3))
     is_sudden = (size >= least) & (sign * F.col("jump") >= least / 2) & (score >= min_score)
-    lasts = (sign * daily >= size / 2) & (sign * weekly >= size / 2)
+    ends = _farthest_day(1) - _day_mean(-1), _day_mean(0) - _farthest_day(-1)
+    lasts = F.forall(F.array(daily, weekly, *ends), lambda change: sign * change >= size / 2)
     finding = F.struct("wobble", "slot", "week_before", "week_after", score.alias("score"))
     flagged = weighed.where(is_sudden & lasts).withColumn("finding", finding)
 
     # A shift flags a few successive slots; the one with the sharpest single step stands for it.
     shifts = merge_spans(flagged, SERIES, F.col("slot"), F.col("slot") + DAY, {"finding": F.max})
-    return shifts.select(*SERIES, "finding.*").select(
+    before, after = (NEAR_ZERO * F.sinh(name) for name in ("week_before", "week_after"))
+    return _without_reversals(shifts.select(*SERIES, "finding.*"), weekly).select(
         *SERIES,
         slot_start(F.col("slot")).alias("shift_ts"),
-        F.exp("week_before").alias("level_before"),
-        F.exp("week_after").alias("level_after"),
-        F.expm1(weekly).alias("relative_change"),
+        before.alias("level_before"),
+        after.alias("level_after"),
+        F.try_divide(after - before, F.abs(before)).alias("relative_change"),
         "score",
     )
 
 
+def _without_reversals(shifts: DataFrame, change: Column) -> DataFrame:
+    """A series has at most one shift a day, so its shifts fit into one task."""
+    in_order = Window.partitionBy(*SERIES).orderBy("slot")
+
+    def is_undone(offset: int) -> Column:
+        other, slot = (F.lead(value, offset).over(in_order) for value in (change, "slot"))
+        cancels = F.abs(change + other) < F.least(F.abs(change), F.abs(other)) / 2
+        return F.coalesce(cancels & (F.abs(slot - F.col("slot")) <= 2 * WEEK), F.lit(False))
+
+    return shifts.withColumn("undone", is_undone(1) | is_undone(-1)).where(~F.col("undone"))
+
+
 def _differences(window: WindowSpec) -> dict[str, Column]:
     return {"rise": F.col("level") - F.lag("level").over(window)}
 
 
 def _without_faults(window: WindowSpec) -> dict[str, Column]:
-    """Blank out stuck meters and lone spikes, both of which end in a step that is no shift."""
+    """Blank out stuck meters and lone spikes, both of which end in a step that is no shift.
+
+    A run of zeros is not taken for a stuck meter, since a grid without emissions reads so.
+    """
     step = F.abs("rise")
     behind = F.max(step).over(window.rangeBetween(2 - STUCK_SLOTS, 0))
     ahead = F.max(step).over(window.rangeBetween(1, STUCK_SLOTS - 1))
     spike = F.least(step, F.lead(step).over(window)) > math.log(SPIKE_RATIO)
-    return {"level": F.when((behind > 0) & (ahead > 0) & ~spike, F.col("level"))}
+    moves = ((behind > 0) & (ahead > 0)) | (F.col("level") == 0)
+    return {"level": F.when(moves & ~spike, F.col("level"))}
 
 
 def _brief_steps(window: WindowSpec) -> dict[str, Column]:
@@ -93,15 +117,16 @@ def _brief_steps(window: WindowSpec) -> dict[str, Column]:
 
 
 def _landmarks(window: WindowSpec) -> dict[str, Column]:
-    """The jump, and the running sum and count of levels, a day and a week away on either side.
+    """The jump, and the running sum and count of levels, whole days away on either side.
 
     Differences of running totals take constant time per row, where sliding frames would not.
     """
     columns = {}
-    for offset in (-WEEK, -DAY, 0, DAY, WEEK):
+    for offset in range(-WEEK, WEEK + 1, DAY):
         before = window.rangeBetween(Window.unboundedPreceding, offset - 1)
-        columns[f"jump {offset}"] = F.max("jump").over(window.rangeBetween(offset, offset))
-        for name in ("level", "wobble"):
+        if abs(offset) in (DAY, WEEK):
+            columns[f"jump {offset}"] = F.max("jump").over(window.rangeBetween(offset, offset))
+        for name in ("level", "wobble") if abs(offset) == WEEK else ("level",):
             columns[f"{name} sum {offset}"] = F.coalesce(F.sum(name).over(before), F.lit(0.0))
             columns[f"{name} count {offset}"] = F.count(name).over(before)
     return columns
@@ -115,6 +140,16 @@ def _mean(name: str, start: int, end: int, at_least: int) -> Column:
     return F.when(count >= at_least, total / count)
 
 
+def _day_mean(day: int) -> Column:
+    return _mean("level", day * DAY, (day + 1) * DAY, DAY // 4)
+
+
+def _farthest_day(direction: int) -> Column:
+    """The level on the last day of the week after, or the first of the week before, with data."""
+    days = range(6, -1, -1) if direction > 0 else range(-7, 0)
+    return F.coalesce(*map(_day_mean, days))
+
+
 def _usual_jump(period: int) -> Column:
     sides = [F.col(f"jump {offset}") for offset in (-period, period)]
     return F.coalesce(sum(sides) / 2, *sides)

@@ -36,7 +36,7 @@ def nearest_earlier(
     Both inputs have a unique ``key``, a whole number ``time`` and a ``vector`` of doubles. Returns
     ``key``, ``position``, ``match_key`` and the exact Euclidean ``distance``. A query only enters
     cells that hold an earlier point and follows at least ``count`` of them, so it never comes back
-    short.
+    short. Every level is a chance to lose a neighbour, so each adds ``beam`` to the cells followed.
     """
     if min(cell_size, fanout) < 2:
         raise ValueError("A cell must hold, and split into, at least two")
@@ -51,8 +51,9 @@ def nearest_earlier(
         cells = _cell_summary(members)
         children = pivots.drop("time").join(cells.select(F.col("cell").alias("key"), "time"), "key")
         staying = join_on(probes, crowded, CELL, "left_anti")
-        reached = _descend(probes, children, beam).unionByName(staying, allowMissingColumns=True)
-        probes = materialize(_best(reached, "cell", beam).drop("position"))
+        width = beam * len(settled)
+        reached = _descend(probes, children, width).unionByName(staying, allowMissingColumns=True)
+        probes = materialize(_best(reached, "cell", width).drop("position"))
     leaves = reduce(DataFrame.unionByName, settled, members)
     found = _closest(probes, leaves, count, carry=("key",))
     return _best(found, "match_key", count).select("key", "position", "match_key", "distance")

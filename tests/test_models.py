@@ -6,13 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtide.models import queries
 from gridtide.models.baseline import clipped_baselines
 from gridtide.models.calibration import calibrate, calibration_table, estimate_actuals
 from gridtide.models.day_ahead import predict_day
-from gridtide.models.days import centre_table, shape_clusters
+from gridtide.models.days import analogues, centre_table, shape_clusters
 from gridtide.models.duckdb_sql import COMPLETE_DAYS, SLOT_VALUES
+from gridtide.models.regression import fit_linear
 from gridtide.models.shifts import level_shifts
 from gridtide.plans.queries import refined_history
 from gridtide.plans.silver import refine_intervals
@@ -160,6 +162,25 @@ def test_similar_days_are_the_nearest_earlier_ones(spark, medium_data):
         assert list(matches.distance) == pytest.approx(list(best.distance))
 
 
+def test_similar_days_stay_close_when_the_search_takes_several_levels(spark, medium_data):
+    days = run_sql(COMPLETE_DAYS, medium_data).to_pandas()
+    cell_size, fanout, vectors = 20, 24, np.stack(days.vector)
+    assert len(days) > cell_size * fanout
+    found = analogues(refined_history(spark, medium_data), cell_size=cell_size, fanout=fanout)
+    matches, is_close = found.toArrow().to_pandas().sort_values("position"), []
+    for day in days.groupby("series_id").tail(1).itertuples():
+        best = np.sort(np.linalg.norm(vectors[days.date < day.date] - day.vector, axis=1))[:5]
+        is_close += list(matches.distance[matches.series_id == day.series_id] <= 1.2 * best)
+    assert np.mean(is_close) >= 0.95
+
+
+@pytest.mark.parametrize(("n_examples", "weight"), [(0, 1), (10, 2), (90, 2.8)])
+def test_a_fit_moves_smoothly_from_its_prior_to_the_data(spark, n_examples, weight):
+    x = F.lit(5.0)
+    prediction = fit_linear(spark.range(n_examples), 3 * x, [x], prior=[1])
+    assert spark.range(1).select(prediction).first()[0] == pytest.approx(5 * weight)
+
+
 def test_shape_clusters_are_tight_and_their_stored_centres_are_their_means(
     spark, lake, medium_data
 ):
@@ -196,3 +217,12 @@ def test_lasting_shifts_are_found_and_passing_disturbances_are_not(spark):
     planted = [(1, 800), (2, 500), (2, 1200)]
     assert [row[:2] for row in found] == [(key, MONDAY + slot * HALF_HOUR) for key, slot in planted]
     assert [row[2] for row in found] == pytest.approx([0.4, -0.35, 0.5], abs=0.12)
+
+
+def test_excursions_of_days_are_no_shifts_but_a_lasting_fall_to_zero_is(spark):
+    series = {days: grid_like(35, seed=days) for days in (0, 4, 5, 6, 10)}
+    for days, values in series.items():
+        values[600 : 600 + 48 * days] *= 1.5
+    series[0][900:] = 0
+    found = tuples(level_shifts(detail(spark, series)), "series_id", "shift_ts", "relative_change")
+    assert found == [(0, MONDAY + 900 * HALF_HOUR, pytest.approx(-1))]
