@@ -10,9 +10,12 @@ Only built-in functions are used, and no thread, passage or message gathers its
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.functions.arrays import bind
 from gridtide.functions.names import column
 from gridtide.llm.reply_order import depth_first
 from gridtide.operators.blocks import BLOCK_SIZE
@@ -53,15 +56,27 @@ def link_quotations(
     """
     names = thread_column, order_column, role_column, text_column
     rows = messages.select(*map(column, names)).toDF("thread", "turn", "role", "text")
-    order = ["thread", "turn", "role", F.xxhash64("text")]
-    numbered = position_by_ranges(rows.distinct(), [], order)
-    identity = {"message": F.col("position"), "scope": F.struct("thread")}
-    parsed = materialize(_parse(numbered.withColumns(identity)))
+    parsed = materialize(
+        rows.withColumn("parts", bind(_lines(F.col("text")), _parts)).select(
+            F.monotonically_increasing_id().alias("row"),
+            F.struct("thread").alias("scope"),
+            "turn",
+            "role",
+            F.xxhash64("text").alias("content"),
+            "parts.*",
+        )
+    )
+    identity = ["scope", "turn", "role", "content"]
+    distinct = parsed.groupBy(*identity).agg(F.min("row").alias("row"))
+    numbered = materialize(
+        position_by_ranges(distinct, [], identity).withColumnRenamed("position", "message")
+    )
 
-    following = parsed.select("scope", F.col("message") + 1, "message")
+    following = numbered.select("scope", F.col("message") + 1, "message")
     fallback = F.col("previous") if follow_unquoted else F.lit(None)
+    paragraphs = numbered.join(parsed.select("row", "paragraphs"), "row")
     links = materialize(
-        parsed.join(_quoted_parents(parsed, block_size), "message", "left")
+        numbered.join(_quoted_parents(paragraphs, block_size), "message", "left")
         .join(following.toDF("scope", "message", "previous"), ["scope", "message"], "left")
         .select(
             "message",
@@ -69,10 +84,11 @@ def link_quotations(
             F.col("quoted").isNotNull().alias("by_quote"),
         )
     )
-    turns = parsed.select(F.col("message").alias("parent"), F.col("turn").alias("replies_to"))
+    turns = numbered.select(F.col("message").alias("parent"), F.col("turn").alias("replies_to"))
     return (
-        parsed.join(depth_first(links), "message")
+        numbered.join(depth_first(links), "message")
         .join(links.join(turns, "parent"), "message", "left")
+        .join(parsed.select("row", "body", "n_quoted_lines"), "row")
         .select(
             "scope.thread",
             "turn",
@@ -117,39 +133,68 @@ def format_conversations(linked: DataFrame, turns_per_part: int = TURNS_PER_PART
     )
 
 
-def _joined(lines: Column, separator: str) -> Column:
-    """An aggregate: the non-null lines in the order of their ``place``."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", lines.alias("line"))))
-    return F.array_join(in_order["line"], separator)
-
-
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each message's ``body``, and its ``paragraphs`` as a level and the digests of passages."""
-    keys, line, level = ["message", "scope", "turn", "role"], F.col("line"), F.col("level")
-    in_message = Window.partitionBy("message").orderBy("place")
-    in_code = F.count_if(line.rlike(_FENCE)).over(in_message) % 2 == 1
-    n_marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-    is_blank = line.rlike(r"^[>\s]*$")
-    next_level = F.lead(F.when(~F.col("is_blank"), level), 1).over(in_message)
-    quote_follows = F.coalesce(next_level, F.lead(level, 2).over(in_message), F.lit(0)) > level
-    is_attribution = F.col("quote_follows") & line.rlike(_ATTRIBUTION)
-    breaks = F.col("is_blank") | (level != F.lag(level, 1, 0).over(in_message))
-    paragraphs = (
-        messages.select(*keys, F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
-        .withColumns({"level": F.when(in_code, 0).otherwise(n_marks), "is_blank": is_blank})
-        .withColumns({"quote_follows": quote_follows, "breaks": breaks})
-        .withColumn("paragraph", F.count_if("breaks").over(in_message))
-        .where(~F.coalesce(is_attribution, F.lit(False)))
-        .groupBy(*keys, "paragraph", "level")
-        .agg(_joined(line, "\n").alias("text"), F.count("*").alias("n_lines"))
-        .withColumnRenamed("paragraph", "place")
-    )
-    passages = _passages(F.col("text")).alias("passages")
-    return paragraphs.groupBy(*keys).agg(
-        F.btrim(_joined(F.when(level == 0, F.col("text")), "\n"), F.lit("\r\n")).alias("body"),
-        F.sum(F.when(level > 0, F.col("n_lines")).otherwise(0)).alias("n_quoted_lines"),
-        F.collect_list(F.struct(level, passages)).alias("paragraphs"),
-    )
+def _places(items: Column, wanted: Callable[[Column, Column], Column]) -> Column:
+    """The indexes at which ``wanted(item, index)`` holds."""
+    return F.array_compact(F.transform(items, lambda item, at: F.when(wanted(item, at), at)))
+
+
+def _lines(text: Column) -> Column:
+    """Each line's ``text``, its quote ``level``, and whether it ``is_blank`` but for the marks."""
+
+    def describe(lines: Column, fences: Column) -> Column:
+        def one(line: Column, at: Column) -> Column:
+            in_code = F.size(F.filter(fences, lambda fence: fence < at)) % 2 == 1
+            n_marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+            return F.struct(
+                line.alias("text"),
+                F.when(line.contains(">") & ~in_code, n_marks).otherwise(0).alias("level"),
+                (F.btrim(line, F.lit("> \t\r")) == "").alias("is_blank"),
+            )
+
+        return F.transform(lines, one)
+
+    def with_fences(lines: Column) -> Column:
+        fences = _places(lines, lambda line, _: line.contains("```") & line.rlike(_FENCE))
+        return bind(fences, lambda bound: describe(lines, bound))
+
+    return bind(F.split(F.coalesce(text, F.lit("")), "\n"), with_fences)
+
+
+def _parts(lines: Column) -> Column:
+    """A message's ``body``, its ``n_quoted_lines``, and its ``paragraphs`` of every level."""
+
+    def is_content(line: Column, at: Column) -> Column:
+        below, further = F.get(lines, at + 1), F.get(lines, at + 2)
+        next_level = F.when(below["is_blank"], further["level"]).otherwise(below["level"])
+        opens_quote = F.coalesce(next_level, F.lit(0)) > line["level"]
+        return ~(opens_quote & line["text"].rlike(_ATTRIBUTION))
+
+    def of_content(kept: Column) -> Column:
+        own = F.filter(kept, lambda line: line["level"] == 0)
+        return F.struct(
+            F.btrim(F.array_join(own["text"], "\n"), F.lit("\r\n")).alias("body"),
+            (F.size(kept) - F.size(own)).alias("n_quoted_lines"),
+            _paragraphs(kept).alias("paragraphs"),
+        )
+
+    return bind(F.filter(lines, is_content), of_content)
+
+
+def _paragraphs(lines: Column) -> Column:
+    """The ``level`` and the ``passages`` of each run of lines up to a blank or another level."""
+
+    def opens(line: Column, at: Column) -> Column:
+        return line["is_blank"] | ~line["level"].eqNullSafe(F.get(lines, at - 1)["level"])
+
+    def paragraph(start: Column, stop: Column) -> Column:
+        own = F.slice(lines, start + 1, F.coalesce(stop, F.size(lines)) - start)
+        passages = _passages(F.array_join(own["text"], "\n")).alias("passages")
+        return F.struct(F.get(lines, start)["level"].alias("level"), passages)
+
+    def between(starts: Column) -> Column:
+        return F.zip_with(starts, F.slice(starts, 2, F.size(starts)), paragraph)
+
+    return bind(_places(lines, opens), between)
 
 
 def _passages(paragraph: Column) -> Column:
