@@ -19,7 +19,7 @@ Write = Callable[[DataFrame], object]
 
 @dataclass(frozen=True)
 class Journal:
-    """The writes of one ``kind`` to one table."""
+    """The writes of one ``kind``, whose entries and saved rows lie directly in ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -28,7 +28,7 @@ class Journal:
     def write(self, rows: DataFrame, write: Write) -> None:
         """Save the rows, then pass them to ``write``, which must be harmless to repeat."""
         name = uuid.uuid4().hex
-        saved = files.OwnFolder(self.spark, f"{self.folder}/rows/{name}")
+        saved = files.OwnFolder(self.spark, f"{self.folder}/_{self.kind}.rows.{name}")
         try:
             rows.write.mode("append").parquet(saved.path)
         except Exception:
@@ -39,21 +39,23 @@ class Journal:
 
     def write_unsaved(self, rows: DataFrame, write: Write, name: str | None = None) -> None:
         """Only keep an entry open during ``write``, so that a stop shows."""
-        entry = files.OwnFolder(self.spark, f"{self.folder}/{self.kind}/{name or uuid.uuid4().hex}")
+        name = name or uuid.uuid4().hex
+        entry = files.OwnFolder(self.spark, f"{self.folder}/_{self.kind}.entry.{name}")
         write(rows)
         entry.remove()
 
     def finish(self, write: Write) -> None:
         """Repeat the open writes whose rows were saved, and close their entries."""
         for entry in self.open_entries():
-            saved = f"{self.folder}/rows/{entry.rsplit('/', 1)[1]}"
+            saved = ".rows.".join(entry.rsplit(".entry.", 1))
             if files.exists(self.spark, saved):
                 write(self.spark.read.parquet(saved))
                 self.close(entry)
 
     def open_entries(self) -> list[str]:
         """The writes that have begun and not ended."""
-        entries = files.children(self.spark, f"{self.folder}/{self.kind}")
+        paths, own = files.children(self.spark, f"{self.folder}/"), f"/_{self.kind}.entry"
+        entries = [path for path in paths if path.rpartition(".")[0].endswith(own)]
         return [entry for entry in entries if not files.exists(self.spark, f"{entry}/done")]
 
     def close(self, entry: str) -> None:

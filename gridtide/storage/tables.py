@@ -118,7 +118,7 @@ class Table:
     def _replacements(self) -> Journal:
         """It lies beside the table, since overwriting empties the table's own folder."""
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return Journal(self.spark, f"{parent}{slash}_{name}.journal", "replace")
+        return Journal(self.spark, parent if slash else ".", f"{name}.replace")
 
     def _require_whole(self) -> None:
         if self._replacements.open_entries():
