@@ -66,9 +66,10 @@ def remove_repeated_lines(
         text_column: F.col("result.text"),
         "n_lines_removed": F.col("result.n_removed").cast("long"),
     }
+    # The cuts grow with the corpus, so they are never broadcast.
     return (
         keyed(docs, id_column, text_column)
-        .join(materialize(cuts), "doc", "left")
+        .join(materialize(cuts).hint("merge"), "doc", "left")
         .withColumn("result", F.when(F.col("cuts").isNull(), untouched).otherwise(shortened))
         .select(*(value.alias(name) for name, value in outputs.items()))
     )
