@@ -144,7 +144,11 @@ def _close_intervals(entries: DataFrame, span: int) -> DataFrame:
     edge = F.array(F.lit(None))
     rights, lefts = F.concat(edge, "block.right"), F.concat("block.left", edge)
     index, before, after = F.col("index"), F.col("before"), F.col("after")
-    earlier = F.transform("starts", lambda start: start < F.col("start"))
+    earlier = F.transform("ages", lambda age: age < F.get("ages", index))
+
+    def sorting_order(items: Column) -> Column:
+        numbered = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("at")))
+        return F.sort_array(numbered)["at"]
 
     def distance(flags: Column) -> Column:
         return F.nullif(F.array_position(flags, True), F.lit(0)).cast("int")
@@ -161,8 +165,9 @@ def _close_intervals(entries: DataFrame, span: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(entry)).alias("block"))
         .select("block", F.zip_with(rights, lefts, lambda a, b: F.least(a, b)).alias("gaps"))
         .withColumn("starts", F.col("block.start"))
-        .select("gaps", "starts", F.posexplode("block").alias("index", "entry"))
-        .select("gaps", "starts", "index", "entry.position", "entry.start")
+        .withColumn("ages", sorting_order(sorting_order(F.col("starts"))))
+        .select("gaps", "starts", "ages", F.posexplode("block").alias("index", "entry"))
+        .select("gaps", "starts", "ages", "index", "entry.position", "entry.start")
         .withColumn("earlier", earlier)
         .withColumn("before", distance(F.reverse(F.slice("earlier", 1, index))))
         .withColumn("after", distance(F.slice("earlier", index + 2, F.size("earlier"))))
