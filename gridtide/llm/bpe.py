@@ -227,5 +227,21 @@ def decode(
     return rows.withColumn(output, decoded(column(ids_column)))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    names = "token_ids", "decoded"
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = (shared.value.encode(chunk) for chunk in text_chunks(texts))
+        both = ([ids, shared.value.decode(ids)] for ids in encoded)
+        return pa.concat_arrays([pa.StructArray.from_arrays(pair, names) for pair in both])
+
+    result = there_and_back(column(text_column))
+    return docs.withColumns({name: result[name] for name in names})
+
+
 def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -46,7 +46,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary.read(os.path.join(folder, RANK_FILE))
     ids = F.col("token_ids")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),

@@ -100,3 +100,8 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, small_corpus, published)
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc["doc_id"], len(ids), *digests))
     assert tuples(queries.bpe_round_trip(spark, small_corpus)) == sorted(expected)
+
+
+def test_the_query_encodes_each_text_once(spark, small_corpus, capsys):
+    queries.bpe_round_trip(spark, small_corpus).explain()
+    assert capsys.readouterr().out.count("there_and_back") == 1
