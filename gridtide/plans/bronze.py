@@ -47,13 +47,14 @@ def as_bronze(intervals: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("ingestion_ts", audit_stamp(now))
 
 
-def records_as_bronze(records: DataFrame, stamp: Column) -> DataFrame:
+def records_as_bronze(records: DataFrame, stamp: Column, origin: DataFrame) -> DataFrame:
     """Records as bronze rows, with a further column for each undeclared member of their payloads.
 
-    Members of ``intensity`` become numbers and all others text. ``records`` is read twice.
+    The members are sought in ``origin``, which holds at least these records and is cheap to read.
+    Those of ``intensity`` become numbers and all others text.
     """
     layers = StructType.fromDDL(BRONZE_INTENSITY).names + StructType.fromDDL(SILVER_INTENSITY).names
-    members = undeclared_columns(records, [*layers, *_WORKING_NAMES])
+    members = undeclared_columns(origin, [*layers, *_WORKING_NAMES])
     wide = records.select(*INTERVAL_KEY, *MEASURES, stamp.alias("ingestion_ts"), *members)
     return with_day_key(coerce_numbers(wide, columns_starting_with(wide, NUMERIC_PREFIX)))
 

@@ -76,9 +76,9 @@ def replay_quarantine(lake: Lake, now: datetime) -> DataFrame:
         .otherwise("added")
     )
     compared = join_on(records, firsts, INTERVAL_KEY, "left")
-    judged = materialize(compared.withColumn("outcome", outcome))
-    _append_records(lake, judged.where(F.col("outcome") == "added"), now)
-    return judged.select("response_id", "record_pos", *INTERVAL_KEY, *MEASURES, "outcome")
+    outcomes = materialize(compared.withColumn("outcome", outcome))
+    _append_records(lake, outcomes.where(F.col("outcome") == "added"), now)
+    return outcomes.select("response_id", "record_pos", *INTERVAL_KEY, *MEASURES, "outcome")
 
 
 def backfill(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
@@ -119,7 +119,7 @@ def apply_revisions(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame
 def _append_records(lake: Lake, records: DataFrame, now: datetime) -> None:
     records, count = materialize_with(records, F.count("*"))
     if count or not lake.bronze_intensity.exists():
-        lake.bronze_intensity.append(records_as_bronze(records, audit_stamp(now)))
+        lake.bronze_intensity.append(records_as_bronze(records, audit_stamp(now), origin=records))
 
 
 def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:

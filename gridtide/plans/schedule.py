@@ -47,7 +47,7 @@ def catch_up(
         starts = _range_starts(records, marks, nows, cadence)
         due = join_on(records, starts, [*SERIES, "run"]).where(F.col("from_ts") >= F.col("start"))
         added = materialize(keep_first(due, INTERVAL_KEY, RECORD_ORDER))
-        append_durably(bronze, records_as_bronze(added, stamps[F.col("run")]))
+        append_durably(bronze, records_as_bronze(added, stamps[F.col("run")], origin=added))
 
 
 def _range_starts(
