@@ -21,7 +21,7 @@ from gridtide.storage.scratch import materialize
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a chain fitted to the folder's labels finds more toxic than not.
 
-    Null and empty texts have nothing toxic in them, and repeated rows are judged alike.
+    Null and empty texts have nothing toxic in them, and repeated rows are treated alike.
     """
     model = queries.toxicity_model(spark, sf_dir)
     return drop_toxic(docs, model, "toxic", queries.TOXIC_ABOVE)
@@ -51,7 +51,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have one word in twenty or more inside benchmark passages.
 
-    Null and empty texts stay, and repeated rows are judged alike.
+    Null and empty texts stay, and repeated rows are treated alike.
     """
     return drop_contaminated(docs, queries.benchmark(spark, sf_dir))
 
