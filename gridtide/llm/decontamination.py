@@ -58,7 +58,7 @@ def measure_contamination(
 
     Null and empty texts have no words and are clean, as is everything if there are no items. An
     item with a null id hits words but is not listed. Repeated rows each get the same result,
-    rows that only share an id are judged apart, and other columns are ignored.
+    rows that only share an id are measured apart, and other columns are ignored.
     """
     findings = _findings(docs, items, rule, id_column, text_column)
     return findings.select(F.col("doc.id").alias("doc_id"), *findings.drop("doc").columns)
