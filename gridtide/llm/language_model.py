@@ -36,6 +36,7 @@ END = "END"
 LONGEST_LISTED_BYTES = 64
 ROWS_PER_BLOCK = 1024
 COUNTS_AT_ONCE = 2**20
+BYTES_AT_ONCE = 8 * 2**20
 
 _SCORED = "n_tokens long, n_listed long, listed_score double, gain double, unlisted array<string>"
 
@@ -47,7 +48,8 @@ class ModelShape:
     A template lists the distances back to the words of one feature: ``(1, 2)`` is a trigram and
     ``(2,)`` skips a word. Each has a table of ``2**hash_bits`` rows of ``class_size`` weights, an
     even number. At most ``max_listed`` tokens are broadcast with their counts and told apart in a
-    history, and ``max_symbols`` of them are predicted one by one.
+    history, and ``max_symbols`` of them are predicted one by one. The nth step of training has an
+    nth of the ``learning_rate``.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
@@ -57,7 +59,7 @@ class ModelShape:
     max_symbols: int = 2**16
     n_steps: int = 3
     tokens_per_task: int = 4_000_000
-    learning_rate: float = 0.5
+    learning_rate: float = 0.12
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,13 @@ def train_language_model(
     lexicon = _lexicon(counts, n_tokens + n_distinct + 1, shape)
 
     weights = np.zeros((len(shape.templates), 2**shape.hash_bits, shape.class_size), np.float32)
-    uses = np.zeros(weights.shape[:2])
     n_tasks = max(1, ceil(n_tokens / shape.n_steps / shape.tokens_per_task))
     for step in range(shape.n_steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shape.n_steps)) == step)
-        state = spark.sparkContext.broadcast((lexicon, weights, uses))
-        changes, new_uses = _summed_updates(share.coalesce(n_tasks), state, shape)
+        state = spark.sparkContext.broadcast((lexicon, weights))
+        rate = shape.learning_rate / (step + 1)
+        weights = weights + _mean_update(share.coalesce(n_tasks), state, shape, rate)
         state.destroy()
-        weights = weights + changes / np.maximum(new_uses, 1)[..., None]
-        uses = uses + new_uses / n_tasks
     return LanguageModel(shape, counts, n_tokens, lexicon, weights)
 
 
@@ -127,7 +127,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_column: str = "text"
 
     @F.arrow_udf(_SCORED)
     def figures(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_score(chunk, *state.value) for chunk in text_chunks(texts)])
+        lexicon, weights, shape = state.value
+        weights, chunks = maxent.aligned_copy(weights), text_chunks(texts, BYTES_AT_ONCE)
+        return pa.concat_arrays([_score(chunk, lexicon, weights, shape) for chunk in chunks])
 
     others = [name for name in docs.columns if name != text_column]
     scored = materialize(
@@ -164,7 +166,8 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    return (_tokenize(chunk) for batch in batches for chunk in text_chunks(batch["text"]))
+    for batch in batches:
+        yield from map(_tokenize, text_chunks(batch["text"], BYTES_AT_ONCE))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,10 +201,8 @@ def _lexicon(counts: DataFrame, total_mass: int, shape: ModelShape) -> Lexicon:
     return Lexicon(listed["token"].combine_chunks(), listed_counts, masses, classes)
 
 
-def _summed_updates(
-    texts: DataFrame, state: Broadcast, shape: ModelShape
-) -> tuple[np.ndarray, np.ndarray]:
-    """Over all tasks: the changes to each row of weights times its uses, and those uses."""
+def _mean_update(texts: DataFrame, state: Broadcast, shape: ModelShape, rate: float) -> np.ndarray:
+    """The change to each row of weights, averaged over the tasks that changed it."""
     layout = len(shape.templates), 2**shape.hash_bits, shape.class_size + 1
     block_values = min(ROWS_PER_BLOCK, layout[1]) * layout[2]
     schema = "block long, values binary"
@@ -211,14 +212,14 @@ def _summed_updates(
         return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "values": values})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, old_weights, old_uses = state.value
-        weights, uses = old_weights.copy(), old_uses.copy()
+        lexicon, old_weights = state.value
+        weights = maxent.aligned_copy(old_weights)
         for tokens, lengths in _token_chunks(batches):
             places, symbols = lexicon.look_up(tokens)
             features = maxent.history_features(places, lengths, shape.templates)
-            maxent.descend(weights, uses, lexicon.classes, features, symbols, shape.learning_rate)
-        used = (uses - old_uses).astype(np.float32)[..., None]
-        update = np.concatenate([(weights - old_weights) * used, used], axis=2)
+            maxent.descend(weights, lexicon.classes, features, symbols, rate)
+        weights -= old_weights
+        update = np.concatenate([weights, weights.any(axis=2, keepdims=True)], axis=2)
         yield as_batch(dict(enumerate(update.reshape(-1, block_values))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +232,7 @@ def _summed_updates(
     updates = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema)
     for block, values in updates.collect():
         total.reshape(-1, block_values)[block] = np.frombuffer(values, np.float32)
-    return total[..., :-1], total[..., -1]
+    return total[..., :-1] / np.maximum(total[..., -1:], 1)
 
 
 def _score(

@@ -18,11 +18,14 @@ from gridtide.llm.batches import offsets, ranges
 
 # The history before the start of a text.
 START = -1
-TOKENS_AT_ONCE = 4096
+TOKENS_AT_ONCE = 2048
 
 # The multipliers of the SplitMix64 generator.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 _LOGIT_LIMIT = 60
+_CACHE_LINE = 64
+# A softmax loss has a curvature of at most 1/2, so steps that sum to this cannot diverge.
+_STABLE_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,15 @@ def history_features(
     return hashes
 
 
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that a row of 16 weights is one line and not two."""
+    room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE
+    copy = room[start : start + weights.nbytes].view(weights.dtype).reshape(weights.shape)
+    copy[...] = weights
+    return copy
+
+
 def log_probabilities(
     weights: np.ndarray, classes: Classes, features: np.ndarray, symbols: np.ndarray
 ) -> np.ndarray:
@@ -79,65 +91,81 @@ def log_probabilities(
     result = np.empty(len(symbols))
     for start in range(0, len(symbols), TOKENS_AT_ONCE):
         batch = slice(start, start + TOKENS_AT_ONCE)
-        tokens, _, chosen, odds, totals = _choices(
-            weights, classes, features[:, batch], symbols[batch]
-        )
-        result[batch] = np.bincount(tokens, np.log(odds.ravel()[chosen]) - np.log(totals))
+        choices = _Choices(weights, classes, features[:, batch], symbols[batch])
+        logs = np.log(choices.odds.take(choices.chosen)) - np.log(choices.totals)
+        result[batch] = np.bincount(choices.tokens, logs)
     return result
 
 
 def descend(
     weights: np.ndarray,
-    uses: np.ndarray,
     classes: Classes,
     features: np.ndarray,
     symbols: np.ndarray,
     learning_rate: float,
 ) -> None:
-    """One pass of minibatch gradient descent, which changes ``weights`` and their rows' ``uses``.
+    """Change ``weights`` by one pass of minibatch gradient descent.
 
-    A row's step falls with the square root of its uses, and is limited where one batch uses it so
-    often that the summed gradient would overshoot. A batch takes every nth token, to mix the texts.
+    A choice takes a shorter step if the batch uses one of its rows so often that the summed
+    gradient would overshoot. A batch takes every nth token, to mix the texts.
     """
     n_batches = -(-len(symbols) // TOKENS_AT_ONCE)
+    most_choices = TOKENS_AT_ONCE * classes.depths.max()
+    last_user = np.empty(weights.shape[1], np.min_scalar_type(most_choices))
     for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-        _, rows, chosen, odds, totals = _choices(
-            weights, classes, features[:, batch], symbols[batch]
-        )
-        errors = np.divide(odds, -totals[:, None], out=odds)
-        errors.ravel()[chosen] += 1
-        for table, table_uses, own in zip(weights, uses, rows):
-            before = table_uses[own]
-            np.add.at(table_uses, own, 1.0)
-            after = table_uses[own]
-            steps = np.minimum(learning_rate / np.sqrt(after), 4 / len(weights) / (after - before))
-            _add_to_rows(table, own, errors * steps.astype(np.float32)[:, None])
-
-
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """``np.add.at(table, rows, changes)`` on flat arrays and two weights at a time, for speed."""
-    pairs = table.view(np.complex64)
+        choices = _Choices(weights, classes, features[:, batch], symbols[batch])
+        writers = []
+        for rows in choices.rows:
+            last_user[rows] = np.arange(len(rows), dtype=last_user.dtype)
+            writers.append(last_user.take(rows).astype(np.intp))
+        crowding = np.sum([np.bincount(own).take(own) for own in writers], axis=0, dtype=np.float32)
+        steps = np.minimum(learning_rate, _STABLE_STEP / crowding)
+        changes = np.einsum("ij,i->ij", choices.odds, -steps / choices.totals)
+        changes.ravel()[choices.chosen] += steps
+
+        # Writing whole rows is fast but keeps only a row's last change, so the others are added.
+        for table, rows, values, own in zip(weights, choices.rows, choices.values, writers):
+            values += changes
+            _as_records(table).put(rows, _as_records(values))
+            others = np.flatnonzero(own != np.arange(len(own)))
+            _add_to_rows(table, rows[others], changes.take(others, axis=0))
+
+
+class _Choices:
+    """One softmax for each choice on the way to each symbol of a batch.
+
+    Each choice belongs to one of the ``tokens``, and has one of the ``rows`` of every table, with
+    its ``values``. ``odds`` are the unnormalised probabilities of its class's members, ``totals``
+    their sums, and ``chosen`` is the flat index of the right member.
+    """
+
+    def __init__(
+        self, weights: np.ndarray, classes: Classes, features: np.ndarray, symbols: np.ndarray
+    ) -> None:
+        _, n_rows, size = weights.shape
+        depths = classes.depths.take(symbols)
+        steps = classes.steps.take(ranges(classes.starts.take(symbols), depths))
+        numbers = steps // size
+        self.tokens = np.repeat(np.arange(len(symbols)), depths)
+        self.chosen = steps + (np.arange(len(steps)) - numbers) * size
+
+        mixed = (features.take(self.tokens, axis=1) ^ numbers.view(np.uint64)) * _MIXERS[1]
+        self.rows = (mixed >> np.uint64(65 - n_rows.bit_length())).view(np.int64)
+        self.values = [table.take(rows, axis=0) for table, rows in zip(weights, self.rows)]
+        logits = classes.biases.take(numbers, axis=0)
+        for values in self.values:
+            logits += values
+        self.odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        self.totals = self.odds @ np.ones(size, np.float32)
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """``np.add.at(matrix, rows, changes)`` on flat arrays and two weights at a time, for speed."""
+    pairs = matrix.view(np.complex64)
     cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
     np.add.at(pairs.reshape(-1), cells.ravel(), changes.view(np.complex64).ravel())
 
 
-def _choices(
-    weights: np.ndarray, classes: Classes, features: np.ndarray, symbols: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """One softmax for each choice on the way to each symbol.
-
-    Returned are the token of each choice, its row in each table of weights, the flat index of the
-    chosen member in the matrix of unnormalised odds, that matrix, and its row sums.
-    """
-    _, n_rows, size = weights.shape
-    depths = classes.depths[symbols]
-    tokens = np.repeat(np.arange(len(symbols)), depths)
-    numbers, members = np.divmod(classes.steps[ranges(classes.starts[symbols], depths)], size)
-    mixed = (features.take(tokens, axis=1) ^ numbers.view(np.uint64)) * _MIXERS[1]
-    rows = (mixed >> np.uint64(65 - n_rows.bit_length())).view(np.int64)
-    logits = classes.biases.take(numbers, axis=0)
-    for table, own in zip(weights, rows):
-        logits += table.take(own, axis=0)
-    odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    chosen = np.arange(len(odds)) * size + members
-    return tokens, rows, chosen, odds, odds @ np.ones(size, np.float32)
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with one opaque element per row, which NumPy copies in one move."""
+    return matrix.view(f"V{matrix.strides[0]}").reshape(-1)
