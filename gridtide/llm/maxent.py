@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -65,14 +66,13 @@ def history_features(
     words: np.ndarray, lengths: np.ndarray, templates: Sequence[tuple[int, ...]]
 ) -> np.ndarray:
     """Per template and token of consecutive texts, a hash of the words at its distances back."""
-    place = np.arange(len(words)) - np.repeat(offsets(lengths)[:-1], lengths)
-    hashes = np.zeros((len(templates), len(words)), np.uint64)
-    for mixed, distances in zip(hashes, templates):
-        for distance in distances:
-            before = np.where(place >= distance, np.roll(words, distance), START)
-            mixed[:] = (mixed ^ before.astype(np.uint64)) * _MIXERS[0]
-            mixed ^= mixed >> np.uint64(29)
-    return hashes
+    starts, terms = offsets(lengths)[:-1], {}
+    for distance in set().union(*templates):
+        before = np.roll(words, distance).astype(np.int64)
+        before[ranges(starts, np.minimum(lengths, distance))] = START
+        terms[distance] = before.view(np.uint64)
+        terms[distance] *= np.uint64(pow(int(_MIXERS[0]), distance, 2**64))
+    return np.stack([reduce(np.add, map(terms.get, distances)) for distances in templates])
 
 
 def aligned_copy(weights: np.ndarray) -> np.ndarray:
