@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NO_RANK = np.iinfo(np.int32).max
 PADDING = -1
 WIDEST_ROW = 512
-IDS_AT_ONCE = 2**20
+BYTES_AT_ONCE, IDS_AT_ONCE = 2**20, 2**19
 
 # The multiplier of Fibonacci hashing, 2**64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -108,8 +108,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text, none of which is null."""
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         per_piece = self._encode_pieces(pieces.dictionary.to_pylist()).take(pieces.indices)
         first_pieces = offsets(np.fromiter(map(len, split), np.int64, len(split)))
         return pa.ListArray.from_arrays(per_piece.offsets.take(first_pieces), per_piece.values)
@@ -194,15 +194,16 @@ def encode(
 ) -> DataFrame:
     """Add ``output``, the token ids of each whole text, in place of any column of that name.
 
-    The ids are those of the tiktoken library without special tokens. A null or empty text has no
-    ids. Every row is encoded by itself, so repeated rows stay repeated.
+    The ids are those of the tiktoken library without special tokens, but for letters so new that
+    only one of it and ``regex`` knows them. A null or empty text has no ids. Every row is encoded
+    by itself, so repeated rows stay repeated.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.encode(chunk) for chunk in text_chunks(texts)])
+        return pa.concat_arrays(list(map(shared.value.encode, text_chunks(texts, BYTES_AT_ONCE))))
 
     # Spark would inline a deterministic function, and so encode again, wherever the ids are used.
     return docs.withColumn(output, token_ids.asNondeterministic()(column(text_column)))
@@ -235,7 +236,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def there_and_back(texts: pa.Array) -> pa.Array:
-        encoded = (shared.value.encode(chunk) for chunk in text_chunks(texts))
+        encoded = map(shared.value.encode, text_chunks(texts, BYTES_AT_ONCE))
         both = ([ids, shared.value.decode(ids)] for ids in encoded)
         return pa.concat_arrays([pa.StructArray.from_arrays(pair, names) for pair in both])
 
