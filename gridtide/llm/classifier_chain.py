@@ -134,6 +134,8 @@ def _minimize(
             break
         while (trial := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
             step = step / 2
-        history.append((step, trial[1] - gradient))
+        turned = trial[1] - gradient
+        history.append((step, turned))
+        curvature = curvature * (turned @ (turned / curvature)) / (step @ turned)
         point, (loss, gradient) = point + step, trial
     return point
