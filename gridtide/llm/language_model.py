@@ -7,13 +7,12 @@ unigram with one added to each count and one more for all unseen tokens together
 The maximum-entropy model starts as the base and learns how n-gram and skip features of the history
 change it. Its symbols are the most frequent tokens and one for all others, which share its
 probability by their counts. Training is one pass over the corpus in a few steps: in each, every
-task descends the gradient on its own texts, a shuffle averages the tasks' updates, and the weights,
-whose size is fixed, are broadcast again.
+task descends the gradient on its own texts, a tree of shuffles averages the tasks' updates, and the
+weights, whose size is fixed, are broadcast again.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -49,7 +48,7 @@ class ModelShape:
     ``(2,)`` skips a word. Each has a table of ``2**hash_bits`` rows of ``class_size`` weights, an
     even number. At most ``max_listed`` tokens are broadcast with their counts and told apart in a
     history, and ``max_symbols`` of them are predicted one by one. The nth step of training has an
-    nth of the ``learning_rate``.
+    nth of the ``learning_rate``, and its tasks' updates are added up ``fan_in`` at a time.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
@@ -60,6 +59,7 @@ class ModelShape:
     n_steps: int = 3
     tokens_per_task: int = 4_000_000
     learning_rate: float = 0.12
+    fan_in: int = 256
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def train_language_model(
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shape.n_steps)) == step)
         state = spark.sparkContext.broadcast((lexicon, weights))
         rate = shape.learning_rate / (step + 1)
-        weights = weights + _mean_update(share.coalesce(n_tasks), state, shape, rate)
+        weights = weights + _mean_update(share, n_tasks, state, shape, rate)
         state.destroy()
     return LanguageModel(shape, counts, n_tokens, lexicon, weights)
 
@@ -158,6 +158,27 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_column: str = "text"
     return joined.select(*(value.alias(name) for name, value in outputs.items()))
 
 
+def sum_blocks(updates: DataFrame, n_partitions: int, fan_in: int) -> DataFrame:
+    """Per ``block``, the sum of its ``values``, packed floats of which each partition has one row.
+
+    The blocks are few and the partitions grow with the corpus, so a single shuffle by block would
+    end in a few huge tasks. Each level of this tree adds at most ``fan_in`` rows in a group.
+    """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values.as_buffer(), np.float32) for values in group["values"])
+        return group.select(["block", "lot"])[:1].append_column("values", [[total.tobytes()]])
+
+    sums, n_lots = updates.withColumn("lot", F.spark_partition_id()), n_partitions
+    while n_lots > 1:
+        lots = sums.withColumn("lot", F.floor(F.col("lot") / fan_in)).groupBy("block", "lot")
+        sums = lots.applyInArrow(add, "block long, lot long, values binary")
+        n_lots = ceil(n_lots / fan_in)
+    return sums.select("block", "values")
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of the texts, one text after the other, and how many each has."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), END, " ")
@@ -201,15 +222,12 @@ def _lexicon(counts: DataFrame, total_mass: int, shape: ModelShape) -> Lexicon:
     return Lexicon(listed["token"].combine_chunks(), listed_counts, masses, classes)
 
 
-def _mean_update(texts: DataFrame, state: Broadcast, shape: ModelShape, rate: float) -> np.ndarray:
+def _mean_update(
+    texts: DataFrame, n_tasks: int, state: Broadcast, shape: ModelShape, rate: float
+) -> np.ndarray:
     """The change to each row of weights, averaged over the tasks that changed it."""
     layout = len(shape.templates), 2**shape.hash_bits, shape.class_size + 1
     block_values = min(ROWS_PER_BLOCK, layout[1]) * layout[2]
-    schema = "block long, values binary"
-
-    def as_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([block.tobytes() for block in blocks.values()], pa.binary())
-        return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "values": values})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, old_weights = state.value
@@ -220,17 +238,12 @@ def _mean_update(texts: DataFrame, state: Broadcast, shape: ModelShape, rate: fl
             maxent.descend(weights, lexicon.classes, features, symbols, rate)
         weights -= old_weights
         update = np.concatenate([weights, weights.any(axis=2, keepdims=True)], axis=2)
-        yield as_batch(dict(enumerate(update.reshape(-1, block_values))))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            sums[row["block"]] += np.frombuffer(row["values"], np.float32)
-        yield as_batch(sums)
+        blocks = [block.tobytes() for block in update.reshape(-1, block_values)]
+        yield pa.record_batch({"block": np.arange(len(blocks)), "values": blocks})
 
     total = np.zeros(layout, np.float32)
-    updates = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema)
-    for block, values in updates.collect():
+    updates = texts.coalesce(n_tasks).mapInArrow(learn, "block long, values binary")
+    for block, values in sum_blocks(updates, n_tasks, shape.fan_in).collect():
         total.reshape(-1, block_values)[block] = np.frombuffer(values, np.float32)
     return total[..., :-1] / np.maximum(total[..., -1:], 1)
 

@@ -9,9 +9,10 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridtide.llm import maxent, queries
-from gridtide.llm.language_model import ModelShape, score_texts, train_language_model
+from gridtide.llm.language_model import ModelShape, score_texts, sum_blocks, train_language_model
 from tests.builders import tuples
 from tests.llm.helpers import documents, prose, sample_rows, spaced_words
 
@@ -44,6 +45,16 @@ def test_a_history_does_not_reach_into_the_text_before():
     assert np.array_equal(features[:, :2], features[:, 3:])
 
 
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_updates_add_up_alike_through_any_number_of_levels(spark, fan_in):
+    packed = F.array(*(F.lit(np.float32([2**task, 1]).tobytes()) for task in range(5)))
+    updates = spark.range(5, numPartitions=5).select(
+        F.explode(F.lit([0, 1])).alias("block"), packed[F.col("id")].alias("values")
+    )
+    sums = sum_blocks(updates.withColumn("block", F.col("block").cast("long")), 5, fan_in)
+    assert tuples(sums) == [(block, np.float32([31, 5]).tobytes()) for block in (0, 1)]
+
+
 def test_skip_features_are_learned_across_tasks(spark):
     draw = random.Random(1)
 
