@@ -12,6 +12,7 @@ from gridtide.plans.bronze import import_history
 from gridtide.plans.extraction import extract
 from gridtide.plans.processing import process
 from gridtide.plans.reporting import report
+from gridtide.plans.rollback import withdraw_loads
 from gridtide.plans.schedule import catch_up
 from gridtide.session import build_session
 from gridtide.sources.landing import Landing
@@ -62,6 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     job("backfill", "add late readings that lie behind the marks", landing, clock)
     job("revise", "merge late actuals and corrections into bronze", landing, clock)
     job("replay", "add the readable records of responses quarantined for a bad time", clock)
+    rollback = job("rollback", "withdraw the loads of a period from bronze and silver", clock)
+    rollback.add_argument("--loaded-from", required=True, type=moment, help="its ISO start")
+    rollback.add_argument("--loaded-before", required=True, type=moment, help="its ISO end")
     job("process", "rebuild silver from bronze", clock)
     job("report", "write the report datasets").add_argument("--output", required=True)
     job("compact", "merge the small files of the tables that loads append to")
@@ -90,6 +94,9 @@ def run(options: argparse.Namespace, lake: Lake) -> None:
             changes.groupBy("merge_action").count().show()
         case "replay":
             merges.replay_quarantine(lake, now).groupBy("outcome").count().show()
+        case "rollback":
+            losses = withdraw_loads(lake, options.loaded_from, options.loaded_before, now)
+            losses.groupBy("date").sum("removed_rows").orderBy("date").show()
         case "process":
             process(lake, now).show(truncate=False)
         case "report":

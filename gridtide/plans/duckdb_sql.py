@@ -16,6 +16,7 @@ from gridtide.duckdb_sql import (
     factor_level,
     intensity_level,
     number,
+    time,
 )
 
 LOADED_BRONZE = f"""{HISTORY}, {RESPONSES},
@@ -190,6 +191,24 @@ SELECT series_id, date_part AS date, {VALUE_SUMMARY}, count(*) FILTER (added) AS
 FROM bronze GROUP BY ALL
 """
 
+ROLLBACK_BAD_LOADS = f"""
+WITH {HISTORY},
+judged AS (
+    SELECT *, {DAY_KEY} AS date,
+        coalesce(({time("ingestion_ts")})::DATE = DATE '2024-04-05', false) AS faulty
+    FROM history),
+counted AS (
+    SELECT * REPLACE (if(NOT faulty AND row_id = min(row_id) OVER (PARTITION BY {KEY}, faulty),
+        intensity_value, NULL) AS intensity_value)
+    FROM judged)
+SELECT series_id, date, removed_rows, kept_rows,
+    if(kept_rows > 0, interval_count, NULL) AS interval_count, intensity_mean, intensity_max
+FROM (
+    SELECT series_id, date, count(*) FILTER (faulty) AS removed_rows,
+        count(*) FILTER (NOT faulty) AS kept_rows, {VALUE_SUMMARY}
+    FROM counted GROUP BY ALL)
+"""
+
 RUN_PROCESSING = f"""
 WITH {HISTORY}, days AS (SELECT DISTINCT series_id, from_ts::DATE FROM intervals)
 SELECT 'bronze_intensity' AS table_name, count(*) AS row_count,

@@ -16,6 +16,7 @@ from gridtide.operators.columns import number_column
 from gridtide.operators.joins import join_on
 from gridtide.plans import bronze, extraction, marks, merges, processing, silver, views
 from gridtide.plans.reporting import report
+from gridtide.plans.rollback import withdraw_loads
 from gridtide.plans.schedule import catch_up
 from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER
 from gridtide.sources.landing import Landing
@@ -256,6 +257,29 @@ def refresh_silver_incremental(
     return join_on(days, gains, keys, "left").fillna({"added_count": 0})
 
 
+def rollback_bad_loads(
+    spark: SparkSession,
+    data_dir: str,
+    day: datetime = datetime(2024, 4, 5, tzinfo=timezone.utc),
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Per series and date: the rows lost and kept when a day's loads are withdrawn, and silver."""
+    lake = Lake.scratch(spark)
+    lake.bronze_intensity.replace(bronze.with_day_key(Landing(spark, data_dir).history()))
+    processing.rebuild_detail(lake, lake.bronze_intensity.read(), now)
+    processing.rebuild_daily(lake, lake.silver_intensity.read(), now)
+    removed = withdraw_loads(lake, day, day + timedelta(days=1), now)
+
+    keys, counts = lake.silver_daily.keys, ("removed_rows", "kept_rows")
+    remaining = lake.bronze_intensity.read().withColumnRenamed("date_part", "date")
+    kept = remaining.select(*keys, F.lit(0).alias("removed_rows"), F.lit(1).alias("kept_rows"))
+    both = kept.unionByName(removed.withColumn("kept_rows", F.lit(0)))
+    days = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    return join_on(days, lake.silver_daily.read(), keys, "left").select(
+        *keys, *counts, "interval_count", "intensity_mean", "intensity_max"
+    )
+
+
 def run_processing(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The table sizes after processing a lake whose last run stopped after the detail."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark)

@@ -97,6 +97,22 @@ def rewrite_partitions(table: Table, rows: DataFrame) -> None:
     journal(table, REWRITE).write(rows, table.replace_partitions)
 
 
+def restate_partitions(table: Table, touched: DataFrame, rows: DataFrame) -> None:
+    """Make the rows all that is left in the partitions that ``touched`` falls into.
+
+    Spark's overwrite by partition cannot drop one. If one is left without rows, the whole table is
+    therefore replaced; otherwise no other partition is written.
+    """
+    names = table.partition_by
+    partitions, filled = (each.select(*names).distinct() for each in (touched, rows))
+    if join_on(partitions, filled, names, "left_anti").isEmpty():
+        rewrite_partitions(table, rows)
+        return
+    log.warning("A partition of %s has no rows left, so the table is written anew", table.path)
+    others = join_on(table.read(), partitions, names, "left_anti")
+    table.replace(others.unionByName(rows, allowMissingColumns=True))
+
+
 def upsert(table: Table, batch: DataFrame) -> None:
     """Store the batch, which has one row per key; its row wins a conflict."""
     recover(table)
