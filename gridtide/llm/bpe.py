@@ -31,6 +31,18 @@ from gridtide.llm.batches import (
 # The split pattern that is published with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that `regex` knows and tiktoken's older Unicode tables
+# do not. To tiktoken they are unassigned, like the noncharacter that stands in for them.
+NEWER_LETTERS_AND_DIGITS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+NONCHARACTER = "\uffff"
+_NEWER = "[" + regex.sub(r"\s*(\w+)", r"\\x{\1}", NEWER_LETTERS_AND_DIGITS) + "]"
+
 NO_RANK = np.iinfo(np.int32).max
 PADDING = -1
 WIDEST_ROW = 512
@@ -108,7 +120,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text, none of which is null."""
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        split = [pa.array(pieces, pa.binary()) for pieces in self._split(texts)]
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         per_piece = self._encode_pieces(pieces.dictionary.to_pylist()).take(pieces.indices)
         first_pieces = offsets(np.fromiter(map(len, split), np.int64, len(split)))
@@ -121,6 +133,16 @@ class Vocabulary:
         tokens = self._tokens.take(pc.if_else(known, flat, None))
         return pc.binary_join(as_lists(tokens, _list_lengths(ids)), b"")
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        has_newer = pc.match_substring_regex(texts, _NEWER)
+        masked = iter(pc.replace_substring_regex(texts.filter(has_newer), _NEWER, NONCHARACTER))
+        for text, is_masked in zip(texts.to_pylist(), has_newer.to_pylist()):
+            if is_masked:
+                matches = self._pattern.finditer(next(masked).as_py())
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield self._pattern.findall(text)
+
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = offsets(sizes)[:-1]
@@ -194,9 +216,8 @@ def encode(
 ) -> DataFrame:
     """Add ``output``, the token ids of each whole text, in place of any column of that name.
 
-    The ids are those of the tiktoken library without special tokens, but for letters so new that
-    only one of it and ``regex`` knows them. A null or empty text has no ids. Every row is encoded
-    by itself, so repeated rows stay repeated.
+    The ids are those of the tiktoken library without special tokens. A null or empty text has no
+    ids. Every row is encoded by itself, so repeated rows stay repeated.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

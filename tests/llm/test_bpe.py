@@ -6,10 +6,12 @@ import base64
 import hashlib
 import os
 import random
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,7 +42,7 @@ def published():
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=5))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), max_size=5))
 def test_any_text_is_encoded_as_by_tiktoken(published, texts):
     assert_encodes_alike(published, texts)
 
@@ -50,6 +52,12 @@ def test_white_space_and_special_looking_text(published):
     assert_encodes_alike(published, [*blanks, "", "<|endoftext|>", "I'LL it's  ", "日本語 🙂"])
 
 
+def test_every_assigned_character_is_split_as_by_tiktoken(published):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    # The apostrophe goes with the "s" after a letter or digit, and else with the character.
+    assert_encodes_alike(published, [f"{character}'s" for character in assigned])
+
+
 def test_very_long_pieces(published):
     letters = "".join(random.Random(1).choices("acgt", k=6000))
     assert_encodes_alike(published, ["a" * 20_001, " " * 3000, "=-" * 4000, "é" * 2000, letters])
