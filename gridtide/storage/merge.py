@@ -59,7 +59,8 @@ def absent_from(table: Table, batch: DataFrame, origin: DataFrame | None = None)
     ``origin`` are rows with the batch's partitions that are cheaper to read, if there are such.
     """
     stored = stored_near(table, batch if origin is None else origin)
-    return join_on(batch, stored.select(*table.keys), table.keys, "left_anti")
+    # Sorted keys compress so well that Spark would take millions of them for a small table.
+    return join_on(batch, stored.select(*table.keys).hint("merge"), table.keys, "left_anti")
 
 
 def insert_new(table: Table, batch: DataFrame, origin: DataFrame | None = None) -> None:

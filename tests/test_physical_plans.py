@@ -80,6 +80,7 @@ def test_a_merge_reads_only_the_keys_of_the_days_in_its_batch(spark, lake, plan)
     assert days == {"2024-04-08", NULL_FOLDER}
     text = plan(absent_from(lake.bronze_intensity, batch))
     assert "ReadSchema: struct<series_id:bigint,from_ts:timestamp,to_ts:timestamp>" in text
+    assert "Broadcast" not in text
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, plan, configure):
