@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import instant, month_parts, parse_time
 from gridtide.operators.joins import join_on
+from gridtide.plans.receipts import Receipts
 from gridtide.plans.silver import refine_intervals, stamped, summarize_days
 from gridtide.schemas import SERIES
 from gridtide.storage.lake import Lake
@@ -34,6 +35,7 @@ def withdraw_loads(lake: Lake, start: datetime, end: datetime, now: datetime) ->
     losses, n_days = materialize_with(faulty.agg(F.count("*").alias("removed_rows")), F.count("*"))
     days = losses.withColumnRenamed("date_part", "date")
     if n_days:
+        Receipts(bronze).void()
         with scratch_scope(lake.spark):
             remaining = stored_near(bronze, losses).where(~is_faulty)
             _restate_silver(lake, days.select(*SERIES_DAY), remaining, now)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridtide.schemas import FEEDS
@@ -37,10 +38,19 @@ class Landing:
 
         Text compresses so well that a few megabytes can hide a lot of parsing.
         """
-        scan, cores = self.read(feed), self.spark.sparkContext.defaultParallelism
-        if files.is_smaller_than(self.spark, self.path(feed), cores, cores * BYTES_PER_CORE):
-            return scan.repartition(cores)
-        return scan
+        return self._spread(self.read(feed), feed)
+
+    def listing(self, feed: str) -> DataFrame:
+        """Each file of a feed, unopened, as ``landed_file``: its path, size and time of change."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.path(feed)).select(_landed_file())
+
+    def read_files(self, feed: str, wanted: list[str] | None = None) -> DataFrame:
+        """:meth:`read_spread` with each row's ``landed_file``. No unwanted file is opened."""
+        scan = self.read(feed).select("*", _landed_file())
+        if wanted is not None:
+            scan = scan.where(F.col("landed_file").isin(wanted))
+        return self._spread(scan, feed)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed as they arrive, oldest first."""
@@ -82,6 +92,12 @@ class Landing:
         """Catalogues in wide form, one row per load and one column per fuel."""
         return self.read("factor_sheets")
 
+    def _spread(self, scan: DataFrame, feed: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        if files.is_smaller_than(self.spark, self.path(feed), cores, cores * BYTES_PER_CORE):
+            return scan.repartition(cores)
+        return scan
+
     def _load(self, reader: Reader, feed: str) -> DataFrame:
         if feed in FEEDS:
             reader = reader.schema(FEEDS[feed])
@@ -90,3 +106,9 @@ class Landing:
             # A stream refuses a single file, but not a pattern that only this file matches.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.format(self.format).option("mode", "FAILFAST").load(path)
+
+
+def _landed_file() -> Column:
+    changed = F.unix_millis("_metadata.file_modification_time")
+    version = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+    return version.alias("landed_file")
