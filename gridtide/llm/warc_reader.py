@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridtide.llm.batches import prepare_workers
 from gridtide.llm.warc_format import locate, parse_record
+from gridtide.llm.warc_walk import walk_records
 from gridtide.llm.zip_directory import DEFLATED, STORED, Member, list_members
 
 SPLIT_BYTES = 16 * 2**20
@@ -33,6 +34,7 @@ READ_BYTES = 2 * 2**20
 ENTRIES_AT_ONCE = 10_000
 
 _INDEX_NAME = re.compile(r".*\.cdxj?(\.gz)?")
+_ARCHIVE_NAME = re.compile(r".*\.warc(\.gz)?")
 _RANGE = [("package", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 _INDEX = pa.schema([*_RANGE, *((name, pa.string()) for name in ("archive", "url", "timestamp"))])
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -51,7 +53,8 @@ def read_index(packages: DataFrame) -> DataFrame:
     """A row for each indexed record of each ``package``.
 
     It holds the record's ``offset`` and ``length`` within the package, the name of the ``archive``
-    member that it is in, and its ``url`` and ``timestamp``. No packages give no rows.
+    member that it is in, and its ``url`` and ``timestamp``. In a package without an index, the
+    archives are walked once to find all their records. No packages give no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +111,7 @@ def _index_entries(package: str) -> Iterator[dict]:
         stored = {basename(member.name): member for member in members if member.method == STORED}
         indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
         if not indexes:
-            raise ValueError("It has no CDXJ index")
+            yield from _walked_entries(package, source, members)
         for line in (line for index in indexes for line in _lines(source, index)):
             if line.isspace() or line.startswith(b"!meta "):
                 continue
@@ -122,6 +125,21 @@ def _index_entries(package: str) -> Iterator[dict]:
             yield dict(zip(_INDEX.names, values))
 
 
+def _walked_entries(package: str, source: pa.NativeFile, members: list[Member]) -> Iterator[dict]:
+    archives = [member for member in members if _ARCHIVE_NAME.fullmatch(member.name)]
+    if not archives:
+        raise ValueError("It has no CDXJ index and no archive")
+    for archive in archives:
+        if archive.method != STORED:
+            raise ValueError(f"{archive.name} is no stored member, so it cannot be read by range")
+        offset = archive.offset
+        for length, fields in walk_records(source.get_stream(archive.offset, archive.size)):
+            timestamp = re.sub(r"\D", "", fields.get("warc-date", ""))[: len("yyyyMMddHHmmss")]
+            values = package, offset, length, archive.name, fields.get("warc-target-uri"), timestamp
+            yield dict(zip(_INDEX.names, values))
+            offset += length
+
+
 def _lines(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
     """Stream an index, which unlike an archive is read whole and so may be compressed."""
     if member.method not in (STORED, DEFLATED):
