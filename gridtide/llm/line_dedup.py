@@ -1,9 +1,15 @@
 """Deleting the later copies of runs of lines that repeat within or across documents.
 
 Each document becomes a sequence of line ids. A suffix array over the sequences gives, for every
-line, the longest run from there that also starts somewhere earlier. Where such a run has at least
-``min_chars`` characters, counting one line end per line, it is deleted. So a short line that is
-merely common stays, but goes along with a repeated passage that it is part of.
+line, the longest run from there that also starts somewhere earlier. Such a run is deleted if it
+
+- has ``MIN_WORDS`` words,
+- has ``min_chars`` characters, counting one line end per line, since not all text has spaces,
+- holds a line, not blank, that occurs ``MIN_COPIES`` times, or
+- is a whole document that is not blank.
+
+So only blank lines and a word or two that recur by chance stay, and even they go along with a
+repeated passage that they are part of.
 
 *Earlier* means in a document with a smaller id, or higher up in the same one. Null ids come first,
 and documents that share an id are ordered by a digest of their text. Rows with equal id and text
@@ -19,10 +25,12 @@ from pyspark.sql import functions as F
 from gridtide.functions.arrays import bind
 from gridtide.functions.names import column
 from gridtide.llm.suffix_array import longest_earlier_matches, rank_suffixes
-from gridtide.llm.text import document_key, keyed
+from gridtide.llm.text import SPACED_WORD, document_key, keyed
 from gridtide.storage.scratch import materialize
 
-MIN_CHARS = 100
+MIN_WORDS = 3
+MIN_CHARS = 30
+MIN_COPIES = 10
 
 
 def repeated_runs(
@@ -78,8 +86,7 @@ def remove_repeated_lines(
 def _maximal_runs(docs: DataFrame, min_chars: int, id_column: str, text_column: str) -> DataFrame:
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
-    ranked, levels = rank_suffixes(_line_sequences(docs, min_chars, id_column, text_column))
-    suffixes = ranked.where(F.col("lines_needed").isNotNull())
+    suffixes, levels = rank_suffixes(_line_sequences(docs, min_chars, id_column, text_column))
     matches = longest_earlier_matches(suffixes, levels).select("start.*", "source", "length")
     return (
         matches.join(suffixes, ["doc", "place"])
@@ -90,51 +97,74 @@ def _maximal_runs(docs: DataFrame, min_chars: int, id_column: str, text_column:
 
 
 def _line_sequences(docs: DataFrame, min_chars: int, id_column: str, text_column: str) -> DataFrame:
-    """The stretches of repeated lines that are long enough to hold a run, a row for each line.
+    """The stretches of repeated lines, but for short blank ones, with a row for each line.
 
     A line that occurs once is in no repeated run, so it only ends a stretch. ``lines_needed`` is
-    the length of the shortest run from a line that has ``min_chars``, or null if there is none.
+    the length of the shortest run from a line that goes if it repeats, or null if there is none.
     """
     content = F.btrim("content", F.lit(" \t\r"))
+    # Words past the first MIN_WORDS change nothing, so they are not counted.
+    n_words = F.size(F.split("content", SPACED_WORD, MIN_WORDS + 1)) - 1
     lines = materialize(
-        docs.select(document_key(id_column, text_column), column(text_column))
-        .toDF("doc", "text")
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("place", "content"))
+        docs.select(document_key(id_column, text_column), F.split(column(text_column), "\n"))
+        .toDF("doc", "lines")
+        .withColumn("n_lines", F.size("lines"))
+        .select("doc", "n_lines", F.posexplode_outer("lines").alias("place", "content"))
+        .where(F.col("place").isNotNull())
         .select(
             "doc",
+            "n_lines",
             "place",
             F.xxhash64(content).alias("high"),
             F.xxhash64(F.lit("low"), content).alias("low"),
             (F.length(content) + 1).alias("chars"),
+            n_words.alias("words"),
         )
     )
+    short_copy = F.when(F.col("words").between(1, MIN_WORDS - 1), F.struct("doc", "place"))
+    is_common = F.count_distinct(short_copy) >= MIN_COPIES
     line_ids = materialize(
         lines.groupBy("high", "low")
-        .count()
+        .agg(F.count("*").alias("count"), is_common.alias("is_common"))
         .where(F.col("count") > 1)
-        .select("high", "low", F.monotonically_increasing_id().alias("symbol"))
+        .select("high", "low", "is_common", F.monotonically_increasing_id().alias("symbol"))
     )
 
     in_document = Window.partitionBy("doc").orderBy("place")
     stretch = Window.partitionBy("doc", "stretch")
-    chars_before = F.sum("chars").over(stretch.orderBy("place")) - F.col("chars")
-    until_enough = stretch.orderBy("chars_before").rangeBetween(0, min_chars - 1)
-    has_enough = F.col("stretch_chars") - F.col("chars_before") >= min_chars
+
+    def before(size: str) -> Column:
+        return F.sum(size).over(stretch.orderBy("place")) - F.col(size)
+
+    def lines_to_reach(size: str, least: int) -> Column:
+        until_enough = stretch.orderBy(f"{size}_before").rangeBetween(
+            Window.unboundedPreceding, least - 1
+        )
+        has_enough = F.col(f"stretch_{size}") - F.col(f"{size}_before") >= least
+        return F.when(has_enough, F.max("place").over(until_enough) - F.col("place") + 1)
+
+    words = F.when(F.col("is_common"), MIN_WORDS).otherwise(F.col("words"))
+    has_words = F.col("stretch_words") > 0
+    lines_needed = F.least(
+        lines_to_reach("words", MIN_WORDS),
+        lines_to_reach("chars", min_chars),
+        F.when(has_words & (F.col("rest") == F.col("n_lines")), F.col("rest")),
+    )
     return (
         lines.join(line_ids, ["high", "low"])
-        .select("doc", "place", "symbol", "chars")
+        .select("doc", "n_lines", "place", "symbol", "chars", words.alias("words"))
         .distinct()
         .withColumn("stretch", F.col("place") - F.row_number().over(in_document))
         .withColumns(
             {
                 "rest": F.max("place").over(stretch) - F.col("place") + 1,
                 "stretch_chars": F.sum("chars").over(stretch),
+                "stretch_words": F.sum("words").over(stretch),
             }
         )
-        .where(F.col("stretch_chars") >= min_chars)
-        .withColumn("chars_before", chars_before)
-        .withColumn("lines_needed", F.when(has_enough, F.count("*").over(until_enough)))
-        .select("doc", "place", "symbol", "rest", "lines_needed")
+        .where(has_words | (F.col("stretch_chars") >= min_chars))
+        .withColumns({"chars_before": before("chars"), "words_before": before("words")})
+        .select("doc", "place", "symbol", "rest", lines_needed.alias("lines_needed"))
     )
 
 

@@ -4,23 +4,39 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 from gridtide.llm import queries
-from gridtide.llm.line_dedup import MIN_CHARS, remove_repeated_lines, repeated_runs
+from gridtide.llm.line_dedup import (
+    MIN_CHARS,
+    MIN_COPIES,
+    MIN_WORDS,
+    remove_repeated_lines,
+    repeated_runs,
+)
 from gridtide.llm.suffix_array import longest_earlier_matches, rank_suffixes
 from tests.builders import frame, tuples
-from tests.llm.helpers import documents, prose, sample_rows
+from tests.llm.helpers import documents, prose, sample_rows, spaced_words
 
 
 def brute_force(texts: dict[int, str], min_chars: int) -> list[tuple]:
     """Try every run of every text against all the runs that start before it."""
+    copies = Counter(line.strip(" \t\r") for text in texts.values() for line in text.split("\n"))
+
+    def goes(run: tuple[str, ...], is_whole: bool) -> bool:
+        return (
+            sum(len(line) + 1 for line in run) >= min_chars
+            or len(spaced_words(" ".join(run))) >= MIN_WORDS
+            or any(is_whole or copies[line] >= MIN_COPIES for line in filter(spaced_words, run))
+        )
+
     seen, result = set(), []
     for doc_id, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(line.strip(" \t\r") for line in lines[start:stop])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                if run in seen and goes(run, len(run) == len(lines)):
                     gone.update(range(start, stop))
                 seen.add(run)
         kept = [line for at, line in enumerate(lines) if at not in gone]
@@ -55,6 +71,24 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert tuples(repeated_runs(documents(spark, rows), min_chars=10)) == [(2, 2, 3, 1, 1)]
 
 
+def test_short_boilerplate_goes_and_clean_documents_stay(spark):
+    # The footers are made up for this test.
+    footer, brief = "Sign up for our letter and never miss a new story.", "Share"
+    bodies = [f"{prose(n, 9)}\n{prose(100 + n, 9)}" for n in range(40)]
+    pages = [(n, f"{brief}\n{body}\n{footer}") for n, body in enumerate(bodies[:30])]
+    clean = [(n, bodies[n].replace("\n", "\n\nOf course.\n")) for n in range(30, 33)]
+    clean += clean[:1] * MIN_COPIES
+    clean += [(n, bodies[n].replace("\n", "\n\n")) for n in range(33, 40)]
+    firsts = [(40, "Hi\nall"), (41, "a\nup to us"), (42, f"b\n{'字' * 40}"), (43, "c\nx y\n\nz")]
+    copies = [(50, "Hi\nall"), (51, "d\nup to us"), (52, f"e\n{'字' * 40}"), (53, "f\nx y\n\nz")]
+    result = remove_repeated_lines(documents(spark, pages + clean + firsts + copies))
+    assert tuples(result) == sorted(
+        [(*row, 0) for row in pages[:1] + clean + firsts]
+        + [(n, bodies[n], 2) for n in range(1, 30)]
+        + [(50, "", 2), (51, "d", 1), (52, "e", 1), (53, "f", 3)]
+    )
+
+
 def test_odd_rows_and_clashing_columns(spark):
     line, other, huge = prose(1, 20), prose(2, 20), prose(3, 60_000)
     rows = [
