@@ -17,6 +17,9 @@ import gridtide
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The multipliers and shifts of the SplitMix64 generator.
+_MIXING = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ready the session for running this package's code in Python workers.
@@ -59,3 +62,18 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of the values as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string, the same in every process. There must be no nulls."""
+    lengths = pc.binary_length(strings).to_numpy()
+    joined = pc.binary_join(as_lists(strings.cast(pa.binary()), [len(strings)]), b"")[0]
+    terms = ranges(np.ones_like(lengths), lengths).view(np.uint64)
+    terms <<= np.uint64(8)
+    terms |= np.frombuffer(joined.as_py(), np.uint8)
+    for multiplier, shift in _MIXING:
+        terms *= np.uint64(multiplier)
+        terms ^= terms >> np.uint64(shift)
+    hashes, filled = np.zeros(len(strings), np.uint64), lengths > 0
+    hashes[filled] = np.add.reduceat(terms, offsets(lengths)[:-1][filled])
+    return hashes.view(np.int64)

@@ -46,9 +46,18 @@ class FeatureSets:
         """For each feature, the sum of the values of the texts that have it."""
         sums = np.zeros(self.n_features)
         for texts, features in self._parts:
-            sums += np.bincount(features, values[texts].repeat(self.sizes[texts]), len(sums))
+            np.add.at(sums, features, values[texts].astype(float).repeat(self.sizes[texts]))
         return sums
 
+    def merged(self) -> tuple[FeatureSets, np.ndarray]:
+        """The texts with features that always occur together as one, and each feature's group."""
+        marks = self.sum_by_feature(np.random.default_rng(0).random(len(self.sizes)))
+        _, leaders, groups = np.unique(marks, return_index=True, return_inverse=True)
+        leads = leaders[groups] == np.arange(self.n_features)
+        features = groups.astype(np.int32)[self.features[leads[self.features]]]
+        sizes = self.sum_by_text(leads.astype(float)).astype(int)
+        return FeatureSets(features, sizes, len(leaders)), groups
+
     @cached_property
     def _parts(self) -> list[tuple[slice, np.ndarray]]:
         """Runs of texts with their features, short enough for temporary arrays to stay small."""
@@ -102,6 +111,17 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 def _fit_link(
     texts: FeatureSets, earlier: np.ndarray, target: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
+    """Features that occur together are fitted as one, then share its weight as is cheapest."""
+    merged, groups = texts.merged()
+    joint_penalty = 1 / np.bincount(groups, 1 / penalty)
+    link = _regress(merged, earlier, target, joint_penalty)
+    weights = link[groups] * joint_penalty[groups] / penalty
+    return np.concatenate([weights, link[merged.n_features :]])
+
+
+def _regress(
+    texts: FeatureSets, earlier: np.ndarray, target: np.ndarray, penalty: np.ndarray
 ) -> np.ndarray:
     shrinkage = np.concatenate([penalty, np.ones(earlier.shape[1] + 1)])
 

@@ -1,44 +1,44 @@
 """Scoring documents for toxicity categories with a classifier chain.
 
 A text's features are its words and their first few letters, which lets an abusive stem be known in
-endings that no labelled text had. Spark counts all features of the labelled examples and keeps
-those that say most about a category. The chain is fitted on these bounded rows and then scores
-whole texts where they lie, without a shuffle.
+endings that no labelled text had. Every feature of the labelled examples gets a weight, which is
+shrunk the more the less the feature says about a category. Features are equal if their 64-bit
+hashes are. The chain is fitted on the examples and then scores whole texts where they lie, without
+a shuffle.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.names import column
-from gridtide.llm.batches import as_lists, prepare_workers, text_chunks
+from gridtide.llm.batches import as_lists, prepare_workers, string_hashes, text_chunks
 from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets
 from gridtide.storage.scratch import materialize
 
 # A word is closed by a space and then cut to each of these lengths.
 FEATURE_LENGTHS = (4, 5, 6, 24)
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1024
 # The value of the G statistic that chance exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
+EVEN_ODDS_EVIDENCE = 15.1
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The categories in the order in which they are predicted, the features, and the chain."""
+    """The categories in the order of their prediction, the sorted feature hashes, and the chain."""
 
     categories: tuple[str, ...]
-    features: pa.Array
+    features: np.ndarray
     chain: ClassifierChain
 
 
@@ -47,21 +47,20 @@ def fit_toxicity(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     n_folds: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn the ``categories``, columns of ``labels`` that hold 0 or 1, in the given order.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
-    ``max_features`` features per category. A null label is unknown and only skips that category.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, with all
+    their features. A null label is unknown and only skips that category.
     Labels that repeat or disagree count as their highest, of texts that share an id the smallest is
     used, and null ids are left out. A category without examples gets the probability 0.5.
     """
     prepare_workers(docs.sparkSession)
     examples = _examples(docs, labels, categories, max_examples, id_column, text_column)
-    features = _telling_features(examples, len(categories), max_features)
+    features = _distinct_features(examples)
 
     @F.arrow_udf("array<int>")
     def numbered(texts: pa.Array) -> pa.Array:
@@ -135,57 +134,41 @@ def _examples(
     return materialize(examples.agg(F.min("text").alias("text")))
 
 
-def _telling_features(examples: DataFrame, n_categories: int, limit: int) -> pa.Array:
-    """For each category, the features whose presence depends on it most surely."""
-
-    @F.arrow_udf("array<string>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_all_features(chunk) for chunk in text_chunks(texts)])
-
-    tallies = [
-        F.count_if(F.col("labels")[category] == label).alias(f"n_{category}_{label}")
-        for category in range(n_categories)
-        for label in (0, 1)
-    ]
-    totals = examples.agg(*tallies).first()
-    evidence = [
-        _g_statistic([(F.col(name), totals[name]) for name in (f"n_{at}_0", f"n_{at}_1")])
-        for at in range(n_categories)
-    ]
-    telling = materialize(
-        examples.select("labels", F.explode_outer(features_of("text")).alias("feature"))
-        .groupBy("feature")
-        .agg(*tallies)
-        .select("feature", F.posexplode(F.array(*evidence)).alias("category", "evidence"))
-        .where(F.col("feature").isNotNull() & (F.col("evidence") >= MIN_EVIDENCE))
-    )
-    chosen = set()
-    for category in range(n_categories):
-        best = telling.where(F.col("category") == category).orderBy(F.desc("evidence"), "feature")
-        chosen.update(row.feature for row in best.take(limit))
-    return pa.array(sorted(chosen), pa.string())
+def _distinct_features(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all features that the examples have."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch["text"]):
+                *_, features = _word_features(chunk)
+                yield pa.record_batch({"feature": string_hashes(features.unique())})
+
+    found = examples.select("text").mapInArrow(hashed, "feature long").distinct()
+    return np.sort(found.toArrow()["feature"].to_numpy())
 
 
-def _g_statistic(classes: Sequence[tuple[Column, int]]) -> Column:
+def _g_statistic(classes: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
     """The evidence that classes differ, given their texts with a feature and in all."""
 
-    def log_likelihood(having: Column, total: int) -> Column:
-        parts = (having, total - having)
-        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in parts)
+    def log_likelihood(having: np.ndarray, total: int) -> np.ndarray:
+        return sum(n * np.log(np.maximum(n, 1) / max(total, 1)) for n in (having, total - having))
 
     pooled = log_likelihood(*map(sum, zip(*classes)))
     return 2 * (sum(log_likelihood(*one) for one in classes) - pooled)
 
 
 def _penalties(texts: FeatureSets, target: np.ndarray) -> np.ndarray:
-    """Shrink a weight less the more one-sided its feature is, by the naive Bayes log ratio.
+    """Shrink a weight less the more one-sided its feature is, and the less that may be chance.
 
-    Ordinary words then keep weights so small that even a very long text does not add them up.
+    One-sidedness is the naive Bayes log ratio. Ordinary words then keep weights so small that even
+    a very long text does not add them up, and an example's own rare words do not drown its cues.
     """
-    share = (np.sum(target == 1) + 1) / (np.sum(~np.isnan(target)) + 2)
-    positive = texts.sum_by_feature(target == 1) / share + 1
-    negative = texts.sum_by_feature(target == 0) / (1 - share) + 1
-    return 1 / np.maximum(np.log(positive / negative) ** 2, 1e-6)
+    classes = [(texts.sum_by_feature(target == label), np.sum(target == label)) for label in (0, 1)]
+    (in_negative, n_negative), (in_positive, n_positive) = classes
+    share = (n_positive + 1) / (n_negative + n_positive + 2)
+    ratio = (in_positive / share + 1) / (in_negative / (1 - share) + 1)
+    odds_of_chance = np.exp((EVEN_ODDS_EVIDENCE - _g_statistic(classes)) / 2)
+    return (1 + odds_of_chance) / np.maximum(np.log(ratio) ** 2, 1e-6)
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -207,27 +190,18 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return in_text.to_numpy(), numbers.to_numpy(), pa.concat_arrays(features)
 
 
-def _sets(
-    n_texts: int, in_text: np.ndarray, words: np.ndarray, numbers: pa.Array, n_features: int
-) -> FeatureSets:
-    """Each text's distinct features, given the numbers of its words' features or nulls."""
+def _known_features(texts: pa.Array, known: np.ndarray) -> FeatureSets:
+    """Each text's distinct features, as places among the sorted ``known`` hashes."""
+    in_text, words, features = _word_features(texts)
+    hashes, of_feature = np.unique(string_hashes(features), return_inverse=True)
+    places = np.searchsorted(known, hashes)
+    places[places == np.searchsorted(known, hashes, "right")] = -1
     found = []
-    for of_word in numbers.fill_null(-1).to_numpy().reshape(len(FEATURE_LENGTHS), -1):
-        features = of_word[words]
-        known = np.flatnonzero(features >= 0)
-        found.append(in_text[known] << 32 | features[known])
+    for of_word in places[of_feature].reshape(len(FEATURE_LENGTHS), -1):
+        numbers = of_word[words]
+        present = np.flatnonzero(numbers >= 0)
+        found.append(in_text[present] << 32 | numbers[present])
     pairs = np.sort(np.concatenate(found))
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return FeatureSets(pairs.astype(np.int32), np.bincount(pairs >> 32, None, n_texts), n_features)
-
-
-def _known_features(texts: pa.Array, known: pa.Array) -> FeatureSets:
-    in_text, words, features = _word_features(texts)
-    return _sets(len(texts), in_text, words, pc.index_in(features, known), len(known))
-
-
-def _all_features(texts: pa.Array) -> pa.ListArray:
-    in_text, words, features = _word_features(texts)
-    distinct = features.dictionary_encode()
-    sets = _sets(len(texts), in_text, words, distinct.indices, len(distinct.dictionary))
-    return as_lists(distinct.dictionary.take(sets.features), sets.sizes)
+    sizes = np.bincount(pairs >> 32, None, len(texts))
+    return FeatureSets(pairs.astype(np.int32), sizes, len(known))

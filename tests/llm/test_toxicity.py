@@ -58,6 +58,27 @@ def test_stems_odd_rows_and_clashing_columns(spark):
     ]
 
 
+def test_a_cue_of_only_three_examples_is_learned(spark):
+    # "grobnik" and "zlumpf" are insults made up for this test.
+    cues = ["zlumpf"] * 3 + ["grobnik"] * 37 + [""] * 280
+    examples = documents(spark, [(n, f"{prose(n, 30)} {cue}") for n, cue in enumerate(cues)])
+    labels = frame(spark, LABELS, [(n, 0, int(bool(cue))) for n, cue in enumerate(cues)])
+    model = fit_toxicity(examples, labels, ["toxic"])
+    docs = documents(spark, [(1, f"{prose(500, 30)} zlumpf"), (2, prose(501, 80_000))])
+    (_, rare), (_, clean) = tuples(score_toxicity(docs, model), "doc_id", "toxicity.toxic")
+    assert rare > 0.1 > clean
+
+
+def test_thousands_of_cues_are_all_learned(spark):
+    # The numbers stand for insults, made up for this test.
+    cues = [" ".join(map(str, range(start, start + 100))) for start in range(1000, 3000, 100)]
+    texts = cues * 10 + [prose(n, 5) for n in range(600)]
+    labels = frame(spark, LABELS, [(n, 0, int(text in cues)) for n, text in enumerate(texts)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, ["toxic"])
+    docs = documents(spark, enumerate(["harmless", *cues]))
+    assert tuples(drop_toxic(docs, model, "toxic")) == [(0, "harmless")]
+
+
 def test_without_labels_nothing_is_dropped(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     model = fit_toxicity(docs, frame(spark, LABELS, []), ["insult", "toxic"])
