@@ -5,10 +5,13 @@ All training tokens are counted in a table that stays distributed. They give the
 unigram with one added to each count and one more for all unseen tokens together.
 
 The maximum-entropy model starts as the base and learns how n-gram and skip features of the history
-change it. Its symbols are the most frequent tokens and one for all others, which share its
-probability by their counts. Training is one pass over the corpus in a few steps: in each, every
-task descends the gradient on its own texts, a tree of shuffles averages the tasks' updates, and the
-weights, whose size is fixed, are broadcast again.
+change it. A history is made of hashes of the tokens themselves, however rare. The symbols are the
+most frequent tokens, and classes into which all others are hashed. A class's tokens share its
+probability by their counts, and the unseen tokens' count is spread evenly over the classes.
+
+Training is one pass over the corpus in a few steps: in each, every task descends the gradient on
+its own texts, a tree of shuffles averages the tasks' updates, and the weights, whose size is fixed,
+are broadcast again.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.names import column
 from gridtide.llm import maxent
-from gridtide.llm.batches import as_lists, offsets, prepare_workers, text_chunks
+from gridtide.llm.batches import as_lists, offsets, prepare_workers, string_hashes, text_chunks
 from gridtide.storage.scratch import materialize
 
 # The end of a text. No word equals it, since words have no capital letters.
@@ -46,9 +49,10 @@ class ModelShape:
 
     A template lists the distances back to the words of one feature: ``(1, 2)`` is a trigram and
     ``(2,)`` skips a word. Each has a table of ``2**hash_bits`` rows of ``class_size`` weights, an
-    even number. At most ``max_listed`` tokens are broadcast with their counts and told apart in a
-    history, and ``max_symbols`` of them are predicted one by one. The nth step of training has an
-    nth of the ``learning_rate``, and its tasks' updates are added up ``fan_in`` at a time.
+    even number. At most ``max_listed`` tokens are broadcast with their counts; the others' counts
+    are joined. ``max_symbols`` tokens are predicted one by one, and the rest through at most
+    ``tail_classes`` hashed classes. The nth step of training has an nth of the ``learning_rate``,
+    and its tasks' updates are added up ``fan_in`` at a time.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
@@ -60,6 +64,7 @@ class ModelShape:
     tokens_per_task: int = 4_000_000
     learning_rate: float = 0.12
     fan_in: int = 256
+    tail_classes: int = 2**12
 
 
 @dataclass(frozen=True)
@@ -70,11 +75,19 @@ class Lexicon:
     counts: np.ndarray
     masses: np.ndarray
     classes: maxent.Classes
+    n_tail: int
+
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's place in the list, or the list's length, its hash, and its symbol.
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the list, or the list's length, and its symbol."""
-        places = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        return places, np.minimum(places, len(self.masses) - 1)
+        The last ``n_tail`` symbols are the hashed classes.
+        """
+        encoded, n_own = tokens.dictionary_encode(), len(self.masses) - self.n_tail
+        places = pc.index_in(encoded.dictionary, self.tokens).fill_null(len(self.tokens)).to_numpy()
+        hashes = string_hashes(encoded.dictionary)
+        symbols = np.where(places < n_own, places, n_own + hashes % self.n_tail).astype(np.int32)
+        numbers = encoded.indices.to_numpy()
+        return places[numbers], hashes[numbers], symbols[numbers]
 
 
 @dataclass(frozen=True)
@@ -101,7 +114,7 @@ def train_language_model(
     partial_counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
     counts = materialize(partial_counts.agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = _lexicon(counts, n_tokens + n_distinct + 1, shape)
+    lexicon = _lexicon(counts, n_tokens + n_distinct + 1, n_distinct, shape)
 
     weights = np.zeros((len(shape.templates), 2**shape.hash_bits, shape.class_size), np.float32)
     n_tasks = max(1, ceil(n_tokens / shape.n_steps / shape.tokens_per_task))
@@ -207,7 +220,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed(held)
 
 
-def _lexicon(counts: DataFrame, total_mass: int, shape: ModelShape) -> Lexicon:
+def _lexicon(counts: DataFrame, total_mass: int, n_distinct: int, shape: ModelShape) -> Lexicon:
     """List the tokens down to the lowest count at which all of them still fit."""
     short = counts.where(F.octet_length("token") <= LONGEST_LISTED_BYTES)
     ties = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(shape.max_listed)
@@ -215,11 +228,29 @@ def _lexicon(counts: DataFrame, total_mass: int, shape: ModelShape) -> Lexicon:
     fitting = [count for (count, _), size in zip(ties, sizes) if size <= shape.max_listed]
     listed = short.where(F.col("count") >= min(fitting, default=total_mass)).toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
-    listed_counts = listed["count"].to_numpy()
-    masses = listed_counts[: shape.max_symbols] + 1
-    masses = np.append(masses, total_mass - masses.sum())
+    tokens, listed_counts = listed["token"].combine_chunks(), listed["count"].to_numpy()
+    own = tokens[: shape.max_symbols]
+    n_tail = max(1, min(shape.tail_classes, n_distinct - len(own)))
+    masses = np.append(listed_counts[: len(own)] + 1, _tail_masses(counts, own, n_tail))
     classes = maxent.Classes.by_frequency(masses, shape.class_size)
-    return Lexicon(listed["token"].combine_chunks(), listed_counts, masses, classes)
+    return Lexicon(tokens, listed_counts, masses, classes, n_tail)
+
+
+def _tail_masses(counts: DataFrame, own: pa.Array, n_tail: int) -> np.ndarray:
+    """The smoothed count of each hashed class of the tokens that have no symbol of their own."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masses = np.zeros(n_tail, np.int64)
+        for batch in batches:
+            tail = batch.filter(pc.invert(pc.is_in(batch["token"], own)))
+            np.add.at(masses, string_hashes(tail["token"]) % n_tail, tail["count"].to_numpy() + 1)
+        yield pa.record_batch({"number": np.arange(n_tail), "mass": masses})
+
+    masses = np.full(n_tail, 1 / n_tail)
+    sums = counts.mapInArrow(weigh, "number long, mass long").groupBy("number").sum("mass")
+    for number, mass in sums.collect():
+        masses[number] += mass
+    return masses
 
 
 def _mean_update(
@@ -233,8 +264,8 @@ def _mean_update(
         lexicon, old_weights = state.value
         weights = maxent.aligned_copy(old_weights)
         for tokens, lengths in _token_chunks(batches):
-            places, symbols = lexicon.look_up(tokens)
-            features = maxent.history_features(places, lengths, shape.templates)
+            _, hashes, symbols = lexicon.look_up(tokens)
+            features = maxent.history_features(hashes, lengths, shape.templates)
             maxent.descend(weights, lexicon.classes, features, symbols, rate)
         weights -= old_weights
         update = np.concatenate([weights, weights.any(axis=2, keepdims=True)], axis=2)
@@ -253,8 +284,8 @@ def _score(
 ) -> pa.StructArray:
     """What a task can tell about each text; the counts of its unlisted tokens need a join."""
     tokens, lengths = _tokenize(texts)
-    places, symbols = lexicon.look_up(tokens)
-    features = maxent.history_features(places, lengths, shape.templates)
+    places, hashes, symbols = lexicon.look_up(tokens)
+    features = maxent.history_features(hashes, lengths, shape.templates)
     in_context = maxent.log_probabilities(weights, lexicon.classes, features, symbols)
     gains = in_context / log(10) - np.log10(lexicon.masses / lexicon.masses.sum())[symbols]
     listed_scores = np.log10(np.append(lexicon.counts, 0) + 1)[places]

@@ -69,6 +69,20 @@ def test_skip_features_are_learned_across_tasks(spark):
     assert usual > unusual + 20 * log10(8)
 
 
+@pytest.mark.parametrize("pattern", ["rare{key} usual{side}", "usual{side} rare{key}"])
+def test_unlisted_tokens_are_told_apart_in_histories_and_predictions(spark, pattern):
+    def text(key: int, shift: int) -> str:
+        return pattern.format(key=key, side=(key + shift) % 2)
+
+    training = documents(spark, [(n, f"{text(n % 8, 0)} {prose(n, 20)}") for n in range(2000)])
+    model = train_language_model(training, ModelShape(hash_bits=14, max_listed=3, max_symbols=3))
+    assert not any(token.startswith("rare") for token in model.lexicon.tokens.to_pylist())
+    rows = [(shift, text(key, shift)) for shift in (0, 1) for key in range(8)]
+    scored = score_texts(documents(spark, rows), model)
+    (_, usual), (_, unusual) = tuples(scored.groupBy("doc_id").avg("score"))
+    assert usual > unusual + log10(2)
+
+
 def test_odd_rows_are_exact_when_few_tokens_are_listed(spark):
     texts = ["a a A b b c\x0bEND end", None, "", f" É é\xa0 {'x' * 99} ", prose(1, 60_000)]
     texts += texts[:1]
