@@ -29,11 +29,6 @@ class FeatureSets:
     sizes: np.ndarray
     n_features: int
 
-    def select(self, wanted: np.ndarray) -> FeatureSets:
-        """The texts that a mask picks."""
-        features = self.features[np.repeat(wanted, self.sizes)]
-        return FeatureSets(features, self.sizes[wanted], self.n_features)
-
     def sum_by_text(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
         sums = np.zeros(len(self.sizes))
@@ -49,14 +44,22 @@ class FeatureSets:
             np.add.at(sums, features, values[texts].astype(float).repeat(self.sizes[texts]))
         return sums
 
-    def merged(self) -> tuple[FeatureSets, np.ndarray]:
-        """The texts with features that always occur together as one, and each feature's group."""
-        marks = self.sum_by_feature(np.random.default_rng(0).random(len(self.sizes)))
+    def merged(self, wanted: np.ndarray) -> tuple[FeatureSets, np.ndarray]:
+        """The wanted texts with features that always occur together as one, and each one's group.
+
+        They are built run by run, so that the features are held only here and in the result.
+        """
+        of_text = np.zeros(len(self.sizes))
+        of_text[wanted] = np.random.default_rng(0).random(wanted.sum())
+        marks = self.sum_by_feature(of_text)
         _, leaders, groups = np.unique(marks, return_index=True, return_inverse=True)
         leads = leaders[groups] == np.arange(self.n_features)
-        features = groups.astype(np.int32)[self.features[leads[self.features]]]
-        sizes = self.sum_by_text(leads.astype(float)).astype(int)
-        return FeatureSets(features, sizes, len(leaders)), groups
+        sizes = self.sum_by_text(leads.astype(float)).astype(int) * wanted
+        features, bounds = np.empty(sizes.sum(), np.int32), offsets(sizes)
+        for texts, own in self._parts:
+            kept = own[leads[own] & wanted[texts].repeat(self.sizes[texts])]
+            features[bounds[texts.start] : bounds[texts.stop]] = groups[kept]
+        return FeatureSets(features, sizes[wanted], len(leaders)), groups
 
     @cached_property
     def _parts(self) -> list[tuple[slice, np.ndarray]]:
@@ -82,14 +85,14 @@ class ClassifierChain:
         links, earlier = [], np.empty((len(labels), 0))
         for target, penalty in zip(labels.T, penalties):
             known = ~np.isnan(target)
-            links.append(_fit_link(texts.select(known), earlier[known], target[known], penalty))
+            links.append(_fit_link(texts, known, earlier, target, penalty))
             if len(links) == len(penalties):
                 break
             unseen = np.empty(len(target))
             for held_out in (folds == fold for fold in np.unique(folds)):
                 rest = known & ~held_out
-                link = _fit_link(texts.select(rest), earlier[rest], target[rest], penalty)
-                unseen[held_out] = _margin(link, texts.select(held_out), earlier[held_out])
+                link = _fit_link(texts, rest, earlier, target, penalty)
+                unseen[held_out] = _margin(link, texts, earlier)[held_out]
             earlier = np.column_stack([earlier, _sigmoid(unseen)])
         return cls(tuple(links))
 
@@ -110,12 +113,16 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def _fit_link(
-    texts: FeatureSets, earlier: np.ndarray, target: np.ndarray, penalty: np.ndarray
+    texts: FeatureSets,
+    wanted: np.ndarray,
+    earlier: np.ndarray,
+    target: np.ndarray,
+    penalty: np.ndarray,
 ) -> np.ndarray:
     """Features that occur together are fitted as one, then share its weight as is cheapest."""
-    merged, groups = texts.merged()
+    merged, groups = texts.merged(wanted)
     joint_penalty = 1 / np.bincount(groups, 1 / penalty)
-    link = _regress(merged, earlier, target, joint_penalty)
+    link = _regress(merged, earlier[wanted], target[wanted], joint_penalty)
     weights = link[groups] * joint_penalty[groups] / penalty
     return np.concatenate([weights, link[merged.n_features :]])
 

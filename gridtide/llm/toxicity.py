@@ -10,6 +10,7 @@ a shuffle.
 from __future__ import annotations
 
 import string
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from gridtide.functions.names import column
 from gridtide.llm.batches import as_lists, prepare_workers, string_hashes, text_chunks
 from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets
-from gridtide.storage.scratch import materialize
+from gridtide.storage.scratch import materialize, scratch_scope
 
 # A word is closed by a space and then cut to each of these lengths.
 FEATURE_LENGTHS = (4, 5, 6, 24)
 MAX_EXAMPLES = 20_000
+FETCHES = 16
 # The value of the G statistic that chance exceeds once in ten thousand times.
 EVEN_ODDS_EVIDENCE = 15.1
 
@@ -61,21 +63,10 @@ def fit_toxicity(
     prepare_workers(docs.sparkSession)
     examples = _examples(docs, labels, categories, max_examples, id_column, text_column)
     features = _distinct_features(examples)
-
-    @F.arrow_udf("array<int>")
-    def numbered(texts: pa.Array) -> pa.Array:
-        found = (_known_features(chunk, features) for chunk in text_chunks(texts))
-        return pa.concat_arrays([as_lists(sets.features, sets.sizes) for sets in found])
-
-    # Folds follow the text, so that a copy of a held-out text is held out too.
-    fold = F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold")
-    rows = examples.select("id", "labels", fold, numbered("text").alias("features"))
-    table = rows.toArrow().sort_by("id")
-    lists = table["features"].combine_chunks()
-    texts = FeatureSets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), len(features))
-    targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
+    texts, targets, folds = _training_set(examples, features, n_folds)
+    targets = targets.reshape(-1, len(categories))
     penalties = np.array([_penalties(texts, target) for target in targets.T])
-    chain = ClassifierChain.fit(texts, targets, table["fold"].to_numpy(), penalties)
+    chain = ClassifierChain.fit(texts, targets, folds, penalties)
     return ToxicityModel(tuple(categories), features, chain)
 
 
@@ -147,6 +138,35 @@ def _distinct_features(examples: DataFrame) -> np.ndarray:
     return np.sort(found.toArrow()["feature"].to_numpy())
 
 
+def _training_set(
+    examples: DataFrame, features: np.ndarray, n_folds: int
+) -> tuple[FeatureSets, np.ndarray, np.ndarray]:
+    """The examples' numbered features, labels and folds, in the order of their ids.
+
+    They are fetched a partition at a time into one buffer, so that they are held only once.
+    """
+
+    @F.arrow_udf("binary")
+    def numbered(texts: pa.Array) -> pa.Array:
+        found = (_known_features(chunk, features) for chunk in text_chunks(texts))
+        runs = (run for sets in found for run in np.split(sets.features, sets.sizes.cumsum()[:-1]))
+        return pa.array([run.tobytes() for run in runs], pa.binary())
+
+    # Folds follow the text, so that a copy of a held-out text is held out too.
+    fold = F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold")
+    numbers, ends, labels, folds = array("i"), [0], [], []
+    with scratch_scope(examples.sparkSession):
+        rows = materialize(examples.select("id", "labels", fold, numbered("text").alias("numbers")))
+        ordered = rows.repartitionByRange(FETCHES, "id").sortWithinPartitions("id")
+        for row in ordered.drop("id").toLocalIterator():
+            numbers.frombytes(row.numbers)
+            ends.append(len(numbers))
+            labels.extend(row.labels)
+            folds.append(row.fold)
+    texts = FeatureSets(np.frombuffer(numbers, np.int32), np.diff(ends), len(features))
+    return texts, np.array(labels, float), np.array(folds, int)
+
+
 def _g_statistic(classes: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
     """The evidence that classes differ, given their texts with a feature and in all."""
 

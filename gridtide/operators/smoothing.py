@@ -37,33 +37,41 @@ def with_exponential_mean(
         raise ValueError("The weight must lie strictly between 0 and 1")
     keep = 1 - weight
     block_size = min(block_size, int(math.log(_MAX_SCALE) / -math.log(keep)))
-    number = floor_div(F.col(position), block_size).alias("number")
-    so_far = Window.partitionBy("_block").orderBy(position)
+    block = F.struct(*keys, floor_div(F.col(position), block_size).alias("number"))
+    # Spark sorts by a leading number much faster than by a struct.
+    names = {"_hash": F.xxhash64(block), "_block": block}
+    so_far = Window.partitionBy(*names).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     decay, base = F.col("_decay"), F.col("_base")
-    # Smoothing the distance from the block's first value keeps a constant sequence exact.
-    own_level = base + weight * decay * F.sum((F.col(value) - base) / decay).over(so_far)
-    local = (
-        rows.withColumn("_block", F.struct(*keys, number))
-        .withColumn("_decay", F.pow(F.lit(keep), F.row_number().over(so_far)))
-        .withColumn("_base", F.first(value).over(so_far))
-        .withColumn("_own", own_level)
+    local = rows.withColumns(names).withColumns(
+        {
+            "_decay": F.pow(F.lit(keep), F.row_number().over(so_far)),
+            "_base": F.first(value).over(so_far),
+        }
     )
+    # Smoothing the distance from the block's first value keeps a constant sequence exact.
+    scaled_sum = F.sum((F.col(value) - base) / decay)
+    summary = F.struct((base + weight * decay * F.col("_sum")).alias("_own"), decay, base)
 
-    summary = ("_own", "_decay", "_base")
+    key_columns = {key: F.col("_block")[key] for key in keys}
     earlier_blocks = (
-        Window.partitionBy(*(F.col("_block")[key] for key in keys))
+        Window.partitionBy(*key_columns.values())
         .orderBy(F.col("_block")["number"])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        local.groupBy("_block")
-        .agg(*(F.max_by(name, position).alias(name) for name in summary))
-        .withColumn("_ends", F.collect_list(F.struct(*summary)).over(earlier_blocks))
+        local.groupBy(*names)
+        .agg(scaled_sum.alias("_sum"), F.min(decay).alias("_decay"), F.first(base).alias("_base"))
+        .withColumn("_ends", F.collect_list(summary).over(earlier_blocks))
         .withColumn("_carried", F.aggregate("_ends", F.lit(None).cast("double"), _level))
-        .select("_block", "_carried")
+        .select(*names, "_carried")
+    )
+    # With the keys taken from the block, both sides need the same columns and share one shuffle.
+    return (
+        local.withColumn("_sum", scaled_sum.over(so_far))
+        .join(carried.hint("merge"), list(names))
+        .withColumns(key_columns)
+        .select(*rows.columns, _level(F.col("_carried"), summary).alias("smoothed_value"))
     )
-    smoothed = _level(F.col("_carried"), F.struct(*summary)).alias("smoothed_value")
-    return local.join(carried, "_block").select(*rows.columns, smoothed)
 
 
 def _level(carried: Column, row: Column) -> Column:

@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import audit_stamp, instant, minutes_between
+from gridtide.operators.columns import coerce_numbers
 from gridtide.operators.dedup import keep_first, last_known
 from gridtide.operators.joins import join_on
+from gridtide.operators.ranges import with_first_match
 from gridtide.plans.bronze import as_bronze, records_as_bronze, with_day_key
 from gridtide.plans.marks import high_water_marks
-from gridtide.plans.silver import first_rows
-from gridtide.schemas import INTERVAL_KEY, MEASURES, READING_ORDER, RECORD_ORDER, SERIES
+from gridtide.plans.silver import with_place
+from gridtide.schemas import (
+    DAY_AND_INTERVAL_KEY,
+    INTERVAL_KEY,
+    MEASURES,
+    READING_ORDER,
+    RECORD_ORDER,
+    SERIES,
+)
 from gridtide.sources.readings import timed_readings
 from gridtide.sources.responses import (
     flat_records,
@@ -103,15 +112,15 @@ def backfill(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
 def apply_revisions(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
     """Bring late actuals and corrections into bronze. A null never erases a number.
 
-    Only days with a change are rewritten. Returns the changed keys with their ``merge_action``,
-    ``inserted`` or ``updated``.
+    Only days with a change are rewritten, and every changed row is stamped with ``now``. Returns
+    the changed keys with their ``merge_action``, ``inserted`` or ``updated``.
     """
     bronze = lake.bronze_intensity
     recover(bronze)
     numbers = F.struct(*(last_known(F.col(name), READING_ORDER).alias(name) for name in MEASURES))
     timed = timed_readings(readings, lake.rejected_readings)
     batch = materialize(with_day_key(timed.groupBy(*INTERVAL_KEY).agg(numbers.alias("_latest"))))
-    changes = materialize(_revised_rows(first_rows(stored_near(bronze, batch)), batch))
+    changes = materialize(_revised_rows(stored_near(bronze, batch).drop("ingestion_ts"), batch))
     upsert(bronze, changes.drop("merge_action").withColumn("ingestion_ts", audit_stamp(now)))
     return changes.select(*INTERVAL_KEY, "merge_action")
 
@@ -126,11 +135,11 @@ def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows that the batch's ``_latest`` numbers insert or update, with all stored columns."""
     revised = {name: F.coalesce(F.col("_latest")[name], name) for name in MEASURES}
     differs = F.array(*revised.values()) != F.array(*MEASURES)
-    action = F.when(F.col("_stored").isNull(), "inserted").when(differs, "updated")
-    known = stored.drop("date_part").withColumn("_stored", F.lit(True))
+    action = F.when(~F.col("_stored"), "inserted").when(differs, "updated")
+    matched = with_first_match(batch, with_place(stored), DAY_AND_INTERVAL_KEY, ["_place"])
     return (
-        join_on(batch, known, INTERVAL_KEY, "left")
+        coerce_numbers(matched, MEASURES)
         .withColumns({**revised, "merge_action": action})
         .where(F.col("merge_action").isNotNull())
-        .drop("_stored", "_latest")
+        .drop("_stored", "_latest", "_place")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.names import column
@@ -42,16 +42,20 @@ def compact(
     recover(table)
     needed = F.ceil(F.col("file_bytes") / target_bytes)
     is_cluttered = F.col("file_count") >= F.greatest(F.lit(min_files), 2 * needed)
-    plan = partition_files(table).where(is_cluttered).select(*table.partition_by, needed)
+    first = F.sum(needed).over(Window.orderBy(*table.partition_by)) - needed
+    files = F.struct(first.alias("first"), needed.alias("count")).alias("_files")
+    plan = partition_files(table).where(is_cluttered).select(*table.partition_by, files)
     with scratch_scope(table.spark):
-        plan, n_files = materialize_with(plan.toDF(*table.partition_by, "_files"), F.sum("_files"))
+        plan, n_files = materialize_with(plan, F.sum("_files.count"))
         if not n_files:
             return
 
         def write(rows: DataFrame) -> None:
-            file = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_files"))
+            within = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_files.count"))
+            file = (F.col("_files.first") + within).cast("int")
             planned = join_on(rows, plan, table.partition_by)
-            dealt = planned.repartition(n_files, *table.partition_by, file).drop("_files")
+            # Each file has a task of its own; hashing would give several large ones to one task.
+            dealt = planned.repartitionById(n_files, file).drop("_files")
             table.replace_partitions(dealt, spread=False)
 
         stored = stored_near(table, plan)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def test_a_link_trusts_its_predecessor_only_as_far_as_that_generalises():
     assert abs(trust(features=np.arange(600))) < 1
 
 
+def test_fitting_holds_at_most_one_more_copy_of_the_features():
+    random = np.random.default_rng(0)
+    features = np.concatenate([random.permutation(4000)[:2000] for _ in range(1000)], dtype="int32")
+    texts = FeatureSets(features, np.full(1000, 2000), 4000)
+    labels = random.integers(0, 2, (1000, 1)).astype(float)
+    tracemalloc.start()
+    try:
+        ClassifierChain.fit(texts, labels, np.arange(1000) % 3, np.full((1, 4000), 1e4))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * features.nbytes
+
+
 def test_stems_odd_rows_and_clashing_columns(spark):
     # "grobnik" is an insult made up for this test.
     examples = [(n, f"{prose(n, 30)} {f'Grobnik{n}!' * (n % 4 == 0)}") for n in range(200)]
