@@ -7,8 +7,11 @@ to trust its predecessors on texts that they have not seen.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import weakref
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,18 +24,36 @@ TOLERANCE = 1e-4
 FEATURES_AT_ONCE = 2**16
 
 
+class NumberFile:
+    """32-bit numbers that wait in a nameless temporary file and are read back a slice at a time."""
+
+    def __init__(self) -> None:
+        self._file = tempfile.TemporaryFile()
+        weakref.finalize(self, self._file.close)
+
+    def extend(self, numbers: np.ndarray) -> None:
+        """Add numbers at the end."""
+        self._file.seek(0, os.SEEK_END)
+        self._file.write(numbers.astype(np.int32).tobytes())
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        width = np.dtype(np.int32).itemsize
+        self._file.seek(width * part.start)
+        return np.frombuffer(self._file.read(width * (part.stop - part.start)), np.int32)
+
+
 @dataclass(frozen=True)
 class FeatureSets:
     """The numbers of the features that each text has, text after text, and how many each has."""
 
-    features: np.ndarray
+    features: np.ndarray | NumberFile
     sizes: np.ndarray
     n_features: int
 
     def sum_by_text(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
         sums = np.zeros(len(self.sizes))
-        for texts, features in self._parts:
+        for texts, features in self._parts():
             filled, starts = self.sizes[texts] > 0, offsets(self.sizes[texts])[:-1]
             sums[texts][filled] = np.add.reduceat(weights.take(features), starts[filled])
         return sums
@@ -40,14 +61,14 @@ class FeatureSets:
     def sum_by_feature(self, values: np.ndarray) -> np.ndarray:
         """For each feature, the sum of the values of the texts that have it."""
         sums = np.zeros(self.n_features)
-        for texts, features in self._parts:
+        for texts, features in self._parts():
             np.add.at(sums, features, values[texts].astype(float).repeat(self.sizes[texts]))
         return sums
 
     def merged(self, wanted: np.ndarray) -> tuple[FeatureSets, np.ndarray]:
         """The wanted texts with features that always occur together as one, and each one's group.
 
-        They are built run by run, so that the features are held only here and in the result.
+        They go to a file run by run, so that their features are never in memory all at once.
         """
         of_text = np.zeros(len(self.sizes))
         of_text[wanted] = np.random.default_rng(0).random(wanted.sum())
@@ -55,17 +76,20 @@ class FeatureSets:
         _, leaders, groups = np.unique(marks, return_index=True, return_inverse=True)
         leads = leaders[groups] == np.arange(self.n_features)
         sizes = self.sum_by_text(leads.astype(float)).astype(int) * wanted
-        features, bounds = np.empty(sizes.sum(), np.int32), offsets(sizes)
-        for texts, own in self._parts:
+        features = NumberFile()
+        for texts, own in self._parts():
             kept = own[leads[own] & wanted[texts].repeat(self.sizes[texts])]
-            features[bounds[texts.start] : bounds[texts.stop]] = groups[kept]
+            features.extend(groups[kept])
         return FeatureSets(features, sizes[wanted], len(leaders)), groups
 
-    @cached_property
-    def _parts(self) -> list[tuple[slice, np.ndarray]]:
+    def _parts(self) -> Iterator[tuple[slice, np.ndarray]]:
         """Runs of texts with their features, short enough for temporary arrays to stay small."""
+        return ((texts, self.features[places]) for texts, places in self._runs)
+
+    @cached_property
+    def _runs(self) -> list[tuple[slice, slice]]:
         bounds, runs = offsets(self.sizes), slices_by_weight(self.sizes, FEATURES_AT_ONCE)
-        return [(run, self.features[bounds[run.start] : bounds[run.stop]]) for run in runs]
+        return [(run, slice(bounds[run.start], bounds[run.stop])) for run in runs]
 
 
 @dataclass(frozen=True)

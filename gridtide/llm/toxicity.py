@@ -10,7 +10,6 @@ a shuffle.
 from __future__ import annotations
 
 import string
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.names import column
 from gridtide.llm.batches import as_lists, prepare_workers, string_hashes, text_chunks
-from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets
+from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets, NumberFile
 from gridtide.storage.scratch import materialize, scratch_scope
 
 # A word is closed by a space and then cut to each of these lengths.
@@ -143,7 +142,7 @@ def _training_set(
 ) -> tuple[FeatureSets, np.ndarray, np.ndarray]:
     """The examples' numbered features, labels and folds, in the order of their ids.
 
-    They are fetched a partition at a time into one buffer, so that they are held only once.
+    They are fetched a partition at a time into a file, from which the fit reads short runs.
     """
 
     @F.arrow_udf("binary")
@@ -154,16 +153,17 @@ def _training_set(
 
     # Folds follow the text, so that a copy of a held-out text is held out too.
     fold = F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold")
-    numbers, ends, labels, folds = array("i"), [0], [], []
+    numbers, sizes, labels, folds = NumberFile(), [], [], []
     with scratch_scope(examples.sparkSession):
         rows = materialize(examples.select("id", "labels", fold, numbered("text").alias("numbers")))
         ordered = rows.repartitionByRange(FETCHES, "id").sortWithinPartitions("id")
         for row in ordered.drop("id").toLocalIterator():
-            numbers.frombytes(row.numbers)
-            ends.append(len(numbers))
+            own = np.frombuffer(row.numbers, np.int32)
+            numbers.extend(own)
+            sizes.append(len(own))
             labels.extend(row.labels)
             folds.append(row.fold)
-    texts = FeatureSets(np.frombuffer(numbers, np.int32), np.diff(ends), len(features))
+    texts = FeatureSets(numbers, np.array(sizes, int), len(features))
     return texts, np.array(labels, float), np.array(folds, int)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridtide.llm import queries
-from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets
+from gridtide.llm.classifier_chain import ClassifierChain, FeatureSets, NumberFile
 from gridtide.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.builders import frame, tuples
 from tests.llm.helpers import documents, prose
@@ -100,3 +100,21 @@ def test_without_labels_nothing_is_dropped(spark):
     model = fit_toxicity(docs, frame(spark, LABELS, []), ["insult", "toxic"])
     assert tuples(score_toxicity(docs, model), "toxicity.toxic") == [(0.5,), (0.5,)]
     assert drop_toxic(docs, model, "toxic").count() == 2
+
+
+def test_fitting_keeps_only_short_runs_of_the_features_in_memory():
+    random = np.random.default_rng(0)
+    runs = [random.permutation(4000)[:2000] for _ in range(2000)]
+    filed, held, sizes = NumberFile(), np.concatenate(runs, dtype="int32"), np.full(2000, 2000)
+    for run in runs:
+        filed.extend(run)
+    rest = random.integers(0, 2, (2000, 1)) * 1.0, np.arange(2000) % 3, np.full((1, 4000), 1e4)
+    tracemalloc.start()
+    try:
+        chain = ClassifierChain.fit(FeatureSets(filed, sizes, 4000), *rest)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < held.nbytes / 4
+    expected = ClassifierChain.fit(FeatureSets(held, sizes, 4000), *rest)
+    assert np.array_equal(chain.links, expected.links)
