@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from gridtide.session import OPEN_FILES_SETTING
 from gridtide.storage import merge
 from gridtide.storage.compaction import compact
 from gridtide.storage.files import OwnFolder
@@ -190,3 +191,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+def test_rows_in_ranges_are_not_sorted_again_on_their_way_through_the_journal(spark, filled):
+    rows = frame(spark, SCHEMA, [(9, TUESDAY, 0), (8, TUESDAY, 1), (7, MONDAY, 0)]).coalesce(1)
+    merge.rewrite_partitions(filled.keeping_ranges(), rows)
+    written = filled.read().where("day is not null")
+    assert tuples(written, "key", "_metadata.row_index") == [(7, 0), (8, 1), (9, 0)]
+    assert all(path.name.endswith(".zstd.parquet") for path in data_files(filled))
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
