@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from gridtide.session import OPEN_FILES_SETTING
+from gridtide.session import MAX_TASK_ROWS, OPEN_FILES_SETTING
 from gridtide.storage import merge
 from gridtide.storage.compaction import compact
 from gridtide.storage.files import OwnFolder
@@ -200,3 +200,10 @@ def test_rows_in_ranges_are_not_sorted_again_on_their_way_through_the_journal(sp
     assert tuples(written, "key", "_metadata.row_index") == [(7, 0), (8, 1), (9, 0)]
     assert all(path.name.endswith(".zstd.parquet") for path in data_files(filled))
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_write_gets_tasks_for_its_rows_however_few_bytes_they_take(spark, table):
+    rows = spark.range(4000).selectExpr("int(id) key", f"'{MONDAY}' day", "0 value")
+    table.expecting(20 * MAX_TASK_ROWS).replace(rows)
+    assert len(data_files(table)) >= 20
+    assert table.read().count() == 4000
