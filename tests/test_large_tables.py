@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.plans import silver
-from tests.builders import frame, slot, stored
+from gridtide.plans.bronze import on_day_with_repeats, with_day_key
+from tests.builders import frame, slot, stored, tuples
 
 
 @pytest.fixture
@@ -24,3 +25,13 @@ def test_ranges_follow_day_and_key_without_shuffling_the_day_as_text(spark, plan
     firsts = silver.first_rows(frame(spark, "bronze_intervals", rows[::-1]), in_ranges=True)
     assert "rangepartitioning(date_part" not in plan(firsts)
     assert [row.row_id for row in firsts.collect()] == list(range(9))
+
+
+def test_only_days_with_a_repeated_key_are_deduplicated(spark):
+    alike = [(1, slot(0), slot(1)), (2, slot(0), slot(1)), (1, slot(0), slot(2))]
+    alike += [(1, slot(0.5), slot(1.5)), (1, slot(47), slot(48)), (1, slot(0), None)]
+    twice = [(1, None, None), (1, None, slot(0)), (1, slot(48.5), None), (1, slot(143), slot(144))]
+    rows = [stored(n, *key, to_ts=end) for n, (*key, end) in enumerate(alike + twice + twice)]
+    bronze = with_day_key(frame(spark, "bronze_intervals", rows))
+    assert tuples(bronze.where(~on_day_with_repeats(bronze)), "row_id") == [(n,) for n in range(6)]
+    assert tuples(silver.first_rows(bronze, in_ranges=True), "row_id") == [(n,) for n in range(10)]
