@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gridtide.plans import silver
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
-from tests.builders import frame, slot, stored, tuples
+from tests.builders import frame, half_hours, slot, stored, tuples
 
 
 @pytest.fixture
@@ -35,3 +35,11 @@ def test_only_days_with_a_repeated_key_are_deduplicated(spark):
     bronze = with_day_key(frame(spark, "bronze_intervals", rows))
     assert tuples(bronze.where(~on_day_with_repeats(bronze)), "row_id") == [(n,) for n in range(6)]
     assert tuples(silver.first_rows(bronze, in_ranges=True), "row_id") == [(n,) for n in range(10)]
+
+
+def test_bronze_without_repeats_reaches_silver_unshuffled_with_all_its_columns(spark, plan):
+    rows = frame(spark, "bronze_intervals", half_hours(1, {0: 5.0, 1: 6.0}))
+    bronze = with_day_key(rows).selectExpr("*", "'metered' source_method")
+    detail = silver.refine_intervals(bronze, in_ranges=True)
+    assert "Exchange" not in plan(detail)
+    assert tuples(detail, "intensity_value", "source_method") == [(5, "metered"), (6, "metered")]
