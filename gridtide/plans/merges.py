@@ -11,7 +11,7 @@ from gridtide.functions.times import audit_stamp, instant, minutes_between
 from gridtide.operators.columns import coerce_numbers
 from gridtide.operators.dedup import keep_first, last_known
 from gridtide.operators.joins import join_on
-from gridtide.operators.ranges import with_first_match
+from gridtide.operators.ranges import keep_first_bounded, with_first_match
 from gridtide.plans.bronze import as_bronze, records_as_bronze, with_day_key
 from gridtide.plans.marks import high_water_marks
 from gridtide.plans.silver import with_place
@@ -38,7 +38,8 @@ from gridtide.storage.scratch import materialize, materialize_with, scratch_scop
 
 def first_readings(lake: Lake, readings: DataFrame) -> DataFrame:
     """The first reading of each interval. Readings that name no interval are quarantined."""
-    return keep_first(timed_readings(readings, lake.rejected_readings), INTERVAL_KEY, READING_ORDER)
+    timed = timed_readings(readings, lake.rejected_readings)
+    return keep_first_bounded(timed, INTERVAL_KEY, READING_ORDER)
 
 
 def insert_readings(lake: Lake, readings: DataFrame, now: datetime) -> None:

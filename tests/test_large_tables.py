@@ -5,9 +5,28 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from gridtide.operators import ranges
 from gridtide.plans import silver
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
-from tests.builders import frame, half_hours, slot, stored, tuples
+from gridtide.schemas import READING_ORDER
+from gridtide.streaming import queries as streaming
+from tests.builders import frame, half_hours, reading, slot, stored, tuples
+
+READINGS = [reading(2, 1, slot(0), 90), reading(1, 1, slot(0), 10), reading(3, 1, slot(1), 30)]
+
+
+@pytest.fixture
+def ranged_orders(monkeypatch) -> list[tuple[str, ...]]:
+    """Let a task hold two rows, and record the order of each choice that is then made in ranges."""
+    orders, choose = [], ranges.keep_first_in_ranges
+
+    def recorded(rows, keys, order):
+        orders.append(tuple(order))
+        return choose(rows, keys, order)
+
+    monkeypatch.setattr(ranges, "MAX_TASK_ROWS", 2)
+    monkeypatch.setattr(ranges, "keep_first_in_ranges", recorded)
+    return orders
 
 
 @pytest.fixture
@@ -43,3 +62,9 @@ def test_bronze_without_repeats_reaches_silver_unshuffled_with_all_its_columns(s
     detail = silver.refine_intervals(bronze, in_ranges=True)
     assert "Exchange" not in plan(detail)
     assert tuples(detail, "intensity_value", "source_method") == [(5, "metered"), (6, "metered")]
+
+
+def test_a_large_micro_batch_of_readings_is_deduplicated_in_ranges(answer, ranged_orders):
+    columns = "intensity_mean", "interval_count"
+    assert answer(streaming.stream_silver_daily, *columns, interval_readings=READINGS) == [(20, 2)]
+    assert READING_ORDER in ranged_orders
