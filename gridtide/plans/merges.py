@@ -25,9 +25,11 @@ from gridtide.schemas import (
 )
 from gridtide.sources.readings import timed_readings
 from gridtide.sources.responses import (
+    fetch_payloads,
     flat_records,
     inspect_responses,
     screened_records,
+    with_body_hash,
     with_payloads,
 )
 from gridtide.sources.verdicts import BAD_TIME
@@ -59,10 +61,11 @@ def insert_responses(lake: Lake, responses: DataFrame, now: datetime) -> None:
     bronze = lake.bronze_intensity
     recover(bronze)
     with scratch_scope(lake.spark):
-        inspected = with_payloads(inspect_responses(responses))
-        records = with_day_key(screened_records(inspected, lake.rejected_responses))
-        firsts = keep_first(absent_from(bronze, records), INTERVAL_KEY, RECORD_ORDER)
-        _append_records(lake, firsts, now)
+        hashed = with_body_hash(responses)
+        records = screened_records(inspect_responses(hashed), lake.rejected_responses, "body_hash")
+        absent = absent_from(bronze, with_day_key(records)).drop("date_part")
+        firsts = materialize(keep_first(absent, INTERVAL_KEY, RECORD_ORDER))
+        _append_records(lake, fetch_payloads(firsts, hashed), now)
 
 
 def replay_quarantine(lake: Lake, now: datetime) -> DataFrame:
@@ -128,8 +131,9 @@ def apply_revisions(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame
 
 def _append_records(lake: Lake, records: DataFrame, now: datetime) -> None:
     records, count = materialize_with(records, F.count("*"))
-    if count or not lake.bronze_intensity.exists():
-        lake.bronze_intensity.append(records_as_bronze(records, audit_stamp(now), origin=records))
+    bronze = lake.bronze_intensity.expecting(count)
+    if count or not bronze.exists():
+        bronze.append(records_as_bronze(records, audit_stamp(now), origin=records))
 
 
 def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.operators import ranges
+from gridtide.plans import queries as plans
 from gridtide.plans import silver
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
 from gridtide.schemas import READING_ORDER
+from gridtide.sources import responses
 from gridtide.streaming import queries as streaming
-from tests.builders import frame, half_hours, reading, slot, stored, tuples
+from tests.builders import frame, half_hours, reading, record, response, slot, stored, tuples
 
 READINGS = [reading(2, 1, slot(0), 90), reading(1, 1, slot(0), 10), reading(3, 1, slot(1), 30)]
 
@@ -68,3 +70,25 @@ def test_a_large_micro_batch_of_readings_is_deduplicated_in_ranges(answer, range
     columns = "intensity_mean", "interval_count"
     assert answer(streaming.stream_silver_daily, *columns, interval_readings=READINGS) == [(20, 2)]
     assert READING_ORDER in ranged_orders
+
+
+@pytest.mark.parametrize("query", [plans.upsert_new_columns])
+def test_only_bodies_that_add_a_record_are_parsed_for_their_payloads(answer, monkeypatch, query):
+    parsed, attach = [], responses.with_payloads
+
+    def recorded(inspected):
+        parsed.extend(tuples(inspected, "response_id"))
+        return attach(inspected)
+
+    monkeypatch.setattr(responses, "with_payloads", recorded)
+    landed = [response(n, 1, [record(slot(at), n)]) for n, at in [(1, 0), (2, 1), (2, 1), (3, 1)]]
+    feeds = {"bronze_intervals": half_hours(1, {0: 7.0}), "interval_responses": landed}
+    assert answer(query, "intensity_actual", **feeds) == [(2,), (7,)]
+    assert parsed == [(2,)]
+
+
+def test_bodies_that_share_an_id_keep_their_own_payloads(answer):
+    landed = [response(1, 1, [record(slot(n), n, source={"method": f"m{n}"})]) for n in (1, 2)]
+    feeds = {"bronze_intervals": [], "interval_responses": landed}
+    found = answer(plans.upsert_new_columns, "intensity_actual", "source_method", **feeds)
+    assert found == [(1, "m1"), (2, "m2")]
