@@ -46,7 +46,7 @@ def withdraw_loads(lake: Lake, start: datetime, end: datetime, now: datetime) ->
 def _restate_silver(lake: Lake, days: DataFrame, bronze: DataFrame, now: datetime) -> None:
     """Build the given days anew from bronze rows, in those silver tables that exist."""
     sources = join_on(bronze.withColumnRenamed("date_part", "date"), days, SERIES_DAY, "left_semi")
-    detail = materialize(refine_intervals(sources).drop("row_id"))
+    detail = materialize(refine_intervals(materialize(sources)).drop("row_id"))
     months = days.withColumns(month_parts(F.col("date")))
     restated = ((lake.silver_intensity, detail), (lake.silver_daily, summarize_days(detail)))
     for table, rows in restated:

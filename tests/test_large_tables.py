@@ -9,6 +9,7 @@ from gridtide.operators import ranges
 from gridtide.plans import queries as plans
 from gridtide.plans import silver
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
+from gridtide.quality.repairs import stale_days
 from gridtide.schemas import READING_ORDER
 from gridtide.sources import responses
 from gridtide.streaming import queries as streaming
@@ -92,3 +93,11 @@ def test_bodies_that_share_an_id_keep_their_own_payloads(answer):
     feeds = {"bronze_intervals": [], "interval_responses": landed}
     found = answer(plans.upsert_new_columns, "intensity_actual", "source_method", **feeds)
     assert found == [(1, "m1"), (2, "m2")]
+
+
+def test_stale_days_are_found_without_grouping_every_stored_key(spark, plan):
+    bronze = with_day_key(frame(spark, "bronze_intervals", half_hours(1, {0: 5.0, 48: 6.0})))
+    daily = silver.summarize_days(silver.enrich(bronze.where("intensity_actual = 5")))
+    stale = stale_days(bronze, daily)
+    assert "min_by" not in plan(stale)
+    assert tuples(stale, "date", "problem") == [("2024-01-02", "missing")]
