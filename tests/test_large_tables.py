@@ -73,7 +73,7 @@ def test_a_large_micro_batch_of_readings_is_deduplicated_in_ranges(answer, range
     assert READING_ORDER in ranged_orders
 
 
-@pytest.mark.parametrize("query", [plans.upsert_new_columns])
+@pytest.mark.parametrize("query", [plans.upsert_new_columns, streaming.load_incremental_stream])
 def test_only_bodies_that_add_a_record_are_parsed_for_their_payloads(answer, monkeypatch, query):
     parsed, attach = [], responses.with_payloads
 
