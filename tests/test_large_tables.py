@@ -101,3 +101,10 @@ def test_stale_days_are_found_without_grouping_every_stored_key(spark, plan):
     stale = stale_days(bronze, daily)
     assert "min_by" not in plan(stale)
     assert tuples(stale, "date", "problem") == [("2024-01-02", "missing")]
+
+
+def test_a_large_batch_extends_silver_by_its_first_readings(answer, ranged_orders):
+    feeds = {"bronze_intervals": half_hours(1, {1: 50.0}), "interval_readings": READINGS}
+    found = answer(plans.refresh_silver_incremental, "intensity_mean", "added_count", **feeds)
+    assert found == [(30, 1)]
+    assert READING_ORDER in ranged_orders
