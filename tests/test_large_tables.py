@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from gridtide.analytics import queries as analytics
 from gridtide.operators import ranges
 from gridtide.plans import queries as plans
 from gridtide.plans import silver
@@ -13,7 +14,7 @@ from gridtide.quality.repairs import stale_days
 from gridtide.schemas import READING_ORDER
 from gridtide.sources import responses
 from gridtide.streaming import queries as streaming
-from tests.builders import frame, half_hours, reading, record, response, slot, stored, tuples
+from tests.builders import frame, half_hours, reading, record, response, slot, stored, tuples, write_feeds
 
 READINGS = [reading(2, 1, slot(0), 90), reading(1, 1, slot(0), 10), reading(3, 1, slot(1), 30)]
 
@@ -108,3 +109,20 @@ def test_a_large_batch_extends_silver_by_its_first_readings(answer, ranged_order
     found = answer(plans.refresh_silver_incremental, "intensity_mean", "added_count", **feeds)
     assert found == [(30, 1)]
     assert READING_ORDER in ranged_orders
+
+
+@pytest.mark.parametrize(
+    ("query", "figure", "expected"),
+    [
+        (analytics.smoothed_intensity, "sum(intensity_value)", 4 * sum(range(48))),
+    ],
+)
+def test_a_long_history_is_deduplicated_in_ranges(
+    spark, tmp_path, monkeypatch, ranged_orders, query, figure, expected
+):
+    monkeypatch.setattr(ranges, "MAX_TASK_ROWS", 100)
+    firsts = [stored(n, 1, slot(n), float(n % 48)) for n in range(4 * 48)]
+    copies = [stored(1000 + n, 1, slot(n), 999.0) for n in range(4 * 48)]
+    result = query(spark, write_feeds(tmp_path, bronze_intervals=copies + firsts))
+    assert tuples(result.selectExpr(figure)) == [(expected,)]
+    assert ranged_orders
