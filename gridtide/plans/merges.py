@@ -48,7 +48,7 @@ def insert_readings(lake: Lake, readings: DataFrame, now: datetime) -> None:
     """Add the intervals that bronze lacks. A stored row wins, even one without numbers."""
     with scratch_scope(lake.spark):
         timed = timed_readings(readings, lake.rejected_readings)
-        firsts = keep_first(timed, INTERVAL_KEY, READING_ORDER)
+        firsts = keep_first_bounded(timed, INTERVAL_KEY, READING_ORDER)
         insert_new(lake.bronze_intensity, as_bronze(firsts, now), origin=with_day_key(timed))
 
 

@@ -126,3 +126,10 @@ def test_a_long_history_is_deduplicated_in_ranges(
     result = query(spark, write_feeds(tmp_path, bronze_intervals=copies + firsts))
     assert tuples(result.selectExpr(figure)) == [(expected,)]
     assert ranged_orders
+
+
+def test_a_large_batch_adds_its_first_readings_and_keeps_stored_rows(answer, ranged_orders):
+    feeds = {"bronze_intervals": half_hours(1, {1: 50.0}), "interval_readings": READINGS}
+    found = answer(plans.upsert_keep_existing, "intensity_actual", **feeds)
+    assert found == [(10,), (50,)]
+    assert READING_ORDER in ranged_orders
