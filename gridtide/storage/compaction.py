@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.names import column
 from gridtide.operators.joins import join_on
+from gridtide.session import MAX_TASK_ROWS
 from gridtide.storage.merge import REWRITE, journal, recover, stored_near
-from gridtide.storage.scratch import materialize_with, scratch_scope
+from gridtide.storage.scratch import materialize, scratch_scope
 from gridtide.storage.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def partition_files(table: Table) -> DataFrame:
-    """Per partition, the ``file_count`` and ``file_bytes`` of the files that hold its rows."""
+    """Per partition, its ``row_count``, and the ``file_count`` and ``file_bytes`` of its files."""
     each = table.read().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
     return (
-        each.distinct()
+        each.groupBy(*each.columns)
+        .agg(F.count("*").alias("row_count"))
         .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("file_count"), F.sum("file_size").alias("file_bytes"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("file_bytes"),
+            F.sum("row_count").alias("row_count"),
+        )
     )
 
 
@@ -36,6 +42,8 @@ def compact(
 
     A partition is cluttered if it has at least ``min_files`` files, and twice as many as it needs.
     No row changes, unless ``reduce_rows`` is given to drop those that later ones superseded.
+    The new files are sorted, unless one gets more rows than a task may hold. They then string
+    together the sorted runs of the old ones.
     """
     if not table.exists():
         return
@@ -43,20 +51,23 @@ def compact(
     needed = F.ceil(F.col("file_bytes") / target_bytes)
     is_cluttered = F.col("file_count") >= F.greatest(F.lit(min_files), 2 * needed)
     first = F.sum(needed).over(Window.orderBy(*table.partition_by)) - needed
-    files = F.struct(first.alias("first"), needed.alias("count")).alias("_files")
+    each = (F.col("row_count") / needed).alias("rows")
+    files = F.struct(first.alias("first"), needed.alias("count"), each).alias("_files")
     plan = partition_files(table).where(is_cluttered).select(*table.partition_by, files)
     with scratch_scope(table.spark):
-        plan, n_files = materialize_with(plan, F.sum("_files.count"))
+        plan = materialize(plan)
+        n_files, most_rows = plan.agg(F.sum("_files.count"), F.max("_files.rows")).first()
         if not n_files:
             return
+        target = table if most_rows <= MAX_TASK_ROWS else table.keeping_ranges()
 
         def write(rows: DataFrame) -> None:
             within = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_files.count"))
             file = (F.col("_files.first") + within).cast("int")
-            planned = join_on(rows, plan, table.partition_by)
+            planned = join_on(rows, F.broadcast(plan), table.partition_by)
             # Each file has a task of its own; hashing would give several large ones to one task.
             dealt = planned.repartitionById(n_files, file).drop("_files")
-            table.replace_partitions(dealt, spread=False)
+            target.replace_partitions(dealt, spread=False)
 
         stored = stored_near(table, plan)
         journal(table, REWRITE).write(reduce_rows(stored) if reduce_rows else stored, write)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from gridtide.session import MAX_TASK_ROWS, OPEN_FILES_SETTING
-from gridtide.storage import merge
+from gridtide.storage import compaction, merge
 from gridtide.storage.compaction import compact
 from gridtide.storage.files import OwnFolder
 from gridtide.storage.scratch import materialize, scratch_path, scratch_scope, shared_folder
@@ -207,3 +207,14 @@ def test_a_write_gets_tasks_for_its_rows_however_few_bytes_they_take(spark, tabl
     table.expecting(20 * MAX_TASK_ROWS).replace(rows)
     assert len(data_files(table)) >= 20
     assert table.read().count() == 4000
+
+
+@pytest.mark.parametrize(("task_rows", "is_sorted"), [(4, True), (3, False)])
+def test_compaction_sorts_only_what_fits_a_task(spark, table, monkeypatch, task_rows, is_sorted):
+    monkeypatch.setattr(compaction, "MAX_TASK_ROWS", task_rows)
+    for keys in ((1, 3), (2, 4)):
+        table.append(frame(spark, SCHEMA, [(key, MONDAY, 0) for key in keys]))
+    compact(table, min_files=2)
+    keys = [key for _, key in tuples(table.read(), "_metadata.row_index", "key")]
+    assert (len(data_files(table)), sorted(keys)) == (1, [1, 2, 3, 4])
+    assert (keys == sorted(keys)) == is_sorted
