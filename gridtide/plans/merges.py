@@ -109,7 +109,7 @@ def backfill(lake: Lake, readings: DataFrame, now: datetime) -> DataFrame:
         .withColumn("minutes_behind", minutes_between(start, mark))
         .select(*INTERVAL_KEY, "reading_id", *MEASURES, "minutes_behind")
     )
-    bronze.append(as_bronze(missed, now))
+    bronze.expecting(missed.count()).append(as_bronze(missed, now))
     return missed
 
 

@@ -133,3 +133,10 @@ def test_a_large_batch_adds_its_first_readings_and_keeps_stored_rows(answer, ran
     found = answer(plans.upsert_keep_existing, "intensity_actual", **feeds)
     assert found == [(10,), (50,)]
     assert READING_ORDER in ranged_orders
+
+
+def test_a_large_backfill_adds_the_first_missed_readings(answer, ranged_orders):
+    feeds = {"bronze_intervals": half_hours(1, {1: 50.0}), "interval_readings": READINGS}
+    found = answer(plans.backfill_missed_intervals, "reading_id", "minutes_behind", **feeds)
+    assert found == [(1, 30)]
+    assert READING_ORDER in ranged_orders
