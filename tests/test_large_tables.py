@@ -115,6 +115,7 @@ def test_a_large_batch_extends_silver_by_its_first_readings(answer, ranged_order
     ("query", "figure", "expected"),
     [
         (analytics.smoothed_intensity, "sum(intensity_value)", 4 * sum(range(48))),
+        (analytics.cleanest_window, "max(window_mean)", 1.5),
     ],
 )
 def test_a_long_history_is_deduplicated_in_ranges(
