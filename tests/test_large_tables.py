@@ -118,6 +118,7 @@ def test_a_large_batch_extends_silver_by_its_first_readings(answer, ranged_order
         (analytics.smoothed_intensity, "sum(intensity_value)", 4 * sum(range(48))),
         (analytics.cleanest_window, "max(window_mean)", 1.5),
         (models.day_ahead_forecast, "sum(intensity_value)", sum(range(48))),
+        (models.day_shape_clusters, "count(*)", 4),
     ],
 )
 def test_a_long_history_is_deduplicated_in_ranges(
