@@ -121,6 +121,7 @@ def test_a_large_batch_extends_silver_by_its_first_readings(answer, ranged_order
         (models.day_shape_clusters, "count(*)", 4),
         (plans.describe_intensity_approx, "max(value_max)", 47),
         (analytics.duration_curve, "max(above_count)", 4 * 47),
+        (analytics.fill_short_gaps, "sum(intensity_value)", 4 * sum(range(48))),
     ],
 )
 def test_a_long_history_is_deduplicated_in_ranges(
