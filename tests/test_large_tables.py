@@ -15,7 +15,17 @@ from gridtide.quality.repairs import stale_days
 from gridtide.schemas import READING_ORDER
 from gridtide.sources import responses
 from gridtide.streaming import queries as streaming
-from tests.builders import frame, half_hours, reading, record, response, slot, stored, tuples, write_feeds
+from tests.builders import (
+    frame,
+    half_hours,
+    reading,
+    record,
+    response,
+    slot,
+    stored,
+    tuples,
+    write_feeds,
+)
 
 READINGS = [reading(2, 1, slot(0), 90), reading(1, 1, slot(0), 10), reading(3, 1, slot(1), 30)]
 
