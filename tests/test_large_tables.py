@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.analytics import queries as analytics
 from gridtide.models import queries as models
 from gridtide.operators import ranges
+from gridtide.plans import extraction, silver
 from gridtide.plans import queries as plans
-from gridtide.plans import silver
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
 from gridtide.quality.repairs import stale_days
 from gridtide.schemas import READING_ORDER
-from gridtide.sources import responses
+from gridtide.sources import fields, responses
 from gridtide.streaming import queries as streaming
 from tests.builders import (
+    HALF_HOUR,
+    NOW,
     frame,
     half_hours,
     reading,
@@ -53,6 +57,23 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """A function that lists what ``note`` makes of the arguments of each call of another."""
+
+    def start(module, name: str, note) -> list:
+        notes, function = [], getattr(module, name)
+
+        def noted(*arguments):
+            notes.append(note(*arguments))
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, noted)
+        return notes
+
+    return start
+
+
 def test_ranges_follow_day_and_key_without_shuffling_the_day_as_text(spark, plan):
     keys = [(series, start) for start in (slot(0), slot(48)) for series in (-9, -1, 5, 2**40)]
     rows = [stored(n, *key) for n, key in enumerate([(1, None), *keys, (1, None), *keys])]
@@ -157,3 +178,16 @@ def test_a_large_backfill_adds_the_first_missed_readings(answer, ranged_orders):
     found = answer(plans.backfill_missed_intervals, "reading_id", "minutes_behind", **feeds)
     assert found == [(1, 30)]
     assert READING_ORDER in ranged_orders
+
+
+def test_a_load_sorts_one_payload_per_shape_and_no_other(answer, watch, plan):
+    searched = watch(fields, "leaf_fields", lambda shaped: shaped.count())
+    appended = watch(extraction, "append_durably", lambda _, rows: plan(rows))
+    records = [record(NOW - n * HALF_HOUR, n, source={"method": f"m{n}"}) for n in range(1, 21)]
+    later = [record(NOW - HALF_HOUR, 99, fetched_at="a member, not the time of the response")]
+    landed = [response(2, 1, later), response(1, 1, records)]
+    feeds = {"bronze_intervals": [], "interval_responses": landed}
+    found = answer(plans.load_payload_to_silver, "intensity_value", "source_method", **feeds)
+    assert found == [(n, f"m{n}") for n in range(1, 21)]
+    assert searched == [2]
+    assert not re.search(r"payload#|SortAggregate", appended[0])
