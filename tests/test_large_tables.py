@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from gridtide.plans import extraction, silver
 from gridtide.plans import queries as plans
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
 from gridtide.quality.repairs import stale_days
-from gridtide.schemas import READING_ORDER
+from gridtide.schemas import INTERVAL_KEY, READING_ORDER
 from gridtide.sources import fields, responses
+from gridtide.storage.merge import without_keys_of
 from gridtide.streaming import queries as streaming
 from tests.builders import (
     HALF_HOUR,
     NOW,
+    at,
     frame,
     half_hours,
     reading,
@@ -191,3 +194,16 @@ def test_a_load_sorts_one_payload_per_shape_and_no_other(answer, watch, plan):
     assert found == [(n, f"m{n}") for n in range(1, 21)]
     assert searched == [2]
     assert not re.search(r"payload#|SortAggregate", appended[0])
+
+
+@pytest.mark.parametrize("every", [2, 3, 7])
+def test_stored_intervals_shrink_to_bits_and_are_still_told_apart(spark, plan, every):
+    times = [None, at("1970-01-01 00:00"), at("1969-12-31 23:30"), at("1969-12-31 23:59:59.999999")]
+    times += [slot(n) for n in (0, 0.5, 1, 1.5, 2, 32, 33, 47, 48, 49)]
+    keys = list(product((None, 0, 1), times, times))
+    rows = [stored(n, series, start, to_ts=end) for n, (series, start, end) in enumerate(keys)]
+    batch = frame(spark, "bronze_intervals", rows + rows)
+    absent = without_keys_of(batch, batch.where(f"row_id % {every} = 0"), INTERVAL_KEY)
+    assert "partial_bit_or" in plan(absent)
+    assert absent.columns == batch.columns
+    assert tuples(absent) == tuples(batch.where(f"row_id % {every} > 0"))
