@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gridtide.analytics import queries as analytics
 from gridtide.models import queries as models
 from gridtide.operators import ranges
-from gridtide.plans import extraction, silver
+from gridtide.plans import extraction, processing, silver
 from gridtide.plans import queries as plans
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
 from gridtide.quality.repairs import stale_days
@@ -207,3 +207,14 @@ def test_stored_intervals_shrink_to_bits_and_are_still_told_apart(spark, plan, e
     assert "partial_bit_or" in plan(absent)
     assert absent.columns == batch.columns
     assert tuples(absent) == tuples(batch.where(f"row_id % {every} > 0"))
+
+
+def test_stored_detail_is_summarized_before_it_meets_the_days_that_gain(answer, watch, plan):
+    restated = watch(processing, "upsert", lambda _, days: (plan(days), tuples(days, "series_id")))
+    history = half_hours(1, {1: 50.0}) + half_hours(2, {0: 7.0})
+    feeds = {"bronze_intervals": history, "interval_readings": READINGS}
+    found = answer(plans.refresh_silver_incremental, "intensity_mean", "added_count", **feeds)
+    assert found == [(7, 0), (30, 1)]
+    ((text, series),) = restated
+    assert series == [(1,)]
+    assert text.rindex("Join") < text.index("partial_avg")
