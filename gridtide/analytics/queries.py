@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.analytics import areas, forecasts, fuels, profiles, regrid, sequences
 from gridtide.operators.columns import number_column
-from gridtide.plans.queries import refined_history, typed_readings
+from gridtide.plans.queries import history_rows, refined_history, typed_readings
 from gridtide.sources.landing import Landing
 from gridtide.storage.lake import Lake
 
@@ -48,7 +48,8 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' underlying level, by exponential smoothing."""
-    return sequences.smooth(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return sequences.smooth(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def regrid_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

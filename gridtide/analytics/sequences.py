@@ -1,6 +1,7 @@
 """Analyses that follow a series from one half hour to the next.
 
 None of them gathers a whole series in one task; they all work on blocks of its time line.
+``n_rows``, a rough upper bound of the detail's rows, keeps their tasks small at any size.
 """
 
 from __future__ import annotations
@@ -112,10 +113,10 @@ def fill_gaps(detail: DataFrame, max_hole: int = 4) -> DataFrame:
     )
 
 
-def smooth(detail: DataFrame, weight: float = 0.1) -> DataFrame:
+def smooth(detail: DataFrame, weight: float = 0.1, n_rows: int | None = None) -> DataFrame:
     """The exponentially smoothed level at every slot with a value. Gaps do not decay it."""
     smoothed = with_exponential_mean(
-        valued_slots(detail), SERIES, "slot", "intensity_value", weight
+        valued_slots(detail), SERIES, "slot", "intensity_value", weight, n_rows=n_rows
     )
     return _slot_as_time(smoothed)
 

@@ -12,10 +12,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import floor_div
+from gridtide.session import MAX_TASK_ROWS, sorting_tasks
 
 BLOCK_SIZE = 4096
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[Column | str], n_rows: int | None) -> DataFrame:
+    """The rows, at most about ``n_rows``, dealt by the keys to tasks that can sort them in memory.
+
+    Without that number Spark goes by compressed bytes, and its tasks grow with the table. Rows that
+    fit into one task are also left to Spark.
+    """
+    if n_rows is None or n_rows <= MAX_TASK_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(sorting_tasks(rows.sparkSession, n_rows, MAX_TASK_ROWS), *keys)
+
+
 def over_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

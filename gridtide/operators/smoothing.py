@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import floor_div
-from gridtide.operators.blocks import BLOCK_SIZE
+from gridtide.operators.blocks import BLOCK_SIZE, dealt_by
 
 # Within a block, values are scaled up by the inverse decay; this bounds that factor.
 _MAX_SCALE = 1e100
@@ -27,11 +27,12 @@ def with_exponential_mean(
     value: str,
     weight: float,
     block_size: int = BLOCK_SIZE,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``smoothed_value``: ``weight`` of the row's value and the rest of the level before.
 
     A group's first level is its first value. ``position`` is a whole number that is unique within
-    its group, and values are not null.
+    its group, and values are not null. ``n_rows`` sizes the tasks, as in :func:`dealt_by`.
     """
     if not 0 < weight < 1:
         raise ValueError("The weight must lie strictly between 0 and 1")
@@ -42,7 +43,7 @@ def with_exponential_mean(
     names = {"_hash": F.xxhash64(block), "_block": block}
     so_far = Window.partitionBy(*names).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     decay, base = F.col("_decay"), F.col("_base")
-    local = rows.withColumns(names).withColumns(
+    local = dealt_by(rows.withColumns(names), list(names), n_rows).withColumns(
         {
             "_decay": F.pow(F.lit(keep), F.row_number().over(so_far)),
             "_base": F.first(value).over(so_far),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridtide.analytics import queries as analytics
 from gridtide.models import queries as models
-from gridtide.operators import ranges
+from gridtide.operators import blocks, ranges
 from gridtide.plans import extraction, processing, silver
 from gridtide.plans import queries as plans
 from gridtide.plans.bronze import on_day_with_repeats, with_day_key
@@ -77,6 +77,19 @@ def watch(monkeypatch):
     return start
 
 
+@pytest.fixture
+def four_days(tmp_path, monkeypatch) -> str:
+    """A folder with 192 intervals, which need 24 tasks now that one may sort only eight rows."""
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 8)
+    history = half_hours(1, {n: float(n % 48) for n in range(4 * 48)})
+    return write_feeds(tmp_path, bronze_intervals=history)
+
+
+def dealt_tasks(plan_text: str) -> set[int]:
+    """The numbers of tasks that a plan fixes for its shuffles by key."""
+    return set(map(int, re.findall(r"hashpartitioning.*, (\d+)\), REPARTITION_BY_NUM", plan_text)))
+
+
 def test_ranges_follow_day_and_key_without_shuffling_the_day_as_text(spark, plan):
     keys = [(series, start) for start in (slot(0), slot(48)) for series in (-9, -1, 5, 2**40)]
     rows = [stored(n, *key) for n, key in enumerate([(1, None), *keys, (1, None), *keys])]
@@ -218,3 +231,10 @@ def test_stored_detail_is_summarized_before_it_meets_the_days_that_gain(answer,
     ((text, series),) = restated
     assert series == [(1,)]
     assert text.rindex("Join") < text.index("partial_avg")
+
+
+def test_smoothing_gets_more_tasks_for_more_rows(spark, four_days, plan):
+    smoothed = analytics.smoothed_intensity(spark, four_days)
+    assert dealt_tasks(plan(smoothed)) == {24}
+    levels = [level for _, level in tuples(smoothed, "from_ts", "smoothed_value")]
+    assert levels[:3] == pytest.approx([0, 0.1, 0.29])

@@ -58,3 +58,10 @@ def test_more_rows_get_more_tasks_whatever_the_session_prefers(spark, capsys):
     ranges.keep_first_in_ranges(many, ["id"], ["place"]).explain()
     tasks = re.search(r"rangepartitioning\(.*, (\d+)\)", capsys.readouterr().out)[1]
     assert int(tasks) >= 39
+
+
+def test_many_rows_get_enough_ranges_for_a_binary_search(spark, capsys):
+    many = spark.range(40 * ranges.MAX_TASK_ROWS).withColumn("place", F.lit(0))
+    ranges.keep_first_in_ranges(many, ["id"], ["place"]).explain()
+    tasks = re.search(r"rangepartitioning\(.*, (\d+)\)", capsys.readouterr().out)[1]
+    assert int(tasks) > 129
