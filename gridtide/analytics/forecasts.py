@@ -59,7 +59,7 @@ def error_by_lead(readings: DataFrame) -> DataFrame:
     )
 
 
-def shifting_gains(detail: DataFrame, span: int = 4) -> DataFrame:
+def shifting_gains(detail: DataFrame, span: int = 4, n_rows: int | None = None) -> DataFrame:
     """What running a flexible load in the window with the lowest forecast really gained each day.
 
     The choice is among all windows of ``span`` half hours with forecasts, as it would be at the
@@ -77,7 +77,7 @@ def shifting_gains(detail: DataFrame, span: int = 4) -> DataFrame:
     chosen = F.min(F.struct("intensity_forecast", "slot", "intensity_actual"))
     outcome = chosen["intensity_actual"]
     return (
-        over_neighbours(slots(detail), SERIES, "slot", window_means, after=span - 1)
+        over_neighbours(slots(detail), SERIES, "slot", window_means, after=span - 1, n_rows=n_rows)
         .where(F.col("intensity_forecast").isNotNull())
         .groupBy(*SERIES, slot_date(F.col("slot")).alias("date"))
         .agg(

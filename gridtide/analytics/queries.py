@@ -23,12 +23,14 @@ HEADLINE_FUELS = {
 
 def rolling_day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 24-hour mean and peak at every half hour."""
-    return sequences.trailing_summary(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return sequences.trailing_summary(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def cleanest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's cleanest two hours: the best time to run a flexible load."""
-    return sequences.cleanest_windows(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return sequences.cleanest_windows(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def high_intensity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def high_intensity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each level follows each level."""
-    return sequences.transitions(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return sequences.transitions(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,8 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shift_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trusting the forecast to pick each day's cleanest two hours gained and missed."""
-    return forecasts.shifting_gains(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return forecasts.shifting_gains(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def factor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

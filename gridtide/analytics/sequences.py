@@ -18,7 +18,9 @@ from gridtide.plans.silver import slots, valued_slots
 from gridtide.schemas import MEASURES, SERIES
 
 
-def trailing_summary(detail: DataFrame, span: int = SLOTS_PER_DAY) -> DataFrame:
+def trailing_summary(
+    detail: DataFrame, span: int = SLOTS_PER_DAY, n_rows: int | None = None
+) -> DataFrame:
     """At every slot, the count, mean and peak of the values in the last ``span`` half hours."""
 
     def figures(window: WindowSpec) -> dict[str, Column]:
@@ -30,12 +32,12 @@ def trailing_summary(detail: DataFrame, span: int = SLOTS_PER_DAY) -> DataFrame:
         }
 
     rolled = over_neighbours(
-        slots(detail).drop(*MEASURES), SERIES, "slot", figures, before=span - 1
+        slots(detail).drop(*MEASURES), SERIES, "slot", figures, before=span - 1, n_rows=n_rows
     )
     return _slot_as_time(rolled)
 
 
-def cleanest_windows(detail: DataFrame, span: int = 4) -> DataFrame:
+def cleanest_windows(detail: DataFrame, span: int = 4, n_rows: int | None = None) -> DataFrame:
     """Per series and day, the ``span`` successive half hours with the lowest mean value.
 
     A window belongs to the day on which it starts. The earliest one wins a tie.
@@ -46,9 +48,9 @@ def cleanest_windows(detail: DataFrame, span: int = 4) -> DataFrame:
         whole = F.count("intensity_value").over(ahead) == span
         return {"mean": F.when(whole, F.avg("intensity_value").over(ahead))}
 
-    best = F.min(F.struct("mean", "slot"))
+    valued, best = valued_slots(detail), F.min(F.struct("mean", "slot"))
     return (
-        over_neighbours(valued_slots(detail), SERIES, "slot", mean_if_whole, after=span - 1)
+        over_neighbours(valued, SERIES, "slot", mean_if_whole, after=span - 1, n_rows=n_rows)
         .where(F.col("mean").isNotNull())
         .groupBy(*SERIES, slot_date(F.col("slot")).alias("date"))
         .agg(
@@ -78,7 +80,7 @@ def high_episodes(detail: DataFrame, above: float = 200) -> DataFrame:
     )
 
 
-def transitions(detail: DataFrame) -> DataFrame:
+def transitions(detail: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Per series, how often each level is followed by each level half an hour later."""
 
     def levels(window: WindowSpec) -> dict[str, Column]:
@@ -88,7 +90,7 @@ def transitions(detail: DataFrame) -> DataFrame:
     level = INTENSITY_LEVELS.classify(F.col("intensity_value")).alias("level")
     levelled = slots(detail).select(*SERIES, "slot", level)
     counts = (
-        over_neighbours(levelled, SERIES, "slot", levels, after=1)
+        over_neighbours(levelled, SERIES, "slot", levels, after=1, n_rows=n_rows)
         .where(F.col("to_level").isNotNull())
         .groupBy(*SERIES, F.col("level").alias("from_level"), "to_level")
         .agg(F.count("*").alias("transition_count"))

@@ -13,7 +13,7 @@ from gridtide.operators.joins import join_on
 from gridtide.plans.silver import slots
 from gridtide.schemas import MEASURES, SERIES
 from gridtide.storage.lake import Lake
-from gridtide.storage.scratch import materialize
+from gridtide.storage.scratch import materialize, materialize_with
 from gridtide.storage.tables import Table
 
 # Numbers outside this range, in gCO2/kWh, are faults and teach nothing.
@@ -84,7 +84,7 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
         F.when(held_out, actual).alias("hidden"),
         F.when(~held_out, actual).alias("intensity_actual"),
     )
-    blinded = materialize(blinded)
+    blinded, n_rows = materialize_with(blinded, F.count("*"))
     expected = F.col("expected")
     credible = _is_plausible_pair() & (F.abs(actual - expected) <= F.abs(expected) / 2)
     lined = (
@@ -103,11 +103,11 @@ def estimate_actuals(detail: DataFrame, hold_out_every: int | None = None) -> Da
             "miss_after": F.avg(miss).over(window.rangeBetween(1, REACH)),
         }
 
-    described = materialize(
-        over_neighbours(lined, SERIES, "slot", surroundings, before=REACH, after=REACH)
-        .where(forecast.isNotNull())
-        .select(*lined.columns, *_hints())
+    surrounded = over_neighbours(
+        lined, SERIES, "slot", surroundings, before=REACH, after=REACH, n_rows=n_rows
     )
+    hinted = surrounded.where(forecast.isNotNull()).select(*lined.columns, *_hints())
+    described = materialize(hinted)
     features = [F.col("far_miss"), F.col("near_miss"), F.col("bridge")]
     correction = fit_linear(described.where(miss.isNotNull()), miss, features, prior=[0, 1, 0])
     return described.where(actual.isNull()).select(

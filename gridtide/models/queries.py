@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.models import baseline, calibration, day_ahead, days, shifts
-from gridtide.plans.queries import refined_history
+from gridtide.plans.queries import history_rows, refined_history
 from gridtide.storage.lake import Lake
 
 
@@ -43,4 +43,5 @@ def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a series' underlying level changed for good."""
-    return shifts.level_shifts(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return shifts.level_shifts(refined_history(spark, data_dir), n_rows=n_rows)

@@ -37,7 +37,11 @@ NEAR_ZERO = 10.0
 
 
 def level_shifts(
-    detail: DataFrame, min_change: float = 0.18, min_score: float = 4.0, min_days: int = 2
+    detail: DataFrame,
+    min_change: float = 0.18,
+    min_score: float = 4.0,
+    min_days: int = 2,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per shift: its moment, the levels of the weeks around it, and its score.
 
@@ -47,7 +51,9 @@ def level_shifts(
     level = F.asinh(F.col("intensity_actual") / NEAR_ZERO).alias("level")
     logs = slots(detail).select(*SERIES, "slot", level).dropna(subset="level")
     stages = (_differences, _without_faults, _brief_steps, _landmarks)
-    weighed = over_neighbours(logs, SERIES, "slot", *stages, before=WEEK + DAY, after=WEEK + DAY)
+    weighed = over_neighbours(
+        logs, SERIES, "slot", *stages, before=WEEK + DAY, after=WEEK + DAY, n_rows=n_rows
+    )
     weighed = weighed.withColumns(
         {
             "week_before": _mean("level", -WEEK, 0, min_days * DAY),

@@ -36,17 +36,19 @@ def over_neighbours(
     before: int = 0,
     after: int = 0,
     block_size: int = BLOCK_SIZE,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``before`` positions back and ``after`` ahead.
 
     ``position`` is a whole number that is unique within its group. Each stage receives a window
     ordered by it and returns columns, which the next stage may use; the reach is that of all stages
-    together. Rows near the edge of a block are lent to the block next to it.
+    together. Rows near the edge of a block are lent to the block next to it. ``n_rows`` sizes the
+    tasks, as in :func:`dealt_by`.
     """
     place = F.col(position)
     blocks = F.sequence(floor_div(place - after, block_size), floor_div(place + before, block_size))
     window = Window.partitionBy(*keys, "_block").orderBy(position)
-    blocked = rows.withColumn("_block", F.explode(blocks))
+    blocked = dealt_by(rows.withColumn("_block", F.explode(blocks)), [*keys, "_block"], n_rows)
     for stage in stages:
         blocked = blocked.withColumns(dict(stage(window)))
     return blocked.where(F.col("_block") == floor_div(place, block_size)).drop("_block")

@@ -238,3 +238,17 @@ def test_smoothing_gets_more_tasks_for_more_rows(spark, four_days, plan):
     assert dealt_tasks(plan(smoothed)) == {24}
     levels = [level for _, level in tuples(smoothed, "from_ts", "smoothed_value")]
     assert levels[:3] == pytest.approx([0, 0.1, 0.29])
+
+
+@pytest.mark.parametrize(
+    ("query", "figure", "expected"),
+    [
+        (analytics.cleanest_window, "sum(candidate_count)", 4 * 48 - 3),
+        (analytics.rolling_day_mean, "max(rolling_mean)", 23.5),
+        (analytics.level_transitions, "sum(transition_count)", 4 * 48 - 1),
+    ],
+)
+def test_windows_get_more_tasks_for_more_rows(spark, four_days, plan, query, figure, expected):
+    result = query(spark, four_days)
+    assert dealt_tasks(plan(result)) == {24}
+    assert tuples(result.selectExpr(figure)) == [(expected,)]
