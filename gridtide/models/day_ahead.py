@@ -14,10 +14,11 @@ from gridtide.functions.numbers import finite, floor_div
 from gridtide.functions.times import SLOTS_PER_DAY, slot_date, slot_of_day, slot_start
 from gridtide.models.calibration import PLAUSIBLE
 from gridtide.models.regression import fit_linear
+from gridtide.operators.blocks import dealt_by
 from gridtide.operators.joins import join_on
 from gridtide.plans.silver import slots
 from gridtide.schemas import SERIES
-from gridtide.storage.scratch import materialize
+from gridtide.storage.scratch import materialize, materialize_with
 
 SEASON_DAYS = 28
 CLOSING_SLOTS = 5
@@ -30,14 +31,17 @@ def predict_day(detail: DataFrame, backtest: bool = False, min_values: int = 96)
     values are hidden from the model and returned beside the predictions as ``intensity_value``.
     """
     value, day, typical = F.col("intensity_value"), F.col("day"), F.col("typical")
-    timeline = _aligned(slots(detail).select(*SERIES, "slot", value), backtest)
-    season = Window.partitionBy(*SERIES, floor_div(day, SEASON_DAYS), "step")
+    series, n_rows = materialize_with(slots(detail).select(*SERIES, "slot", value), F.count("*"))
+    timeline = _aligned(series, backtest)
+    earlier, season = timeline.where((day < 0) & value.isNotNull()), [*SERIES, "season"]
     past = materialize(
-        timeline.where((day < 0) & value.isNotNull())
-        .withColumn("typical", F.median(value).over(season))
+        dealt_by(earlier.withColumn("season", floor_div(day, SEASON_DAYS)), season, n_rows)
+        .withColumn("typical", F.median(value).over(Window.partitionBy(*season, "step")))
         .withColumn("excess", value - typical)
+        .drop("season")
     )
-    day_before = materialize(_excess_of_day_before(past))
+    # Looking up each day in a hash table spares its 48 half hours a sort.
+    day_before = materialize(_excess_of_day_before(past, n_rows)).hint("shuffle_hash")
 
     largest = F.greatest(F.abs("excess"), F.abs("daylong"), F.abs("closing"))
     is_ordinary = typical.between(*PLAUSIBLE) & (largest <= typical / 2)
@@ -57,17 +61,19 @@ def predict_day(detail: DataFrame, backtest: bool = False, min_values: int = 96)
 def _aligned(series: DataFrame, backtest: bool) -> DataFrame:
     """Count each slot's ``day`` and ``step`` in it from the first half hour to be predicted."""
     first = F.max("slot") + 1 - (SLOTS_PER_DAY if backtest else 0)
-    series = materialize(series)
+    origins = series.groupBy(*SERIES).agg(first.alias("origin")).hint("shuffle_hash")
     offset = F.col("slot") - F.col("origin")
-    return join_on(series, series.groupBy(*SERIES).agg(first.alias("origin")), SERIES).withColumns(
+    return join_on(series, origins, SERIES).withColumns(
         {"day": floor_div(offset, SLOTS_PER_DAY), "step": slot_of_day(offset)}
     )
 
 
-def _excess_of_day_before(past: DataFrame) -> DataFrame:
+def _excess_of_day_before(past: DataFrame, n_rows: int) -> DataFrame:
     """Per day, how far the day before lay above typical: ``daylong`` and when ``closing``."""
     late = F.when(F.col("step") >= SLOTS_PER_DAY - CLOSING_SLOTS, F.col("excess"))
-    return past.groupBy(*SERIES, (F.col("day") + 1).alias("day")).agg(
+    # A median shrinks nothing on the map side, so the plain rows are shuffled, 48 per key at most.
+    days = dealt_by(past.withColumn("day", F.col("day") + 1), [*SERIES, "day"], n_rows)
+    return days.groupBy(*SERIES, "day").agg(
         F.median("excess").alias("daylong"), F.median(late).alias("closing")
     )
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.analytics import queries as analytics
+from gridtide.models import day_ahead
 from gridtide.models import queries as models
 from gridtide.operators import blocks, ranges
 from gridtide.plans import extraction, processing, silver
@@ -252,3 +253,10 @@ def test_windows_get_more_tasks_for_more_rows(spark, four_days, plan, query, fig
     result = query(spark, four_days)
     assert dealt_tasks(plan(result)) == {24}
     assert tuples(result.selectExpr(figure)) == [(expected,)]
+
+
+def test_the_medians_of_a_forecast_get_more_tasks_for_more_rows(spark, four_days, watch, plan):
+    steps = watch(day_ahead, "materialize", plan)
+    predicted = tuples(models.day_ahead_forecast(spark, four_days), "from_ts", "predicted_value")
+    assert [dealt_tasks(text) for text in steps] == [{24}, {24}]
+    assert [value for _, value in predicted] == pytest.approx(list(range(48)))
