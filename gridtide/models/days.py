@@ -1,4 +1,7 @@
-"""Whole days as vectors of 48 values: their nearest analogues and their typical shapes."""
+"""Whole days as vectors of 48 values: their nearest analogues and their typical shapes.
+
+``n_rows``, a rough upper bound of the detail's rows, keeps the tasks that gather days small.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.arrays import bind, sum_over
 from gridtide.functions.times import SLOTS_PER_DAY, slot_date
+from gridtide.operators.blocks import dealt_by
 from gridtide.operators.dedup import keep_last
 from gridtide.operators.neighbours import nearest_earlier
 from gridtide.plans.silver import valued_slots
@@ -19,26 +23,25 @@ from gridtide.storage.scratch import materialize
 from gridtide.storage.tables import Table
 
 
-def complete_days(detail: DataFrame) -> DataFrame:
+def complete_days(detail: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Each series' UTC days with a value in all 48 slots, as a ``vector`` in time order."""
     ordered = F.sort_array(F.collect_list(F.struct("slot", "intensity_value")))
+    dated = valued_slots(detail).withColumn("date", slot_date(F.col("slot")))
     # Lists shrink nothing on the map side, so the plain rows are shuffled, 48 per key at most.
     return (
-        valued_slots(detail)
-        .withColumn("date", slot_date(F.col("slot")))
-        .repartition(*SERIES, "date")
+        dealt_by(dated, [*SERIES, "date"], n_rows)
         .groupBy(*SERIES, "date")
         .agg(ordered["intensity_value"].alias("vector"))
         .where(F.size("vector") == SLOTS_PER_DAY)
     )
 
 
-def analogues(detail: DataFrame, count: int = 5, **search) -> DataFrame:
+def analogues(detail: DataFrame, count: int = 5, n_rows: int | None = None, **search) -> DataFrame:
     """For each series' latest complete day, the most similar earlier days of any series.
 
     ``search`` is passed on to :func:`gridtide.operators.neighbours.nearest_earlier`.
     """
-    days = materialize(complete_days(detail))
+    days = materialize(complete_days(detail, n_rows))
     as_point = (F.struct(*SERIES, "date").alias("key"), F.unix_date("date").alias("time"), "vector")
     latest = materialize(keep_last(days, SERIES, ["date"]).select(*as_point))
     return nearest_earlier(latest, days.select(*as_point), count, **search).select(
@@ -57,7 +60,7 @@ def centre_table(lake: Lake) -> Table:
 
 
 def shape_clusters(
-    detail: DataFrame, store: Table, clusters: int = 4, starts: int = 3
+    detail: DataFrame, store: Table, clusters: int = 4, starts: int = 3, n_rows: int | None = None
 ) -> DataFrame:
     """Cluster complete days by shape, store the centres, and give each day's distance to its own.
 
@@ -65,7 +68,7 @@ def shape_clusters(
     can settle on a poor split, so the best of several ``starts`` is kept.
     """
     vector = F.col("vector")
-    varied = complete_days(detail).where(F.array_min(vector) < F.array_max(vector))
+    varied = complete_days(detail, n_rows).where(F.array_min(vector) < F.array_max(vector))
     shapes = materialize(varied.select(*SERIES, "date", _standardized(vector).alias("shape")))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     lowest, highest = shapes.agg(F.min(F.xxhash64("shape")), F.max(F.xxhash64("shape"))).first()

@@ -32,13 +32,15 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earlier days that most resemble each series' latest complete day."""
-    return days.analogues(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return days.analogues(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete days sorted into four typical shapes."""
     store = days.centre_table(Lake.scratch(spark))
-    return days.shape_clusters(refined_history(spark, data_dir), store)
+    n_rows = history_rows(spark, data_dir)
+    return days.shape_clusters(refined_history(spark, data_dir), store, n_rows=n_rows)
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.analytics import queries as analytics
-from gridtide.models import day_ahead
+from gridtide.models import day_ahead, days
 from gridtide.models import queries as models
 from gridtide.operators import blocks, ranges
 from gridtide.plans import extraction, processing, silver
@@ -260,3 +260,12 @@ def test_the_medians_of_a_forecast_get_more_tasks_for_more_rows(spark, four_days
     predicted = tuples(models.day_ahead_forecast(spark, four_days), "from_ts", "predicted_value")
     assert [dealt_tasks(text) for text in steps] == [{24}, {24}]
     assert [value for _, value in predicted] == pytest.approx(list(range(48)))
+
+
+@pytest.mark.parametrize(
+    ("query", "count"), [(models.day_shape_clusters, 4), (models.similar_days, 3)]
+)
+def test_gathering_days_gets_more_tasks_for_more_rows(spark, four_days, watch, plan, query, count):
+    steps = watch(days, "materialize", plan)
+    assert query(spark, four_days).count() == count
+    assert dealt_tasks(steps[0]) == {24}
