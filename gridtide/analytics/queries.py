@@ -46,7 +46,8 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series on an unbroken half-hour grid, with holes of up to two hours interpolated."""
-    return sequences.fill_gaps(refined_history(spark, data_dir))
+    n_rows = history_rows(spark, data_dir)
+    return sequences.fill_gaps(refined_history(spark, data_dir), n_rows=n_rows)
 
 
 def smoothed_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,11 +99,12 @@ def transitions(detail: DataFrame, n_rows: int | None = None) -> DataFrame:
     return counts.withColumn("transition_share", F.col("transition_count") / leaving)
 
 
-def fill_gaps(detail: DataFrame, max_hole: int = 4) -> DataFrame:
+def fill_gaps(detail: DataFrame, max_hole: int = 4, n_rows: int | None = None) -> DataFrame:
     """Each series on an unbroken grid, with holes of up to ``max_hole`` half hours interpolated."""
     slot, value, step = F.col("slot"), F.col("intensity_value"), F.col("step")
     distance = F.coalesce(F.col("next_slot") - slot, F.lit(1))
-    linked = with_next(valued_slots(detail), SERIES, "slot", ["slot", "intensity_value"])
+    valued = valued_slots(detail)
+    linked = with_next(valued, SERIES, "slot", ["slot", "intensity_value"], n_rows=n_rows)
     is_short = distance - 1 <= max_hole
     on_the_line = value + (F.col("next_intensity_value") - value) * step / distance
     origin = F.when(step == 0, "reported").when(is_short, "interpolated").otherwise("missing")

@@ -60,14 +60,17 @@ def with_next(
     position: str,
     columns: Sequence[str],
     block_size: int = BLOCK_SIZE,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``next_<name>`` for each named column, from the group's next row however far away.
 
-    ``position`` is a whole number that is unique within its group.
+    ``position`` is a whole number that is unique within its group. ``n_rows`` sizes the tasks, as
+    in :func:`dealt_by`.
     """
     carried = F.struct(*(F.col(name).alias(f"next_{name}") for name in columns))
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    local = rows.withColumn("_block", floor_div(F.col(position), block_size)).withColumns(
+    blocked = rows.withColumn("_block", floor_div(F.col(position), block_size))
+    local = dealt_by(blocked, [*keys, "_block"], n_rows).withColumns(
         {"_next": F.lead(carried).over(in_block), "_opens": F.lag(position).over(in_block).isNull()}
     )
     closes = F.col("_next").isNull()

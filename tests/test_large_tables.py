@@ -269,3 +269,9 @@ def test_gathering_days_gets_more_tasks_for_more_rows(spark, four_days, watch, p
     steps = watch(days, "materialize", plan)
     assert query(spark, four_days).count() == count
     assert dealt_tasks(steps[0]) == {24}
+
+
+def test_filling_gaps_gets_more_tasks_for_more_rows(spark, four_days, plan):
+    filled = analytics.fill_short_gaps(spark, four_days)
+    assert dealt_tasks(plan(filled)) == {24}
+    assert tuples(filled, "from_ts", "intensity_value") == [(slot(n), n % 48) for n in range(192)]
